@@ -1,0 +1,218 @@
+"""Live tables on providers, prices, purchases, requests and models.
+
+Each monitor has ``start``, which follows its streams, and ``read``, which any session can call to
+see the table as of the last finished micro-batch.
+"""
+
+from collections.abc import Sequence
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tenderflow.functions.clock import hour_start
+from tenderflow.functions.costs import total_fees
+from tenderflow.functions.outcomes import add_up, count_outcomes, success_rate
+from tenderflow.operators.purchases import chain_purchases, with_purchase_no
+from tenderflow.operators.retries import RETRY_GAP, as_price_history, merge_price_history
+from tenderflow.operators.shaping import latest_per_key, where_filled
+from tenderflow.schemas import PRICE
+from tenderflow.session import cached
+from tenderflow.sources.incremental import IncrementalTable
+from tenderflow.sources.requests import check_requests
+from tenderflow.streaming.copies import combine_copies, first_deliveries
+from tenderflow.streaming.runner import start_per_batch
+
+
+class _RunningAggregate:
+    """A streaming aggregation whose changed groups are upserted into a table by ``KEY``."""
+
+    KEY: Sequence[str]
+
+    def __init__(self, spark: SparkSession, output_dir: str):
+        self._output_dir = output_dir
+        self._table = IncrementalTable(
+            spark, f"{output_dir}/table", lambda rows: latest_per_key(rows, self.KEY, ["batch_id"])
+        )
+
+    def _follow(self, aggregates: DataFrame, interval: str | None) -> StreamingQuery:
+        def upsert(changed: DataFrame, batch_id: int) -> None:
+            self._table.commit(batch_id, changed.withColumn("batch_id", F.lit(batch_id).cast("long")))
+
+        return start_per_batch(aggregates, upsert, self._output_dir, interval, "update")
+
+
+class HourlyProviderStats(_RunningAggregate):
+    """Each provider's volume, success rate and fees per clock hour."""
+
+    KEY = ("hour_start", "psp")
+
+    def start(
+        self, attempts: DataFrame, fees: DataFrame, interval: str | None = None
+    ) -> StreamingQuery:
+        hours = (
+            where_filled(attempts, "tmsp", "psp")
+            .groupBy(hour_start(F.col("tmsp")).alias("hour_start"), "psp")
+            .agg(*count_outcomes())
+            .join(fees, "psp", "left")
+            .select(*self.KEY, "attempts", "outcomes", success_rate(), total_fees().alias("total_fee"))
+        )
+        return self._follow(hours, interval)
+
+    def read(self) -> DataFrame:
+        return self._table.read().drop("batch_id")
+
+
+class RetryState(_RunningAggregate):
+    """Per price, the lookup row from which the retry features of the next payment follow."""
+
+    KEY = PRICE
+
+    def start(self, attempts: DataFrame, interval: str | None = None) -> StreamingQuery:
+        return self._follow(merge_price_history(as_price_history(attempts)), interval)
+
+    def read(self) -> DataFrame:
+        return self._table.read().select(
+            "country",
+            "amount",
+            F.col("attempts").alias("next_retry_count"),
+            "first_tmsp",
+            *(F.col("last")[name].alias(f"last_{name}") for name in ("row_id", "tmsp", "success")),
+        )
+
+
+class RequestQuality(_RunningAggregate):
+    """Per day and status, the distinct requests and their deliveries, repeats included."""
+
+    KEY = ("request_date", "status")
+
+    def start(self, requests: DataFrame, interval: str | None = None) -> StreamingQuery:
+        request_date = F.col("received_at").cast("date").alias("request_date")
+        deliveries = check_requests(requests).select("request_id", request_date, "status")
+        firsts = first_deliveries(deliveries, "request_id").withColumn("is_first", F.lit(True))
+        counts = (
+            deliveries.withColumn("is_first", F.lit(False))
+            .unionByName(firsts)
+            .groupBy(*self.KEY)
+            .agg(
+                F.count_if("is_first").alias("requests"),
+                F.count_if(~F.col("is_first")).alias("deliveries"),
+            )
+        )
+        return self._follow(counts, interval)
+
+    def read(self) -> DataFrame:
+        day_total = F.sum("requests").over(Window.partitionBy("request_date"))
+        counts = self._table.read().drop("batch_id")
+        return counts.withColumn("day_share", F.col("requests") / day_total)
+
+
+class ModelAccuracy:
+    """Per outside model and day, how often its suggestion was the provider that was then used."""
+
+    def __init__(self, spark: SparkSession, output_dir: str):
+        self._output_dir = output_dir
+        self._table = IncrementalTable(spark, f"{output_dir}/table", self._per_day)
+
+    def start(
+        self, suggestions: DataFrame, attempts: DataFrame, interval: str | None = None
+    ) -> StreamingQuery:
+        """Join the two streams; whichever side of a match comes first waits for the other."""
+        key = ["row_id", "model_name", "log_date", "suggested_psp"]
+        distinct = first_deliveries(where_filled(suggestions, "suggested_psp"), "suggestion_id")
+        dated = distinct.withColumn("log_date", F.col("logged_at").cast("date")).select(*key)
+        truths = where_filled(attempts, "psp").select("row_id", "psp", "success")
+        matches = combine_copies(dated, key).join(truths, "row_id")
+        return start_per_batch(matches, self._count, self._output_dir, interval)
+
+    def read(self) -> DataFrame:
+        return self._table.read().select(
+            "model_name",
+            "log_date",
+            "suggestions",
+            "hits",
+            (F.col("hits") / F.col("suggestions")).alias("accuracy"),
+            success_rate().alias("hit_success_rate"),
+        )
+
+    def _count(self, matches: DataFrame, batch_id: int) -> None:
+        hits = F.when(F.col("suggested_psp") == F.col("psp"), F.col("copies")).otherwise(0)
+        counts = {
+            "suggestions": F.col("copies"),
+            "hits": hits,
+            "outcomes": F.when(F.col("success").isNotNull(), hits),
+            "successes": hits * F.col("success"),
+        }
+        self._table.commit(batch_id, self._per_day(matches.withColumns(counts)))
+
+    @staticmethod
+    def _per_day(counts: DataFrame) -> DataFrame:
+        totals = add_up("suggestions", "hits", "outcomes", "successes")
+        return counts.groupBy("model_name", "log_date").agg(*totals)
+
+
+class FailedPurchases:
+    """The purchases that were retried and are still unpaid.
+
+    Spark's session windows are either closed by a watermark or all rewritten in every micro-batch,
+    so the table of purchases is the state instead. Arriving attempts are chained with the stored
+    purchases near them. What that replaces is withdrawn with weight -1 and what it forms is added
+    with weight +1; the table holds the rows whose weights do not cancel.
+    """
+
+    _COLUMNS = ("country", "amount", "started_at", "ended_at", "attempts", "succeeded")
+
+    def __init__(self, spark: SparkSession, output_dir: str, gap: timedelta = RETRY_GAP):
+        self._output_dir = output_dir
+        self._gap = gap
+        self._table = IncrementalTable(spark, f"{output_dir}/table", self._net)
+
+    def start(self, attempts: DataFrame, interval: str | None = None) -> StreamingQuery:
+        return start_per_batch(attempts, self._chain, self._output_dir, interval)
+
+    def read(self) -> DataFrame:
+        failed = self._table.read().where((F.col("attempts") > 1) & ~F.col("succeeded"))
+        return failed.drop("succeeded", "weight")
+
+    def _chain(self, attempts: DataFrame, batch_id: int) -> None:
+        purchases = (
+            chain_purchases(attempts, self._gap)
+            .withColumn("succeeded", F.col("paid_on_attempt").isNotNull())
+            .select(*self._COLUMNS, F.lit(1).cast("long").alias("weight"))
+        )
+        if batch_id == 0:
+            self._table.commit(batch_id, purchases)
+            return
+        with cached(purchases) as arrived:
+            nearby = self._stored_near(arrived, batch_id)
+            withdrawn = nearby.withColumn("weight", -F.col("weight"))
+            formed = self._joined(nearby.unionByName(arrived))
+            self._table.commit(batch_id, self._net(formed.unionByName(withdrawn)))
+
+    def _stored_near(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """Stored purchases at the same prices and times. The time range skips older files."""
+        bounds = F.min("started_at") - self._gap, F.max("ended_at") + self._gap
+        texts = arrived.agg(*(bound.cast("string") for bound in bounds)).first()
+        earliest, latest = (F.lit(text).cast("timestamp_ntz") for text in texts)
+        return (
+            self._table.read(before=batch_id)
+            .where((F.col("ended_at") >= earliest) & (F.col("started_at") <= latest))
+            .join(arrived.select(*PRICE).distinct(), list(PRICE), "semi")
+        )
+
+    def _joined(self, spans: DataFrame) -> DataFrame:
+        return (
+            with_purchase_no(spans, PRICE, ["started_at", "ended_at"], self._gap)
+            .groupBy(*PRICE, "purchase_no")
+            .agg(
+                F.min("started_at").alias("started_at"),
+                F.max("ended_at").alias("ended_at"),
+                *add_up("attempts"),
+                F.bool_or("succeeded").alias("succeeded"),
+            )
+            .select(*self._COLUMNS, F.lit(1).cast("long").alias("weight"))
+        )
+
+    def _net(self, changes: DataFrame) -> DataFrame:
+        return changes.groupBy(*self._COLUMNS).agg(*add_up("weight")).where(F.col("weight") != 0)

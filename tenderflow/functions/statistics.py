@@ -4,33 +4,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _is_constant(value: Column) -> Column:
-    return F.min(value) == F.max(value)
+def _is_constant(column: str) -> Column:
+    return F.min(column) == F.max(column)
 
 
-def mean(value: Column) -> Column:
+def mean(column: str) -> Column:
     """The mean. A constant's mean is the constant itself, free of summation error."""
-    return F.when(_is_constant(value), F.min(value).cast("double")).otherwise(F.avg(value))
+    return F.when(_is_constant(column), F.min(column)).otherwise(F.avg(column))
 
 
-def population_std(value: Column) -> Column:
+def population_std(column: str) -> Column:
     """The population standard deviation, exactly 0 for a constant."""
-    return F.when(_is_constant(value), 0.0).otherwise(F.stddev_pop(value))
+    return F.when(_is_constant(column), 0.0).otherwise(F.stddev_pop(column))
 
 
-def pair_count(left: Column, right: Column) -> Column:
-    """The number of rows where both values are present."""
-    return F.count_if(left.isNotNull() & right.isNotNull())
-
-
-def pearson(left: Column, right: Column) -> Column:
-    """Pearson correlation over the rows with both values; null if a side is constant there."""
-    x = F.when(right.isNotNull(), left.cast("double"))
-    y = F.when(left.isNotNull(), right.cast("double"))
-    ratio = F.try_divide(F.covar_pop(x, y), population_std(x) * population_std(y))
+def pearson(left: str, right: str) -> Column:
+    """Pearson correlation of two columns that are null together; null if either is constant."""
+    ratio = F.try_divide(F.covar_pop(left, right), population_std(left) * population_std(right))
     return F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)
-
-
-def self_correlation(value: Column) -> Column:
-    """Exactly 1 for a column that varies, otherwise null."""
-    return F.when(~_is_constant(value), 1.0)

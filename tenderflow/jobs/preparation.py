@@ -62,15 +62,21 @@ def encode_attempts(attempts: DataFrame, model_dir: str) -> DataFrame:
     )
 
 
-def fit_preprocessor(attempts: DataFrame, fees: DataFrame, model_dir: str) -> DataFrame:
-    """Publish the ``preprocessor`` and the ``unpriced_attempts``; return the prepared attempts."""
+def fit_preprocessor(
+    attempts: DataFrame, fees: DataFrame, model_dir: str, publish_rows: bool = False
+) -> Version:
+    """Publish the ``preprocessor``, the ``unpriced_attempts`` and, if wanted, ``prepared`` rows."""
     spark = attempts.sparkSession
-    derived = with_attempt_features(attempts, fees)
-    features = materialize(derived.select("row_id", *SCALED_FEATURES, *ZERO_FILLED_FEATURES), "features")
+    needed = ("row_id", *SCALED_FEATURES, *ZERO_FILLED_FEATURES) if publish_rows else SCALED_FEATURES
+    features = materialize(with_attempt_features(attempts, fees).select(*needed), "features")
     with new_version(spark, model_dir) as version:
-        version.write("unpriced_attempts", unpriced_attempts(attempts, fees))
-        Preprocessor(fees, imputing_statistics(features)).save(version.location("preprocessor"))
-    return Preprocessor.load(spark, version.location("preprocessor")).fill_and_scale(features)
+        path = version.location("preprocessor")
+        Preprocessor(fees, imputing_statistics(features)).save(path)
+        tables = {"unpriced_attempts": unpriced_attempts(attempts, fees)}
+        if publish_rows:
+            tables["prepared"] = Preprocessor.load(spark, path).fill_and_scale(features)
+        version.write_all(**tables)
+    return version
 
 
 def apply_preprocessor(attempts: DataFrame, model_dir: str) -> DataFrame:
@@ -85,10 +91,10 @@ def prepare_examples(attempts: DataFrame, fees: DataFrame, version: Version) ->
 
     The others are listed in the ``version`` as ``set_aside``, beside the ``fees`` that applied.
     """
-    derived = with_attempt_features(attempts, version.write("fees", fees))
+    derived = with_attempt_features(attempts, fees)
     features = materialize(derived.select("row_id", "psp", *MODEL_FEATURES), "features")
     set_aside = unusable_for_training(features).select("row_id", "psp", "missing_features")
-    version.write("set_aside", set_aside)
+    version.write_all(set_aside=set_aside, fees=fees)
     return with_split(usable_for_training(features))
 
 

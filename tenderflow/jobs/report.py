@@ -1,6 +1,7 @@
 """The analysis report: volumes, success rates, correlations, amounts and retries, as tables."""
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,23 +9,21 @@ from pyspark.sql import functions as F
 from tenderflow.operators import profiling, success_rates
 from tenderflow.operators.amounts import AmountBoxes, AmountSpread
 from tenderflow.operators.retries import success_by_retry_count
-from tenderflow.session import map_concurrently
+from tenderflow.session import run_concurrently
 from tenderflow.sources.versions import Version, new_version
 
 
 def write_report(attempts: DataFrame, output_dir: str) -> Version:
     """Publish every table of the report, and its key numbers in one long table, ``figures``."""
-    spark = attempts.sparkSession
-    with new_version(spark, output_dir) as version:
+    with new_version(attempts.sparkSession, output_dir) as version:
 
-        def write_chapter(chapter) -> dict[str, DataFrame]:
-            return {name: version.write(name, rows) for name, rows in chapter(attempts).items()}
+        def write(chapter: Callable[[DataFrame], dict[str, DataFrame]]) -> dict[str, DataFrame]:
+            return version.write_all(**chapter(attempts))
 
         chapters = (_profile, _distribution, _boxes, _rates, _retries)
-        tables = reduce(dict.__or__, map_concurrently(spark, write_chapter, chapters))
-        for name, rows in _retry_views(tables["retries"]).items():
-            version.write(name, rows)
-        version.write("figures", _figures(tables).coalesce(1))
+        written = run_concurrently(version.spark, *(partial(write, each) for each in chapters))
+        tables = {name: rows for chapter in written for name, rows in chapter.items()}
+        version.write_all(figures=_figures(tables).coalesce(1), **_retry_views(tables["retries"]))
     return version
 
 

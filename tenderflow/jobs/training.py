@@ -1,18 +1,19 @@
 """Jobs that train models. Each publishes its models together with what was measured about them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderflow.jobs.preparation import prepare_examples
 from tenderflow.models import selection
-from tenderflow.models.provider import ForestSettings, training_set
+from tenderflow.models.provider import ForestSettings, ProviderModel, training_set
 from tenderflow.models.success import fit_success_model, success_examples
 from tenderflow.operators import evaluation
 from tenderflow.operators.features import MODEL_FEATURES
-from tenderflow.operators.splits import held_out_rows, training_rows
-from tenderflow.session import cached
+from tenderflow.operators.splits import training_rows
+from tenderflow.session import cached, run_concurrently
 from tenderflow.sources.versions import Version, new_version
 
 
@@ -31,32 +32,25 @@ def train_provider_models(
     with new_version(attempts.sparkSession, model_dir) as version:
         examples = prepare_examples(attempts, fees, version)
         with training_set(training_rows(examples), features) as training:
-            models = {"logistic": training.fit_logistic(), "forest": training.fit_forest(settings)}
-        for name, model in models.items():
-            model.save(version.location(name))
-        predictions = version.write("predictions", selection.predict_held_out(examples, models))
-        _write_metrics(predictions, list(models), version)
-        folds = selection.cross_validate_forest(examples, features, settings)
-        version.write("cross_validation", folds)
+            logistic, forest, folds = training.side_by_side(
+                training.fit_logistic,
+                partial(training.fit_forest, settings),
+                partial(selection.cross_validate_forest, training, examples, settings),
+            )
+        models = {"logistic": logistic, "forest": forest}
+        predictions = selection.predict_held_out(examples, models)
+        stored = _publish(version, models, predictions=predictions, cross_validation=folds)
+
+        with cached(selection.judge_held_out(stored["predictions"], list(models))) as judged:
+            on_test = judged.where(F.col("split_name") == "test")
+            version.write_all(
+                accuracy=evaluation.accuracy(judged, "split_name"),
+                confusion_matrix=evaluation.confusion_matrix(on_test),
+                classification_report=evaluation.classification_report(on_test),
+            )
     return version
 
 
-def _write_metrics(predictions: DataFrame, model_names: Sequence[str], version: Version) -> None:
-    answers = [F.col(f"{name}_psp").alias(name) for name in model_names]
-    counted = (
-        held_out_rows(predictions)
-        .select("split_name", F.col("psp").alias("true_psp"), *answers)
-        .unpivot(["split_name", "true_psp"], model_names, "model_name", "suggested_psp")
-        .groupBy("model_name", "split_name", "true_psp", "suggested_psp")
-        .agg(F.count("*").alias("suggestions"))
-    )
-    with cached(counted) as judged:
-        on_test = judged.where(F.col("split_name") == "test")
-        version.write("accuracy", evaluation.accuracy(judged, "split_name"))
-        version.write("confusion_matrix", evaluation.confusion_matrix(on_test))
-        version.write("classification_report", evaluation.classification_report(on_test))
-
-
 def train_forest(
     attempts: DataFrame,
     fees: DataFrame,
@@ -70,10 +64,11 @@ def train_forest(
         examples = prepare_examples(attempts, fees, version)
         with training_set(training_rows(examples), features) as training:
             forest = training.fit_forest(settings)
-        forest.save(version.location("forest"))
-        version.write("feature_importance", forest.importances(attempts.sparkSession))
+        models = {"forest": forest}
+        tables = {"feature_importance": forest.importances(attempts.sparkSession)}
         if predict_held_out:
-            version.write("predictions", selection.predict_held_out(examples, {"forest": forest}))
+            tables["predictions"] = selection.predict_held_out(examples, models)
+        _publish(version, models, **tables)
     return version
 
 
@@ -87,7 +82,8 @@ def cross_validate_forest(
     """Publish the ``cross_validation`` of forest settings, without keeping a model."""
     with new_version(attempts.sparkSession, output_dir) as version:
         examples = prepare_examples(attempts, fees, version)
-        folds = selection.cross_validate_forest(examples, features, settings)
+        with training_set(training_rows(examples), features) as training:
+            folds = selection.cross_validate_forest(training, examples, settings)
         version.write("cross_validation", folds)
     return version
 
@@ -103,9 +99,9 @@ def tune_forest(
     """Publish the ``forest`` whose depth does best on validation rows, and all ``depth_trials``."""
     with new_version(attempts.sparkSession, model_dir) as version:
         examples = prepare_examples(attempts, fees, version)
-        forest, trials = selection.choose_forest_depth(examples, depths, features, settings)
-        forest.save(version.location("forest"))
-        version.write("depth_trials", trials)
+        with training_set(training_rows(examples), features) as training:
+            forest, trials = selection.choose_forest_depth(training, examples, settings, depths)
+        _publish(version, {"forest": forest}, depth_trials=trials)
     return version
 
 
@@ -115,8 +111,7 @@ def train_baseline(attempts: DataFrame, fees: DataFrame, model_dir: str) -> Vers
     with new_version(spark, model_dir) as version:
         with training_set(prepare_examples(attempts, fees, version)) as training:
             logistic = training.fit_logistic()
-        logistic.save(version.location("logistic"))
-        version.write("coefficients", logistic.coefficients(spark))
+        _publish(version, {"logistic": logistic}, coefficients=logistic.coefficients(spark))
     return version
 
 
@@ -126,3 +121,11 @@ def train_success_model(attempts: DataFrame, fees: DataFrame, model_dir: str) ->
         model = fit_success_model(training_rows(success_examples(attempts, fees)))
         model.save(version.location("success_model"))
     return version
+
+
+def _publish(
+    version: Version, models: Mapping[str, ProviderModel], **tables: DataFrame
+) -> dict[str, DataFrame]:
+    """Save the models while the tables are written, and return the tables as stored."""
+    saves = (partial(model.save, version.location(name)) for name, model in models.items())
+    return run_concurrently(version.spark, partial(version.write_all, **tables), *saves)[0]

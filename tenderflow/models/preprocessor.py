@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderflow.functions.statistics import mean, population_std
 from tenderflow.operators.features import with_attempt_features
-from tenderflow.operators.quantiles import ExactQuantiles
-from tenderflow.operators.shaping import summary_rows
+from tenderflow.operators.quantiles import column_quantiles
+from tenderflow.operators.shaping import long_form, summarize_columns
 
 # The features that are filled with their median and scaled, and those that are filled with 0.
 SCALED_FEATURES = ("amount", "transaction_fee", "retry_count", "time_since_first_attempt")
@@ -19,26 +20,20 @@ ZERO_FILLED_FEATURES = ("is_retry", "is_first_attempt", "hour_of_day", "day_of_w
 def imputing_statistics(features: DataFrame) -> DataFrame:
     """Per scaled feature: its exact median, and its mean and deviation once nulls have that value.
 
-    The filled values form a second sample without spread, so the moments after filling follow from
-    those before it, in the scan that finds the median.
+    ``features`` is scanned several times, so pass a stored table rather than a long plan.
     """
-    values = {name: F.col(name).cast("double") for name in SCALED_FEATURES}
-    quantiles = ExactQuantiles(features, values, [0.5])
-
-    def statistics(name: str, value: Column) -> dict[str, Column]:
-        median = F.zeroifnull(quantiles.interpolated(name, 0.5))
-        present = F.try_divide(F.count(value), F.count("*"))
-        distance = F.zeroifnull(mean(value) - median)
-        spread = F.zeroifnull(population_std(value))
-        return {
-            "feature_name": F.lit(name),
-            "null_count": F.count("*") - F.count(value),
-            "median_value": median,
-            "mean_value": median + present * distance,
-            "std_value": F.sqrt(present * (spread**2 + (1 - present) * distance**2)),
-        }
-
-    return summary_rows(features, (statistics(name, value) for name, value in values.items()))
+    found = column_quantiles(features, SCALED_FEATURES, [Fraction(1, 2)])
+    medians = F.lit([found[name][0] if name in found else 0.0 for name in SCALED_FEATURES])
+    median = F.get(medians, "column_no")
+    values = long_form(features, SCALED_FEATURES).withColumn("filled", F.coalesce("value", median))
+    return summarize_columns(
+        values,
+        SCALED_FEATURES,
+        (F.count("filled") - F.count("value")).alias("null_count"),
+        median.alias("median_value"),
+        mean("filled").alias("mean_value"),
+        population_std("filled").alias("std_value"),
+    )
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ train on ``FEATURES_WITHOUT_FEE`` or see ``tenderflow.models.success``.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
@@ -16,6 +16,7 @@ from pyspark.ml.classification import (
     ClassificationModel,
     Classifier,
     LogisticRegression,
+    RandomForestClassificationModel,
     RandomForestClassifier,
 )
 from pyspark.ml.feature import IndexToString, VectorAssembler
@@ -25,13 +26,19 @@ from pyspark.sql import functions as F
 
 from tenderflow.models.scaling import SCALED_PREFIX, fit_scaler
 from tenderflow.operators.features import MODEL_FEATURES
-from tenderflow.operators.splits import SEED
-from tenderflow.session import cached, shuffle_width
+from tenderflow.operators.splits import SEED, dealt_out
+from tenderflow.session import cached, run_concurrently
 
 LOGISTIC_MAX_ITERATIONS = 1000
 MAX_PROVIDERS = 100
 
-_MIN_ROWS_PER_TASK = 5000
+# A growing forest keeps about 2 kB per row, which limits the rows of a task and of parallel fits.
+_MIN_TASKS = 8
+_MIN_ROWS_PER_TASK = 5_000
+_MAX_ROWS_PER_TASK = 250_000
+_MAX_ROWS_SIDE_BY_SIDE = 2_500_000
+
+_MANY_VALUED = ("amount", "hour_of_day", "day_of_week", "retry_count", "time_since_first_attempt")
 
 
 @dataclass(frozen=True)
@@ -73,6 +80,9 @@ class ProviderModel:
 
         ``rows`` is a batch or a stream with the unscaled features, none of them null.
         """
+        if isinstance(self.classifier, RandomForestClassificationModel) and not rows.isStreaming:
+            # Alike rows walk the same nodes, which then stay in the CPU cache: twice as fast.
+            rows = rows.sortWithinPartitions(*sorted(self.features, key=_MANY_VALUED.count))
         chances = vector_to_array(F.col("probability"))
         return self.stages.transform(rows).select(
             *rows.columns,
@@ -109,67 +119,84 @@ class TrainingSet:
     """Scaled, labelled and cached training rows, from which any number of models can learn."""
 
     rows: DataFrame
+    row_count: int
     features: Sequence[str]
     providers: list[str]
     preparation: Sequence[Transformer]
 
-    def where(self, condition: Column) -> "TrainingSet":
-        """Some of the rows, with the scaling and labels of them all."""
-        return replace(self, rows=self.rows.where(condition))
+    def side_by_side(self, *fits: Callable[[], object]) -> list:
+        """Run fits at once on a small set. On a large one, a single fit fills the cluster."""
+        limit = max(_MAX_ROWS_SIDE_BY_SIDE // self.row_count, 1)
+        return run_concurrently(self.rows.sparkSession, *fits, limit=limit)
 
     def fit_logistic(self) -> ProviderModel:
         """The baseline: multinomial log loss summed over rows, plus half the squared weights."""
         if len(self.providers) < 2:
             raise ValueError("A logistic model needs training rows of at least two providers")
         # MLlib minimises the mean loss, so the penalty is divided by the number of rows as well.
-        return self._fit(
-            LogisticRegression(
-                family="multinomial",
-                regParam=1 / self.rows.count(),
-                standardization=False,
-                maxIter=LOGISTIC_MAX_ITERATIONS,
-            )
+        logistic = LogisticRegression(
+            family="multinomial",
+            regParam=1 / self.row_count,
+            standardization=False,
+            maxIter=LOGISTIC_MAX_ITERATIONS,
         )
+        # An iteration costs little per row, so it runs best in as few tasks as will hold the rows.
+        tasks = math.ceil(self.row_count / _MAX_ROWS_PER_TASK)
+        return self._fit(logistic, self.rows.coalesce(tasks))
+
+    def fit_forest(
+        self, settings: ForestSettings = ForestSettings(), only: Column | None = None
+    ) -> ProviderModel:
+        """The served model. A split draws from the square root of the features, rounded down.
 
-    def fit_forest(self, settings: ForestSettings = ForestSettings()) -> ProviderModel:
-        """The served model. A split draws from the square root of the features, rounded down."""
-        return self._fit(
-            RandomForestClassifier(
-                numTrees=settings.trees,
-                maxDepth=settings.max_depth,
-                seed=settings.seed,
-                featureSubsetStrategy=str(math.isqrt(len(self.features))),
-                cacheNodeIds=True,
-                checkpointInterval=20,
-            )
+        ``only`` picks the rows to learn from; scaling and labels stay those of all rows.
+        """
+        forest = RandomForestClassifier(
+            numTrees=settings.trees,
+            maxDepth=settings.max_depth,
+            seed=settings.seed,
+            featureSubsetStrategy=str(math.isqrt(len(self.features))),
+            cacheNodeIds=True,
+            checkpointInterval=20,
         )
+        return self._fit(forest, self.rows if only is None else self.rows.where(only))
 
-    def _fit(self, classifier: Classifier) -> ProviderModel:
-        names = IndexToString(inputCol="prediction", outputCol="predicted_psp", labels=self.providers)
-        return ProviderModel(PipelineModel([*self.preparation, classifier.fit(self.rows), names]))
+    def _fit(self, classifier: Classifier, rows: DataFrame) -> ProviderModel:
+        names = IndexToString(
+            inputCol="prediction", outputCol="predicted_psp", labels=self.providers
+        )
+        return ProviderModel(PipelineModel([*self.preparation, classifier.fit(rows), names]))
 
 
 @contextmanager
-def training_set(rows: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> Iterator[TrainingSet]:
+def training_set(
+    rows: DataFrame, features: Sequence[str] = MODEL_FEATURES
+) -> Iterator[TrainingSet]:
     """Learn scaling and labels from stored ``rows`` and keep them ready for the block's fits."""
-    per_provider = rows.groupBy("psp").count().take(MAX_PROVIDERS + 1)
+    per_provider, scaler = run_concurrently(
+        rows.sparkSession,
+        lambda: rows.groupBy("psp").count().orderBy("psp").take(MAX_PROVIDERS + 1),
+        lambda: fit_scaler(rows, features),
+    )
     if not per_provider:
         raise ValueError("There are no attempts with all features to train on")
     if len(per_provider) > MAX_PROVIDERS:
         raise ValueError(f"A classifier tells at most {MAX_PROVIDERS} providers apart")
-    providers = sorted(psp for psp, _ in per_provider)
+    providers = [psp for psp, _ in per_provider]
     row_count = sum(count for _, count in per_provider)
 
     scaled = [SCALED_PREFIX + name for name in features]
-    assembler = VectorAssembler(inputCols=scaled, outputCol="features")
-    preparation = [fit_scaler(rows, features), assembler]
+    preparation = [scaler, VectorAssembler(inputCols=scaled, outputCol="features")]
     label = (F.array_position(F.lit(providers), F.col("psp")) - 1).cast("double")
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(providers), 2)}}
 
-    # Bootstrap samples follow partition and row order. Fixing both makes training repeatable, and
-    # lets a lost partition be rebuilt with the very samples that the trees have grown from so far.
-    tasks = min(shuffle_width(rows.sparkSession), math.ceil(row_count / _MIN_ROWS_PER_TASK))
-    settled = rows.repartition(tasks, "row_id").sortWithinPartitions("row_id")
-    prepared = PipelineModel(preparation).transform(settled).drop(*scaled, *features)
-    with cached(prepared.select("*", label.alias("label", metadata=classes))) as labelled:
-        yield TrainingSet(labelled, features, providers, preparation)
+    # Bootstrap samples follow partition and row order. Deriving both from the data alone gives the
+    # same forest on any cluster, and rebuilds a lost partition with the samples that it had.
+    tasks = max(
+        min(math.ceil(row_count / _MIN_ROWS_PER_TASK), _MIN_TASKS),
+        math.ceil(row_count / _MAX_ROWS_PER_TASK),
+    )
+    prepared = PipelineModel(preparation).transform(dealt_out(rows, tasks))
+    labelled = prepared.select("features", "deal_no", label.alias("label", metadata=classes))
+    with cached(labelled):
+        yield TrainingSet(labelled, row_count, features, providers, preparation)

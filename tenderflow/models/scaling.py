@@ -9,19 +9,18 @@ from collections.abc import Sequence
 
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tenderflow.functions.statistics import mean, population_std
+from tenderflow.operators.features import feature_moments
 
 SCALED_PREFIX = "scaled_"
 
 
 def fit_scaler(rows: DataFrame, features: Sequence[str]) -> SQLTransformer:
     """A stage that adds ``scaled_<feature>`` for each feature; a constant one is only centred."""
-    values = [F.col(name).cast("double") for name in features]
-    moments = rows.agg(*(F.array(mean(value), population_std(value)) for value in values)).first()
-    scaled = (
-        f"(double(`{name}`) - {centre or 0.0!r}D) / {spread or 1.0!r}D AS `{SCALED_PREFIX}{name}`"
-        for name, (centre, spread) in zip(features, moments)
-    )
-    return SQLTransformer(statement=f"SELECT *, {', '.join(scaled)} FROM __THIS__")
+    fitted = {row.feature_name: row for row in feature_moments(rows, features).collect()}
+
+    def scaled(name: str) -> str:
+        centre, spread = fitted[name].mean or 0.0, fitted[name].std or 1.0
+        return f"(double(`{name}`) - {centre!r}D) / {spread!r}D AS `{SCALED_PREFIX}{name}`"
+
+    return SQLTransformer(statement=f"SELECT *, {', '.join(map(scaled, features))} FROM __THIS__")

@@ -2,16 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderflow.functions.costs import FEE_WEIGHT, fee_adjusted
-from tenderflow.models.provider import ForestSettings, ProviderModel, training_set
-from tenderflow.operators.features import MODEL_FEATURES
-from tenderflow.operators.splits import held_out_rows, training_rows, with_stratified_folds
-from tenderflow.session import map_concurrently, materialize
+from tenderflow.models.provider import ForestSettings, ProviderModel, TrainingSet
+from tenderflow.operators.splits import fold_number, held_out_rows, training_rows
 
 FOLDS = 5
 CANDIDATE_DEPTHS = (5, 10, 15)
@@ -29,62 +28,73 @@ def predict_held_out(examples: DataFrame, models: Mapping[str, ProviderModel]) -
     return predicted.select(*identity, *answers).unionByName(unanswered, allowMissingColumns=True)
 
 
+def judge_held_out(predictions: DataFrame, model_names: Sequence[str]) -> DataFrame:
+    """Count the result of ``predict_held_out`` per split, in the form that the metrics take."""
+    answers = [F.col(f"{name}_psp").alias(name) for name in model_names]
+    return (
+        held_out_rows(predictions)
+        .select("split_name", F.col("psp").alias("true_psp"), *answers)
+        .unpivot(["split_name", "true_psp"], list(model_names), "model_name", "suggested_psp")
+        .groupBy("model_name", "split_name", "true_psp", "suggested_psp")
+        .agg(F.count("*").alias("suggestions"))
+    )
+
+
 def cross_validate_forest(
+    training: TrainingSet,
     examples: DataFrame,
-    features: Sequence[str] = MODEL_FEATURES,
     settings: ForestSettings = ForestSettings(),
     folds: int = FOLDS,
     fee_weight: float = FEE_WEIGHT,
 ) -> DataFrame:
-    """One row per stratified fold of the training rows, with its fee-adjusted score.
+    """One row per stratified fold of the ``training`` set of ``examples``, with its score.
 
-    The charge is for the mean fee of all training rows, so it lowers every fold alike.
+    The score charges for the mean fee of all training rows, so that lowers every fold alike.
     """
-    spark = examples.sparkSession
-    rows = materialize(with_stratified_folds(training_rows(examples), folds, settings.seed), "folds")
-    with training_set(rows, features) as training:
 
-        def try_fold(fold_no: int) -> dict:
-            in_fold = F.col("fold_no") == fold_no
-            tally = _tally(training.where(~in_fold).fit_forest(settings), rows.where(in_fold))
-            return {"fold_no": fold_no, "fold_rows": tally.rows, "correct_rows": tally.correct}
-
-        tallies = map_concurrently(spark, try_fold, range(1, folds + 1))
-
-    scores = (
-        spark.createDataFrame(pa.Table.from_pylist(tallies))
+    def try_fold(fold_no: int) -> dict:
+        in_fold = fold_number(folds) == fold_no
+        forest = training.fit_forest(settings, only=~in_fold)
+        tally = forest.classifier.transform(training.rows.where(in_fold)).agg(
+            F.count("*").alias("fold_rows"),
+            F.count_if(F.col("prediction") == F.col("label")).alias("correct_rows"),
+        )
+        return {"fold_no": fold_no, **tally.first().asDict()}
+
+    tallies = training.side_by_side(*(partial(try_fold, no) for no in range(1, folds + 1)))
+    mean_fee = training_rows(examples).agg(F.avg("transaction_fee")).scalar()
+    return (
+        examples.sparkSession.createDataFrame(pa.Table.from_pylist(tallies))
         .withColumn("fold_no", F.col("fold_no").cast("int"))
         .withColumn("accuracy", F.try_divide("correct_rows", "fold_rows"))
-        .withColumn("mean_fee", F.lit(rows.agg(F.avg("transaction_fee")).first()[0]))
+        .withColumn("mean_fee", mean_fee)
         .withColumn("fold_score", fee_adjusted(F.col("accuracy"), F.col("mean_fee"), fee_weight))
+        .withColumn("mean_score", F.avg("fold_score").over(Window.partitionBy()))
     )
-    return scores.withColumn("mean_score", scores.agg(F.avg("fold_score")).scalar())
 
 
 def choose_forest_depth(
+    training: TrainingSet,
     examples: DataFrame,
-    depths: Sequence[int] = CANDIDATE_DEPTHS,
-    features: Sequence[str] = MODEL_FEATURES,
     settings: ForestSettings = ForestSettings(),
+    depths: Sequence[int] = CANDIDATE_DEPTHS,
 ) -> tuple[ProviderModel, DataFrame]:
-    """The forest that does best on the validation rows, and one row per depth that was tried.
+    """The forest that does best on the validation ``examples``, and one row per depth tried.
 
     Ties go to the smaller depth. Only the chosen forest sees the test rows.
     """
-    spark = examples.sparkSession
 
     def accuracy(model: ProviderModel, split_name: str) -> float | None:
-        tally = _tally(model, examples.where(F.col("split_name") == split_name))
-        return tally.correct / tally.rows if tally.rows else None
-
-    with training_set(training_rows(examples), features) as training:
-
-        def try_depth(depth: int) -> tuple[ProviderModel, float | None]:
-            forest = training.fit_forest(replace(settings, max_depth=depth))
-            return forest, accuracy(forest, "validation")
+        predicted = model.predict(examples.where(F.col("split_name") == split_name))
+        is_right = F.col("predicted_psp") == F.col("psp")
+        return predicted.agg(F.avg(is_right.cast("int"))).first()[0]
 
-        forests, accuracies = zip(*map_concurrently(spark, try_depth, depths))
+    def try_depth(depth: int) -> tuple[ProviderModel, float | None]:
+        forest = training.fit_forest(replace(settings, max_depth=depth))
+        return forest, accuracy(forest, "validation")
 
+    trials = training.side_by_side(*(partial(try_depth, depth) for depth in depths))
+    forests, accuracies = zip(*trials)
     best = min(range(len(depths)), key=lambda trial: (-(accuracies[trial] or 0), depths[trial]))
     tried = {
         "max_depth": pa.array(depths, pa.int32()),
@@ -93,9 +103,5 @@ def choose_forest_depth(
         "chosen": [trial == best for trial in range(len(depths))],
     }
     on_test = F.when(F.col("chosen"), accuracy(forests[best], "test")).cast("double")
-    return forests[best], spark.createDataFrame(pa.table(tried)).withColumn("test_accuracy", on_test)
-
-
-def _tally(model: ProviderModel, rows: DataFrame) -> Row:
-    correct = F.count_if(F.col("predicted_psp") == F.col("psp"))
-    return model.predict(rows).agg(F.count("*").alias("rows"), correct.alias("correct")).first()
+    table = examples.sparkSession.createDataFrame(pa.table(tried))
+    return forests[best], table.withColumn("test_accuracy", on_test)

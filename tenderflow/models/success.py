@@ -16,14 +16,16 @@ from tenderflow.functions.costs import FEE_WEIGHT, expected_fee, fee_adjusted
 from tenderflow.models.provider import MAX_PROVIDERS
 from tenderflow.operators.shaping import where_filled
 from tenderflow.operators.splits import with_split
+from tenderflow.session import materialize
 
 # The categorical terms of the model. Amounts are banded by powers of two.
 _AMOUNT_BAND = "floor(log2(greatest(amount, 1)))"
+_TIME_OF_DAY = "hour_of_day div 3"
 _TERMS = {
     "provider": "psp",
     "secured": "secured_3d",
     "amount_band": _AMOUNT_BAND,
-    "time_of_day": "hour_of_day div 3",
+    "time_of_day": _TIME_OF_DAY,
     "weekday": "day_of_week",
     "provider_card": "array(psp, card)",
     "provider_country": "array(psp, country)",
@@ -45,7 +47,22 @@ def success_examples(attempts: DataFrame, fees: DataFrame) -> DataFrame:
 
 
 def fit_success_model(rows: DataFrame) -> PipelineModel:
-    """Learn ``success`` from examples. The returned model includes its encodings."""
+    """Learn ``success`` from examples. The returned model includes its encodings.
+
+    Examples that agree in all terms become one weighted case. That is the same objective, but the
+    attempts are scanned once instead of once per iteration.
+    """
+    alike = ["psp", "secured_3d", "card", "country", "day_of_week", _AMOUNT_BAND, _TIME_OF_DAY]
+    cases = rows.groupBy("success", *map(F.expr, alike)).agg(
+        F.min("amount").alias("amount"),
+        F.min("hour_of_day").alias("hour_of_day"),
+        F.count("*").alias("examples"),
+    )
+    cases = materialize(cases, "success-cases")
+    example_count = cases.agg(F.sum("examples")).first()[0]
+    if not example_count:
+        raise ValueError("There are no attempts with an outcome to train on")
+
     terms = ", ".join(f"string({value}) AS term_{name}" for name, value in _TERMS.items())
     stages = [
         SQLTransformer(statement=f"SELECT *, {terms} FROM __THIS__"),
@@ -56,12 +73,13 @@ def fit_success_model(rows: DataFrame) -> PipelineModel:
         ),
         LogisticRegression(
             labelCol="success",
+            weightCol="examples",
             family="binomial",
-            regParam=_PENALTY / max(rows.count(), 1),
+            regParam=_PENALTY / example_count,
             standardization=False,
         ),
     ]
-    return Pipeline(stages=stages).fit(rows)
+    return Pipeline(stages=stages).fit(cases)
 
 
 def with_success_probability(rows: DataFrame, model: PipelineModel) -> DataFrame:

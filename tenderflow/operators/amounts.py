@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderflow.operators.quantiles import QUARTILES, ExactQuantiles
+from tenderflow.operators.quantiles import QUARTILES, exact_quantiles, quantiles_of
 from tenderflow.operators.shaping import where_filled
 
 # Histogram bins, points on the density curve, and whisker length in interquartile ranges.
@@ -99,23 +99,18 @@ class AmountBoxes:
     @classmethod
     def measure(cls, attempts: DataFrame) -> "AmountBoxes":
         attempts = where_filled(attempts, "amount").where(F.col("success").isin(*_OUTCOMES))
-        amounts = {key: F.when(F.col("success") == key, F.col("amount")) for key in _OUTCOMES}
-        quantiles = ExactQuantiles(attempts, amounts, QUARTILES)
-        names = dict(zip(("q1", "median_amount", "q3"), QUARTILES))
-        quartiles = attempts.agg(
-            *(
-                F.array(*(quantiles.interpolated(key, level) for key in _OUTCOMES)).alias(name)
-                for name, level in names.items()
-            )
-        ).first()
-
-        def of_outcome(name: str) -> Column:
-            return F.get(F.lit(quartiles[name]).cast("array<double>"), "success")
-
-        reach = WHISKER_REACH * (F.col("q3") - F.col("q1"))
-        fences = {"low_fence": F.col("q1") - reach, "high_fence": F.col("q3") + reach}
-        boxed = attempts.withColumns({name: of_outcome(name) for name in names})
-        return cls(boxed.withColumns(fences))
+        found = exact_quantiles(attempts, "success", "amount", QUARTILES)
+        q1, median, q3 = (F.col("quartiles")[index] for index in range(3))
+        reach = WHISKER_REACH * (q3 - q1)
+        figures = {
+            "q1": q1,
+            "median_amount": median,
+            "q3": q3,
+            "low_fence": q1 - reach,
+            "high_fence": q3 + reach,
+        }
+        boxed = attempts.withColumn("quartiles", quantiles_of(found, "success"))
+        return cls(boxed.withColumns(figures))
 
     def statistics(self) -> DataFrame:
         """Per outcome: quartiles, whiskers, and the numbers of amounts beyond each fence."""

@@ -17,7 +17,7 @@ _CELL = ("model_name", "true_psp", "suggested_psp")
 _METRICS = ("precision_value", "recall_value", "f1")
 
 
-def judge_suggestions(log: DataFrame, attempts: DataFrame) -> DataFrame:
+def judge_suggestions(log: DataFrame, attempts: DataFrame, *also_by: str) -> DataFrame:
     """Match a log of suggestions with the attempts that they were made for.
 
     A repeated delivery counts once. Suggestions are counted before the join, so an attempt with
@@ -25,7 +25,7 @@ def judge_suggestions(log: DataFrame, attempts: DataFrame) -> DataFrame:
     """
     counted = (
         where_filled(log, "suggested_psp")
-        .groupBy("row_id", "model_name", "suggested_psp")
+        .groupBy("row_id", "model_name", "suggested_psp", *also_by)
         .agg(F.count_distinct("suggestion_id").alias("suggestions"))
     )
     truths = where_filled(attempts, "psp").withColumnRenamed("psp", "true_psp")

@@ -10,7 +10,8 @@ from tenderflow.functions.clock import clock_features
 from tenderflow.functions.statistics import mean, population_std
 from tenderflow.operators.fees import with_transaction_fee
 from tenderflow.operators.retries import RETRY_GAP, with_retry_features
-from tenderflow.operators.shaping import summary_rows, where_filled
+from tenderflow.operators.shaping import long_form, summarize_columns, where_filled
+from tenderflow.session import materialize
 
 # The category levels that have a flag. Every other value shares the baseline of all zeros.
 CATEGORY_FLAGS = {
@@ -78,37 +79,50 @@ def request_features(
         derived["is_first_attempt"] = F.lit(1)
     enriched = requests.join(by_key, fee_key, "left").withColumns(derived)
     others = [name for name in requests.columns if name not in MODEL_FEATURES]
-    return align_features(enriched, MODEL_FEATURES, keep=others)
+    return align_features(enriched, MODEL_FEATURES, *others)
 
 
-def align_features(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def align_features(rows: DataFrame, features: Sequence[str], *keep: str) -> DataFrame:
     """Select ``keep``, then exactly ``features`` as doubles in that order; absent ones are 0."""
-    values = {name: F.col(name) if name in rows.columns else F.lit(0) for name in features}
-    return rows.select(*keep, *(value.cast("double").alias(name) for name, value in values.items()))
+    values = (f"double({name if name in rows.columns else 0}) AS {name}" for name in features)
+    return rows.selectExpr(*keep, *values)
+
+
+def feature_moments(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per ``feature_name``: its ``mean``, population deviation ``std``, ``low`` and ``high``."""
+    return summarize_columns(
+        long_form(rows, features),
+        features,
+        mean("value").alias("mean"),
+        population_std("value").alias("std"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+    )
 
 
 def feature_shift(history: DataFrame, live: DataFrame) -> DataFrame:
     """Per feature, how far the ``live`` rows lie from the ``history`` that a model learned from."""
-    values = {name: F.col(name).cast("double") for name in MODEL_FEATURES}
-    learned = history.agg(
-        *(
-            F.array(mean(value), population_std(value), F.min(value), F.max(value)).alias(name)
-            for name, value in values.items()
+    feature_name = F.get(F.lit(list(MODEL_FEATURES)), "column_no").alias("feature_name")
+    occurrences = long_form(live, MODEL_FEATURES).groupBy("column_no", "value").count()
+    learned = materialize(feature_moments(history, MODEL_FEATURES), "feature-moments")
+    is_outside = ~F.col("value").between(F.col("low"), F.col("high"))
+    observed = (
+        occurrences.select(feature_name, "value", "count")
+        .join(learned, "feature_name")
+        .groupBy("feature_name")
+        .agg(
+            (F.sum(F.col("value") * F.col("count")) / F.sum("count")).alias("request_mean"),
+            F.sum(F.when(is_outside, F.col("count"))).alias("out_of_range"),
         )
-    ).first()
-
-    def comparison(name: str, value: Column) -> dict[str, Column]:
-        centre, spread, least, greatest = (F.lit(figure).cast("double") for figure in learned[name])
-        return {
-            "feature_name": F.lit(name),
-            "history_mean": centre,
-            "history_std": spread,
-            "request_mean": mean(value),
-            "scaled_shift": (mean(value) - centre) / F.when(spread == 0, 1).otherwise(spread),
-            "out_of_range": F.count_if((value < least) | (value > greatest)),
-        }
-
-    return summary_rows(live, (comparison(name, value) for name, value in values.items()))
+    )
+    return learned.join(observed, "feature_name", "left").selectExpr(
+        "feature_name",
+        "mean AS history_mean",
+        "std AS history_std",
+        "request_mean",
+        "(request_mean - mean) / if(std = 0, 1, std) AS scaled_shift",
+        "coalesce(out_of_range, 0) AS out_of_range",
+    )
 
 
 def _category_flags() -> dict[str, Column]:

@@ -22,10 +22,15 @@ from tenderflow.session import shuffle_width
 
 SLICE = "slice_no"
 
+# There is one slice per shuffle partition, as far as these limits allow.
+MIN_ROWS_PER_SLICE = 5_000
+MAX_ROWS_PER_SLICE = 10_000_000
+MAX_SLICES = 50_000
+
 _KEY = "slice_key"
 _IS_OPENING = "is_opening"
 _SAMPLE_PER_SLICE = 200
-_MAX_SAMPLE = 1_000_000
+_MAX_SAMPLE = 20 * MAX_SLICES
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -37,10 +42,10 @@ class Running(NamedTuple):
 
 
 class Slices:
-    """Contiguous ranges of ``rows`` in ascending ``order``, nulls last; one per shuffle partition.
+    """Contiguous ranges of about equally many ``rows`` in ascending ``order``, nulls last.
 
     Making one counts and samples ``rows``. Only the cuts are collected, with the ``order`` and
-    ``carried`` columns: one short row per shuffle partition, however large the table is.
+    ``carried`` columns: one short row per slice, however large the table is.
     """
 
     def __init__(self, rows: DataFrame, order: Sequence[str], carried: Sequence[str] = ()):
@@ -49,9 +54,11 @@ class Slices:
             fields += [F.col(name).isNull().alias(f"{name}_is_null"), F.col(name)]
         self._key = F.struct(*fields, *(name for name in carried if name not in order))
 
-        width = shuffle_width(rows.sparkSession)
+        count = rows.count()
+        width = max(shuffle_width(rows.sparkSession), count // MAX_ROWS_PER_SLICE)
+        width = min(width, count // MIN_ROWS_PER_SLICE + 1, MAX_SLICES)
         sample_size = min(width * _SAMPLE_PER_SLICE, _MAX_SAMPLE)
-        sample = rows.sample(fraction=sample_size / max(rows.count(), sample_size), seed=0)
+        sample = rows.sample(fraction=sample_size / max(count, sample_size), seed=0)
         keys = sample.agg(F.sort_array(F.collect_list(self._key)).alias("keys"))
 
         def ends_slice(_key: Column, index: Column) -> Column:
@@ -100,28 +107,28 @@ def scan_in_order(
     """
     slices = Slices(rows, order, previous)
     ascending = [F.asc_nulls_last(name) for name in order]
-    rows = slices.label(rows)
-
+    rows = slices.label(rows).withColumn(_IS_OPENING, F.lit(False))
     if running:
         rows = rows.withColumns({name: step.value for name, step in running.items()})
-        openings = _opening_rows(rows, group, running)
+        rows = rows.unionByName(_opening_rows(rows, group, running), allowMissingColumns=True)
+    rows = slices.spread(rows)
+
+    # This window goes first: logged rows are nearly in time order, which makes its sort cheap.
+    if previous:
+        in_slice = Window.partitionBy(SLICE, _IS_OPENING).orderBy(*ascending)
+        cut = slices.cut_before()
+        across_cut = F.struct(*(cut[name].alias(name) for name in previous))
+        before = F.coalesce(F.lag(F.struct(*previous)).over(in_slice), across_cut)
+        rows = rows.withColumn("previous", before)
+    if running:
         so_far = (
             Window.partitionBy(*group, SLICE)
-            .orderBy(F.asc_nulls_last(_IS_OPENING), *ascending)
+            .orderBy(F.desc(_IS_OPENING), *ascending)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
         totals = {name: step.aggregate(name).over(so_far) for name, step in running.items()}
-        rows = slices.spread(rows.unionByName(openings, allowMissingColumns=True))
-        rows = rows.withColumns(totals).where(F.col(_IS_OPENING).isNull()).drop(_IS_OPENING)
-    else:
-        rows = slices.spread(rows)
-
-    if previous:
-        in_slice = F.lag(F.struct(*previous)).over(Window.partitionBy(SLICE).orderBy(*ascending))
-        cut = slices.cut_before()
-        across_cut = F.struct(*(cut[name].alias(name) for name in previous))
-        rows = rows.withColumn("previous", F.coalesce(in_slice, across_cut))
-    return rows.drop(SLICE)
+        rows = rows.withColumns(totals)
+    return rows.where(~F.col(_IS_OPENING)).drop(SLICE, _IS_OPENING)
 
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:

@@ -1,15 +1,15 @@
 """Column profiles, numeric summaries and correlations of any table."""
 
 from collections.abc import Sequence
-from itertools import product
+from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tenderflow.functions.statistics import pair_count, pearson, self_correlation
-from tenderflow.operators.quantiles import QUARTILES, ExactQuantiles
-from tenderflow.operators.shaping import summary_rows
+from tenderflow.functions.statistics import pearson
+from tenderflow.operators.quantiles import QUARTILES, column_quantiles, quantiles_of
+from tenderflow.operators.shaping import as_doubles, long_form, summarize_columns, where_filled
 
 
 def numeric_columns(rows: DataFrame) -> list[str]:
@@ -19,68 +19,78 @@ def numeric_columns(rows: DataFrame) -> list[str]:
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Place, type and the numbers of filled and null values of every column."""
-    profiles = (
-        {
-            "column_name": F.lit(name),
-            "column_no": F.lit(column_no),
-            "data_type": F.lit(data_type),
-            "row_count": F.count("*"),
-            "filled_count": F.count(name),
-            "null_count": F.count("*") - F.count(name),
-        }
-        for column_no, (name, data_type) in enumerate(rows.dtypes, start=1)
+    names, types = zip(*rows.dtypes)
+    counts = rows.agg(F.count("*").alias("row_count"), F.array(*map(F.count, names)).alias("filled"))
+    return counts.select("row_count", F.posexplode("filled").alias("index", "filled_count")).select(
+        F.get(F.lit(list(names)), "index").alias("column_name"),
+        (F.col("index") + 1).alias("column_no"),
+        F.get(F.lit(list(types)), "index").alias("data_type"),
+        "row_count",
+        "filled_count",
+        (F.col("row_count") - F.col("filled_count")).alias("null_count"),
     )
-    return summary_rows(rows, profiles)
 
 
 def describe_numeric(rows: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of every numeric column."""
-    values = {name: F.col(name).cast("double") for name in numeric_columns(rows)}
-    quantiles = ExactQuantiles(rows, values, QUARTILES)
-    summaries = (
-        {
-            "column_name": F.lit(name),
-            "value_count": F.count(value),
-            "mean_value": F.avg(value),
-            "std_value": F.stddev_samp(value),
-            "min_value": F.min(value),
-            "q1": quantiles.interpolated(name, 0.25),
-            "median_value": quantiles.interpolated(name, 0.5),
-            "q3": quantiles.interpolated(name, 0.75),
-            "max_value": F.max(value),
-        }
-        for name, value in values.items()
+    columns = numeric_columns(rows)
+    quartiles = quantiles_of(column_quantiles(rows, columns, QUARTILES), "column_name")
+    summaries = summarize_columns(
+        long_form(rows, columns),
+        columns,
+        F.count("value").alias("value_count"),
+        F.avg("value").alias("mean_value"),
+        F.stddev_samp("value").alias("std_value"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        name="column_name",
+    )
+    return summaries.select(
+        "column_name",
+        "value_count",
+        "mean_value",
+        "std_value",
+        "min_value",
+        quartiles[0].alias("q1"),
+        quartiles[1].alias("median_value"),
+        quartiles[2].alias("q3"),
+        "max_value",
     )
-    return summary_rows(rows, summaries)
 
 
-def correlation_matrix(rows: DataFrame) -> DataFrame:
-    """Pearson correlation of each pair of numeric columns, with each column's partners ranked."""
+def correlate(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Per ``pair`` of column names: the rows that have both values, and their correlation."""
+    firsts, seconds = zip(*pairs)
+    with_partners = rows.withColumn("partners", as_doubles(seconds))
+    values = long_form(with_partners, firsts, F.col("partners")).select(
+        "column_no", "value", F.get("partners", "column_no").alias("partner")
+    )
+    return summarize_columns(
+        where_filled(values, "value", "partner"),
+        [list(pair) for pair in pairs],
+        F.count("value").alias("pair_count"),
+        pearson("value", "partner").alias("correlation"),
+        name="pair",
+    )
 
-    def cell(name_a: str, name_b: str) -> dict[str, Column]:
-        # Both orders of a pair share one aggregate, so the matrix is exactly symmetric.
-        left, right = map(F.col, sorted((name_a, name_b)))
-        return {
-            "column_a": F.lit(name_a),
-            "column_b": F.lit(name_b),
-            "pair_count": pair_count(left, right),
-            "correlation": self_correlation(left) if name_a == name_b else pearson(left, right),
-        }
 
-    cells = summary_rows(rows, (cell(*pair) for pair in product(numeric_columns(rows), repeat=2)))
+def correlation_matrix(rows: DataFrame) -> DataFrame:
+    """Pearson correlation of each pair of numeric columns, with each column's partners ranked."""
+    triangle = correlate(rows, list(combinations_with_replacement(numeric_columns(rows), 2)))
+    both_orders = F.array_distinct(F.array("pair", F.reverse("pair")))
+    cells = triangle.withColumn("pair", F.explode(both_orders)).selectExpr(
+        "pair[0] AS column_a",
+        "pair[1] AS column_b",
+        "pair_count",
+        "if(pair[0] = pair[1], round(correlation), correlation) AS correlation",
+    )
     ranking = Window.partitionBy("column_a").orderBy(F.desc_nulls_last("correlation"), "column_b")
     return cells.withColumn("partner_rank", F.row_number().over(ranking))
 
 
 def rank_by_correlation(rows: DataFrame, features: Sequence[str], target: str) -> DataFrame:
     """``features`` ranked by their signed Pearson correlation with ``target``."""
-    correlations = (
-        {
-            "feature_name": F.lit(name),
-            "pair_count": pair_count(F.col(name), F.col(target)),
-            "correlation": pearson(F.col(name), F.col(target)),
-        }
-        for name in features
-    )
+    correlations = correlate(rows, [(name, target) for name in features])
+    named = correlations.selectExpr("pair[0] AS feature_name", "pair_count", "correlation")
     ranking = Window.orderBy(F.desc_nulls_last("correlation"), "feature_name")
-    return summary_rows(rows, correlations).withColumn("feature_rank", F.row_number().over(ranking))
+    return named.withColumn("feature_rank", F.row_number().over(ranking))

@@ -1,117 +1,130 @@
 """Exact quantiles without sorting or shuffling the column.
 
-Spark's exact ``percentile`` gathers every distinct value in one task. Instead, a sketch brackets
-each wanted rank between two values, and is taken again inside the bracket until few values are
-left there. One more scan counts the values below the bracket and sorts those within. Each sketch
-narrows a bracket about 200-fold: fifty million rows need one, ten billion two.
+Spark's exact ``percentile`` gathers every distinct value in one task. Here one scan counts the
+values in logarithmic bins, which shows the bin that holds each wanted rank. Each further scan
+divides only those bins again, until they hold a single distinct value. Only bin counts leave the
+scanning tasks. Amounts in cents take two scans; the 53 bits of a double allow five at most.
 """
 
 import math
-from collections.abc import Hashable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 from fractions import Fraction
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-QUARTILES = (0.25, 0.5, 0.75)
-MAX_SORTED_VALUES = 250_000
-
-_GRID_STEPS = 1000
-_SKETCH_ACCURACY = 4 * _GRID_STEPS
-
-
-@dataclass(frozen=True)
-class _Bracket:
-    """Two values of the column ``name`` that enclose a wanted rank and its neighbours."""
-
-    name: Hashable
-    low: float = -math.inf
-    high: float = math.inf
-    most_inside: float = math.inf
-    total: int = 0
-
-    def inside(self, value: Column) -> Column:
-        return F.when((value > self.low) & (value < self.high), value)
-
-    def sketch(self, value: Column) -> Column:
-        """An aggregate: exact counts around the bracket, and a grid of quantiles inside it."""
-        steps = [step / _GRID_STEPS for step in range(_GRID_STEPS + 1)]
-        levels = F.from_json(F.lit(str(steps)), "array<double>").cast("array<double>")
-        return F.struct(
-            F.count(value).alias("total"),
-            F.count_if(value <= self.low).alias("below"),
-            F.count(self.inside(value)).alias("inside"),
-            F.percentile_approx(self.inside(value), levels, _SKETCH_ACCURACY).alias("grid"),
-        )
-
-    def narrowed(self, level: float, sketch: Row) -> "_Bracket":
-        """The bracket between the grid points that safely enclose the quantile ``level``."""
-        if not sketch.inside:
-            return _Bracket(self.name, self.low, self.high, 0, sketch.total)
-        values_per_step = sketch.inside / _GRID_STEPS
-        rank = level * (sketch.total - 1) - sketch.below
-        first = min(math.floor((rank - 1) / values_per_step) - 1, _GRID_STEPS)
-        last = max(math.ceil((rank + 2) / values_per_step) + 1, 0)
-        return _Bracket(
-            self.name,
-            low=sketch.grid[first] if first >= 0 else self.low,
-            high=sketch.grid[last] if last <= _GRID_STEPS else self.high,
-            most_inside=(min(last, _GRID_STEPS) - max(first, 0) + 1) * values_per_step,
-            total=sketch.total,
-        )
-
-    def value_at(self, value: Column, rank: int) -> Column:
-        """An aggregate: the value at the zero-based ``rank``. Ties at the ends are only counted."""
-        if not self.total:
-            return F.max(value)
-        inside = F.sort_array(F.collect_list(self.inside(value)))
-        offset = rank - F.count_if(value <= self.low)
-        enclosed = (F.count_if(value < self.low) <= rank) & (F.count_if(value <= self.high) > rank)
-        return (
-            F.when(~enclosed, F.raise_error(f"{self.name} changed between two scans"))
-            .when(offset < 0, self.low)
-            .when(offset < F.size(inside), F.get(inside, offset.cast("int")))
-            .otherwise(self.high)
-        )
-
-
-class ExactQuantiles:
-    """Aggregates for the exact quantiles at ``levels`` of the named ``values`` in ``rows``.
-
-    Making one sketches ``rows``. The aggregates that it hands out must run over the same rows,
-    where they can share one scan with any others. Nulls are skipped.
-    """
+from tenderflow.operators.shaping import long_form, where_filled
+
+QUARTILES = (Fraction(1, 4), Fraction(1, 2), Fraction(3, 4))
+
+# Says where the quantile at a level lies among a number of sorted values.
+Place = Callable[[Fraction, int], Fraction]
+
+_BINS_PER_LOG_UNIT = 512
+_BINS_PER_RANGE = 16_384
+
+
+def interpolated(level: Fraction, count: int) -> Fraction:
+    """The place of a quantile, from 0. Between two ranks, the value is linear between theirs."""
+    return level * (count - 1)
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        values: Mapping[Hashable, Column],
-        levels: Sequence[float | Fraction],
-        max_sorted_values: int = MAX_SORTED_VALUES,
-    ):
-        if max_sorted_values < 10:
-            raise ValueError("A bracket needs room for at least 10 values")
-        self._values = {name: value.cast("double") for name, value in values.items()}
-        self._brackets = {(name, level): _Bracket(name) for name in values for level in levels}
-        while wide := [b for b in set(self._brackets.values()) if b.most_inside > max_sorted_values]:
-            found = rows.agg(*(b.sketch(self._values[b.name]).alias("sketch") for b in wide))
-            sketches = dict(zip(wide, found.first()))
-            for (name, level), bracket in self._brackets.items():
-                if bracket in sketches:
-                    self._brackets[name, level] = bracket.narrowed(level, sketches[bracket])
-
-    def interpolated(self, name: Hashable, level: float) -> Column:
-        """The value at place ``level * (n - 1)``, counted from 0, linear between neighbours."""
-        bracket, value = self._brackets[name, level], self._values[name]
-        place = level * (bracket.total - 1)
-        lower = bracket.value_at(value, math.floor(place))
-        if place == math.floor(place):
-            return lower
-        upper = bracket.value_at(value, math.ceil(place))
-        return lower + (place - math.floor(place)) * (upper - lower)
-
-    def nearest_rank(self, name: Hashable, level: Fraction) -> Column:
-        """The value at place ``level * n``, counted from 1 and rounded up."""
-        bracket = self._brackets[name, level]
-        return bracket.value_at(self._values[name], max(math.ceil(level * bracket.total) - 1, 0))
+
+def nearest_rank(level: Fraction, count: int) -> Fraction:
+    """The place, from 0, of the first value that has a share of ``level`` at or below it."""
+    return Fraction(max(math.ceil(level * count) - 1, 0))
+
+
+def exact_quantiles(
+    rows: DataFrame,
+    group: str,
+    value: str,
+    levels: Sequence[Fraction],
+    place: Place = interpolated,
+) -> dict[int, list[float]]:
+    """The quantiles of ``value`` at ``levels``, for each of a few groups that an integer names.
+
+    Nulls are skipped, and a group without values is left out.
+    """
+    values = where_filled(rows, group, value).select(
+        F.col(group).alias("group"), F.col(value).cast("double").alias("value")
+    )
+    magnitude = F.floor(F.log(F.abs("value")) * _BINS_PER_LOG_UNIT)
+    places, searches = {}, {}
+    for key, bins in _histograms(values, "group", F.signum("value"), magnitude).items():
+        places[key] = [place(level, int(bins["count"].sum())) for level in levels]
+        for rank in {*map(math.floor, places[key]), *map(math.ceil, places[key])}:
+            searches[key, rank] = _Search.within(bins, key, rank)
+
+    while ranges := sorted({found.bin for found in searches.values() if not found.is_done}):
+        finer = _divide(values, ranges)
+        for wanted, found in searches.items():
+            if not found.is_done:
+                searches[wanted] = _Search.within(finer[found.bin], found.bin.group, found.rank)
+
+    def value_at(key: int, at: Fraction) -> float:
+        lower, upper = (searches[key, rank].bin.low for rank in (math.floor(at), math.ceil(at)))
+        return lower + float(at % 1) * (upper - lower)
+
+    return {key: [value_at(key, at) for at in wanted] for key, wanted in places.items()}
+
+
+def column_quantiles(
+    rows: DataFrame, columns: Sequence[str], levels: Sequence[Fraction], place: Place = interpolated
+) -> dict[str, list[float]]:
+    """The quantiles of several columns, from shared scans. Empty columns are left out."""
+    found = exact_quantiles(long_form(rows, columns), "column_no", "value", levels, place)
+    return {columns[column_no]: quantiles for column_no, quantiles in found.items()}
+
+
+def quantiles_of(found: dict, key: str) -> Column:
+    """The array of ``found`` quantiles that belongs to each row's ``key``; null if there is none."""
+    quantiles = F.lit(None).cast("array<double>")
+    for name, values in found.items():
+        quantiles = F.when(F.col(key) == name, F.lit(values)).otherwise(quantiles)
+    return quantiles
+
+
+class _Bin(NamedTuple):
+    """The values of one group from ``low`` to ``high``, both of which occur."""
+
+    group: int
+    low: float
+    high: float
+
+
+class _Search(NamedTuple):
+    """What is known of a wanted value: its bin, and its rank there."""
+
+    bin: _Bin
+    rank: int
+
+    @classmethod
+    def within(cls, bins: pd.DataFrame, group: int, rank: int) -> "_Search":
+        index = int(bins["count"].cumsum().searchsorted(rank, side="right"))
+        holder = _Bin(group, float(bins["low"].iloc[index]), float(bins["high"].iloc[index]))
+        return cls(holder, rank - int(bins["count"].iloc[:index].sum()))
+
+    @property
+    def is_done(self) -> bool:
+        return not self.bin.low < self.bin.high
+
+
+def _divide(values: DataFrame, ranges: Sequence[_Bin]) -> dict[_Bin, pd.DataFrame]:
+    """The histogram of each range. There are at most two ranges per group and level."""
+    numbered = [{"range_no": no, **bounds._asdict()} for no, bounds in enumerate(ranges)]
+    table = values.sparkSession.createDataFrame(pa.Table.from_pylist(numbered))
+    inside = values.join(F.broadcast(table), "group").where("value BETWEEN low AND high")
+    bin_no = F.expr(f"floor((value - low) / (high - low) * {_BINS_PER_RANGE})")
+    return {ranges[no]: bins for no, bins in _histograms(inside, "range_no", bin_no).items()}
+
+
+def _histograms(values: DataFrame, key: str, *bin_of: Column) -> dict[int, pd.DataFrame]:
+    """Per key, its occupied bins in ascending order, with ``count``, ``low`` and ``high``."""
+    bins = values.groupBy(key, *bin_of).agg(
+        F.count("*").alias("count"), F.min("value").alias("low"), F.max("value").alias("high")
+    )
+    ascending = bins.select(key, "count", "low", "high").toArrow().sort_by("low").to_pandas()
+    return {int(name): histogram for name, histogram in ascending.groupby(key)}

@@ -1,6 +1,6 @@
 """General reshaping steps that know nothing about payments."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +16,28 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[str
     return rows.groupBy(*key).agg(winner).select(*key, "winner.*").select(*rows.columns)
 
 
-def summary_rows(rows: DataFrame, summaries: Iterable[Mapping[str, Column]]) -> DataFrame:
-    """Compute all ``summaries`` in one scan; each maps names to aggregates and gives one row."""
-    structs = [
-        F.struct(*(value.alias(name) for name, value in summary.items())) for summary in summaries
-    ]
-    return rows.agg(F.array(*structs).alias("summaries")).select(F.inline("summaries"))
+def as_doubles(columns: Sequence[str]) -> Column:
+    """The values of numeric or boolean ``columns`` as one array."""
+    return F.expr(f"array({', '.join(f'double(`{name}`)' for name in columns)})")
+
+
+def long_form(rows: DataFrame, columns: Sequence[str], *keep: Column) -> DataFrame:
+    """One row per row and column, with its ``column_no`` from 0 and its ``value`` as a double."""
+    return rows.select(F.posexplode(as_doubles(columns)).alias("column_no", "value"), *keep)
+
+
+def summarize_columns(
+    values: DataFrame, labels: Sequence, *aggregates: Column, name: str = "feature_name"
+) -> DataFrame:
+    """Aggregate a ``long_form``: one row per column, even an empty one, with its label as ``name``.
+
+    A few aggregates per group stay in compiled code, which one wide row of them would outgrow.
+    """
+    blanks = values.sparkSession.range(len(labels), numPartitions=1)
+    padded = values.unionByName(blanks.selectExpr("int(id) AS column_no"), allowMissingColumns=True)
+    summaries = padded.groupBy("column_no").agg(*aggregates)
+    label = F.get(F.lit(list(labels)), "column_no")
+    return summaries.select(label.alias(name), "*").drop("column_no")
 
 
 def by_dimension(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
@@ -33,9 +49,7 @@ def by_dimension(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
 
 def where_filled(rows: DataFrame, *columns: str) -> DataFrame:
     """Keep rows without a null in ``columns``. Unlike ``dropna``, this reaches the file scan."""
-    for name in columns:
-        rows = rows.where(F.col(name).isNotNull())
-    return rows
+    return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 
 def evaluated_once(rows: DataFrame) -> DataFrame:
@@ -44,4 +58,4 @@ def evaluated_once(rows: DataFrame) -> DataFrame:
     A filter that is pushed below a parser repeats the parse for each column that it mentions.
     Filters are never pushed through a generator, and a one-row generator changes nothing else.
     """
-    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
+    return rows.selectExpr("inline(array(struct(*)))")

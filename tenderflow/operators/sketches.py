@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderflow.functions.outcomes import add_up
-from tenderflow.operators.shaping import summary_rows, where_filled
+from tenderflow.operators.shaping import long_form, summarize_columns, where_filled
 from tenderflow.schemas import PRICE
 
 # Quantile estimates are off by at most one part in this many, measured in rank.
@@ -34,15 +34,12 @@ def feature_medians(
     rows: DataFrame, features: Sequence[str], accuracy: int = RANK_ACCURACY
 ) -> DataFrame:
     """The estimated median of each feature, from a single pass."""
-    medians = (
-        {
-            "feature_name": F.lit(name),
-            "value_count": F.count(name),
-            "median_estimate": F.percentile_approx(F.col(name).cast("double"), 0.5, accuracy),
-        }
-        for name in features
+    return summarize_columns(
+        long_form(rows, features),
+        features,
+        F.count("value").alias("value_count"),
+        F.percentile_approx("value", 0.5, accuracy).alias("median_estimate"),
     )
-    return summary_rows(rows, medians)
 
 
 def distinct_prices(attempts: DataFrame, log_buckets: int = DISTINCT_LOG_BUCKETS) -> DataFrame:

@@ -1,10 +1,8 @@
 """Repeatable training splits and cross-validation folds."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenderflow.operators.ordering import with_position
-
 SEED = 42
 
 
@@ -29,9 +27,21 @@ def held_out_rows(examples: DataFrame) -> DataFrame:
     return examples.where(F.col("split_name") != "train")
 
 
-def with_stratified_folds(examples: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
-    """Add ``fold_no`` from 1 by dealing out each provider's rows in a seeded random order."""
-    shuffled = examples.withColumn("draw", F.xxhash64(F.lit(seed), F.lit("fold"), "row_id"))
-    dealt = with_position(shuffled, ["psp", "draw", "row_id"], "deal_no")
-    fold_no = ((F.col("deal_no") - 1) % folds + 1).cast("int")
-    return dealt.withColumn("fold_no", fold_no).drop("draw", "deal_no")
+def dealt_out(examples: DataFrame, partitions: int, seed: int = SEED) -> DataFrame:
+    """Spread ``examples`` evenly, to a partition and a place in it that only ``row_id`` decides.
+
+    Each partition numbers every provider's rows in a seeded random order, for ``fold_number``.
+    """
+    draw = F.xxhash64(F.lit(seed), F.lit("deal"), "row_id")
+    drawn = examples.withColumns({"draw": draw, "hand": F.pmod(draw, partitions).cast("int")})
+    shuffled = Window.partitionBy("hand", "psp").orderBy("draw", "row_id")
+    return (
+        drawn.repartitionById(partitions, "hand")
+        .withColumn("deal_no", F.row_number().over(shuffled) + F.col("hand"))
+        .drop("draw", "hand")
+    )
+
+
+def fold_number(folds: int) -> Column:
+    """The stratified fold, from 1, of a row that was ``dealt_out``."""
+    return F.col("deal_no") % folds + 1

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tenderflow.functions.clock import clock_features
 from tenderflow.functions.outcomes import COUNTS, add_up, count_outcomes, success_rate
-from tenderflow.operators.quantiles import ExactQuantiles
+from tenderflow.operators.quantiles import column_quantiles, nearest_rank
 from tenderflow.operators.shaping import by_dimension, where_filled
 
 DIMENSIONS = ("country", "psp", "card", "secured_3d")
@@ -67,9 +67,7 @@ def by_amount_band(attempts: DataFrame, bands: int = 10) -> DataFrame:
     """Each provider within bands that are cut at exact quantiles; equal amounts share a band."""
     amount = F.col("amount")
     levels = [Fraction(cut_no, bands) for cut_no in range(1, bands)]
-    quantiles = ExactQuantiles(attempts, {"amount": amount}, levels)
-    found = F.array(*(quantiles.nearest_rank("amount", level) for level in levels))
-    cuts = attempts.agg(found.alias("cuts")).first().cuts
+    cuts = column_quantiles(attempts, ["amount"], levels, nearest_rank).get("amount", [])
 
     band = sum(((amount > cut).cast("int") for cut in cuts), start=F.lit(1))
     return (

@@ -18,12 +18,21 @@ def winning_updates(updates: DataFrame) -> DataFrame:
     return latest_per_key(updates, ["row_id"], ["received_at", "update_id"])
 
 
+def new_attempts(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """The ``winners`` whose ``row_id`` is not stored yet."""
+    known = stored.select("row_id").join(winners, "row_id", "semi")
+    return winners.join(known, "row_id", "anti")
+
+
 def apply_updates(stored: DataFrame, winners: DataFrame) -> DataFrame:
     """Upsert ``winners``, one per ``row_id``, into a table with some or all attempt columns.
 
     A winner replaces those columns, nulls included; other stored columns stay as they are. The
     result also has the winner's ``update_id`` and a ``merge_action``: ``inserted``, ``updated``
     or ``unchanged``.
+
+    A full outer join would always shuffle the table. These joins let Spark broadcast the updates
+    instead, if it finds them small enough.
     """
     state = [name for name in stored.columns if name in ATTEMPT_COLUMNS and name != "row_id"]
     before = stored.withColumn("old", F.struct(*state)).drop(*state)
@@ -31,7 +40,8 @@ def apply_updates(stored: DataFrame, winners: DataFrame) -> DataFrame:
     old, new = F.col("old"), F.col("new")
     action = F.when(old.isNull(), "inserted").when(new != old, "updated").otherwise("unchanged")
     return (
-        before.join(after, "row_id", "full")
+        before.join(after, "row_id", "left")
+        .unionByName(new_attempts(stored, after), allowMissingColumns=True)
         .withColumns({name: F.coalesce(new, old)[name] for name in state})
         .select(*stored.columns, "update_id", action.alias("merge_action"))
     )

@@ -6,7 +6,7 @@ from tenderflow.jobs import preparation
 from tenderflow.jobs.ingest import load_for_job
 from tenderflow.models.preprocessor import SCALED_FEATURES, imputing_statistics
 from tenderflow.operators.features import with_attempt_features
-from tenderflow.operators.updates import winning_updates
+from tenderflow.operators.updates import new_attempts, winning_updates
 from tenderflow.plans.features import FEATURE_VALUES_SQL
 from tenderflow.plans.ingest import LOADED_ATTEMPTS_SQL
 from tenderflow.plans.updates import WINNING_UPDATES_SQL
@@ -85,7 +85,9 @@ def fit_preprocessor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the preprocessor on the CSV exports, and return their prepared rows."""
     model_dir = scratch_folder(spark, "preprocessor")
     attempts = load_for_job(EXPORT_LINES.read(spark, data_dir), model_dir)
-    return preparation.fit_preprocessor(attempts, FEES.read(spark, data_dir), model_dir)
+    fees = FEES.read(spark, data_dir)
+    published = preparation.fit_preprocessor(attempts, fees, model_dir, publish_rows=True)
+    return published.read("prepared")
 
 
 PREPARED_EXPORTS_SQL = f"""
@@ -100,7 +102,7 @@ def apply_saved_preprocessor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the preprocessor on the history, reload it, and prepare the newly delivered attempts."""
     history, model_dir = ATTEMPTS.read(spark, data_dir), scratch_folder(spark, "preprocessor")
     preparation.fit_preprocessor(history, FEES.read(spark, data_dir), model_dir)
-    unseen = winning_updates(UPDATES.read(spark, data_dir)).join(history, "row_id", "anti")
+    unseen = new_attempts(history, winning_updates(UPDATES.read(spark, data_dir)))
     batch = materialize(unseen.select(*ATTEMPT_COLUMNS), "new-attempts")
     return preparation.apply_preprocessor(batch, model_dir)
 

@@ -1,20 +1,30 @@
 """The Spark session, and the few services that jobs need from it."""
 
+import contextvars
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+MAX_BROADCAST_ROWS = 1_000_000
 
+_scope_folders = contextvars.ContextVar[list[str] | None]("scope_folders", default=None)
 
-def build_session(app_name: str = "tenderflow") -> SparkSession:
-    """Return the running session or start one. Master and sizing come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+
+def session_builder(app_name: str = "tenderflow") -> SparkSession.Builder:
+    """A builder with this library's defaults. Master and sizing come from ``spark-submit``."""
+    return (
+        SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", "false")
+        # Recording a Python call site for every column expression triples the time to build a plan.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    )
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -23,18 +33,45 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def resolve(spark: SparkSession, location: str):
+    """The Hadoop file system and path of a location, so that any store Spark can write works."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a fresh folder below ``spark.checkpoint.dir``, which every executor can reach.
 
     A local session without that setting gets a temporary folder. A cluster must name one.
     """
     context = spark.sparkContext
-    if not (spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()):
+    root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    if not root:
         if context.master.split("[")[0] != "local":
             raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tenderflow-"))
-    root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+        root = context.getCheckpointDir()
+    folder = f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    if (made_in_scope := _scope_folders.get()) is not None:
+        made_in_scope.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the scratch folders that were made in it, and nothing else.
+
+    Outside a scope they stay, because a DataFrame that was returned may still read them.
+    """
+    made_in_scope: list[str] = []
+    token = _scope_folders.set(made_in_scope)
+    try:
+        yield
+    finally:
+        _scope_folders.reset(token)
+        for folder in made_in_scope:
+            file_system, path = resolve(spark, folder)
+            file_system.delete(path, True)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -54,10 +91,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def map_concurrently(
-    spark: SparkSession, action: Callable, items: Iterable, parallelism: int = 5
-) -> list:
-    """Run one independent Spark action per item side by side, to keep the executors busy."""
-    with ThreadPoolExecutor(parallelism) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
+    """Broadcast a join side of short rows if there are few enough; else leave it to a shuffle."""
+    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
+
+
+def run_concurrently(spark: SparkSession, *actions: Callable[[], object], limit: int = 8) -> list:
+    """Run independent Spark actions side by side, and return their results in order."""
+    with ThreadPoolExecutor(limit) as pool:
+        pending = [
+            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [future.result() for future in pending]

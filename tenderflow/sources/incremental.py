@@ -4,6 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tenderflow.sources.versions import find_current_version, list_versions, new_version
 
@@ -49,6 +50,11 @@ class IncrementalTable:
         rows = self.spark.read.parquet(*locations)
         return self.merge(rows) if len(locations) > 1 else rows
 
+    def read_near(self, rows: DataFrame, id_column: str, before: int | None = None) -> DataFrame:
+        """``read`` only the range of ids that ``rows`` span; Parquet skips the files outside it."""
+        least, greatest = rows.agg(F.min(id_column), F.max(id_column)).first()
+        return self.read(before).where(F.col(id_column).between(F.lit(least), F.lit(greatest)))
+
     def _first_commit_in(self, number: int) -> int:
         """The oldest commit that is folded into the stored commit ``number``."""
         span = 1

@@ -1,8 +1,5 @@
 """JSON requests for a provider recommendation, and the JSON lines that answer them."""
 
-from functools import reduce
-from operator import and_, or_
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +17,13 @@ REQUIRED_MEMBERS = {
 PROVIDER_MEMBER = "PSP"
 ANSWER_MEMBER = "recommended_PSP"
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "end_mark"
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
+}
+_JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_STRING_MARK = "s"
 
 
 def read_request_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -66,74 +68,65 @@ def check_requests(requests: DataFrame) -> DataFrame:
     member is absent or null), ``bad_value`` (one has the wrong type or range) or ``accepted``.
     Accepted requests have their typed columns and ``named_psp``; the others keep their body.
     """
-    body, members = F.col("request_body"), F.col("members")
-    flag = _json_number(members[REQUIRED_MEMBERS["secured_3d"]])
     values = {
-        "country": _json_string(members[REQUIRED_MEMBERS["country"]]),
-        "amount": _json_number(members[REQUIRED_MEMBERS["amount"]]),
-        "secured_3d": flag,
-        "card": _json_string(members[REQUIRED_MEMBERS["card"]]),
-        "named_psp": _json_string(members[PROVIDER_MEMBER]),
+        "country": _json_string("members.country"),
+        "amount": _json_number("members.amount"),
+        "secured_3d": _json_number("members.secured_3d"),
+        "card": _json_string("members.card"),
+        "named_psp": _json_string("members.named_psp"),
     }
-
-    def is_missing(name: str) -> Column:
-        # An undecodable member looks absent too. The key list tells the two apart, and is null
-        # if the member's text broke the syntax.
-        absent = ~F.array_contains(F.json_object_keys(body), name)
-        return F.when(members[name].isNull(), absent).otherwise(F.is_variant_null(members[name]))
-
-    missing = reduce(or_, map(is_missing, REQUIRED_MEMBERS.values()))
-    fits = (
-        reduce(and_, (F.col(name).isNotNull() for name in REQUIRED_MEMBERS))
-        & (F.abs("amount") < float("inf"))
-        & F.col("secured_3d").isin(0, 1)
+    status = F.expr(
+        """
+        CASE WHEN members IS NULL THEN 'malformed'
+             WHEN members.country IS NULL OR members.amount IS NULL
+               OR members.secured_3d IS NULL OR members.card IS NULL THEN 'missing_field'
+             WHEN country IS NOT NULL AND abs(amount) < double('inf')
+              AND secured_3d IN (0, 1) AND card IS NOT NULL THEN 'accepted'
+             ELSE 'bad_value' END
+        """
     )
-    status = (
-        F.when(fits, "accepted")
-        .when(members.isNull() | F.json_object_keys(body).isNull(), "malformed")
-        .when(missing, "missing_field")
-        .otherwise("bad_value")
-    )
-    accepted = F.col("status") == "accepted"
     return (
         _with_members(requests)
         .withColumns(values)
         .withColumn("status", status)
-        .select(
+        .withColumn("secured_3d", F.col("secured_3d").try_cast("int"))
+        .selectExpr(
             "request_id",
             "received_at",
             "status",
-            *(F.when(accepted, F.col(name)).alias(name) for name in values),
-            F.when(~accepted, body).alias("request_body"),
+            *(f"if(status = 'accepted', {name}, NULL) AS {name}" for name in values),
+            "if(status = 'accepted', NULL, request_body) AS request_body",
         )
-        .withColumn("secured_3d", F.col("secured_3d").cast("int"))
         .transform(evaluated_once)
     )
 
 
 def _with_members(requests: DataFrame) -> DataFrame:
-    """Add ``members``: the known members as variants, or null unless the body is one object.
+    """Add ``members``: the text of each known member, or null unless the body is one object.
 
-    ``from_json`` ignores whatever follows the first value. So the body is parsed as the first of
-    two array elements; the second holds the body's hash and is reached only if nothing else does.
+    ``from_json`` reads ``5`` and ``"5"`` as the same text, so every string of the body, names
+    included, first gets a mark in front. It also ignores whatever follows the first value. So the
+    body goes into an array before an unmarked end element, which must then come second.
     """
-    body = F.col("request_body")
-    names = (*REQUIRED_MEMBERS.values(), PROVIDER_MEMBER, _END_MARK)
-    schema = f"array<struct<{', '.join(f'`{name}`: variant' for name in names)}>>"
-    mark = F.xxhash64(body)
-    wrapped = F.concat(F.lit("["), body, F.lit(f',{{"{_END_MARK}":'), mark.cast("string"), F.lit("}]"))
-    reached_end = F.try_variant_get(F.get("elements", 1)[_END_MARK], "$", "long") == mark
-    parsed = requests.withColumn("elements", F.from_json(wrapped, schema, _STANDARD_JSON))
-    return parsed.withColumn("members", F.when(reached_end, F.get("elements", 0)))
+    known = REQUIRED_MEMBERS | {"named_psp": PROVIDER_MEMBER}
+    marked = F.regexp_replace("request_body", _JSON_STRING, f'"{_STRING_MARK}$1')
+    wrapped = F.concat(F.lit('{"parts":['), marked, F.lit(',{"is_end":true}]}'))
+    fields = ", ".join(f"`{_STRING_MARK}{member}`: string" for member in known.values())
+    schema = f"parts array<struct<{fields}, is_end: boolean>>, broken string"
+    members = ", ".join(
+        f"parsed.parts[0].`{_STRING_MARK}{member}` AS {column}" for column, member in known.items()
+    )
+    parsed = evaluated_once(requests.withColumn("parsed", F.from_json(wrapped, schema, _STANDARD_JSON)))
+    is_one_object = "parsed.broken IS NULL AND get(parsed.parts, 1).is_end"
+    return parsed.withColumn("members", F.expr(f"if({is_one_object}, struct({members}), NULL)"))
 
 
-def _json_string(member: Column) -> Column:
-    return F.when(F.schema_of_variant(member) == "STRING", member.try_cast("string"))
+def _json_string(member: str) -> Column:
+    return F.expr(f"if(startswith({member}, '{_STRING_MARK}'), substring({member}, 2), NULL)")
 
 
-def _json_number(member: Column) -> Column:
-    kind = F.substring_index(F.schema_of_variant(member), "(", 1)
-    return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), member.try_cast("double"))
+def _json_number(member: str) -> Column:
+    return F.expr(f"try_cast({member} AS double)")
 
 
 def accepted_requests(checked: DataFrame) -> DataFrame:

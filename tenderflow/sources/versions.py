@@ -11,11 +11,14 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tenderflow.session import resolve, run_concurrently
+
 _MARKER = "_PUBLISHED"
-_VERSION_NAME = re.compile(r"v(\d{8,})-[0-9a-f]{8}")
+_VERSION_PATH = re.compile(r"/(v(\d{8,})-[0-9a-f]{8})[,}]")
 
 
 @dataclass(frozen=True)
@@ -36,10 +39,15 @@ class Version:
         """Write a Parquet table and return it as stored, for later steps to start from."""
         rows.write.partitionBy(*partition_by).parquet(self.location(name))
         stored = self.spark.read.schema(rows.schema).parquet(self.location(name))
-        return stored.select(*rows.columns)
+        return stored.select(*rows.columns) if partition_by else stored
+
+    def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
+        """``write`` several tables side by side."""
+        writes = (partial(self.write, name, rows) for name, rows in tables.items())
+        return dict(zip(tables, run_concurrently(self.spark, *writes)))
 
     def is_published(self) -> bool:
-        file_system, marker = _resolve(self.spark, self.location(_MARKER))
+        file_system, marker = resolve(self.spark, self.location(_MARKER))
         return file_system.exists(marker)
 
 
@@ -50,18 +58,23 @@ def new_version(spark: SparkSession, folder: str, number: int | None = None) ->
         number = max((version.number for version in list_versions(spark, folder)), default=0) + 1
     version = Version(spark, f"{folder}/v{number:08d}-{uuid.uuid4().hex[:8]}", number)
     yield version
-    file_system, marker = _resolve(spark, version.location(_MARKER))
+    file_system, marker = resolve(spark, version.location(_MARKER))
     file_system.create(marker, False).close()
 
 
 def list_versions(spark: SparkSession, folder: str) -> list[Version]:
     """Every version in ``folder``, newest first, including those that were never published."""
-    file_system, path = _resolve(spark, folder)
+    file_system, path = resolve(spark, folder)
     if not file_system.exists(path):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(path))
-    matches = filter(None, map(_VERSION_NAME.fullmatch, names))
-    versions = (Version(spark, f"{folder}/{match[0]}", int(match[1])) for match in matches)
+    # One text for the whole listing, as a long-running stream has thousands of versions.
+    apache = spark._jvm.org.apache
+    paths = apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
+    listing = apache.commons.lang3.ArrayUtils.toString(paths)
+    versions = (
+        Version(spark, f"{folder}/{name}", int(number))
+        for name, number in _VERSION_PATH.findall(listing)
+    )
     return sorted(versions, key=lambda version: (version.number, version.path), reverse=True)
 
 
@@ -76,9 +89,3 @@ def current_version(spark: SparkSession, folder: str) -> Version:
     if version is None:
         raise FileNotFoundError(f"Nothing has been published in {folder}")
     return version
-
-
-def _resolve(spark: SparkSession, location: str):
-    """The Hadoop file system and path of a location, so that any store Spark can write works."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
-    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from tenderflow.functions.clock import parse_time
 from tenderflow.operators.ordering import with_position
 from tenderflow.schemas import ATTEMPT_COLUMNS
+from tenderflow.session import broadcast_if_small
 from tenderflow.sources import xlsx
 
 # The unpacking code travels with the tasks, so executors need not have this package installed.
@@ -34,7 +35,7 @@ def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.format("binaryFile").load(path, pathGlobFilter="*.[xX][lL][sS][xX]")
     listing = files.select("modificationTime", "path")
     numbered = with_position(listing, listing.columns, "file_id").drop("modificationTime")
-    return files.join(numbered, "path").select(
+    return files.join(broadcast_if_small(numbered, listing.count()), "path").select(
         "file_id", F.col("path").alias("file_name"), F.col("content").alias("file_bytes")
     )
 

@@ -9,6 +9,7 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator
+from string import digits
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -57,10 +58,11 @@ def first_sheet_rows(content: bytes, width: int) -> Iterator[tuple[int, list[Cel
         row_no = 0
         for row in _stream(archive, parts[link], "row"):
             row_no = int(row.get("r", row_no + 1))
+            namespace = row.tag.removesuffix("row")
             cells, column_no = {}, 0
             for element in row:
-                column_no = _column_no(element.get("r", "")) or column_no + 1
-                if cell := _cell(element, strings, date_kinds):
+                column_no = _column_no(element.get("r", "").rstrip(digits)) or column_no + 1
+                if cell := _cell(element, namespace, strings, date_kinds):
                     cells[column_no] = cell
             if cells:
                 yield row_no, [cells.get(no) for no in range(1, width + 1)]
@@ -102,8 +104,9 @@ def _date_styles(archive: zipfile.ZipFile, part: str | None) -> list[str]:
     return [str(no) for no, format_id in enumerate(formats) if format_id in date_formats]
 
 
-def _cell(element: Element, strings: list[str], date_kinds: dict[str, str]) -> Cell | None:
-    namespace = element.tag[: element.tag.find("}") + 1]
+def _cell(
+    element: Element, namespace: str, strings: list[str], date_kinds: dict[str, str]
+) -> Cell | None:
     text = element.findtext(namespace + "v")
     match element.get("t", "n"):
         case "n":
@@ -123,13 +126,16 @@ def _cell(element: Element, strings: list[str], date_kinds: dict[str, str]) -> C
 
 def _rich_text(item: Element) -> str:
     """The text of a string item: all its runs, without phonetic hints."""
-    text = "".join(run.text or "" for run in item.findall("{*}t") + item.findall("{*}r/{*}t"))
+    namespace = item.tag[: item.tag.find("}") + 1]
+    text = item.findtext(namespace + "t", "")
+    for run in item.findall(namespace + "r"):
+        text += run.findtext(namespace + "t", "")
     return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
 
 
-def _column_no(address: str) -> int:
-    """1 for ``A7``, 27 for ``AA7``, and 0 for a cell without an address."""
+def _column_no(letters: str) -> int:
+    """1 for ``A``, 27 for ``AA``, and 0 for a cell without an address."""
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     return number

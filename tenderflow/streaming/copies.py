@@ -1,31 +1,22 @@
 """Repeated deliveries in a stream."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import LongType, StructField, StructType
 
 
-def combine_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Before a shuffle, let one row stand for the nearby rows with its ``key``, as ``copies``.
+def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
+    """Each id once, however late its copies come. The state holds ids and nothing else.
 
-    Streaming joins and deduplication have no partial step of their own, so all rows of a hot key
-    would travel to one task. This sends at most one of them per Arrow batch of 10,000 rows.
+    Streaming deduplication has no partial step of its own, so a flood of one id's copies would all
+    travel to one task. Copies within an Arrow batch are therefore dropped before the shuffle.
     """
-    key = list(key)
 
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = pa.table(batch.select(key)).append_column("at", [np.arange(batch.num_rows)])
-            groups = keys.group_by(key, use_threads=False).aggregate([("at", "min"), ("at", "count")])
-            firsts = batch.take(groups["at_min"].combine_chunks())
-            yield firsts.append_column("copies", groups["at_count"].combine_chunks())
-
-    return stream.mapInArrow(combine, StructType([*stream.schema, StructField("copies", LongType())]))
+            _, firsts = np.unique(batch[id_column].to_numpy(), return_index=True)
+            yield batch.take(firsts)
 
-
-def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
-    """Each id once, however late its copies come. The state holds ids and nothing else."""
-    return combine_copies(stream, [id_column]).drop("copies").dropDuplicates([id_column])
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([id_column])

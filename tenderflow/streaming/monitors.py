@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tenderflow.functions.clock import hour_start
 from tenderflow.functions.costs import total_fees
 from tenderflow.functions.outcomes import add_up, count_outcomes, success_rate
+from tenderflow.operators.evaluation import judge_suggestions
 from tenderflow.operators.purchases import chain_purchases, with_purchase_no
 from tenderflow.operators.retries import RETRY_GAP, as_price_history, merge_price_history
 from tenderflow.operators.shaping import latest_per_key, where_filled
@@ -21,7 +22,7 @@ from tenderflow.schemas import PRICE
 from tenderflow.session import cached
 from tenderflow.sources.incremental import IncrementalTable
 from tenderflow.sources.requests import check_requests
-from tenderflow.streaming.copies import combine_copies, first_deliveries
+from tenderflow.streaming.copies import first_deliveries
 from tenderflow.streaming.runner import start_per_batch
 
 
@@ -109,22 +110,29 @@ class RequestQuality(_RunningAggregate):
 
 
 class ModelAccuracy:
-    """Per outside model and day, how often its suggestion was the provider that was then used."""
+    """Per outside model and day, how often its suggestion was the provider that was then used.
+
+    Either side of a match may come first, by any length of time. A stream-stream join would thus
+    hold every attempt ever made in its state store. Here both sides are kept as narrow Parquet
+    tables, and each micro-batch is joined with the matching id range of the other side.
+    """
+
+    _SUGGESTION = ("suggestion_id", "row_id", "model_name", "log_date", "suggested_psp")
+    _ATTEMPT = ("row_id", "psp", "success")
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self._output_dir = output_dir
         self._table = IncrementalTable(spark, f"{output_dir}/table", self._per_day)
+        self._suggestions = IncrementalTable(spark, f"{output_dir}/suggestions")
+        self._attempts = IncrementalTable(spark, f"{output_dir}/attempts")
 
     def start(
         self, suggestions: DataFrame, attempts: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
-        """Join the two streams; whichever side of a match comes first waits for the other."""
-        key = ["row_id", "model_name", "log_date", "suggested_psp"]
-        distinct = first_deliveries(where_filled(suggestions, "suggested_psp"), "suggestion_id")
-        dated = distinct.withColumn("log_date", F.col("logged_at").cast("date")).select(*key)
-        truths = where_filled(attempts, "psp").select("row_id", "psp", "success")
-        matches = combine_copies(dated, key).join(truths, "row_id")
-        return start_per_batch(matches, self._count, self._output_dir, interval)
+        dated = suggestions.withColumn("log_date", F.col("logged_at").cast("date"))
+        both = dated.unionByName(attempts, allowMissingColumns=True)
+        needed = dict.fromkeys(self._SUGGESTION + self._ATTEMPT)
+        return start_per_batch(both.select(*needed), self._match, self._output_dir, interval)
 
     def read(self) -> DataFrame:
         return self._table.read().select(
@@ -136,15 +144,31 @@ class ModelAccuracy:
             success_rate().alias("hit_success_rate"),
         )
 
-    def _count(self, matches: DataFrame, batch_id: int) -> None:
-        hits = F.when(F.col("suggested_psp") == F.col("psp"), F.col("copies")).otherwise(0)
-        counts = {
-            "suggestions": F.col("copies"),
-            "hits": hits,
-            "outcomes": F.when(F.col("success").isNotNull(), hits),
-            "successes": hits * F.col("success"),
-        }
-        self._table.commit(batch_id, self._per_day(matches.withColumns(counts)))
+    def _match(self, batch: DataFrame, batch_id: int) -> None:
+        attempts = where_filled(batch, "psp").select(*self._ATTEMPT)
+        suggestions = where_filled(batch, "suggested_psp").select(*self._SUGGESTION).distinct()
+        if batch_id > 0:
+            seen = self._suggestions.read_near(batch, "suggestion_id", before=batch_id)
+            suggestions = suggestions.join(seen, "suggestion_id", "anti")
+
+        with cached(suggestions):
+            self._suggestions.commit(batch_id, suggestions)
+            self._attempts.commit(batch_id, attempts)
+            known = self._attempts.read_near(suggestions, "row_id")
+            judged = judge_suggestions(suggestions, known, "log_date")
+            if batch_id > 0:
+                waiting = self._suggestions.read_near(attempts, "row_id", before=batch_id)
+                judged = judged.unionByName(judge_suggestions(waiting, attempts, "log_date"))
+            self._table.commit(batch_id, self._per_day(self._with_hits(judged)))
+
+    @staticmethod
+    def _with_hits(judged: DataFrame) -> DataFrame:
+        is_hit = F.col("suggested_psp") == F.col("true_psp")
+        hits = F.when(is_hit, F.col("suggestions")).otherwise(0)
+        outcomes = F.when(F.col("success").isNotNull(), hits)
+        return judged.withColumns(
+            {"hits": hits, "outcomes": outcomes, "successes": hits * F.col("success")}
+        )
 
     @staticmethod
     def _per_day(counts: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tenderflow.session import scratch_scope
+
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -46,5 +48,10 @@ def start_per_batch(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a query that hands each micro-batch and its number to ``handle_batch``."""
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch)
+
+    def handle_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            handle_batch(batch, batch_id)
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_and_tidy_up)
     return start(stream.sparkSession, writer, output_dir, interval)

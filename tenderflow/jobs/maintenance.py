@@ -9,19 +9,17 @@ from tenderflow.operators.updates import (
     retry_feature_changes,
     retry_feature_table,
     winning_updates,
+    with_precedence,
 )
-from tenderflow.schemas import ATTEMPT_COLUMNS
 from tenderflow.session import materialize
 from tenderflow.sources.incremental import IncrementalTable
-from tenderflow.sources.versions import Version, new_version
+from tenderflow.sources.versions import Version, publish
 
 
 def merge_updates(stored: DataFrame, updates: DataFrame, output_dir: str) -> Version:
     """Publish ``attempts`` with the updates applied. ``stored`` may be the version it replaces."""
-    with new_version(stored.sparkSession, output_dir) as version:
-        merged = apply_updates(stored.select(*ATTEMPT_COLUMNS), winning_updates(updates))
-        version.write("attempts", merged)
-    return version
+    merged = apply_updates(stored, winning_updates(updates))
+    return publish(output_dir, attempts=merged)
 
 
 def stored_retry_features(spark: SparkSession, table_dir: str) -> IncrementalTable:
@@ -38,8 +36,9 @@ def refresh_retry_features(attempts: DataFrame, updates: DataFrame, table_dir: s
     """
     table = stored_retry_features(attempts.sparkSession, table_dir)
     if not table.commit_count():
-        table.commit(0, retry_feature_table(attempts).withColumn("refresh_no", F.lit(0)))
+        initial = with_precedence(retry_feature_table(attempts))
+        table.commit(0, initial.withColumn("refresh_no", F.lit(0)))
     changes = materialize(retry_feature_changes(table.read(), updates), "feature-changes")
     refresh_no = table.commit_count()
     table.commit(refresh_no, changes.drop("change_kind").withColumn("refresh_no", F.lit(refresh_no)))
-    return changes.where(F.col("change_kind") != "moved")
+    return changes.where(F.col("change_kind") != "touched")

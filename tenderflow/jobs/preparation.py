@@ -21,34 +21,30 @@ from tenderflow.operators.fees import unpriced_attempts
 from tenderflow.operators.retries import in_history_order
 from tenderflow.operators.splits import SEED, training_rows, with_split
 from tenderflow.session import materialize
-from tenderflow.sources.versions import Version, current_version, new_version
+from tenderflow.sources.versions import Version, current_version, new_version, publish
 
 
 def quarantine_unpriced(attempts: DataFrame, fees: DataFrame, output_dir: str) -> Version:
     """Publish the ``unpriced_attempts``, whose provider the fee schedule lacks."""
-    with new_version(attempts.sparkSession, output_dir) as version:
-        version.write("unpriced_attempts", unpriced_attempts(attempts, fees))
-    return version
+    return publish(output_dir, unpriced_attempts=unpriced_attempts(attempts, fees))
 
 
 def sort_history(attempts: DataFrame, output_dir: str) -> Version:
     """Publish ``attempts`` as files that, taken by name, run through countries and then time."""
-    with new_version(attempts.sparkSession, output_dir) as version:
-        version.write("attempts", in_history_order(attempts))
-    return version
+    return publish(output_dir, attempts=in_history_order(attempts))
 
 
-def split_attempts(attempts: DataFrame, output_dir: str, seed: int = SEED) -> DataFrame:
-    """Publish and return ``attempts`` with a folder per split, so that each can be read alone."""
+def split_attempts(attempts: DataFrame, output_dir: str, seed: int = SEED) -> Version:
+    """Publish ``attempts`` with a folder per split, so that each can be read alone."""
     with new_version(attempts.sparkSession, output_dir) as version:
-        return version.write("attempts", with_split(attempts, seed), partition_by=["split_name"])
+        version.write("attempts", with_split(attempts, seed), partition_by=["split_name"])
+    return version
 
 
 def fit_vocabularies(attempts: DataFrame, model_dir: str) -> Version:
     """Publish the ``vocabularies`` of country, card and provider."""
-    with new_version(attempts.sparkSession, model_dir) as version:
-        version.write("vocabularies", encoding.learn_vocabularies(attempts, ["country", "card", "psp"]))
-    return version
+    vocabularies = encoding.learn_vocabularies(attempts, ["country", "card", "psp"])
+    return publish(model_dir, vocabularies=vocabularies)
 
 
 def encode_attempts(attempts: DataFrame, model_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The analysis report: volumes, success rates, correlations, amounts and retries, as tables."""
+"""Reports, written as tables: one on the attempts, and one on outside routing models."""
 
 from collections.abc import Callable
 from functools import partial, reduce
@@ -6,11 +6,13 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderflow.operators import profiling, success_rates
+from tenderflow.functions.outcomes import add_up
+from tenderflow.operators import evaluation, profiling, success_rates
 from tenderflow.operators.amounts import AmountBoxes, AmountSpread
+from tenderflow.operators.fees import headline_figures
 from tenderflow.operators.retries import success_by_retry_count
-from tenderflow.session import run_concurrently
-from tenderflow.sources.versions import Version, new_version
+from tenderflow.session import cached, run_concurrently
+from tenderflow.sources.versions import Version, new_version, publish
 
 
 def write_report(attempts: DataFrame, output_dir: str) -> Version:
@@ -27,6 +29,23 @@ def write_report(attempts: DataFrame, output_dir: str) -> Version:
     return version
 
 
+def write_model_report(
+    log: DataFrame, attempts: DataFrame, fees: DataFrame, output_dir: str
+) -> Version:
+    """Publish how well the models in a log of suggestions name the provider that was used."""
+    mean_fee = headline_figures(attempts, fees).select("mean_fee").scalar()
+    cell = ["model_name", "true_psp", "suggested_psp", *evaluation.DIMENSIONS]
+    counts = evaluation.judge_suggestions(log, attempts).groupBy(*cell).agg(*add_up("suggestions"))
+    with cached(counts) as judged:
+        return publish(
+            output_dir,
+            confusion_matrix=evaluation.confusion_matrix(judged),
+            classification_report=evaluation.classification_report(judged),
+            model_ranking=evaluation.fee_adjusted_ranking(judged, mean_fee),
+            accuracy_by_dimension=evaluation.accuracy_by_dimension(judged),
+        )
+
+
 def _profile(attempts: DataFrame) -> dict[str, DataFrame]:
     return {
         "column_profile": profiling.profile_columns(attempts),

@@ -24,7 +24,7 @@ from tenderflow.sources.requests import (
     rejected_requests,
     write_answers,
 )
-from tenderflow.sources.versions import Version, current_version, new_version
+from tenderflow.sources.versions import Version, current_version, new_version, publish
 
 
 def recommend(
@@ -44,10 +44,11 @@ def build_routing_table(
     attempts: DataFrame, fees: DataFrame, table_dir: str, fee_weight: float = FEE_WEIGHT
 ) -> Version:
     """Publish the providers' ranking per segment, ``routing_table``, and ``overall_ranking``."""
-    with new_version(attempts.sparkSession, table_dir) as version:
-        version.write("routing_table", routing.routing_table(attempts, fees, fee_weight))
-        version.write("overall_ranking", routing.overall_ranking(attempts, fees, fee_weight))
-    return version
+    return publish(
+        table_dir,
+        routing_table=routing.routing_table(attempts, fees, fee_weight),
+        overall_ranking=routing.overall_ranking(attempts, fees, fee_weight),
+    )
 
 
 def route_by_segment(requests: DataFrame, table_dir: str, output_dir: str) -> Version:

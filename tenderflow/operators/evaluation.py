@@ -13,6 +13,8 @@ from tenderflow.functions.costs import FEE_WEIGHT, fee_adjusted
 from tenderflow.functions.outcomes import add_up
 from tenderflow.operators.shaping import by_dimension, where_filled
 
+DIMENSIONS = ("country", "card", "secured_3d")
+
 _CELL = ("model_name", "true_psp", "suggested_psp")
 _METRICS = ("precision_value", "recall_value", "f1")
 
@@ -112,9 +114,7 @@ def fee_adjusted_ranking(
     )
 
 
-def accuracy_by_dimension(
-    judged: DataFrame, dimensions: Sequence[str] = ("country", "card", "secured_3d")
-) -> DataFrame:
+def accuracy_by_dimension(judged: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
     """Accuracy per value of each dimension, beside that of the best constant answer there."""
     finest = judged.groupBy("model_name", "true_psp", *dimensions).agg(
         hits().alias("hits"), *add_up("suggestions")

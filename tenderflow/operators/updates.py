@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from tenderflow.operators.retries import with_retry_features
 from tenderflow.operators.shaping import latest_per_key
-from tenderflow.schemas import ATTEMPT_COLUMNS
+from tenderflow.schemas import ATTEMPT_COLUMNS, UPDATES
 from tenderflow.session import materialize
 
+# Of two updates to one attempt, the one that is greater in these columns counts.
+PRECEDENCE = ("received_at", "update_id")
+
 # The columns of the stored retry feature table: what the features follow from, and the features.
 RETRY_INPUTS = ("row_id", "tmsp", "country", "amount")
 RETRY_FEATURES = ("is_retry", "retry_count", "time_since_first_attempt")
@@ -15,7 +18,7 @@ RETRY_FEATURES = ("is_retry", "retry_count", "time_since_first_attempt")
 
 def winning_updates(updates: DataFrame) -> DataFrame:
     """Per attempt, the update received last; the greater ``update_id`` breaks ties."""
-    return latest_per_key(updates, ["row_id"], ["received_at", "update_id"])
+    return latest_per_key(updates, ["row_id"], PRECEDENCE)
 
 
 def new_attempts(stored: DataFrame, winners: DataFrame) -> DataFrame:
@@ -24,27 +27,39 @@ def new_attempts(stored: DataFrame, winners: DataFrame) -> DataFrame:
     return winners.join(known, "row_id", "anti")
 
 
+def with_precedence(stored: DataFrame) -> DataFrame:
+    """Give a table that was never updated its empty ``PRECEDENCE`` columns."""
+    missing = [name for name in PRECEDENCE if name not in stored.columns]
+    return stored.withColumns({name: F.lit(None).cast(UPDATES[name].dataType) for name in missing})
+
+
 def apply_updates(stored: DataFrame, winners: DataFrame) -> DataFrame:
     """Upsert ``winners``, one per ``row_id``, into a table with some or all attempt columns.
 
-    A winner replaces those columns, nulls included; other stored columns stay as they are. The
-    result also has the winner's ``update_id`` and a ``merge_action``: ``inserted``, ``updated``
-    or ``unchanged``.
+    A winner replaces those columns, nulls included; other stored columns stay as they are. Each row
+    keeps the ``PRECEDENCE`` of its last update, so an older one in a later merge is ignored.
+    ``merge_action`` says what this merge did: ``inserted``, ``updated`` or ``unchanged``.
 
     A full outer join would always shuffle the table. These joins let Spark broadcast the updates
     instead, if it finds them small enough.
     """
+    stored = with_precedence(stored).drop("merge_action")
     state = [name for name in stored.columns if name in ATTEMPT_COLUMNS and name != "row_id"]
-    before = stored.withColumn("old", F.struct(*state)).drop(*state)
-    after = winners.select("row_id", "update_id", F.struct(*state).alias("new"))
-    old, new = F.col("old"), F.col("new")
-    action = F.when(old.isNull(), "inserted").when(new != old, "updated").otherwise("unchanged")
-    return (
-        before.join(after, "row_id", "left")
-        .unionByName(new_attempts(stored, after), allowMissingColumns=True)
-        .withColumns({name: F.coalesce(new, old)[name] for name in state})
-        .select(*stored.columns, "update_id", action.alias("merge_action"))
+    replaced = [*state, *PRECEDENCE]
+    update = F.col("update")
+    is_newer = F.struct(*(update[name] for name in PRECEDENCE)) > F.struct(*PRECEDENCE)
+    differs = F.struct(*(update[name] for name in state)) != F.struct(*state)
+    matched = (
+        stored.join(winners.select("row_id", F.struct(*replaced).alias("update")), "row_id", "left")
+        .withColumn("applies", update.isNotNull() & is_newer)
+        .withColumn("merge_action", F.when(F.col("applies") & differs, "updated").otherwise("unchanged"))
+        .withColumns({name: F.expr(f"if(applies, update.{name}, {name})") for name in replaced})
+        .select(*stored.columns, "merge_action")
+    )
+    inserted = new_attempts(stored, winners).select(
+        "row_id", *replaced, F.lit("inserted").alias("merge_action")
     )
+    return matched.unionByName(inserted, allowMissingColumns=True)
 
 
 def retry_feature_table(attempts: DataFrame) -> DataFrame:
@@ -55,20 +70,22 @@ def retry_feature_table(attempts: DataFrame) -> DataFrame:
 def retry_feature_changes(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """The rows of a retry feature table that ``updates`` add or alter.
 
-    ``change_kind`` is ``new``, ``changed`` if a feature differs, or ``moved`` if only the time or
-    price does. One late attempt renumbers every later attempt at its price, so the features are
+    ``change_kind`` is ``new``, ``changed`` if a feature differs, or ``touched`` for any other row
+    that took an update. One late attempt renumbers every later attempt at its price, so features are
     derived again for all rows. The stored values travel with each row, which spares a second join.
     """
     features = F.struct(*RETRY_FEATURES)
-    remembered = stored.select(*RETRY_INPUTS, features.alias("stored"))
-    merged = apply_updates(remembered, winning_updates(updates)).drop("update_id")
+    remembered = stored.select(
+        *RETRY_INPUTS, *PRECEDENCE, features.alias("stored"), F.col("update_id").alias("stored_update")
+    )
+    merged = apply_updates(remembered, winning_updates(updates)).drop("merge_action")
     change_kind = (
-        F.when(F.col("merge_action") == "inserted", "new")
+        F.when(F.col("stored").isNull(), "new")
         .when(features != F.col("stored"), "changed")
-        .when(F.col("merge_action") == "updated", "moved")
+        .when(~F.col("update_id").eqNullSafe(F.col("stored_update")), "touched")
     )
     return (
         with_retry_features(materialize(merged, "merged-attempts"))
-        .select(*RETRY_INPUTS, *RETRY_FEATURES, change_kind.alias("change_kind"))
+        .select(*RETRY_INPUTS, *RETRY_FEATURES, *PRECEDENCE, change_kind.alias("change_kind"))
         .where(F.col("change_kind").isNotNull())
     )

@@ -186,5 +186,7 @@ WITH history AS (
 SELECT feature_name, history_mean, history_std, avg(value) AS request_mean,
        (avg(value) - history_mean) / if(history_std = 0, 1, history_std) AS scaled_shift,
        count(*) FILTER (value NOT BETWEEN low AND high) AS out_of_range
-FROM history FULL JOIN live USING (feature_name) GROUP BY feature_name, history_mean, history_std
+FROM unnest({list(MODEL_FEATURES)}) names(feature_name)
+LEFT JOIN history USING (feature_name) LEFT JOIN live USING (feature_name)
+GROUP BY feature_name, history_mean, history_std
 """

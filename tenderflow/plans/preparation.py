@@ -42,8 +42,8 @@ FROM (SELECT *, (SELECT levels FROM levels) AS known FROM payment_attempts)
 def split_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the training, validation and test sets, and return the set of each attempt."""
     attempts = ATTEMPTS.read(spark, data_dir)
-    split = preparation.split_attempts(attempts, scratch_folder(spark, "splits"))
-    return split.select("row_id", "split_name")
+    published = preparation.split_attempts(attempts, scratch_folder(spark, "splits"))
+    return published.read("attempts").select("row_id", "split_name")
 
 
 def scale_model_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,8 +31,10 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.describe_numeric(ATTEMPTS.read(spark, data_dir))
 
 
-NUMERIC_VALUES_SQL = """
-SELECT row_id, unnest(['row_id', 'amount', 'success', 'secured_3d']) AS column_name,
+_NUMERIC_COLUMNS = ["row_id", "amount", "success", "secured_3d"]
+
+NUMERIC_VALUES_SQL = f"""
+SELECT row_id, unnest({_NUMERIC_COLUMNS}) AS column_name,
        unnest([row_id, amount, success, secured_3d]::DOUBLE[]) AS value
 FROM payment_attempts
 """
@@ -53,10 +55,12 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 CORRELATION_MATRIX_SQL = f"""
 SELECT *, row_number() OVER (PARTITION BY column_a ORDER BY correlation DESC, column_b)::INT
           AS partner_rank
-FROM (SELECT a.column_name AS column_a, b.column_name AS column_b,
-             count(a.value + b.value) AS pair_count,
-             nullif(corr(a.value, b.value), 'NaN') AS correlation
-      FROM ({NUMERIC_VALUES_SQL}) a JOIN ({NUMERIC_VALUES_SQL}) b USING (row_id) GROUP BY ALL)
+FROM (SELECT column_a, unnest({_NUMERIC_COLUMNS}) AS column_b
+      FROM unnest({_NUMERIC_COLUMNS}) names(column_a)),
+LATERAL (SELECT count(a.value + b.value) AS pair_count,
+                nullif(corr(a.value, b.value), 'NaN') AS correlation
+         FROM ({NUMERIC_VALUES_SQL}) a JOIN ({NUMERIC_VALUES_SQL}) b USING (row_id)
+         WHERE a.column_name = column_a AND b.column_name = column_b)
 """
 
 

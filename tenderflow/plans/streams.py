@@ -36,7 +36,7 @@ def stream_merge_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the stream of updates into the attempts, and return those that it touched."""
     table = LiveAttempts(ATTEMPTS.read(spark, data_dir), scratch_folder(spark, "live-attempts"))
     table.start(UPDATES.watch(spark, data_dir)).awaitTermination()
-    touched = table.read().where(F.col("update_id").isNotNull())
+    touched = table.read().where(F.col("update_id").isNotNull()).drop("received_at")
     return touched.withColumn("is_new", F.col("merge_action") == "inserted").drop("merge_action")
 
 

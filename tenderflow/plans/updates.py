@@ -13,7 +13,7 @@ def merge_attempt_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attempt table after all updates, with what the merge did to each row."""
     attempts, updates = ATTEMPTS.read(spark, data_dir), UPDATES.read(spark, data_dir)
     merged = maintenance.merge_updates(attempts, updates, scratch_folder(spark, "merged"))
-    return merged.read("attempts")
+    return merged.read("attempts").drop("received_at")
 
 
 WINNING_UPDATES_SQL = """

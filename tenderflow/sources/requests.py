@@ -113,12 +113,14 @@ def _with_members(requests: DataFrame) -> DataFrame:
     wrapped = F.concat(F.lit('{"parts":['), marked, F.lit(',{"is_end":true}]}'))
     fields = ", ".join(f"`{_STRING_MARK}{member}`: string" for member in known.values())
     schema = f"parts array<struct<{fields}, is_end: boolean>>, broken string"
-    members = ", ".join(
-        f"parsed.parts[0].`{_STRING_MARK}{member}` AS {column}" for column, member in known.items()
+    parsed = requests.withColumn("parsed", F.from_json(wrapped, schema, _STANDARD_JSON))
+    members = ", ".join(f"parts[0].`{_STRING_MARK}{known[name]}` AS {name}" for name in known)
+    is_one_object = "broken IS NULL AND get(parts, 0) IS NOT NULL AND get(parts, 1).is_end"
+    return (
+        evaluated_once(parsed)
+        .select(*requests.columns, "parsed.*")
+        .withColumn("members", F.expr(f"if({is_one_object}, struct({members}), NULL)"))
     )
-    parsed = evaluated_once(requests.withColumn("parsed", F.from_json(wrapped, schema, _STANDARD_JSON)))
-    is_one_object = "parsed.broken IS NULL AND get(parsed.parts, 1).is_end"
-    return parsed.withColumn("members", F.expr(f"if({is_one_object}, struct({members}), NULL)"))
 
 
 def _json_string(member: str) -> Column:

@@ -10,10 +10,11 @@ import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tenderflow.session import resolve, run_concurrently
 
@@ -28,18 +29,23 @@ class Version:
     spark: SparkSession
     path: str
     number: int
+    _written: dict[str, StructType] = field(default_factory=dict, compare=False, repr=False)
 
     def location(self, name: str) -> str:
         return f"{self.path}/{name}"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.location(name))
+        """A table of this version. If it was written through this object, its schema is known."""
+        reader = self.spark.read
+        if name in self._written:
+            reader = reader.schema(self._written[name])
+        return reader.parquet(self.location(name))
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return it as stored, for later steps to start from."""
         rows.write.partitionBy(*partition_by).parquet(self.location(name))
-        stored = self.spark.read.schema(rows.schema).parquet(self.location(name))
-        return stored.select(*rows.columns) if partition_by else stored
+        self._written[name] = rows.schema
+        return self.read(name)
 
     def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """``write`` several tables side by side."""
@@ -62,6 +68,13 @@ def new_version(spark: SparkSession, folder: str, number: int | None = None) ->
     file_system.create(marker, False).close()
 
 
+def publish(folder: str, **tables: DataFrame) -> Version:
+    """Publish a version that consists of the given tables."""
+    with new_version(next(iter(tables.values())).sparkSession, folder) as version:
+        version.write_all(**tables)
+    return version
+
+
 def list_versions(spark: SparkSession, folder: str) -> list[Version]:
     """Every version in ``folder``, newest first, including those that were never published."""
     file_system, path = resolve(spark, folder)

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from tenderflow.functions.clock import parse_time
 from tenderflow.operators.ordering import with_position
 from tenderflow.schemas import ATTEMPT_COLUMNS
-from tenderflow.session import broadcast_if_small
+from tenderflow.session import broadcast_if_small, materialize
 from tenderflow.sources import xlsx
 
 # The unpacking code travels with the tasks, so executors need not have this package installed.
@@ -33,11 +33,20 @@ _SECONDS_PER_DAY = 86_400
 def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder of ``.xlsx`` files, numbered by modification time and then path."""
     files = spark.read.format("binaryFile").load(path, pathGlobFilter="*.[xX][lL][sS][xX]")
-    listing = files.select("modificationTime", "path")
-    numbered = with_position(listing, listing.columns, "file_id").drop("modificationTime")
-    return files.join(broadcast_if_small(numbered, listing.count()), "path").select(
-        "file_id", F.col("path").alias("file_name"), F.col("content").alias("file_bytes")
+    contents = files.selectExpr(
+        "modificationTime", "_metadata.file_path AS file_name", "content AS file_bytes"
     )
+    # Spark lists a file of no bytes but gives it no row, and it must be reported as unreadable.
+    listed = pa.array((uri.replace(":///", ":/", 1) for uri in files.inputFiles()), pa.string())
+    empty = spark.createDataFrame(pa.table({"file_name": listed})).join(contents, "file_name", "anti")
+    contents = contents.unionByName(
+        empty.withColumn("file_bytes", F.lit(b"")), allowMissingColumns=True
+    )
+
+    listing = materialize(contents.select("modificationTime", "file_name"), "workbook-listing")
+    numbered = with_position(listing, listing.columns, "file_id").select("file_id", "file_name")
+    joined = contents.join(broadcast_if_small(numbered, len(listed)), "file_name")
+    return joined.select("file_id", "file_name", "file_bytes")
 
 
 def decode_workbooks(workbooks: DataFrame) -> DataFrame:

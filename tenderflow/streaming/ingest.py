@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tenderflow.functions.outcomes import add_up
 from tenderflow.operators.updates import apply_updates, winning_updates
-from tenderflow.schemas import ATTEMPT_COLUMNS
 from tenderflow.session import cached
 from tenderflow.sources import csv_exports
 from tenderflow.sources.incremental import IncrementalTable
@@ -82,5 +81,5 @@ class LiveAttempts:
         self.winners.commit(batch_id, winning_updates(updates))
 
     def read(self) -> DataFrame:
-        """All attempts as they now stand, with ``update_id`` and ``merge_action``."""
-        return apply_updates(self.history.select(*ATTEMPT_COLUMNS), self.winners.read())
+        """All attempts as they now stand, with the columns that ``apply_updates`` adds."""
+        return apply_updates(self.history, self.winners.read())

@@ -1,18 +1,25 @@
 """Helpers that build small inputs and compare results."""
 
+import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tenderflow.models.provider import ForestSettings
 from tenderflow.sources import tables
 
+# For tests of the work around a forest, where its quality plays no role.
+SMALL_FOREST = ForestSettings(trees=5, max_depth=4)
+
 TABLES = (
     tables.ATTEMPTS,
     tables.FEES,
@@ -39,15 +46,28 @@ def write_table(table: tables.Table, rows: Iterable[Sequence], data_dir: Path) -
     pq.write_table(arrow_table(rows, table.schema), table.path(data_dir))
 
 
+def read_table(table: tables.Table, data_dir: Path | str) -> pa.Table:
+    return pq.read_table(table.path(data_dir))
+
+
+def json_lines(folder: Path | str) -> list[dict]:
+    files = Path(folder).glob("part-*.json")
+    return [json.loads(line) for file in files for line in file.read_text().splitlines()]
+
+
 def run_sql(sql: str, data_dir: Path | str) -> pa.Table:
     """Run DuckDB over those tables that the data folder has."""
     with duckdb.connect() as connection:
         for table in TABLES:
             if Path(table.path(data_dir)).exists():
-                connection.register(table.name, pq.read_table(table.path(data_dir)))
+                connection.register(table.name, read_table(table, data_dir))
         return connection.sql(sql).to_arrow_table()
 
 
+def to_pandas(rows: DataFrame) -> pd.DataFrame:
+    return rows.toArrow().to_pandas()
+
+
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     """The rows in a stable order; floats order last, so that rounding does not affect it."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
@@ -76,3 +96,15 @@ def _close(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)
     return left == right
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Set options for one block that the test session leaves at their defaults."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in settings:
+            spark.conf.unset(key)

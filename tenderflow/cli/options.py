@@ -14,7 +14,7 @@ from tenderflow.models.provider import ForestSettings
 from tenderflow.models.selection import CANDIDATE_DEPTHS
 from tenderflow.models.serving import RequestRules
 from tenderflow.operators.features import FEATURES_WITHOUT_FEE, MODEL_FEATURES
-from tenderflow.operators.fees import default_fees
+from tenderflow.operators.fees import fee_schedule
 from tenderflow.operators.updates import with_precedence
 from tenderflow.sources.csv_exports import read_export_lines, watch_export_files
 from tenderflow.sources.requests import read_request_lines, watch_request_lines
@@ -125,7 +125,7 @@ class Inputs:
     def fees(self) -> DataFrame:
         if self.given.fees:
             return self._parquet(self.given.fees, schemas.FEES)
-        return default_fees(self.session)
+        return fee_schedule(self.session)
 
     def updates(self) -> DataFrame:
         return self._parquet(self.given.updates, schemas.UPDATES)

@@ -39,6 +39,9 @@ _HASH_BUCKETS = 2**15
 # The penalty on squared weights against the summed log loss. It holds rare values near no effect.
 _PENALTY = 10.0
 
+# A tighter tolerance doubles the iterations and moves the held-out log loss only in its fifth digit.
+_TOLERANCE = 1e-4
+
 
 def success_examples(attempts: DataFrame, fees: DataFrame) -> DataFrame:
     """The attempts with an outcome, a listed provider and all numeric inputs, with their split."""
@@ -77,6 +80,7 @@ def fit_success_model(rows: DataFrame) -> PipelineModel:
             family="binomial",
             regParam=_PENALTY / example_count,
             standardization=False,
+            tol=_TOLERANCE,
         ),
     ]
     return Pipeline(stages=stages).fit(cases)
@@ -88,6 +92,19 @@ def with_success_probability(rows: DataFrame, model: PipelineModel) -> DataFrame
     return model.transform(rows).select(*rows.columns, chance.alias("success_probability"))
 
 
+def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
+    """Per provider and band of ``success_probability``: the predicted and the observed rate."""
+    chance = F.col("success_probability")
+    band_start = F.least(F.floor(chance * bands), F.lit(bands - 1)) / bands
+    chance_of_outcome = F.when(F.col("success") == 1, chance).otherwise(1 - chance)
+    return scored.groupBy("psp", band_start.alias("band_start")).agg(
+        F.count("*").alias("attempts"),
+        F.avg(chance).alias("predicted_rate"),
+        F.avg("success").alias("success_rate"),
+        F.avg(-F.log(chance_of_outcome)).alias("log_loss"),
+    )
+
+
 def score_providers(
     requests: DataFrame, fees: DataFrame, model: PipelineModel, fee_weight: float = FEE_WEIGHT
 ) -> DataFrame:

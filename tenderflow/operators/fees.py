@@ -3,6 +3,9 @@
 Joins with the schedule carry no broadcast hint: Spark checks its size and then broadcasts it.
 """
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +15,8 @@ from tenderflow.functions.costs import attempt_fee, fail_fees, success_fees, tot
 from tenderflow.functions.outcomes import count_outcomes, success_rate
 from tenderflow.operators.shaping import where_filled
 
+FeeRow = tuple[str, float, float]
+
 # The fees that apply unless a schedule is given: provider, fee if paid, fee otherwise.
 DEFAULT_FEES = (
     ("Moneycard", 5.0, 2.0),
@@ -21,10 +26,10 @@ DEFAULT_FEES = (
 )
 
 
-def default_fees(spark: SparkSession) -> DataFrame:
-    """``DEFAULT_FEES`` as a fee schedule."""
-    rows = F.array(*(F.struct(*map(F.lit, row)) for row in DEFAULT_FEES))
-    return spark.range(1, numPartitions=1).select(F.inline(rows)).toDF(*schemas.FEES.names)
+def fee_schedule(spark: SparkSession, fees: Sequence[FeeRow] = DEFAULT_FEES) -> DataFrame:
+    """A fee schedule as a table."""
+    columns = pa.table(list(map(list, zip(*fees))), names=schemas.FEES.names)
+    return spark.createDataFrame(columns, schemas.FEES)
 
 
 def with_transaction_fee(attempts: DataFrame, fees: DataFrame) -> DataFrame:

@@ -71,7 +71,8 @@ class Slices:
 
     def label(self, rows: DataFrame) -> DataFrame:
         """Add ``SLICE``, found by a binary search whose every step sees one level of the cuts."""
-        rows = rows.withColumns({_KEY: self._key, SLICE: F.lit(0)})
+        key = self._key.cast(self._cuts_type.elementType)
+        rows = rows.withColumns({_KEY: key, SLICE: F.lit(0)})
         for level in reversed(range(len(self._cuts).bit_length())):
             stride = 2**level
             pivot = F.get(self._literal(self._cuts[stride - 1 :: 2 * stride]), SLICE)
@@ -106,7 +107,6 @@ def scan_in_order(
     columns. ``rows`` is scanned several times, so pass a stored table rather than a long plan.
     """
     slices = Slices(rows, order, previous)
-    ascending = [F.asc_nulls_last(name) for name in order]
     rows = slices.label(rows).withColumn(_IS_OPENING, F.lit(False))
     if running:
         rows = rows.withColumns({name: step.value for name, step in running.items()})
@@ -115,15 +115,16 @@ def scan_in_order(
 
     # This window goes first: logged rows are nearly in time order, which makes its sort cheap.
     if previous:
-        in_slice = Window.partitionBy(SLICE, _IS_OPENING).orderBy(*ascending)
+        in_slice = Window.partitionBy(SLICE, _IS_OPENING).orderBy(*map(F.asc_nulls_last, order))
         cut = slices.cut_before()
         across_cut = F.struct(*(cut[name].alias(name) for name in previous))
         before = F.coalesce(F.lag(F.struct(*previous)).over(in_slice), across_cut)
         rows = rows.withColumn("previous", before)
     if running:
+        in_group = [F.asc_nulls_last(name) for name in order if name not in group]
         so_far = (
             Window.partitionBy(*group, SLICE)
-            .orderBy(F.desc(_IS_OPENING), *ascending)
+            .orderBy(F.desc(_IS_OPENING), *in_group)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
         totals = {name: step.aggregate(name).over(so_far) for name, step in running.items()}

@@ -6,27 +6,34 @@ Unlike ``is_retry``, a purchase is not broken by other customers' payments in be
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderflow.functions.clock import seconds_between
 from tenderflow.functions.outcomes import add_up
-from tenderflow.operators.ordering import SLICE, Slices, scan_in_order
+from tenderflow.operators.fees import with_transaction_fee
+from tenderflow.operators.ordering import SLICE, Running, Slices, scan_in_order
 from tenderflow.operators.retries import RETRY_CAP, RETRY_GAP
 from tenderflow.operators.shaping import where_filled
 from tenderflow.schemas import PRICE, TIME_ORDER
 
 
-def chain_purchases(attempts: DataFrame, gap: timedelta = RETRY_GAP) -> DataFrame:
+def chain_purchases(
+    attempts: DataFrame, fees: DataFrame | None = None, gap: timedelta = RETRY_GAP
+) -> DataFrame:
     """One row per purchase; ``paid_on_attempt`` counts from 1 and is null if none succeeded.
 
-    ``total_fee`` sums the attempts' ``transaction_fee`` if they have that column. Attempts are
-    first chained within even slices of the table, and the pieces are then joined across slices.
-    Pieces in a slice lie more than ``gap`` apart, so the calendar rather than the traffic bounds
-    the number of pieces of even the busiest price.
+    ``total_fee`` sums what the attempts cost by ``fees``. Attempts are first chained within even
+    slices of the table, and the pieces are then joined across slices. Pieces in a slice lie more
+    than ``gap`` apart, so the calendar rather than the traffic bounds the number of pieces of even
+    the busiest price.
     """
-    fee = F.col("transaction_fee") if "transaction_fee" in attempts.columns else F.lit(None)
-    singles = where_filled(attempts, "tmsp", *PRICE).select(
+    slices = Slices(attempts, [*PRICE, *TIME_ORDER])
+    timed, fee = slices.label(where_filled(attempts, "tmsp", *PRICE)), F.lit(0.0)
+    if fees is not None:
+        timed, fee = with_transaction_fee(timed, fees), F.zeroifnull("transaction_fee")
+    singles = slices.spread(timed).select(
+        SLICE,
         *PRICE,
         F.col("row_id").alias("first_row_id"),
         F.col("tmsp").alias("started_at"),
@@ -35,11 +42,9 @@ def chain_purchases(attempts: DataFrame, gap: timedelta = RETRY_GAP) -> DataFram
         F.when(F.col("success") == 1, 1).alias("paid_on_attempt"),
         F.col("psp").alias("first_psp"),
         F.col("psp").alias("last_psp"),
-        F.coalesce(fee, F.lit(0.0)).alias("total_fee"),
+        fee.alias("total_fee"),
     )
-    slices = Slices(singles, [*PRICE, "started_at", "first_row_id"])
-    pieces = _join_pieces(slices.spread(slices.label(singles)), [*PRICE, SLICE], gap)
-    return _join_pieces(pieces, PRICE, gap)
+    return _join_pieces(_join_pieces(singles, [*PRICE, SLICE], gap), PRICE, gap)
 
 
 def with_purchase_no(
@@ -142,13 +147,48 @@ def double_charges(attempts: DataFrame, gap: timedelta = RETRY_GAP) -> DataFrame
     )
 
 
+def following_attempts(
+    requests: DataFrame, attempts: DataFrame, gap: timedelta = RETRY_GAP
+) -> DataFrame:
+    """For each request, the first attempt at its price from its arrival until ``gap`` later.
+
+    No id links the two, so this is the best evidence of what became of a request. Both are walked
+    backwards along one time line, in which the earliest attempt so far is the one that follows.
+    """
+
+    def backwards(moment: str) -> Column:
+        return (F.lit("1970-01-01").cast("timestamp_ntz") - F.col(moment)).alias("time_left")
+
+    attempt = F.struct(*TIME_ORDER, "psp", "success").alias("attempt")
+    made = where_filled(attempts, "tmsp", *PRICE).select(*PRICE, backwards("tmsp"), "row_id", attempt)
+    asked = requests.select(*PRICE, backwards("received_at"), "request_id", "received_at")
+    # Requests have no row_id and nulls sort last, so a request sees its own instant's attempts.
+    scanned = scan_in_order(
+        asked.unionByName(made, allowMissingColumns=True),
+        [*PRICE, "time_left", "row_id", "request_id"],
+        group=PRICE,
+        running={"attempt": Running(F.min, F.col("attempt"))},
+    )
+    is_soon = F.col("attempt.tmsp") - F.col("received_at") <= gap
+    return (
+        where_filled(scanned, "request_id")
+        .select("request_id", "received_at", F.when(is_soon, F.col("attempt")).alias("attempt"))
+        .select(
+            "request_id",
+            "attempt.row_id",
+            seconds_between(F.col("received_at"), F.col("attempt.tmsp")).alias("wait_seconds"),
+            "attempt.psp",
+            "attempt.success",
+        )
+    )
+
+
 def _quick_successors(
     attempts: DataFrame, group: Sequence[str], carried: Sequence[str], gap: timedelta
 ) -> DataFrame:
     """The attempts within ``gap`` of the ``previous`` one of their group, with ``gap_seconds``."""
     order = [*group, *TIME_ORDER]
-    timed = where_filled(attempts, "tmsp", *group)
-    scanned = scan_in_order(timed, order, previous=[*order, *carried])
+    scanned = scan_in_order(attempts, order, previous=[*order, *carried])
     for name in group:
         scanned = scanned.where(F.col(name) == F.col("previous")[name])
     earlier, later = F.col("previous.tmsp"), F.col("tmsp")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tenderflow.functions.clock import month_start
 from tenderflow.functions.costs import FEE_WEIGHT, fee_adjusted, total_fees
-from tenderflow.functions.outcomes import count_outcomes, success_rate
+from tenderflow.functions.outcomes import add_up, count_outcomes, success_rate
 from tenderflow.operators.shaping import where_filled
 
 SEGMENT = ("country", "card", "secured_3d")
@@ -54,6 +54,30 @@ def route_by_segment(requests: DataFrame, table: DataFrame, overall: DataFrame)
     )
 
 
+def like_for_like(attempts: DataFrame, fees: DataFrame) -> DataFrame:
+    """Each provider's success rate beside the rate that its mix of segments would lead one to expect.
+
+    A provider that is sent the easy payments looks better than it is. ``advantage`` is what remains
+    once that is allowed for, and ``standard_error`` is how much of it chance could explain.
+    """
+    segment = Window.partitionBy(*SEGMENT)
+    segment_rate = F.sum("successes").over(segment) / F.sum("outcomes").over(segment)
+    expected = F.col("outcomes") * F.col("segment_rate")
+    variance = expected * (1 - F.col("segment_rate"))
+    return (
+        _provider_results(attempts, fees, SEGMENT)
+        .withColumn("segment_rate", segment_rate)
+        .groupBy("psp")
+        .agg(
+            *add_up("outcomes"),
+            (F.sum("successes") / F.sum("outcomes")).alias("success_rate"),
+            (F.sum(expected) / F.sum("outcomes")).alias("expected_rate"),
+            (F.sqrt(F.sum(variance)) / F.sum("outcomes")).alias("standard_error"),
+        )
+        .withColumn("advantage", F.col("success_rate") - F.col("expected_rate"))
+    )
+
+
 def fee_weight_tradeoff(table: DataFrame, weights: Sequence[float] = TRADEOFF_WEIGHTS) -> DataFrame:
     """Success rate and mean fee if every segment of a routing table followed each fee weight."""
     weighted = table.withColumn("fee_weight", F.explode(F.lit([float(w) for w in weights])))

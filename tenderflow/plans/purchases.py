@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderflow.operators import purchases
-from tenderflow.operators.fees import with_transaction_fee
-from tenderflow.sources.tables import ATTEMPTS, FEES
+from tenderflow.plans.ingest import ACCEPTED_REQUESTS_SQL
+from tenderflow.session import materialize
+from tenderflow.sources.requests import answerable_requests
+from tenderflow.sources.tables import ATTEMPTS, FEES, REQUESTS
 
 CHAINED_ATTEMPTS_SQL = """
 SELECT *, last(CASE WHEN opens THEN row_id END IGNORE NULLS) OVER price AS first_row_id
@@ -18,8 +20,8 @@ WINDOW price AS (PARTITION BY country, amount ORDER BY tmsp, row_id)
 
 def purchase_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts and their quick retries joined into purchases, with outcome and total fee."""
-    priced = with_transaction_fee(ATTEMPTS.read(spark, data_dir), FEES.read(spark, data_dir))
-    return purchases.chain_purchases(priced).select(
+    attempts, fees = ATTEMPTS.read(spark, data_dir), FEES.read(spark, data_dir)
+    return purchases.chain_purchases(attempts, fees).select(
         "first_row_id",
         "country",
         "amount",
@@ -96,3 +98,19 @@ WHERE success = 1 AND tmsp IS NOT NULL AND country IS NOT NULL AND amount IS NOT
 WINDOW charges AS (PARTITION BY country, amount, card ORDER BY tmsp, row_id)
 QUALIFY gap_seconds <= 60
 """
+
+
+def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attempt that followed each accepted request within a minute, and how it went."""
+    requests = materialize(answerable_requests(REQUESTS.read(spark, data_dir)), "requests")
+    return purchases.following_attempts(requests, ATTEMPTS.read(spark, data_dir))
+
+
+FOLLOWING_ATTEMPTS_SQL = f"""
+SELECT request_id, row_id, (epoch_us(tmsp) - epoch_us(received_at)) / 1e6 AS wait_seconds,
+       psp, success
+FROM ({ACCEPTED_REQUESTS_SQL}) r LEFT JOIN payment_attempts a
+  ON a.country = r.country AND a.amount = r.amount
+ AND tmsp BETWEEN received_at AND received_at + INTERVAL 60 SECONDS
+QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY tmsp, row_id) = 1
+"""

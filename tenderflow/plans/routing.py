@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderflow.jobs import scoring, training
-from tenderflow.models.success import success_examples, with_success_probability
+from tenderflow.models.success import calibration, success_examples, with_success_probability
 from tenderflow.operators import routing
+from tenderflow.operators.splits import held_out_rows
 from tenderflow.plans.features import PRICED_ATTEMPTS_SQL
 from tenderflow.plans.ingest import ACCEPTED_REQUESTS_SQL
 from tenderflow.session import scratch_folder
@@ -34,6 +35,20 @@ FROM (SELECT country, card, secured_3d, psp, count(*) AS outcomes, avg(success)
 """
 
 
+def providers_like_for_like(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much better or worse each provider does than the payments that it is sent would suggest."""
+    return routing.like_for_like(ATTEMPTS.read(spark, data_dir), FEES.read(spark, data_dir))
+
+
+LIKE_FOR_LIKE_SQL = f"""
+SELECT psp, count(*) AS outcomes, avg(success) AS success_rate, avg(usual) AS expected_rate,
+       sqrt(sum(usual * (1 - usual))) / count(*) AS standard_error, avg(success - usual) AS advantage
+FROM (SELECT *, avg(success) OVER (PARTITION BY country, card, secured_3d) AS usual
+      FROM ({SEGMENTED_ATTEMPTS_SQL}))
+GROUP BY psp
+"""
+
+
 def fee_weight_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the weight on fees trades success against cost, beside the routing really used."""
     attempts, fees = ATTEMPTS.read(spark, data_dir), FEES.read(spark, data_dir)
@@ -104,15 +119,23 @@ FROM dated LEFT JOIN best USING (month_start, country, card, secured_3d, psp) GR
 """
 
 
-def train_success_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn and save the chance of success per provider, and give it for every example."""
+def _scored_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     attempts, fees = ATTEMPTS.read(spark, data_dir), FEES.read(spark, data_dir)
     model_dir = scratch_folder(spark, "success-model")
     training.train_success_model(attempts, fees, model_dir)
     model = scoring.load_success_model(spark, model_dir)
-    return with_success_probability(success_examples(attempts, fees), model).select(
-        "row_id", "psp", "success", "split_name", "success_probability"
-    )
+    return with_success_probability(success_examples(attempts, fees), model)
+
+
+def train_success_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn and save the chance of success per provider, and give it for every example."""
+    scored = _scored_examples(spark, data_dir)
+    return scored.select("row_id", "psp", "success", "split_name", "success_probability")
+
+
+def success_model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the chances that routing relies on come true on held-out attempts."""
+    return calibration(held_out_rows(_scored_examples(spark, data_dir)))
 
 
 def route_requests_by_model(spark: SparkSession, data_dir: str) -> DataFrame:

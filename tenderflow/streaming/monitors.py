@@ -201,7 +201,7 @@ class FailedPurchases:
 
     def _chain(self, attempts: DataFrame, batch_id: int) -> None:
         purchases = (
-            chain_purchases(attempts, self._gap)
+            chain_purchases(attempts, gap=self._gap)
             .withColumn("succeeded", F.col("paid_on_attempt").isNotNull())
             .select(*self._COLUMNS, F.lit(1).cast("long").alias("weight"))
         )

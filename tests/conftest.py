@@ -5,7 +5,7 @@ import pytest
 
 from tenderflow.jobs.training import train_forest
 from tenderflow.operators import ordering
-from tenderflow.operators.fees import default_fees
+from tenderflow.operators.fees import fee_schedule
 from tenderflow.session import CHECKPOINT_DIR, session_builder
 from tenderflow.sources.tables import ATTEMPTS
 from tests import awkward
@@ -57,7 +57,7 @@ def awkward_dir(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def fees(spark):
-    return default_fees(spark)
+    return fee_schedule(spark)
 
 
 @pytest.fixture(scope="session")

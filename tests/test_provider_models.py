@@ -2,10 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.tuning import CrossValidator
 
 from tenderflow import schemas
 from tenderflow.jobs import scoring, training
-from tenderflow.models.provider import ForestSettings, ProviderModel
+from tenderflow.models.provider import ForestSettings, ProviderModel, training_set
+from tenderflow.models.stages import AttemptFeatures, FeeAdjustedEvaluator
 from tenderflow.operators.features import FEATURES_WITHOUT_FEE, MODEL_FEATURES
 from tenderflow.plans.features import ATTEMPT_FEATURES_SQL
 from tenderflow.plans.ingest import PARSED_REQUESTS_SQL
@@ -204,3 +207,23 @@ def test_training_without_usable_attempts_says_so(spark, fees, tmp_path):
     attempts = frame(spark, [(1, *[None] * 7)], schemas.ATTEMPTS)
     with pytest.raises(ValueError, match="no attempts"):
         training.train_forest(attempts, fees, str(tmp_path))
+
+
+def test_the_feature_stage_is_saved_with_its_fees(attempts, tmp_path):
+    AttemptFeatures([("Goldcard", 7, 0.25)]).save(str(tmp_path / "stage"))
+    derived = AttemptFeatures.load(str(tmp_path / "stage")).transform(attempts)
+    assert set(MODEL_FEATURES) <= set(derived.columns)
+    assert {row[0] for row in derived.select("transaction_fee").collect()} == {7, 0.25, None}
+
+
+def test_the_evaluator_serves_mllib_cross_validation(spark, usable):
+    with training_set(spark.createDataFrame(usable)) as examples:
+        validator = CrossValidator(
+            estimator=DecisionTreeClassifier(maxDepth=0),
+            estimatorParamMaps=[{}],
+            evaluator=FeeAdjustedEvaluator(mean_fee=2.75),
+            numFolds=2,
+        )
+        (score,) = validator.fit(examples.rows).avgMetrics
+    majority_share = usable.to_pandas().psp.value_counts(normalize=True).max()
+    assert score == pytest.approx(majority_share - 0.275, abs=0.005)

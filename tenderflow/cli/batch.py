@@ -1,8 +1,15 @@
 """Commands that run a batch job and publish one new version of its output."""
 
+import json
+
+from pyspark.sql import functions as F
+
 from tenderflow.jobs import end_to_end, ingest, maintenance, preparation, scoring, training
 from tenderflow.jobs.report import write_model_report, write_report
-from tenderflow.sources.versions import publish
+from tenderflow.models.serving import Recommender
+from tenderflow.sources.requests import ANSWER_MEMBER, check_requests
+from tenderflow.sources.versions import current_version, publish
+from tenderflow.streaming.ingest import LiveAttempts
 
 
 def convert_workbooks(workbooks, output):
@@ -25,6 +32,11 @@ def merge_updates(stored, updates, output):
     return maintenance.merge_updates(stored, updates, output)
 
 
+def snapshot_attempts(stored, source, output):
+    """Write the attempts as they stand after all that stream-updates has received."""
+    return publish(output, attempts=LiveAttempts(stored, source).read())
+
+
 def refresh_retry_features(attempts, updates, output):
     """Bring the stored retry features up to date, and list the attempts affected."""
     changes = maintenance.refresh_retry_features(attempts, updates, f"{output}/table")
@@ -91,6 +103,20 @@ def recommend(requests, models, rules, output):
     return scoring.recommend(requests, models, output, rules)
 
 
+def recommend_one(spark, body, models, rules):
+    """Print the saved forest's answer to one request, as of now. For trying a model out."""
+    request = spark.range(1, numPartitions=1).select(
+        F.col("id").alias("request_id"),
+        F.localtimestamp().alias("received_at"),
+        F.lit(body).alias("request_body"),
+    )
+    checked = check_requests(request)
+    if (status := checked.first().status) != "accepted":
+        raise SystemExit(f"The request is rejected: {status}")
+    recommender = Recommender.load(current_version(spark, models), rules)
+    print(json.dumps({ANSWER_MEMBER: recommender.recommend(checked).first().recommended_psp}))
+
+
 def route_by_segment(requests, models, output):
     """Answer requests from the saved routing table."""
     return scoring.route_by_segment(requests, models, output)

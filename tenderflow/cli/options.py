@@ -26,9 +26,10 @@ from tenderflow.sources.workbooks import read_workbooks
 _TEXTS = {
     "attempts": "Parquet table of attempts, or the output folder of a job that publishes one",
     "workbooks": "folder of .xlsx exports",
-    "exports": "CSV export, or a folder of them",
+    "exports": "CSV export, a folder of them, or the output folder of convert-workbooks",
     "updates": "Parquet table of late and corrected attempts",
     "requests": "JSON lines, one request each; or a table whose name ends in .parquet",
+    "body": "one request as JSON",
     "suggestions": "Parquet log of what outside models suggested",
     "exports_inbox": "folder in which CSV exports arrive",
     "attempts_inbox": "folder in which Parquet files of attempts arrive",
@@ -50,7 +51,7 @@ _SETTINGS = {
         "--fee-weight": {"type": float, "default": FEE_WEIGHT, "help": "charge per unit of fee"}
     },
     "features": {
-        "--without-fee": {"action": "store_true", "help": "leave out the fee, which leaks the label"}
+        "--without-fee": {"action": "store_true", "help": "leave out the fee; it leaks the label"}
     },
     "forest": {
         "--trees": {"type": int, "default": ForestSettings.trees, "help": "trees in the forest"},
@@ -58,7 +59,7 @@ _SETTINGS = {
         "--seed": {"type": int, "default": ForestSettings.seed, "help": "seed of the forest"},
     },
     "depths": {
-        "--depths": {"type": int, "nargs": "+", "default": CANDIDATE_DEPTHS, "help": "limits to try"}
+        "--depths": {"type": int, "nargs": "+", "default": CANDIDATE_DEPTHS, "help": "those to try"}
     },
     "rules": {
         "--fee-key": {
@@ -79,7 +80,7 @@ def declare(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> N
     if parameter.name == "attempts":
         either = command.add_mutually_exclusive_group(required=True)
         either.add_argument("--attempts", help=_TEXTS["attempts"])
-        either.add_argument("--exports", help=f"{_TEXTS['exports']}, to be loaded first")
+        either.add_argument("--exports", help=_TEXTS["exports"])
     elif parameter.name == "stored":
         command.add_argument("--attempts", required=True, help=_TEXTS["attempts"])
     elif parameter.name in _TEXTS:
@@ -108,7 +109,7 @@ class Inputs:
         return read_workbooks(self.session, self.given.workbooks)
 
     def exports(self) -> DataFrame:
-        return read_export_lines(self.session, self.given.exports)
+        return read_export_lines(self.session, self._locate(self.given.exports, "csv"))
 
     def attempts(self) -> DataFrame:
         if self.given.exports:
@@ -117,8 +118,7 @@ class Inputs:
 
     def stored(self) -> DataFrame:
         """The attempt table together with what it remembers of earlier updates."""
-        published = find_current_version(self.session, self.given.attempts)
-        path = published.location("attempts") if published else self.given.attempts
+        path = self._locate(self.given.attempts, "attempts")
         rows = with_precedence(self.session.read.parquet(path))
         return rows.select(*schemas.UPDATES.names).to(schemas.UPDATES)
 
@@ -164,6 +164,11 @@ class Inputs:
     def rules(self) -> RequestRules:
         return RequestRules(self.given.fee_key, category_flags=not self.given.ignore_categories)
 
+    def _locate(self, path: str, name: str) -> str:
+        """The table ``name`` if ``path`` is the output folder of a job, else ``path`` itself."""
+        published = find_current_version(self.session, path)
+        return published.location(name) if published else path
+
     def _parquet(self, path: str, schema: StructType) -> DataFrame:
         """Unlike a schema given to the reader, this refuses a table that lacks a column."""
         return self.session.read.parquet(path).select(*schema.names).to(schema)

@@ -29,7 +29,8 @@ def total_fees() -> Column:
 
 def expected_fee(success_probability: Column) -> Column:
     """The mean fee of an attempt that succeeds with the given probability."""
-    return success_probability * F.col("success_fee") + (1 - success_probability) * F.col("fail_fee")
+    fail_probability = 1 - success_probability
+    return success_probability * F.col("success_fee") + fail_probability * F.col("fail_fee")
 
 
 def fee_adjusted(rate: Column, fee: Column, weight: float | Column = FEE_WEIGHT) -> Column:

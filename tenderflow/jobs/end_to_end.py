@@ -41,7 +41,7 @@ def run_all(
     converted = stage("converted", lambda to: convert_workbooks(workbooks, to, latest_only=True))
     attempts = stage("loaded", load_csv).read("attempts")
     stage("preprocessor", lambda to: fit_preprocessor(attempts, fees, to))
-    models = stage("models", lambda to: train_provider_models(attempts, fees, to, settings=settings))
+    models = stage("models", partial(train_provider_models, attempts, fees, settings=settings))
     answers = stage("answers", lambda to: recommend(requests, f"{run_dir}/models", to))
 
     answered = answers.read("recommendations").withColumn("status", F.lit("accepted"))

@@ -40,5 +40,6 @@ def refresh_retry_features(attempts: DataFrame, updates: DataFrame, table_dir: s
         table.commit(0, initial.withColumn("refresh_no", F.lit(0)))
     changes = materialize(retry_feature_changes(table.read(), updates), "feature-changes")
     refresh_no = table.commit_count()
-    table.commit(refresh_no, changes.drop("change_kind").withColumn("refresh_no", F.lit(refresh_no)))
+    upserts = changes.drop("change_kind").withColumn("refresh_no", F.lit(refresh_no))
+    table.commit(refresh_no, upserts)
     return changes.where(F.col("change_kind") != "touched")

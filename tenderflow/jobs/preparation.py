@@ -63,7 +63,7 @@ def fit_preprocessor(
 ) -> Version:
     """Publish the ``preprocessor``, the ``unpriced_attempts`` and, if wanted, ``prepared`` rows."""
     spark = attempts.sparkSession
-    needed = ("row_id", *SCALED_FEATURES, *ZERO_FILLED_FEATURES) if publish_rows else SCALED_FEATURES
+    needed = SCALED_FEATURES + (("row_id", *ZERO_FILLED_FEATURES) if publish_rows else ())
     features = materialize(with_attempt_features(attempts, fees).select(*needed), "features")
     with new_version(spark, model_dir) as version:
         path = version.location("preprocessor")

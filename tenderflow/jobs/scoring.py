@@ -55,7 +55,8 @@ def route_by_segment(requests: DataFrame, table_dir: str, output_dir: str) -> Ve
     """Answer requests from the published routing table."""
     published = current_version(requests.sparkSession, table_dir)
     table, overall = published.read("routing_table"), published.read("overall_ranking")
-    return _answer(requests, lambda rows: routing.route_by_segment(rows, table, overall), output_dir)
+    choose = partial(routing.route_by_segment, table=table, overall=overall)
+    return _answer(requests, choose, output_dir)
 
 
 def route_by_model(
@@ -88,7 +89,8 @@ def score_attempts(attempts: DataFrame, model_dir: str, model_name: str = "logis
     complete = sum(values.values()).isNotNull()
 
     # Incomplete rows go through the model as zeros and are masked, so features are derived once.
-    features = with_attempt_features(attempts, published.read("fees")).withColumn("scored", complete)
+    derived = with_attempt_features(attempts, published.read("fees"))
+    features = derived.withColumn("scored", complete)
     filled = features.withColumns({name: F.zeroifnull(value) for name, value in values.items()})
     answers = {
         "predicted_psp": F.col("predicted_psp"),

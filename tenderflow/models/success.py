@@ -39,7 +39,7 @@ _HASH_BUCKETS = 2**15
 # The penalty on squared weights against the summed log loss. It holds rare values near no effect.
 _PENALTY = 10.0
 
-# A tighter tolerance doubles the iterations and moves the held-out log loss only in its fifth digit.
+# A tighter tolerance doubles the iterations and moves held-out log loss only in the fifth digit.
 _TOLERANCE = 1e-4
 
 
@@ -115,7 +115,9 @@ def score_providers(
     schedule = fees.take(MAX_PROVIDERS + 1)
     if not 0 < len(schedule) <= MAX_PROVIDERS:
         raise ValueError(f"Routing needs a fee schedule of 1 to {MAX_PROVIDERS} providers")
-    offers = (F.struct(*(F.lit(row[name]).alias(name) for name in fees.columns)) for row in schedule)
+    offers = [
+        F.struct(*(F.lit(row[name]).alias(name) for name in fees.columns)) for row in schedule
+    ]
     options = requests.withColumns(clock_features(F.col("received_at"))).select(
         "*", F.inline(F.array(*offers))
     )

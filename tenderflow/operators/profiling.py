@@ -20,7 +20,8 @@ def numeric_columns(rows: DataFrame) -> list[str]:
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Place, type and the numbers of filled and null values of every column."""
     names, types = zip(*rows.dtypes)
-    counts = rows.agg(F.count("*").alias("row_count"), F.array(*map(F.count, names)).alias("filled"))
+    filled = F.array(*map(F.count, names))
+    counts = rows.agg(F.count("*").alias("row_count"), filled.alias("filled"))
     return counts.select("row_count", F.posexplode("filled").alias("index", "filled_count")).select(
         F.get(F.lit(list(names)), "index").alias("column_name"),
         (F.col("index") + 1).alias("column_no"),

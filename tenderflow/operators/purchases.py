@@ -160,7 +160,8 @@ def following_attempts(
         return (F.lit("1970-01-01").cast("timestamp_ntz") - F.col(moment)).alias("time_left")
 
     attempt = F.struct(*TIME_ORDER, "psp", "success").alias("attempt")
-    made = where_filled(attempts, "tmsp", *PRICE).select(*PRICE, backwards("tmsp"), "row_id", attempt)
+    timed = where_filled(attempts, "tmsp", *PRICE)
+    made = timed.select(*PRICE, backwards("tmsp"), "row_id", attempt)
     asked = requests.select(*PRICE, backwards("received_at"), "request_id", "received_at")
     # Requests have no row_id and nulls sort last, so a request sees its own instant's attempts.
     scanned = scan_in_order(

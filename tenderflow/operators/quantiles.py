@@ -80,7 +80,7 @@ def column_quantiles(
 
 
 def quantiles_of(found: dict, key: str) -> Column:
-    """The array of ``found`` quantiles that belongs to each row's ``key``; null if there is none."""
+    """The array of ``found`` quantiles for each row's ``key``; null if there is none."""
     quantiles = F.lit(None).cast("array<double>")
     for name, values in found.items():
         quantiles = F.when(F.col(key) == name, F.lit(values)).otherwise(quantiles)

@@ -33,7 +33,9 @@ def routing_table(
     )
 
 
-def overall_ranking(attempts: DataFrame, fees: DataFrame, fee_weight: float = FEE_WEIGHT) -> DataFrame:
+def overall_ranking(
+    attempts: DataFrame, fees: DataFrame, fee_weight: float = FEE_WEIGHT
+) -> DataFrame:
     """The listed providers ranked over all segments together, however few their attempts."""
     return _ranked(_with_rates(_provider_results(attempts, fees, [])), [], fee_weight)
 
@@ -55,7 +57,7 @@ def route_by_segment(requests: DataFrame, table: DataFrame, overall: DataFrame)
 
 
 def like_for_like(attempts: DataFrame, fees: DataFrame) -> DataFrame:
-    """Each provider's success rate beside the rate that its mix of segments would lead one to expect.
+    """Each provider's success rate beside the rate to expect from its mix of segments.
 
     A provider that is sent the easy payments looks better than it is. ``advantage`` is what remains
     once that is allowed for, and ``standard_error`` is how much of it chance could explain.

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderflow.functions.outcomes import add_up
@@ -44,8 +44,7 @@ def feature_medians(
 
 def distinct_prices(attempts: DataFrame, log_buckets: int = DISTINCT_LOG_BUCKETS) -> DataFrame:
     """Estimated distinct prices per day, per month and overall; the daily sketches are merged."""
-    # Adding 0.0 turns a negative zero into the zero that it equals.
-    price = F.xxhash64("country", F.col("amount") + 0.0)
+    price = F.xxhash64("country", _unsigned_zero("amount"))
     days = (
         where_filled(attempts, "tmsp", *PRICE)
         .groupBy(F.col("tmsp").cast("date").alias("date"))
@@ -72,7 +71,7 @@ def frequent_prices(attempts: DataFrame, min_share: float = 0.0025) -> DataFrame
     A frequent-items sketch proposes at most ``1 / min_share`` candidates and misses no such price.
     A second scan counts the candidates and pools all other prices, so nothing sizeable is shuffled.
     """
-    prices = where_filled(attempts, *PRICE).select("country", (F.col("amount") + 0.0).alias("amount"))
+    prices = where_filled(attempts, *PRICE).withColumn("amount", _unsigned_zero("amount"))
     proposed = prices.select(F.struct(*PRICE).alias("price")).freqItems(["price"], min_share)
     candidates = proposed.select(F.explode("price_freqItems").alias("candidate"))
     counts = (
@@ -88,3 +87,8 @@ def frequent_prices(attempts: DataFrame, min_share: float = 0.0025) -> DataFrame
         .where(F.col("count") > min_share * F.col("total"))
         .select("candidate.country", "candidate.amount", F.col("count").alias("attempts_estimate"))
     )
+
+
+def _unsigned_zero(column: str) -> Column:
+    """Adding 0.0 turns a negative zero into the zero that it equals, also for a sketch."""
+    return F.col(column) + 0.0

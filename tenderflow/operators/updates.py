@@ -49,10 +49,11 @@ def apply_updates(stored: DataFrame, winners: DataFrame) -> DataFrame:
     update = F.col("update")
     is_newer = F.struct(*(update[name] for name in PRECEDENCE)) > F.struct(*PRECEDENCE)
     differs = F.struct(*(update[name] for name in state)) != F.struct(*state)
+    action = F.when(F.col("applies") & differs, "updated").otherwise("unchanged")
     matched = (
         stored.join(winners.select("row_id", F.struct(*replaced).alias("update")), "row_id", "left")
         .withColumn("applies", update.isNotNull() & is_newer)
-        .withColumn("merge_action", F.when(F.col("applies") & differs, "updated").otherwise("unchanged"))
+        .withColumn("merge_action", action)
         .withColumns({name: F.expr(f"if(applies, update.{name}, {name})") for name in replaced})
         .select(*stored.columns, "merge_action")
     )
@@ -71,12 +72,15 @@ def retry_feature_changes(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """The rows of a retry feature table that ``updates`` add or alter.
 
     ``change_kind`` is ``new``, ``changed`` if a feature differs, or ``touched`` for any other row
-    that took an update. One late attempt renumbers every later attempt at its price, so features are
-    derived again for all rows. The stored values travel with each row, which spares a second join.
+    that took an update. One late attempt renumbers every later attempt at its price, so features
+    are derived again for all rows. Each row carries its stored values, which spares a second join.
     """
     features = F.struct(*RETRY_FEATURES)
     remembered = stored.select(
-        *RETRY_INPUTS, *PRECEDENCE, features.alias("stored"), F.col("update_id").alias("stored_update")
+        *RETRY_INPUTS,
+        *PRECEDENCE,
+        features.alias("stored"),
+        F.col("update_id").alias("stored_update"),
     )
     merged = apply_updates(remembered, winning_updates(updates)).drop("merge_action")
     change_kind = (

@@ -108,7 +108,7 @@ JOIN ({RETRY_FLAGS_SQL}) USING (row_id) JOIN ({RETRY_HISTORY_SQL}) USING (row_id
 """
 
 FEATURE_VALUES_SQL = f"""
-SELECT * FROM (SELECT row_id, COLUMNS(* EXCLUDE (row_id, psp))::DOUBLE FROM ({ATTEMPT_FEATURES_SQL}))
+FROM (SELECT row_id, COLUMNS(* EXCLUDE (row_id, psp))::DOUBLE FROM ({ATTEMPT_FEATURES_SQL}))
 UNPIVOT INCLUDE NULLS (value FOR feature_name IN (COLUMNS(* EXCLUDE (row_id))))
 """
 

@@ -11,7 +11,8 @@ from tenderflow.sources.tables import EXPORT_LINES, REQUESTS, WORKBOOKS
 def convert_workbooks_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert every workbook's first sheet to CSV, and return the rows with their origin."""
     workbooks = WORKBOOKS.read(spark, data_dir)
-    return ingest.convert_workbooks(workbooks, scratch_folder(spark, "converted")).read("sheet_rows")
+    published = ingest.convert_workbooks(workbooks, scratch_folder(spark, "converted"))
+    return published.read("sheet_rows")
 
 
 SPLIT_LINES_SQL = r"""
@@ -29,7 +30,8 @@ SELECT *, CASE
     WHEN NOT is_data THEN NULL
     WHEN f IS NULL THEN 'fields'
     WHEN try_cast(f[1] AS BIGINT) IS NULL OR NOT regexp_full_match(f[1], '[+-]?\d+') THEN 'row_id'
-    WHEN f[2] IS DISTINCT FROM strftime(try_strptime(f[2], '%Y-%m-%d %H:%M:%S'), '%Y-%m-%d %H:%M:%S')
+    WHEN f[2] IS DISTINCT FROM
+         strftime(try_strptime(f[2], '%Y-%m-%d %H:%M:%S'), '%Y-%m-%d %H:%M:%S')
       OR f[2] NOT BETWEEN '0001' AND '9999-13' THEN 'tmsp'
     WHEN NOT regexp_full_match(f[4], '[+-]?(\d+\.?\d*|\.\d+)')
       OR isinf(try_cast(f[4] AS DOUBLE)) THEN 'amount'

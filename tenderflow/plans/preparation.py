@@ -32,7 +32,8 @@ WITH levels AS (
     FROM payment_attempts
 )
 SELECT row_id,
-       [(level IS NOT DISTINCT FROM country)::INT FOR level IN known.countries[2:]] AS country_flags,
+       [(level IS NOT DISTINCT FROM country)::INT FOR level IN known.countries[2:]]
+       AS country_flags,
        [(level IS NOT DISTINCT FROM card)::INT FOR level IN known.cards[2:]] AS card_flags,
        list_position(known.providers, psp) - 1 AS psp_label, psp AS decoded_psp
 FROM (SELECT *, (SELECT levels FROM levels) AS known FROM payment_attempts)
@@ -65,7 +66,7 @@ SELECT feature_name, count(*) - count(value) AS null_count, median_value,
        stddev_pop(coalesce(value, median_value)) AS std_value
 FROM (SELECT *, coalesce(median(value) OVER (PARTITION BY feature_name), 0) AS median_value
       FROM ({FEATURE_VALUES_SQL})
-      WHERE feature_name IN ('amount', 'transaction_fee', 'retry_count', 'time_since_first_attempt'))
+      WHERE feature_name IN {SCALED_FEATURES})
 GROUP BY feature_name, median_value
 """
 

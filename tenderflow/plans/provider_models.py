@@ -69,7 +69,8 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_forest_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try several depth limits and save the forest with the best validation accuracy."""
     attempts, fees = ATTEMPTS.read(spark, data_dir), FEES.read(spark, data_dir)
-    return training.tune_forest(attempts, fees, scratch_folder(spark, "models")).read("depth_trials")
+    published = training.tune_forest(attempts, fees, scratch_folder(spark, "models"))
+    return published.read("depth_trials")
 
 
 def recommend_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,8 @@ def success_rate_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RANKED_DIMENSIONS_SQL = """
 SELECT *,
-       row_number() OVER (PARTITION BY dimension ORDER BY success_rate DESC, item)::INT AS rate_rank,
+       row_number() OVER (PARTITION BY dimension ORDER BY success_rate DESC, item)::INT
+       AS rate_rank,
        row_number() OVER (PARTITION BY dimension ORDER BY attempts DESC, item)::INT AS volume_rank
 FROM (SELECT dimension, item, count(*) AS attempts, count(success) AS outcomes,
              avg(success) AS success_rate
@@ -102,7 +103,7 @@ FROM ({PRICED_ATTEMPTS_SQL}) WHERE tmsp IS NOT NULL AND transaction_fee IS NOT N
 
 
 def success_rate_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume and success for every mix of country, provider, card and 3-D Secure, with subtotals."""
+    """Volume and success by country, provider, card and 3-D Secure, with all subtotals."""
     return success_rates.cube(ATTEMPTS.read(spark, data_dir))
 
 

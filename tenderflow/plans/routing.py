@@ -36,13 +36,14 @@ FROM (SELECT country, card, secured_3d, psp, count(*) AS outcomes, avg(success)
 
 
 def providers_like_for_like(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much better or worse each provider does than the payments that it is sent would suggest."""
+    """How much better or worse each provider does than its mix of payments would suggest."""
     return routing.like_for_like(ATTEMPTS.read(spark, data_dir), FEES.read(spark, data_dir))
 
 
 LIKE_FOR_LIKE_SQL = f"""
 SELECT psp, count(*) AS outcomes, avg(success) AS success_rate, avg(usual) AS expected_rate,
-       sqrt(sum(usual * (1 - usual))) / count(*) AS standard_error, avg(success - usual) AS advantage
+       sqrt(sum(usual * (1 - usual))) / count(*) AS standard_error,
+       avg(success - usual) AS advantage
 FROM (SELECT *, avg(success) OVER (PARTITION BY country, card, secured_3d) AS usual
       FROM ({SEGMENTED_ATTEMPTS_SQL}))
 GROUP BY psp
@@ -59,8 +60,9 @@ FEE_WEIGHT_TRADEOFF_SQL = f"""
 WITH routes AS ({ROUTING_TABLE_SQL}), chosen AS (
     SELECT *, sum(outcomes) OVER (PARTITION BY fee_weight, country, card, secured_3d) AS volume
     FROM (SELECT *, unnest([0, 0.025, 0.05, 0.1, 0.2, 0.5]::DOUBLE[]) AS fee_weight FROM routes)
-    QUALIFY row_number() OVER (PARTITION BY fee_weight, country, card, secured_3d
-                               ORDER BY round(success_rate - fee_weight * mean_fee, 9) DESC, psp) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY fee_weight, country, card, secured_3d
+        ORDER BY round(success_rate - fee_weight * mean_fee, 9) DESC, psp) = 1
 )
 SELECT fee_weight, sum(volume)::BIGINT AS attempts,
        weighted_avg(success_rate, volume) AS expected_success_rate,
@@ -90,7 +92,8 @@ SELECT request_id, coalesce(best.psp, (SELECT psp FROM overall)) AS recommended_
        coalesce(best.score, (SELECT score FROM overall)) AS score,
        if(best.psp IS NULL, 'overall', 'segment') AS basis
 FROM ({ACCEPTED_REQUESTS_SQL})
-LEFT JOIN (FROM ({ROUTING_TABLE_SQL}) WHERE provider_rank = 1) best USING (country, card, secured_3d)
+LEFT JOIN (FROM ({ROUTING_TABLE_SQL}) WHERE provider_rank = 1) best
+USING (country, card, secured_3d)
 """
 
 

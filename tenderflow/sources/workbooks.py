@@ -38,7 +38,8 @@ def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
     )
     # Spark lists a file of no bytes but gives it no row, and it must be reported as unreadable.
     listed = pa.array((uri.replace(":///", ":/", 1) for uri in files.inputFiles()), pa.string())
-    empty = spark.createDataFrame(pa.table({"file_name": listed})).join(contents, "file_name", "anti")
+    names = spark.createDataFrame(pa.table({"file_name": listed}))
+    empty = names.join(contents, "file_name", "anti")
     contents = contents.unionByName(
         empty.withColumn("file_bytes", F.lit(b"")), allowMissingColumns=True
     )

@@ -18,11 +18,13 @@ _LINE_IDS_PER_BATCH = 2**40
 
 
 class ExportLoader:
-    """Loads CSV exports as they arrive into ``attempts``, ``rejected_lines`` and ``load_record``."""
+    """Loads arriving CSV exports into ``attempts``, ``rejected_lines`` and ``load_record``."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self.output_dir = output_dir
-        self.attempts = IncrementalTable(spark, f"{output_dir}/attempts", csv_exports.latest_attempts)
+        self.attempts = IncrementalTable(
+            spark, f"{output_dir}/attempts", csv_exports.latest_attempts
+        )
         self.rejected_lines = IncrementalTable(spark, f"{output_dir}/rejected_lines")
         self.load_record = IncrementalTable(spark, f"{output_dir}/load_record", _merge_records)
 

@@ -39,7 +39,8 @@ class _RunningAggregate:
 
     def _follow(self, aggregates: DataFrame, interval: str | None) -> StreamingQuery:
         def upsert(changed: DataFrame, batch_id: int) -> None:
-            self._table.commit(batch_id, changed.withColumn("batch_id", F.lit(batch_id).cast("long")))
+            stamped = changed.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            self._table.commit(batch_id, stamped)
 
         return start_per_batch(aggregates, upsert, self._output_dir, interval, "update")
 
@@ -57,7 +58,8 @@ class HourlyProviderStats(_RunningAggregate):
             .groupBy(hour_start(F.col("tmsp")).alias("hour_start"), "psp")
             .agg(*count_outcomes())
             .join(fees, "psp", "left")
-            .select(*self.KEY, "attempts", "outcomes", success_rate(), total_fees().alias("total_fee"))
+            .withColumn("total_fee", total_fees())
+            .select(*self.KEY, "attempts", "outcomes", success_rate(), "total_fee")
         )
         return self._follow(hours, interval)
 

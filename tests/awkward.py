@@ -124,7 +124,8 @@ def _export_lines(rng: random.Random, times: list[datetime]) -> list[tuple]:
         return str(value)
 
     lines = []
-    for file_name, size in {"empty.csv": 0, "short.csv": 5, "mid.csv": 150, "long.csv": 600}.items():
+    sizes = {"empty.csv": 0, "short.csv": 5, "mid.csv": 150, "long.csv": 600}
+    for file_name, size in sizes.items():
         texts = [",".join(map(field, _attempt(rng, _some_row_id(rng), times))) for _ in range(size)]
         texts = [",".join(EXPORT_HEADER), *texts, *(BAD_LINES if size > 200 else [])]
         lines += [(file_name, line_no, text) for line_no, text in enumerate(texts, start=1)]
@@ -155,7 +156,12 @@ def _requests(rng: random.Random, times: list[datetime]) -> list[tuple]:
 
 
 def _suggestions(rng: random.Random, times: list[datetime]) -> list[tuple]:
-    answers = {"rules": ["UK_Card"], "tree": PROVIDERS, "Tree": [*PROVIDERS, "Nobody"], "mute": [None]}
+    answers = {
+        "rules": ["UK_Card"],
+        "tree": PROVIDERS,
+        "Tree": [*PROVIDERS, "Nobody"],
+        "mute": [None],
+    }
     models = (rng.choice(list(answers)) for _ in range(600))
     suggestions = [
         (no, rng.choice(times), _some_row_id(rng), model, rng.choice(answers[model]))

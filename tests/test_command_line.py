@@ -9,12 +9,16 @@ from pyspark.errors import AnalysisException
 from tenderflow.cli import main
 from tenderflow.jobs import end_to_end
 from tenderflow.jobs.ingest import convert_workbooks
+from tenderflow.operators.fees import DEFAULT_FEES
 from tenderflow.plans import evaluation, ingest, preparation, reports, routing, streams, updates
 from tenderflow.sources import tables
 from tenderflow.sources.versions import current_version, list_versions
 from tenderflow.streaming.scoring import RequestScorer
 from tests.support import assert_same_rows, json_lines, read_table, run_sql
 
+# This request is made up for the tests.
+REQUEST = {"country": "Austria", "amount": 5, "3D_secured": 0, "card": "Visa"}
+
 
 def run(command: str, **options: object) -> None:
     main([command, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
@@ -34,8 +38,7 @@ def files(spark, small_dir, tmp_path_factory) -> Path:
     for no, (_, file) in enumerate(lines.groupby("file_name", sort=False)):
         (root / f"exports/{no:03}.csv").write_text("\n".join(file.line_text.fillna("")))
 
-    request = {"country": "Austria", "amount": 5, "3D_secured": 0, "card": "Visa"}
-    bodies = [json.dumps({"request_id": no, **request}) for no in (1, 2, 2, 3)]
+    bodies = [json.dumps({"request_id": no, **REQUEST}) for no in (1, 2, 2, 3)]
     (root / "requests/today.jsonl").write_text("\n".join([*bodies, "not a request"]))
     return root
 
@@ -54,7 +57,9 @@ def test_a_folder_of_workbooks_gives_what_their_table_gives(spark, files, small_
     run("convert-workbooks", workbooks=files / "workbooks", output=tmp_path)
     from_files = current_version(spark, str(tmp_path))
     from_table = convert_workbooks(tables.WORKBOOKS.read(spark, small_dir), str(tmp_path))
-    assert_same_rows(*(each.read("sheet_rows").drop("file_id") for each in (from_files, from_table)))
+    assert_same_rows(
+        from_files.read("sheet_rows").drop("file_id"), from_table.read("sheet_rows").drop("file_id")
+    )
 
     unreadable = from_files.read("unreadable_files")
     assert unreadable.count() == from_table.read("unreadable_files").count() + 1
@@ -82,8 +87,9 @@ def test_streamed_csv_files_give_the_loaded_table(files, expect, tmp_path):
 
 
 def test_streamed_request_files_are_answered_once(spark, files, model_dir, tmp_path):
+    inbox = files / "requests"
     for _ in range(2):
-        run("stream-recommend", requests_inbox=files / "requests", models=model_dir, output=tmp_path)
+        run("stream-recommend", requests_inbox=inbox, models=model_dir, output=tmp_path)
     answers = json_lines(tmp_path / "responses/status=accepted")
     assert sorted(line["request_id"] for line in answers if line["recommended_PSP"]) == [1, 2, 3]
     assert RequestScorer(spark, str(tmp_path)).rejected().count() == 1
@@ -128,6 +134,21 @@ def test_merging_updates(small_dir, expect, tmp_path):
     expect(tmp_path, "attempts", updates.MERGED_ATTEMPTS_SQL)
 
 
+def test_a_snapshot_of_streamed_updates_equals_the_merge(small_dir, expect, tmp_path):
+    attempts, late = tables.ATTEMPTS.path(small_dir), tables.UPDATES.path(small_dir)
+    run("stream-updates", attempts=attempts, updates_inbox=late, output=tmp_path / "live")
+    run("snapshot-attempts", attempts=attempts, source=tmp_path / "live", output=tmp_path)
+    expect(tmp_path, "attempts", updates.MERGED_ATTEMPTS_SQL)
+
+
+def test_one_request_is_answered_or_refused(model_dir, capsys):
+    run("recommend-one", body=json.dumps(REQUEST), models=model_dir)
+    answer = json.loads(capsys.readouterr().out)
+    assert answer in [{"recommended_PSP": psp} for psp, _, _ in DEFAULT_FEES]
+    with pytest.raises(SystemExit, match="missing_field"):
+        run("recommend-one", body="{}", models=model_dir)
+
+
 def test_named_queries_are_listed_and_run(small_dir, expect, tmp_path, capsys):
     run("queries")
     assert "stream_retry_state" in capsys.readouterr().out

@@ -51,7 +51,7 @@ def test_all_retry_features_share_one_shuffle_of_four_columns(spark, small_dir,
 
 
 def test_retry_rates_drop_late_attempts_before_the_shuffle(spark, small_dir, explain):
-    assert re.search(r"row_number\(\), 10, Partial", explain(reports.retry_success_rates(spark, small_dir)))
+    assert "row_number(), 10, Partial" in explain(reports.retry_success_rates(spark, small_dir))
 
 
 def test_filters_and_column_choice_reach_the_scan(spark, small_dir, explain):

@@ -41,7 +41,8 @@ def test_sorted_files_hold_all_columns_in_order(attempts, tmp_path):
 def test_unpriced_attempts_are_quarantined(attempts, fees, tmp_path):
     published = preparation.quarantine_unpriced(attempts, fees, str(tmp_path))
     is_listed = F.col("psp").isin([psp for psp, _, _ in DEFAULT_FEES])
-    assert_same_rows(published.read("unpriced_attempts"), attempts.where(~is_listed.eqNullSafe(True)))
+    expected = attempts.where(~is_listed.eqNullSafe(True))
+    assert_same_rows(published.read("unpriced_attempts"), expected)
 
 
 def test_split_shares_hold_within_providers_countries_and_months(spark, medium_dir):

@@ -129,13 +129,15 @@ def test_requests_are_answered_or_quarantined(spark, served, served_dir, small_d
     published = scoring.recommend(REQUESTS.read(spark, small_dir), served_dir, str(tmp_path))
     answers = to_pandas(published.read("recommendations")).set_index("request_id")
     rejected = to_pandas(published.read("rejected_requests"))
-    outcomes = [(no, "accepted") for no in answers.index] + [*zip(rejected.request_id, rejected.reason)]
+    outcomes = [(no, "accepted") for no in answers.index]
+    outcomes += zip(rejected.request_id, rejected.reason)
     expected = run_sql(PARSED_REQUESTS_SQL, small_dir).to_pandas()
     assert sorted(outcomes) == sorted(zip(expected.request_id, expected.status))
 
     usual = answers.groupby("transaction_fee").recommended_psp.agg(lambda names: names.mode()[0])
     assert (usual[0.0], usual[3.0], usual[10.0]) == ("Simplecard", "UK_Card", "Goldcard")
-    assert sorted(json_lines(published.location("answers")), key=lambda line: line["request_id"]) == [
+    written = json_lines(published.location("answers"))
+    assert sorted(written, key=lambda line: line["request_id"]) == [
         {"request_id": no, "recommended_PSP": psp}
         for no, psp in answers.recommended_psp.sort_index().items()
     ]

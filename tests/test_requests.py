@@ -17,7 +17,8 @@ MEMBERS = '"country": "Austria", "amount": 61.99, "3D_secured": 0, "card": "Visa
 # Each follows the four good members, so it overrides one of them or adds to them.
 LAST_MEMBERS = [
     *(f'"amount": {text}' for text in ("1e2", "-0.5", "1e999", "1" + "0" * 30, "NaN", "Infinity")),
-    *(f'"amount": {text}' for text in ('"61.99"', '"NaN"', "null", "true", "[1]", "01", "+1", ".5")),
+    *(f'"amount": {text}' for text in ('"61.99"', '"NaN"', "null", "true", "[1]")),
+    *(f'"amount": {text}' for text in ("01", "+1", ".5")),
     *(f'"3D_secured": {text}' for text in ("1.0", "1e0", "-0", "0.5", "2", '"1"', "false", "1e99")),
     *(f'"country": {text}' for text in ('""', '"5"', "5", '"null"', "{}", '["s"]', '" \\t"')),
     *(f'"card": {text}' for text in (r'"é🌍"', r'"a\"b\\"', r'"\q"', '"a\nb"')),
@@ -31,7 +32,8 @@ LAST_MEMBERS = [
     f'"note": {json.dumps(chr(34) * 50_000)}',
     "",
 ]
-SURROUNDINGS = [" \n{}\t", "{} x", "{}{}", "{},{}", "[{}]", "{}]}}", '{},{{"is_end":true}}]}}', "{}//"]
+SURROUNDINGS = [" \n{}\t", "{} x", "{}{}", "{},{}", "[{}]", "{}//"]
+SURROUNDINGS += ["{}]}}", '{},{{"is_end":true}}]}}']
 
 
 def decode(body: str | None) -> tuple:
@@ -58,7 +60,8 @@ def assert_decoded_like_python(spark, bodies):
     requests = frame(spark, [(no, NOW, body) for no, body in enumerate(bodies)], schemas.REQUESTS)
     checked = tuples(check_requests(requests))
     assert len(checked) == len(bodies)
-    assert [(body, row[2:7]) for body, row in zip(bodies, checked) if row[2:7] != decode(body)] == []
+    for body, row in zip(bodies, checked):
+        assert row[2:7] == decode(body), body
 
 
 def test_tricky_bodies(spark):

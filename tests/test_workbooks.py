@@ -33,7 +33,8 @@ def convert(spark, tmp_path, contents, **options):
 def test_cells_are_typed_and_unreadable_files_listed(spark, tmp_path):
     written = [row for row, _ in CASES]
     readable = [workbook(written), workbook(written, from_1904=True, inline=True), workbook([])]
-    damaged = [b"", b"row_id,tmsp", readable[0][:-200], readable[0].replace(b"xl/workbook", b"xl/cookbook")]
+    foreign = readable[0].replace(b"xl/workbook", b"xl/cookbook")
+    damaged = [b"", b"row_id,tmsp", readable[0][:-200], foreign]
     published = convert(spark, tmp_path, readable + damaged)
 
     rows = published.read("sheet_rows")

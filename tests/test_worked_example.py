@@ -76,7 +76,7 @@ def test_attempt_features(spark, fees):
     ],
 )
 def test_request_features(spark, fees, rules, expected):
-    body = '{"card": "Visa", "country": "Germany", "amount": 100, "3D_secured": 1, "PSP": "Moneycard"}'
+    body = '{"card":"Visa","country":"Germany","amount":100,"3D_secured":1,"PSP":"Moneycard"}'
     requests = frame(spark, [(1, datetime(2019, 1, 7, 10), body)], schemas.REQUESTS)
     derived = request_features(answerable_requests(requests), fees, **rules)
     assert tuples(derived.select(*MODEL_FEATURES)) == [expected]

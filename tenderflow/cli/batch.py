@@ -37,10 +37,9 @@ def snapshot_attempts(stored, source, output):
     return publish(output, attempts=LiveAttempts(stored, source).read())
 
 
-def refresh_retry_features(attempts, updates, output):
-    """Bring the stored retry features up to date, and list the attempts affected."""
-    changes = maintenance.refresh_retry_features(attempts, updates, f"{output}/table")
-    return publish(output, changes=changes)
+def refresh_retry_features(stored, updates, output):
+    """Bring the stored retry features up to date, and mark the attempts affected."""
+    return maintenance.refresh_retry_features(stored, updates, output)
 
 
 def sort_history(attempts, output):

@@ -5,7 +5,6 @@ import inspect
 from pyspark.sql import DataFrame
 
 from tenderflow.cli.catalog import named_queries
-from tenderflow.jobs.maintenance import stored_retry_features
 from tenderflow.sources.versions import Version, current_version, publish
 from tenderflow.streaming import monitors, scoring
 from tenderflow.streaming.ingest import ExportLoader
@@ -23,7 +22,6 @@ _LIVE_TABLES = {
     "failed_purchases": lambda *where: monitors.FailedPurchases(*where).read(),
     "request_quality": lambda *where: monitors.RequestQuality(*where).read(),
     "model_accuracy": lambda *where: monitors.ModelAccuracy(*where).read(),
-    "retry_features": lambda spark, folder: stored_retry_features(spark, f"{folder}/table").read(),
 }
 
 

@@ -1,45 +1,24 @@
 """Jobs that bring stored tables up to date with late and corrected attempts."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tenderflow.operators.shaping import latest_per_key
-from tenderflow.operators.updates import (
-    apply_updates,
-    retry_feature_changes,
-    retry_feature_table,
-    winning_updates,
-    with_precedence,
-)
-from tenderflow.session import materialize
-from tenderflow.sources.incremental import IncrementalTable
-from tenderflow.sources.versions import Version, publish
+from tenderflow.operators.refresh import refreshed, retry_feature_table
+from tenderflow.operators.updates import apply_updates, winning_updates
+from tenderflow.sources.versions import Version, find_current_version, publish
 
 
 def merge_updates(stored: DataFrame, updates: DataFrame, output_dir: str) -> Version:
     """Publish ``attempts`` with the updates applied. ``stored`` may be the version it replaces."""
-    merged = apply_updates(stored, winning_updates(updates))
-    return publish(output_dir, attempts=merged)
+    return publish(output_dir, attempts=apply_updates(stored, winning_updates(updates)))
 
 
-def stored_retry_features(spark: SparkSession, table_dir: str) -> IncrementalTable:
-    """The retry feature table; ``refresh_no`` tells which refresh last changed a row."""
-    return IncrementalTable(
-        spark, table_dir, lambda rows: latest_per_key(rows, ["row_id"], ["refresh_no"])
-    )
+def refresh_retry_features(attempts: DataFrame, updates: DataFrame, table_dir: str) -> Version:
+    """Upsert what ``updates`` change into the ``retry_features`` published in ``table_dir``.
 
-
-def refresh_retry_features(attempts: DataFrame, updates: DataFrame, table_dir: str) -> DataFrame:
-    """Upsert what ``updates`` change into the retry feature table, and return those attempts.
-
-    ``attempts`` is read only to build the table on first use. Just the changed rows are written.
+    ``attempts`` is read only to build the table on first use. Afterwards the rows that this
+    refresh added or altered are those with a ``change_kind``.
     """
-    table = stored_retry_features(attempts.sparkSession, table_dir)
-    if not table.commit_count():
-        initial = with_precedence(retry_feature_table(attempts))
-        table.commit(0, initial.withColumn("refresh_no", F.lit(0)))
-    changes = materialize(retry_feature_changes(table.read(), updates), "feature-changes")
-    refresh_no = table.commit_count()
-    upserts = changes.drop("change_kind").withColumn("refresh_no", F.lit(refresh_no))
-    table.commit(refresh_no, upserts)
-    return changes.where(F.col("change_kind") != "touched")
+    current = find_current_version(attempts.sparkSession, table_dir)
+    if current is None:
+        current = publish(table_dir, retry_features=retry_feature_table(attempts))
+    return publish(table_dir, retry_features=refreshed(current.read("retry_features"), updates))

@@ -13,7 +13,6 @@ They are literals in the plan, so a task that is run again sees the same slices.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,12 +32,8 @@ _SAMPLE_PER_SLICE = 200
 _MAX_SAMPLE = 20 * MAX_SLICES
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
-
-class Running(NamedTuple):
-    """A running ``F.sum``, ``F.min`` or ``F.max`` of ``value``, up to and including the row."""
-
-    aggregate: Callable[[str], Column]
-    value: Column
+# Columns to accumulate, each with ``F.sum``, ``F.min`` or ``F.max``.
+Running = Mapping[str, Callable[[str], Column]]
 
 
 class Slices:
@@ -97,19 +92,18 @@ def scan_in_order(
     order: Sequence[str],
     *,
     previous: Sequence[str] = (),
-    running: Mapping[str, Running] | None = None,
+    running: Running | None = None,
     group: Sequence[str] = (),
 ) -> DataFrame:
     """Walk ``rows`` in ascending ``order``, nulls last, which must identify each row.
 
     ``previous`` names columns of the row just before; they are added as the struct ``previous``.
-    ``running`` names aggregates to add, each taken over the rows so far that share the ``group``
+    Each ``running`` column becomes its aggregate over the rows so far that share the ``group``
     columns. ``rows`` is scanned several times, so pass a stored table rather than a long plan.
     """
     slices = Slices(rows, order, previous)
     rows = slices.label(rows).withColumn(_IS_OPENING, F.lit(False))
     if running:
-        rows = rows.withColumns({name: step.value for name, step in running.items()})
         rows = rows.unionByName(_opening_rows(rows, group, running), allowMissingColumns=True)
     rows = slices.spread(rows)
 
@@ -127,28 +121,26 @@ def scan_in_order(
             .orderBy(F.desc(_IS_OPENING), *in_group)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
-        totals = {name: step.aggregate(name).over(so_far) for name, step in running.items()}
+        totals = {name: combine(name).over(so_far) for name, combine in running.items()}
         rows = rows.withColumns(totals)
     return rows.where(~F.col(_IS_OPENING)).drop(SLICE, _IS_OPENING)
 
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1 in ``order``. The result's partitions follow that order too."""
-    return scan_in_order(rows, order, running={name: Running(F.sum, F.lit(1).cast("long"))})
+    return scan_in_order(rows.withColumn(name, F.lit(1).cast("long")), order, running={name: F.sum})
 
 
-def _opening_rows(
-    labelled: DataFrame, group: Sequence[str], running: Mapping[str, Running]
-) -> DataFrame:
+def _opening_rows(labelled: DataFrame, group: Sequence[str], running: Running) -> DataFrame:
     """For each slice, the aggregates so far of those of its groups that began earlier."""
     per_slice = labelled.groupBy(*group, SLICE).agg(
-        *(step.aggregate(name).alias(name) for name, step in running.items())
+        *(combine(name).alias(name) for name, combine in running.items())
     )
     # A group has at most one row per slice here.
     earlier = Window.partitionBy(*group).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     return per_slice.select(
         *group,
         SLICE,
-        *(step.aggregate(name).over(earlier).alias(name) for name, step in running.items()),
+        *(combine(name).over(earlier).alias(name) for name, combine in running.items()),
         (F.count("*").over(earlier) > 0).alias(_IS_OPENING),
     ).where(_IS_OPENING)

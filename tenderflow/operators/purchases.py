@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tenderflow.functions.clock import seconds_between
 from tenderflow.functions.outcomes import add_up
 from tenderflow.operators.fees import with_transaction_fee
-from tenderflow.operators.ordering import SLICE, Running, Slices, scan_in_order
+from tenderflow.operators.ordering import SLICE, Slices, scan_in_order
 from tenderflow.operators.retries import RETRY_CAP, RETRY_GAP
 from tenderflow.operators.shaping import where_filled
 from tenderflow.schemas import PRICE, TIME_ORDER
@@ -168,7 +168,7 @@ def following_attempts(
         asked.unionByName(made, allowMissingColumns=True),
         [*PRICE, "time_left", "row_id", "request_id"],
         group=PRICE,
-        running={"attempt": Running(F.min, F.col("attempt"))},
+        running={"attempt": F.min},
     )
     is_soon = F.col("attempt.tmsp") - F.col("received_at") <= gap
     return (

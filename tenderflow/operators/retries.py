@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tenderflow.functions.clock import seconds_between
 from tenderflow.functions.outcomes import COUNTS, add_up, count_outcomes, success_rate
-from tenderflow.operators.ordering import Running, scan_in_order, with_position
+from tenderflow.operators.ordering import scan_in_order, with_position
 from tenderflow.operators.shaping import where_filled
 from tenderflow.schemas import PRICE, TIME_ORDER
 
@@ -54,18 +54,25 @@ def with_retry_features(attempts: DataFrame, gap: timedelta = RETRY_GAP) -> Data
     A slice of the history order holds an unbroken stretch of each price's attempts, so a single
     shuffle serves all four. Count and time are null for attempts without a full price.
     """
+    return with_weighted_retry_features(as_single_attempts(attempts), gap)
+
+
+def as_single_attempts(attempts: DataFrame) -> DataFrame:
+    """Let each row stand for itself alone."""
+    return attempts.withColumns({"attempts": F.lit(1).cast("long"), "first_tmsp": F.col("tmsp")})
+
+
+def with_weighted_retry_features(rows: DataFrame, gap: timedelta = RETRY_GAP) -> DataFrame:
+    """The retry features of rows that each stand for some ``attempts`` since ``first_tmsp``."""
     scanned = scan_in_order(
-        attempts,
+        rows,
         HISTORY_ORDER,
         previous=["tmsp", "amount"],
         group=PRICE,
-        running={
-            "attempt_no": Running(F.sum, F.lit(1).cast("long")),
-            "first_tmsp": Running(F.min, F.col("tmsp")),
-        },
+        running={"attempts": F.sum, "first_tmsp": F.min},
     )
     has_price = F.col("amount").isNotNull() & F.col("country").isNotNull()
-    retry_count = F.when(has_price, F.col("attempt_no") - 1)
+    retry_count = F.when(has_price, F.col("attempts") - 1)
     elapsed = seconds_between(F.col("first_tmsp"), F.col("tmsp"))
     features = {
         "retry_count": retry_count,
@@ -73,7 +80,7 @@ def with_retry_features(attempts: DataFrame, gap: timedelta = RETRY_GAP) -> Data
         "is_first_attempt": _is_first(retry_count),
         "time_since_first_attempt": F.when(has_price, elapsed),
     }
-    return scanned.withColumns(features).drop("previous", "attempt_no", "first_tmsp")
+    return scanned.withColumns(features).drop("previous", "attempts", "first_tmsp")
 
 
 def capped(retry_count: Column, cap: int = RETRY_CAP) -> Column:
@@ -158,11 +165,7 @@ def with_retry_features_as_of(
         arrivals.unionByName(pieces, allowMissingColumns=True),
         [*PRICE, "moment", "request_id", "piece_id"],
         group=PRICE,
-        running={
-            "attempts": Running(F.sum, F.col("attempts")),
-            "first_tmsp": Running(F.min, F.col("first_tmsp")),
-            "last": Running(F.max, F.col("last")),
-        },
+        running={"attempts": F.sum, "first_tmsp": F.min, "last": F.max},
     )
     retry_count = F.zeroifnull("attempts")
     elapsed = seconds_between(F.col("first_tmsp"), F.col("received_at"))

@@ -3,18 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderflow.operators.retries import with_retry_features
 from tenderflow.operators.shaping import latest_per_key
 from tenderflow.schemas import ATTEMPT_COLUMNS, UPDATES
-from tenderflow.session import materialize
 
 # Of two updates to one attempt, the one that is greater in these columns counts.
 PRECEDENCE = ("received_at", "update_id")
 
-# The columns of the stored retry feature table: what the features follow from, and the features.
-RETRY_INPUTS = ("row_id", "tmsp", "country", "amount")
-RETRY_FEATURES = ("is_retry", "retry_count", "time_since_first_attempt")
-
 
 def winning_updates(updates: DataFrame) -> DataFrame:
     """Per attempt, the update received last; the greater ``update_id`` breaks ties."""
@@ -61,35 +55,3 @@ def apply_updates(stored: DataFrame, winners: DataFrame) -> DataFrame:
         "row_id", *replaced, F.lit("inserted").alias("merge_action")
     )
     return matched.unionByName(inserted, allowMissingColumns=True)
-
-
-def retry_feature_table(attempts: DataFrame) -> DataFrame:
-    """The retry features of all attempts, stored with the columns that they follow from."""
-    return with_retry_features(attempts).select(*RETRY_INPUTS, *RETRY_FEATURES)
-
-
-def retry_feature_changes(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """The rows of a retry feature table that ``updates`` add or alter.
-
-    ``change_kind`` is ``new``, ``changed`` if a feature differs, or ``touched`` for any other row
-    that took an update. One late attempt renumbers every later attempt at its price, so features
-    are derived again for all rows. Each row carries its stored values, which spares a second join.
-    """
-    features = F.struct(*RETRY_FEATURES)
-    remembered = stored.select(
-        *RETRY_INPUTS,
-        *PRECEDENCE,
-        features.alias("stored"),
-        F.col("update_id").alias("stored_update"),
-    )
-    merged = apply_updates(remembered, winning_updates(updates)).drop("merge_action")
-    change_kind = (
-        F.when(F.col("stored").isNull(), "new")
-        .when(features != F.col("stored"), "changed")
-        .when(~F.col("update_id").eqNullSafe(F.col("stored_update")), "touched")
-    )
-    return (
-        with_retry_features(materialize(merged, "merged-attempts"))
-        .select(*RETRY_INPUTS, *RETRY_FEATURES, *PRECEDENCE, change_kind.alias("change_kind"))
-        .where(F.col("change_kind").isNotNull())
-    )

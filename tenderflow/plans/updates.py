@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderflow.jobs import maintenance
-from tenderflow.operators.updates import RETRY_FEATURES
+from tenderflow.operators.refresh import RETRY_FEATURES
 from tenderflow.plans.features import RETRY_FLAGS_SQL, RETRY_HISTORY_SQL
 from tenderflow.session import scratch_folder
 from tenderflow.sources.tables import ATTEMPTS, UPDATES
@@ -38,7 +38,8 @@ def refresh_retry_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the stored retry features, and list the attempts whose features are new or differ."""
     attempts, updates = ATTEMPTS.read(spark, data_dir), UPDATES.read(spark, data_dir)
     table_dir = scratch_folder(spark, "retry-features")
-    changes = maintenance.refresh_retry_features(attempts, updates, table_dir)
+    published = maintenance.refresh_retry_features(attempts, updates, table_dir)
+    changes = published.read("retry_features").where("change_kind IS NOT NULL")
     return changes.select("row_id", "change_kind", *RETRY_FEATURES)
 
 

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tenderflow.operators import ordering
-from tenderflow.operators.ordering import Running, Slices, scan_in_order, with_position
+from tenderflow.operators.ordering import Slices, scan_in_order, with_position
 from tests.support import frame, tuples
 
 ORDER = ["name", "moment", "id"]
@@ -31,12 +31,13 @@ def test_scan_equals_a_loop_over_the_sorted_rows(spark, values):
         expected.append((no, previous, len(seen[name, amount]), max(seen[name, amount])))
         previous = no
 
+    table = frame(spark, rows, "name string, moment timestamp_ntz, id long, amount double")
     scanned = scan_in_order(
-        frame(spark, rows, "name string, moment timestamp_ntz, id long, amount double"),
+        table.selectExpr("*", "1 AS count", "id AS greatest"),
         ORDER,
         previous=["id", "amount"],
         group=["name", "amount"],
-        running={"count": Running(F.sum, F.lit(1)), "greatest": Running(F.max, F.col("id"))},
+        running={"count": F.sum, "greatest": F.max},
     )
     assert tuples(scanned.select("id", "previous.id", "count", "greatest")) == sorted(expected)
 

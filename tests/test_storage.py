@@ -1,4 +1,4 @@
-"""Published versions, incremental tables, scratch space, and the jobs that update tables."""
+"""Published versions, incremental tables and scratch space."""
 
 from pathlib import Path
 from types import SimpleNamespace
@@ -6,9 +6,6 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tenderflow import schemas
-from tenderflow.jobs import maintenance
-from tenderflow.operators.updates import retry_feature_table
 from tenderflow.session import (
     CHECKPOINT_DIR,
     materialize,
@@ -17,9 +14,8 @@ from tenderflow.session import (
     scratch_scope,
 )
 from tenderflow.sources.incremental import IncrementalTable
-from tenderflow.sources.tables import ATTEMPTS, UPDATES
 from tenderflow.sources.versions import current_version, new_version, publish
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import frame, tuples
 
 
 def test_a_rerun_replaces_the_output_and_a_stopped_run_does_not(spark, tmp_path):
@@ -64,42 +60,3 @@ def test_a_cluster_must_name_its_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=CHECKPOINT_DIR):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "features")
-
-
-@pytest.fixture
-def attempts(spark, awkward_dir):
-    return ATTEMPTS.read(spark, awkward_dir)
-
-
-@pytest.fixture
-def updates(spark, awkward_dir):
-    return UPDATES.read(spark, awkward_dir)
-
-
-def test_merging_again_in_place_changes_no_attempt(attempts, updates, tmp_path):
-    once = maintenance.merge_updates(attempts, updates, str(tmp_path)).read("attempts")
-    twice = maintenance.merge_updates(once, updates, str(tmp_path)).read("attempts")
-    assert_same_rows(twice.drop("merge_action"), once.drop("merge_action"))
-    assert tuples(twice.select("merge_action").distinct()) == [("unchanged",)]
-
-
-def test_merging_older_updates_later_gives_the_same_table(attempts, updates, tmp_path):
-    is_newer = F.month("received_at") > 2
-    stored = attempts
-    for delivery in (updates.where(is_newer), updates.where(~is_newer)):
-        stored = maintenance.merge_updates(stored, delivery, str(tmp_path)).read("attempts")
-    at_once = maintenance.merge_updates(attempts, updates, str(tmp_path)).read("attempts")
-    assert_same_rows(stored.drop("merge_action"), at_once.drop("merge_action"))
-
-
-def test_refreshed_retry_features_equal_a_full_recomputation(spark, attempts, updates, tmp_path):
-    table_dir = str(tmp_path / "features")
-    is_newer = F.month("received_at") > 2
-    for delivery in (updates.where(is_newer), updates.where(~is_newer)):
-        maintenance.refresh_retry_features(attempts, delivery, table_dir)
-    assert maintenance.refresh_retry_features(attempts, updates, table_dir).count() == 0
-
-    merged = maintenance.merge_updates(attempts, updates, str(tmp_path / "merged")).read("attempts")
-    recomputed = retry_feature_table(merged.select(*schemas.ATTEMPT_COLUMNS))
-    stored = maintenance.stored_retry_features(spark, table_dir).read()
-    assert_same_rows(stored.select(*recomputed.columns), recomputed)

@@ -9,7 +9,8 @@ Windows then run per slice, and each slice is told what it needs to know of the
 * its running aggregates continue from one "opening" row per group, which sums up earlier slices.
 
 The table is shuffled once. A sample places the cuts, but no result depends on where they fall.
-They are literals in the plan, so a task that is run again sees the same slices.
+``repartitionByRange`` would draw new cuts in each branch of the plan; these are literals, so all
+branches, and any task that is run again, see the same slices.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -26,62 +27,72 @@ MIN_ROWS_PER_SLICE = 5_000
 MAX_ROWS_PER_SLICE = 10_000_000
 MAX_SLICES = 50_000
 
+# Columns to accumulate, each with ``F.sum``, ``F.min`` or ``F.max``.
+Running = Mapping[str, Callable[[str], Column]]
+
 _KEY = "slice_key"
 _IS_OPENING = "is_opening"
 _SAMPLE_PER_SLICE = 200
 _MAX_SAMPLE = 20 * MAX_SLICES
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
-# Columns to accumulate, each with ``F.sum``, ``F.min`` or ``F.max``.
-Running = Mapping[str, Callable[[str], Column]]
-
 
 class Slices:
-    """Contiguous ranges of about equally many ``rows`` in ascending ``order``, nulls last.
+    """Contiguous ranges of about equally many ``rows``, by ``order`` ascending with nulls last.
 
-    Making one counts and samples ``rows``. Only the cuts are collected, with the ``order`` and
-    ``carried`` columns: one short row per slice, however large the table is.
+    ``reverse`` turns that whole order round. Making one counts and samples ``rows``. Only the cuts
+    are collected, with the ``order`` and ``carried`` columns: one short row per slice.
     """
 
-    def __init__(self, rows: DataFrame, order: Sequence[str], carried: Sequence[str] = ()):
+    def __init__(
+        self,
+        rows: DataFrame,
+        order: Sequence[str],
+        carried: Sequence[str] = (),
+        reverse: bool = False,
+    ):
         fields = []
         for name in order:
-            fields += [F.col(name).isNull().alias(f"{name}_is_null"), F.col(name)]
+            fields += [F.isnull(name).alias(f"{name}_is_null"), name]
         self._key = F.struct(*fields, *(name for name in carried if name not in order))
+        self._reverse = reverse
 
         count = rows.count()
         width = max(shuffle_width(rows.sparkSession), count // MAX_ROWS_PER_SLICE)
         width = min(width, count // MIN_ROWS_PER_SLICE + 1, MAX_SLICES)
         sample_size = min(width * _SAMPLE_PER_SLICE, _MAX_SAMPLE)
         sample = rows.sample(fraction=sample_size / max(count, sample_size), seed=0)
-        keys = sample.agg(F.sort_array(F.collect_list(self._key)).alias("keys"))
+        keys = sample.agg(F.sort_array(F.collect_list(self._key), asc=not reverse).alias("keys"))
 
-        def ends_slice(_key: Column, index: Column) -> Column:
-            place = index.cast("long") * width
-            return F.floor((place + width) / F.size("keys")) > F.floor(place / F.size("keys"))
-
-        ends = F.transform(F.filter("keys", ends_slice), lambda key: F.to_json(key, _EXACT_JSON))
-        self._cuts = keys.select(ends).first()[0][:-1]
-        self._cuts_type = keys.schema["keys"].dataType
+        # The cuts travel as JSON, from which one expression makes a literal of any length.
+        ends_slice = f"(i + 1) * {width}L div size(keys) > i * {width}L div size(keys)"
+        ends = keys.selectExpr(f"explode(filter(keys, (key, i) -> {ends_slice})) AS cut")
+        self._cuts = [row[0] for row in ends.select(F.to_json("cut", _EXACT_JSON)).collect()][:-1]
+        self._cuts_type = keys.schema["keys"].dataType.toNullable()
 
     def label(self, rows: DataFrame) -> DataFrame:
-        """Add ``SLICE``, found by a binary search whose every step sees one level of the cuts."""
-        key = self._key.cast(self._cuts_type.elementType)
-        rows = rows.withColumns({_KEY: key, SLICE: F.lit(0)})
+        """Add ``SLICE``, found by a binary search whose every step sees one level of the cuts.
+
+        Do not filter on ``SLICE``: Spark would copy the search into the filter, doubled per step.
+        """
+        key, slice_no = F.col(_KEY), F.col(SLICE)
+        typed_key = self._key.cast(self._cuts_type.elementType)
+        rows = rows.withColumns({_KEY: typed_key, SLICE: F.lit(0)})
         for level in reversed(range(len(self._cuts).bit_length())):
             stride = 2**level
             pivot = F.get(self._literal(self._cuts[stride - 1 :: 2 * stride]), SLICE)
-            branch = F.when(pivot < F.col(_KEY), 1).otherwise(0)
-            rows = rows.withColumn(SLICE, F.col(SLICE) * 2 + branch)
+            is_past = key < pivot if self._reverse else key > pivot
+            rows = rows.withColumn(SLICE, slice_no * 2 + F.when(is_past, 1).otherwise(0))
         return rows.drop(_KEY)
 
     def spread(self, labelled: DataFrame) -> DataFrame:
         """Shuffle slice *n* to partition *n*. Windows and groups keyed by ``SLICE`` stay there."""
         return labelled.repartitionById(len(self._cuts) + 1, SLICE)
 
-    def cut_before(self) -> Column:
-        """The last row of the slice before the row's own; null in the first slice."""
-        return F.get(self._literal(self._cuts), F.col(SLICE) - 1)
+    def cut_before(self, columns: Sequence[str]) -> Column:
+        """A struct of ``columns`` from the last row of the slice before the row's own."""
+        cut = F.get(self._literal(self._cuts), F.col(SLICE) - 1)
+        return F.struct(*(cut[name].alias(name) for name in columns))
 
     def _literal(self, cuts: Sequence[str]) -> Column:
         return F.from_json(F.lit(f"[{','.join(cuts)}]"), self._cuts_type, _EXACT_JSON)
@@ -94,14 +105,16 @@ def scan_in_order(
     previous: Sequence[str] = (),
     running: Running | None = None,
     group: Sequence[str] = (),
+    reverse: bool = False,
 ) -> DataFrame:
-    """Walk ``rows`` in ascending ``order``, nulls last, which must identify each row.
+    """Walk ``rows`` by an ``order`` that identifies each: ascending, nulls last, or in ``reverse``.
 
     ``previous`` names columns of the row just before; they are added as the struct ``previous``.
     Each ``running`` column becomes its aggregate over the rows so far that share the ``group``
     columns. ``rows`` is scanned several times, so pass a stored table rather than a long plan.
     """
-    slices = Slices(rows, order, previous)
+    slices = Slices(rows, order, previous, reverse)
+    direction = F.desc_nulls_first if reverse else F.asc_nulls_last
     rows = slices.label(rows).withColumn(_IS_OPENING, F.lit(False))
     if running:
         rows = rows.unionByName(_opening_rows(rows, group, running), allowMissingColumns=True)
@@ -109,16 +122,13 @@ def scan_in_order(
 
     # This window goes first: logged rows are nearly in time order, which makes its sort cheap.
     if previous:
-        in_slice = Window.partitionBy(SLICE, _IS_OPENING).orderBy(*map(F.asc_nulls_last, order))
-        cut = slices.cut_before()
-        across_cut = F.struct(*(cut[name].alias(name) for name in previous))
-        before = F.coalesce(F.lag(F.struct(*previous)).over(in_slice), across_cut)
+        in_slice = Window.partitionBy(SLICE, _IS_OPENING).orderBy(*map(direction, order))
+        before = F.coalesce(F.lag(F.struct(*previous)).over(in_slice), slices.cut_before(previous))
         rows = rows.withColumn("previous", before)
     if running:
-        in_group = [F.asc_nulls_last(name) for name in order if name not in group]
         so_far = (
             Window.partitionBy(*group, SLICE)
-            .orderBy(F.desc(_IS_OPENING), *in_group)
+            .orderBy(F.desc(_IS_OPENING), *(direction(name) for name in order if name not in group))
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
         totals = {name: combine(name).over(so_far) for name, combine in running.items()}

@@ -6,7 +6,7 @@ Unlike ``is_retry``, a purchase is not broken by other customers' payments in be
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderflow.functions.clock import seconds_between
@@ -155,21 +155,17 @@ def following_attempts(
     No id links the two, so this is the best evidence of what became of a request. Both are walked
     backwards along one time line, in which the earliest attempt so far is the one that follows.
     """
-
-    def backwards(moment: str) -> Column:
-        return (F.lit("1970-01-01").cast("timestamp_ntz") - F.col(moment)).alias("time_left")
-
     attempt = F.struct(*TIME_ORDER, "psp", "success").alias("attempt")
-    timed = where_filled(attempts, "tmsp", *PRICE)
-    made = timed.select(*PRICE, backwards("tmsp"), "row_id", attempt)
-    asked = requests.select(*PRICE, backwards("received_at"), "request_id", "received_at")
-    # Requests have no row_id and nulls sort last, so a request sees its own instant's attempts.
+    made = where_filled(attempts, "tmsp").select(*PRICE, *TIME_ORDER, attempt)
+    asked = requests.select(*PRICE, F.col("received_at").alias("tmsp"), "request_id")
+    # Attempts have no request_id and nulls sort last, so a request precedes its instant's attempts.
     scanned = scan_in_order(
         asked.unionByName(made, allowMissingColumns=True),
-        [*PRICE, "time_left", "row_id", "request_id"],
+        [*PRICE, "tmsp", "request_id", "row_id"],
         group=PRICE,
         running={"attempt": F.min},
-    )
+        reverse=True,
+    ).withColumnRenamed("tmsp", "received_at")
     is_soon = F.col("attempt.tmsp") - F.col("received_at") <= gap
     return (
         where_filled(scanned, "request_id")

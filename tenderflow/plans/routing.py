@@ -8,7 +8,7 @@ from tenderflow.operators import routing
 from tenderflow.operators.splits import held_out_rows
 from tenderflow.plans.features import PRICED_ATTEMPTS_SQL
 from tenderflow.plans.ingest import ACCEPTED_REQUESTS_SQL
-from tenderflow.session import scratch_folder
+from tenderflow.session import on_all_cores, scratch_folder
 from tenderflow.sources.tables import ATTEMPTS, FEES, REQUESTS
 
 SEGMENTED_ATTEMPTS_SQL = f"""
@@ -127,7 +127,7 @@ def _scored_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     model_dir = scratch_folder(spark, "success-model")
     training.train_success_model(attempts, fees, model_dir)
     model = scoring.load_success_model(spark, model_dir)
-    return with_success_probability(success_examples(attempts, fees), model)
+    return with_success_probability(success_examples(on_all_cores(attempts, "row_id"), fees), model)
 
 
 def train_success_model(spark: SparkSession, data_dir: str) -> DataFrame:

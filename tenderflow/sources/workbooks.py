@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from tenderflow.functions.clock import parse_time
 from tenderflow.operators.ordering import with_position
 from tenderflow.schemas import ATTEMPT_COLUMNS
-from tenderflow.session import broadcast_if_small, materialize
+from tenderflow.session import broadcast_if_small, materialize, on_all_cores
 from tenderflow.sources import xlsx
 
 # The unpacking code travels with the tasks, so executors need not have this package installed.
@@ -75,11 +75,7 @@ def decode_workbooks(workbooks: DataFrame) -> DataFrame:
                     rows = []
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    files = workbooks.select("file_id", "file_name", "file_bytes")
-    cores = workbooks.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
-        files = files.repartition(cores, "file_id")
-
+    files = on_all_cores(workbooks.select("file_id", "file_name", "file_bytes"), "file_id")
     cell = {name: F.get("cells", index) for index, name in enumerate(ATTEMPT_COLUMNS)}
     return files.mapInArrow(unpack, schema).select(
         "file_id",

@@ -1,6 +1,7 @@
 from collections import defaultdict
 from datetime import datetime
 
+import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -19,14 +20,15 @@ def nulls_last(row: tuple) -> list:
     return [(value is None, value) for value in row[:3]]
 
 
+@pytest.mark.parametrize("reverse", [False, True])
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.tuples(NAMES, MOMENTS, AMOUNTS), min_size=30, max_size=80))
 @example([])
 @example([(None, None, None)])
-def test_scan_equals_a_loop_over_the_sorted_rows(spark, values):
+def test_scan_equals_a_loop_over_the_sorted_rows(spark, reverse, values):
     rows = [(name, moment, no, amount) for no, (name, moment, amount) in enumerate(values)]
     expected, previous, seen = [], None, defaultdict(list)
-    for name, _, no, amount in sorted(rows, key=nulls_last):
+    for name, _, no, amount in sorted(rows, key=nulls_last, reverse=reverse):
         seen[name, amount].append(no)
         expected.append((no, previous, len(seen[name, amount]), max(seen[name, amount])))
         previous = no
@@ -38,6 +40,7 @@ def test_scan_equals_a_loop_over_the_sorted_rows(spark, values):
         previous=["id", "amount"],
         group=["name", "amount"],
         running={"count": F.sum, "greatest": F.max},
+        reverse=reverse,
     )
     assert tuples(scanned.select("id", "previous.id", "count", "greatest")) == sorted(expected)
 
@@ -66,3 +69,10 @@ def test_a_large_table_gets_more_slices_than_shuffle_partitions(spark, monkeypat
     assert len(sizes) == 37
     assert max(sizes) < 1300
     assert with_position(rows, ORDER, "position").where("position != id + 1").count() == 0
+
+
+def test_the_plan_grows_only_in_proportion_to_the_slices(spark, monkeypatch, capsys):
+    monkeypatch.setattr(ordering, "MAX_ROWS_PER_SLICE", 10)
+    rows = one_instant(spark, 100_000).withColumn("count", F.lit(1))
+    scan_in_order(rows, ORDER, previous=["id"], group=["name"], running={"count": F.sum}).explain()
+    assert len(capsys.readouterr().out) < 10_000 * 300

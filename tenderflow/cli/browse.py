@@ -5,9 +5,12 @@ import inspect
 from pyspark.sql import DataFrame
 
 from tenderflow.cli.catalog import named_queries
+from tenderflow.session import resolve
+from tenderflow.sources.incremental import IncrementalTable
 from tenderflow.sources.versions import Version, current_version, publish
 from tenderflow.streaming import monitors, scoring
 from tenderflow.streaming.ingest import ExportLoader
+from tenderflow.streaming.runner import CHECKPOINT_FOLDER
 
 _SHOWN_ROWS = 50
 
@@ -45,6 +48,16 @@ def table(spark, name, source, output=None):
     return _deliver(current_version(spark, source).read(name), name, output)
 
 
+def superseded(spark, source):
+    """List the folders of a stream's tables that are no longer read, and so may be removed."""
+    file_system, folder = resolve(spark, source)
+    if not file_system.exists(resolve(spark, f"{source}/{CHECKPOINT_FOLDER}")[1]):
+        raise SystemExit(f"{source} is not the output folder of a stream")
+    for table_folder in file_system.listStatus(folder):
+        for path in IncrementalTable(spark, table_folder.getPath().toString()).superseded():
+            print(path)
+
+
 def _deliver(rows: DataFrame, name: str, output: str | None) -> Version | None:
     if output:
         return publish(output, **{name: rows})

@@ -26,6 +26,11 @@ def hour_start(moment: Column) -> Column:
     return F.timestamp_add("HOUR", F.hour(moment), moment.cast("date").cast("timestamp_ntz"))
 
 
+def hour_number(column: str) -> Column:
+    """The number of the clock hour, counted from 1970."""
+    return F.unix_date(F.col(column).cast("date")) * 24 + F.hour(column)
+
+
 def month_start(moment: Column) -> Column:
     """The first day of the calendar month."""
     return F.trunc(moment.cast("date"), "month")

@@ -1,4 +1,4 @@
-"""Parquet tables that are kept current by appending changes instead of being rewritten."""
+"""Parquet tables that streams keep current by appending changes instead of rewriting them."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -6,10 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderflow.sources.versions import find_current_version, list_versions, new_version
+from tenderflow.sources.versions import Version, find_current_version, list_versions, new_version
 
 FOLD_EVERY = 16
 
+_ROWS = "rows"
+
 
 @dataclass(frozen=True)
 class IncrementalTable:
@@ -26,34 +28,41 @@ class IncrementalTable:
     merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
     fold_every: int = FOLD_EVERY
 
-    def commit_count(self) -> int:
-        """The number of commits so far, which is also the number of the next one."""
-        newest = find_current_version(self.spark, self.folder)
-        return newest.number + 1 if newest else 0
-
     def commit(self, number: int, changes: DataFrame) -> None:
         """Store ``changes``, already merged among themselves. A repeated number changes nothing."""
-        if number < self.commit_count():
+        if number < self._commit_count():
             # A replayed micro-batch saves its streaming state only if its rows are consumed.
             changes.write.format("noop").mode("append").save()
             return
-        if folded := self._locations(self._first_commit_in(number), number):
-            changes = self.merge(changes.sparkSession.read.parquet(*folded).unionByName(changes))
+        if folded := self._holders(self._first_commit_in(number), number):
+            changes = self.merge(changes.unionByName(self._union(folded)))
         with new_version(self.spark, self.folder, number) as version:
-            changes.write.parquet(version.location("rows"))
+            changes.write.parquet(version.location(_ROWS))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table now, or as it was ``before`` that commit."""
-        locations = self._locations(0, self.commit_count() if before is None else before)
-        if not locations:
-            raise FileNotFoundError(f"Nothing has been committed to {self.folder}")
-        rows = self.spark.read.parquet(*locations)
-        return self.merge(rows) if len(locations) > 1 else rows
+    def read(self) -> DataFrame:
+        """The table as of its last commit."""
+        holders = self._holders(0, self._commit_count())
+        return self.merge(self._union(holders)) if len(holders) > 1 else self._union(holders)
+
+    def unmerged(self, before: int) -> DataFrame:
+        """The changes ``before`` that commit. Narrow them down first to ``merge`` only a part."""
+        return self._union(self._holders(0, before))
 
-    def read_near(self, rows: DataFrame, id_column: str, before: int | None = None) -> DataFrame:
-        """``read`` only the range of ids that ``rows`` span; Parquet skips the files outside it."""
-        least, greatest = rows.agg(F.min(id_column), F.max(id_column)).first()
-        return self.read(before).where(F.col(id_column).between(F.lit(least), F.lit(greatest)))
+    def unmerged_near(self, rows: DataFrame, column: str, before: int) -> DataFrame:
+        """Only those in the range that ``rows`` span in ``column``; Parquet skips other files."""
+        least, greatest = rows.agg(F.min(column), F.max(column)).first()
+        return self.unmerged(before).where(F.col(column).between(F.lit(least), F.lit(greatest)))
+
+    def superseded(self) -> list[str]:
+        """The folders that neither a new reader nor a replay of the last commit would open."""
+        count = self._commit_count()
+        needed = {*self._holders(0, count), *self._holders(0, count - 1)}
+        versions = list_versions(self.spark, self.folder)
+        return [each.path for each in versions if each.number < count and each not in needed]
+
+    def _commit_count(self) -> int:
+        newest = find_current_version(self.spark, self.folder)
+        return newest.number + 1 if newest else 0
 
     def _first_commit_in(self, number: int) -> int:
         """The oldest commit that is folded into the stored commit ``number``."""
@@ -62,8 +71,8 @@ class IncrementalTable:
             span *= self.fold_every
         return number + 1 - span
 
-    def _locations(self, start: int, stop: int) -> list[str]:
-        """The fewest folders that hold the commits ``start`` to ``stop - 1`` once each."""
+    def _holders(self, start: int, stop: int) -> list[Version]:
+        """The fewest versions that hold the commits ``start`` to ``stop - 1`` once each."""
         numbers = set()
         while stop > start:
             numbers.add(stop - 1)
@@ -72,4 +81,9 @@ class IncrementalTable:
         stored = {v.number: v for v in versions if v.number in numbers and v.is_published()}
         if missing := numbers - stored.keys():
             raise FileNotFoundError(f"Commits {sorted(missing)} are missing from {self.folder}")
-        return [version.location("rows") for version in stored.values()]
+        return list(stored.values())
+
+    def _union(self, versions: list[Version]) -> DataFrame:
+        if not versions:
+            raise FileNotFoundError(f"Nothing has been committed to {self.folder}")
+        return self.spark.read.parquet(*(version.location(_ROWS) for version in versions))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tenderflow.functions.clock import hour_start
+from tenderflow.functions.clock import hour_number, hour_start
 from tenderflow.functions.costs import total_fees
 from tenderflow.functions.outcomes import add_up, count_outcomes, success_rate
 from tenderflow.operators.evaluation import judge_suggestions
@@ -150,16 +150,16 @@ class ModelAccuracy:
         attempts = where_filled(batch, "psp").select(*self._ATTEMPT)
         suggestions = where_filled(batch, "suggested_psp").select(*self._SUGGESTION).distinct()
         if batch_id > 0:
-            seen = self._suggestions.read_near(batch, "suggestion_id", before=batch_id)
+            seen = self._suggestions.unmerged_near(batch, "suggestion_id", before=batch_id)
             suggestions = suggestions.join(seen, "suggestion_id", "anti")
 
         with cached(suggestions):
             self._suggestions.commit(batch_id, suggestions)
             self._attempts.commit(batch_id, attempts)
-            known = self._attempts.read_near(suggestions, "row_id")
+            known = self._attempts.unmerged_near(suggestions, "row_id", before=batch_id + 1)
             judged = judge_suggestions(suggestions, known, "log_date")
             if batch_id > 0:
-                waiting = self._suggestions.read_near(attempts, "row_id", before=batch_id)
+                waiting = self._suggestions.unmerged_near(attempts, "row_id", before=batch_id)
                 judged = judged.unionByName(judge_suggestions(waiting, attempts, "log_date"))
             self._table.commit(batch_id, self._per_day(self._with_hits(judged)))
 
@@ -217,16 +217,26 @@ class FailedPurchases:
             self._table.commit(batch_id, self._net(formed.unionByName(withdrawn)))
 
     def _stored_near(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        """Stored purchases at the same prices and times. The time range skips older files."""
-        bounds = F.min("started_at") - self._gap, F.max("ended_at") + self._gap
-        texts = arrived.agg(*(bound.cast("string") for bound in bounds)).first()
-        earliest, latest = (F.lit(text).cast("timestamp_ntz") for text in texts)
-        return (
-            self._table.read(before=batch_id)
-            .where((F.col("ended_at") >= earliest) & (F.col("started_at") <= latest))
-            .join(arrived.select(*PRICE).distinct(), list(PRICE), "semi")
+        """Stored purchases that share a price and a clock hour with the reach of new ones."""
+        reach = arrived.withColumns(
+            {
+                "started_at": F.col("started_at") - self._gap,
+                "ended_at": F.col("ended_at") + self._gap,
+            }
+        )
+        # As literals, the bounds let Parquet skip the files of older purchases.
+        bounds = reach.selectExpr("string(min(started_at))", "string(max(ended_at))").first()
+        earliest, latest = (F.lit(bound).cast("timestamp_ntz") for bound in bounds)
+        recent = self._table.unmerged(before=batch_id).where(
+            (F.col("ended_at") >= earliest) & (F.col("started_at") <= latest)
         )
 
+        key = [*PRICE, "hour_no"]
+        hours = F.explode(F.sequence(hour_number("started_at"), hour_number("ended_at")))
+        reached = reach.withColumn("hour_no", hours).select(*key).distinct()
+        near = recent.withColumn("hour_no", hours).join(reached, key, "semi")
+        return self._net(near, "hour_no").drop("hour_no").distinct()
+
     def _joined(self, spans: DataFrame) -> DataFrame:
         return (
             with_purchase_no(spans, PRICE, ["started_at", "ended_at"], self._gap)
@@ -240,5 +250,6 @@ class FailedPurchases:
             .select(*self._COLUMNS, F.lit(1).cast("long").alias("weight"))
         )
 
-    def _net(self, changes: DataFrame) -> DataFrame:
-        return changes.groupBy(*self._COLUMNS).agg(*add_up("weight")).where(F.col("weight") != 0)
+    def _net(self, changes: DataFrame, *also_by: str) -> DataFrame:
+        summed = changes.groupBy(*self._COLUMNS, *also_by).agg(*add_up("weight"))
+        return summed.where(F.col("weight") != 0)

@@ -11,6 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tenderflow.session import scratch_scope
 
+CHECKPOINT_FOLDER = "checkpoint"
+
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -34,7 +36,8 @@ def start(
         # A query copies the session's settings as it starts, so the session can be left as it was.
         for key in unset:
             spark.conf.set(key, _STATE_DEFAULTS[key])
-        return writer.trigger(**trigger).start(checkpointLocation=f"{output_dir}/checkpoint")
+        checkpoint = f"{output_dir}/{CHECKPOINT_FOLDER}"
+        return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
     finally:
         for key in unset:
             spark.conf.unset(key)

@@ -94,8 +94,8 @@ class HistoryScorer:
     """Answers requests with their true retry features, taken from a stream of attempts.
 
     A request sees each earlier attempt at its price that has arrived by the request's micro-batch.
-    It does not wait for stragglers, and its answer is never revised. Days before the batch's
-    oldest request are read as one row per price; only later attempts are read one by one.
+    It does not wait for stragglers, and its answer is never revised. Only the attempts of a
+    request's own price and day are read one by one; its other days are read as one row each.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
@@ -129,7 +129,8 @@ class HistoryScorer:
                 asked = where_filled(batch, "request_id").select(*checked.columns)
                 self.rejected.commit(batch_id, rejected_requests(asked))
                 accepted = accepted_requests(asked)
-                informed = with_retry_features_as_of(accepted, self._history_for(accepted))
+                history = materialize(self._history_for(accepted, batch_id), "price-history")
+                informed = with_retry_features_as_of(accepted, history)
                 answers = recommender.recommend(informed).select(
                     *_ANSWER,
                     F.col("retry_count").cast("long"),
@@ -141,12 +142,12 @@ class HistoryScorer:
         both = checked.unionByName(pieces, allowMissingColumns=True)
         return start_per_batch(both, answer, self._output_dir, interval)
 
-    def _history_for(self, requests: DataFrame) -> DataFrame:
-        oldest_day = F.lit(requests.agg(F.min("received_at").cast("date")).first()[0])
-        settled = self._days.read().where(F.col("day") < oldest_day)
-        recent = self._attempts.read().where(F.col("day") >= oldest_day)
-        prices = requests.select(*PRICE).distinct()
-        return settled.unionByName(recent).drop("day").join(prices, list(PRICE), "semi")
+    def _history_for(self, requests: DataFrame, batch_id: int) -> DataFrame:
+        asked = requests.select(*PRICE, F.col("received_at").cast("date").alias("day")).distinct()
+        attempts = self._attempts.unmerged_near(asked, "day", before=batch_id + 1)
+        days = self._days.unmerged(before=batch_id + 1).join(asked, list(PRICE), "semi")
+        own_days = attempts.join(asked, asked.columns, "semi")
+        return own_days.unionByName(days.join(asked, asked.columns, "anti")).drop("day")
 
 
 class LatestModelScorer:

@@ -12,6 +12,7 @@ from tenderflow.jobs.ingest import convert_workbooks
 from tenderflow.operators.fees import DEFAULT_FEES
 from tenderflow.plans import evaluation, ingest, preparation, reports, routing, streams, updates
 from tenderflow.sources import tables
+from tenderflow.sources.incremental import FOLD_EVERY, IncrementalTable
 from tenderflow.sources.versions import current_version, list_versions
 from tenderflow.streaming.scoring import RequestScorer
 from tests.support import assert_same_rows, json_lines, read_table, run_sql
@@ -86,6 +87,18 @@ def test_streamed_csv_files_give_the_loaded_table(files, expect, tmp_path):
     expect(tmp_path / "copy", "live_attempts", ingest.LOADED_ATTEMPTS_SQL, ignoring=("line_id",))
 
 
+def test_only_a_streams_folded_commits_are_listed_as_superseded(spark, tmp_path, capsys):
+    table = IncrementalTable(spark, str(tmp_path / "table"))
+    for number in range(FOLD_EVERY + 1):
+        table.commit(number, spark.range(1, numPartitions=1))
+    with pytest.raises(SystemExit, match="not the output folder of a stream"):
+        run("superseded", source=tmp_path)
+
+    (tmp_path / "checkpoint").mkdir()
+    run("superseded", source=tmp_path)
+    assert len(capsys.readouterr().out.splitlines()) == FOLD_EVERY - 1
+
+
 def test_streamed_request_files_are_answered_once(spark, files, model_dir, tmp_path):
     inbox = files / "requests"
     for _ in range(2):

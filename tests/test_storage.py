@@ -1,5 +1,6 @@
 """Published versions, incremental tables and scratch space."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -41,8 +42,13 @@ def test_commits_are_folded_and_a_repeated_one_is_ignored(spark, tmp_path):
     for number in [0, 1, 2, 2, 3, 4, 0, 5, 6]:
         table.commit(number, frame(spark, [("k", 10**number)], "key string, value long"))
     assert tuples(table.read()) == [("k", 1111111)]
-    assert tuples(table.read(before=3)) == [("k", 111)]
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+    assert tuples(total(table.unmerged(before=3))) == [("k", 111)]
+
+    for folder in table.superseded():
+        shutil.rmtree(folder)
+    assert len(list(tmp_path.iterdir())) == 3
+    table.commit(7, frame(spark, [("other", 5)], "key string, value long"))
+    assert tuples(table.read()) == [("k", 1111111), ("other", 5)]
 
 
 def test_a_scope_removes_only_the_scratch_that_was_made_in_it(spark):

@@ -61,5 +61,5 @@ def superseded(spark, source):
 def _deliver(rows: DataFrame, name: str, output: str | None) -> Version | None:
     if output:
         return publish(output, **{name: rows})
-    rows.show(_SHOWN_ROWS, truncate=40)
+    rows.orderBy(*rows.columns[:3]).show(_SHOWN_ROWS, truncate=40)
     return None

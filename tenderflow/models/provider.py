@@ -30,6 +30,8 @@ from tenderflow.operators.splits import SEED, dealt_out
 from tenderflow.session import cached, run_concurrently
 
 LOGISTIC_MAX_ITERATIONS = 1000
+
+# Provider names become literals of the model, so there is a limit to their number.
 MAX_PROVIDERS = 100
 
 # A growing forest keeps about 2 kB per row, which limits the rows of a task and of parallel fits.
@@ -54,22 +56,26 @@ class ForestSettings:
 class ProviderModel:
     """Scaling, feature list, classifier and provider labels, saved as one MLlib model."""
 
-    stages: PipelineModel
+    fitted: PipelineModel
 
     @property
     def features(self) -> list[str]:
-        return [name.removeprefix(SCALED_PREFIX) for name in self.stages.stages[1].getInputCols()]
+        scaled = self._stage(VectorAssembler).getInputCols()
+        return [name.removeprefix(SCALED_PREFIX) for name in scaled]
 
     @property
     def classifier(self) -> ClassificationModel:
-        return self.stages.stages[2]
+        return self._stage(ClassificationModel)
 
     @property
     def providers(self) -> list[str]:
-        return self.stages.stages[3].getLabels()
+        return self._stage(IndexToString).getLabels()
+
+    def _stage(self, kind: type) -> Transformer:
+        return next(stage for stage in self.fitted.stages if isinstance(stage, kind))
 
     def save(self, path: str) -> None:
-        self.stages.save(path)
+        self.fitted.save(path)
 
     @classmethod
     def load(cls, path: str) -> "ProviderModel":
@@ -82,9 +88,10 @@ class ProviderModel:
         """
         if isinstance(self.classifier, RandomForestClassificationModel) and not rows.isStreaming:
             # Alike rows walk the same nodes, which then stay in the CPU cache: twice as fast.
-            rows = rows.sortWithinPartitions(*sorted(self.features, key=_MANY_VALUED.count))
+            coarse_first = sorted(self.features, key=lambda name: name in _MANY_VALUED)
+            rows = rows.sortWithinPartitions(*coarse_first)
         chances = vector_to_array(F.col("probability"))
-        return self.stages.transform(rows).select(
+        return self.fitted.transform(rows).select(
             *rows.columns,
             "predicted_psp",
             F.array_max(chances).alias("predicted_probability"),

@@ -48,7 +48,10 @@ def accuracy(judged: DataFrame, *also_by: str) -> DataFrame:
 
 
 def confusion_matrix(judged: DataFrame) -> DataFrame:
-    """Each model's full square of true against suggested providers, zeros included."""
+    """Each model's full square of true against suggested providers, zeros included.
+
+    The square is laid out from the counted cells, so its size depends on the providers alone.
+    """
     cells = judged.groupBy(*_CELL).agg(*add_up("suggestions"))
     classes = F.array_union(F.collect_set("true_psp"), F.collect_set("suggested_psp"))
     pair = F.struct("true_psp", "suggested_psp")

@@ -108,6 +108,7 @@ def funnel(purchases: DataFrame, cap: int = RETRY_CAP) -> DataFrame:
             F.sum(F.when(ends_here, unpaid).otherwise(0)).alias("given_up"),
         )
     )
+    # At most cap + 1 rows are left for these windows.
     paid_so_far = F.sum("paid").over(Window.orderBy("retry_no"))
     all_purchases = F.sum(F.col("paid") + F.col("given_up")).over(Window.partitionBy())
     return steps.select(

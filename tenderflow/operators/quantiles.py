@@ -23,6 +23,8 @@ QUARTILES = (Fraction(1, 4), Fraction(1, 2), Fraction(3, 4))
 # Says where the quantile at a level lies among a number of sorted values.
 Place = Callable[[Fraction, int], Fraction]
 
+# These bound the histograms that are collected, whatever the number of rows: about 1,200 bins per
+# power of ten that occurs, and then 16,384 per wanted rank.
 _BINS_PER_LOG_UNIT = 512
 _BINS_PER_RANGE = 16_384
 

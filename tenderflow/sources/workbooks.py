@@ -5,6 +5,7 @@ a sheet to about a million rows, which bounds the work that one file can give to
 """
 
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -58,22 +59,23 @@ def decode_workbooks(workbooks: DataFrame) -> DataFrame:
     schema = StructType.fromDDL(_UNPACKED)
     arrow_schema = to_arrow_schema(schema)
 
-    def unpack_file(file: dict) -> list[dict]:
+    def unpack_file(file: dict) -> list[pa.RecordBatch]:
+        """A file gives all its rows or none, so they are held back, compactly, until its end."""
+        sheet = xlsx.first_sheet_rows(file.pop("file_bytes"), len(ATTEMPT_COLUMNS))
+        rows = ({**file, "sheet_row": no, "cells": cells} for no, cells in sheet if no > 1)
+        unpacked = []
         try:
-            sheet = list(xlsx.first_sheet_rows(file.pop("file_bytes"), len(ATTEMPT_COLUMNS)))
+            while chunk := list(islice(rows, _ROWS_PER_BATCH)):
+                unpacked.append(pa.RecordBatch.from_pylist(chunk, arrow_schema))
         except xlsx.UNREADABLE as error:
-            return [{**file, "error": f"{type(error).__name__}: {error}"}]
-        return [{**file, "sheet_row": no, "cells": cells} for no, cells in sheet if no > 1]
+            failure = {**file, "error": f"{type(error).__name__}: {error}"}
+            return [pa.RecordBatch.from_pylist([failure], arrow_schema)]
+        return unpacked
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = []
         for batch in batches:
             for index in range(batch.num_rows):
-                rows += unpack_file(batch.slice(index, 1).to_pylist()[0])
-                if len(rows) >= _ROWS_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-                    rows = []
-        yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+                yield from unpack_file(batch.slice(index, 1).to_pylist()[0])
 
     files = on_all_cores(workbooks.select("file_id", "file_name", "file_bytes"), "file_id")
     cell = {name: F.get("cells", index) for index, name in enumerate(ATTEMPT_COLUMNS)}

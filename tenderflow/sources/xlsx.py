@@ -4,6 +4,7 @@ This runs inside tasks and uses the standard library alone.
 """
 
 import io
+import lzma
 import posixpath
 import re
 import zipfile
@@ -17,10 +18,12 @@ from xml.etree.ElementTree import Element
 UNREADABLE = (
     zipfile.BadZipFile,
     zlib.error,
+    lzma.LZMAError,
     ElementTree.ParseError,
     EOFError,
     LookupError,
     OSError,
+    OverflowError,
     RuntimeError,
     ValueError,
 )

@@ -18,7 +18,7 @@ from tenderflow.operators.evaluation import judge_suggestions
 from tenderflow.operators.purchases import chain_purchases, with_purchase_no
 from tenderflow.operators.retries import RETRY_GAP, as_price_history, merge_price_history
 from tenderflow.operators.shaping import latest_per_key, where_filled
-from tenderflow.schemas import PRICE
+from tenderflow.schemas import PRICE, TIME_ORDER
 from tenderflow.session import cached
 from tenderflow.sources.incremental import IncrementalTable
 from tenderflow.sources.requests import check_requests
@@ -195,7 +195,8 @@ class FailedPurchases:
         self._table = IncrementalTable(spark, f"{output_dir}/table", self._net)
 
     def start(self, attempts: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_per_batch(attempts, self._chain, self._output_dir, interval)
+        needed = attempts.select(*TIME_ORDER, *PRICE, "success", "psp")
+        return start_per_batch(needed, self._chain, self._output_dir, interval)
 
     def read(self) -> DataFrame:
         failed = self._table.read().where((F.col("attempts") > 1) & ~F.col("succeeded"))

@@ -1,11 +1,13 @@
 """Converting workbooks. The files built here are made up, and some are damaged on purpose."""
 
+from contextlib import suppress
 from datetime import datetime
 
 from tenderflow import schemas
 from tenderflow.jobs.ingest import convert_workbooks
 from tenderflow.plans.ingest import convert_workbooks_to_csv
 from tenderflow.schemas import ATTEMPT_COLUMNS
+from tenderflow.sources import xlsx
 from tenderflow.sources.csv_exports import read_attempts_csv
 from tests.spreadsheets import workbook
 from tests.support import assert_same_rows, frame, tuples
@@ -49,6 +51,22 @@ def test_cells_are_typed_and_unreadable_files_listed(spark, tmp_path):
     assert_same_rows(as_csv, rows.select(*ATTEMPT_COLUMNS))
 
 
+def test_a_large_file_gives_all_its_rows_or_none(spark, tmp_path):
+    rows = [(no,) for no in range(25_000)]
+    broken_at_the_end = workbook([*rows, (0, "\x00")], inline=True)
+    published = convert(spark, tmp_path, [workbook(rows), broken_at_the_end])
+    assert tuples(published.read("sheet_rows").select("row_id")) == rows
+    assert tuples(published.read("unreadable_files").select("file_id")) == [(1,)]
+
+
+def test_any_damage_is_an_expected_error():
+    content = workbook([PLAIN])
+    for at in range(len(content)):
+        for byte in (0, 1, 12, 14, 255):
+            with suppress(*xlsx.UNREADABLE):
+                list(xlsx.first_sheet_rows(content[:at] + bytes([byte]) + content[at + 1 :], 8))
+
+
 def test_latest_only_keeps_the_last_delivery_of_each_attempt(spark, tmp_path):
     first = workbook([(1, None, "old"), (2, None, "kept"), (None, None, "no id")])
     second = workbook([(1, None, "newer"), (1, None, "newest")])

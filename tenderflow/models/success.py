@@ -16,7 +16,7 @@ from tenderflow.functions.costs import FEE_WEIGHT, expected_fee, fee_adjusted
 from tenderflow.models.provider import MAX_PROVIDERS
 from tenderflow.operators.shaping import where_filled
 from tenderflow.operators.splits import with_split
-from tenderflow.session import materialize
+from tenderflow.session import broadcast_if_small, materialize
 
 # The categorical terms of the model. Amounts are banded by powers of two.
 _AMOUNT_BAND = "floor(log2(greatest(amount, 1)))"
@@ -46,7 +46,8 @@ _TOLERANCE = 1e-4
 def success_examples(attempts: DataFrame, fees: DataFrame) -> DataFrame:
     """The attempts with an outcome, a listed provider and all numeric inputs, with their split."""
     known = where_filled(attempts, "success", "tmsp", "amount", "secured_3d")
-    return with_split(known.join(fees, "psp", "semi").withColumns(clock_features(F.col("tmsp"))))
+    listed = known.join(broadcast_if_small(fees), "psp", "semi")
+    return with_split(listed.withColumns(clock_features(F.col("tmsp"))))
 
 
 def fit_success_model(rows: DataFrame) -> PipelineModel:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderflow.operators.shaping import by_dimension
+from tenderflow.session import broadcast_if_small
 
 
 def learn_vocabularies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -22,14 +23,16 @@ def learn_vocabularies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def with_label(rows: DataFrame, vocabularies: DataFrame, column: str, label: str) -> DataFrame:
     """Add ``label``, the level number of ``column``; null for a null or unseen value."""
-    return rows.join(_levels(vocabularies, column).toDF(column, label), column, "left")
+    labels = _levels(vocabularies, column).toDF(column, label)
+    return rows.join(broadcast_if_small(labels), column, "left")
 
 
 def with_decoded_label(
     rows: DataFrame, vocabularies: DataFrame, column: str, label: str, decoded: str
 ) -> DataFrame:
     """Add ``decoded``, the level of ``column`` that has the number ``label``."""
-    return rows.join(_levels(vocabularies, column).toDF(decoded, label), label, "left")
+    names = _levels(vocabularies, column).toDF(decoded, label)
+    return rows.join(broadcast_if_small(names), label, "left")
 
 
 def with_one_hot(rows: DataFrame, vocabularies: DataFrame, column: str, flags: str) -> DataFrame:

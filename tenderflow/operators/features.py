@@ -11,7 +11,7 @@ from tenderflow.functions.statistics import mean, population_std
 from tenderflow.operators.fees import with_transaction_fee
 from tenderflow.operators.retries import RETRY_GAP, with_retry_features
 from tenderflow.operators.shaping import long_form, summarize_columns, where_filled
-from tenderflow.session import materialize
+from tenderflow.session import broadcast_if_small, materialize
 
 # The category levels that have a flag. Every other value shares the baseline of all zeros.
 CATEGORY_FLAGS = {
@@ -77,7 +77,7 @@ def request_features(
     }
     if "is_first_attempt" not in requests.columns:
         derived["is_first_attempt"] = F.lit(1)
-    enriched = requests.join(by_key, fee_key, "left").withColumns(derived)
+    enriched = requests.join(broadcast_if_small(by_key), fee_key, "left").withColumns(derived)
     others = [name for name in requests.columns if name not in MODEL_FEATURES]
     return align_features(enriched, MODEL_FEATURES, *others)
 

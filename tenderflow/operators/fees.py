@@ -1,7 +1,4 @@
-"""Pricing attempts by the providers' fee schedule.
-
-Joins with the schedule carry no broadcast hint: Spark checks its size and then broadcasts it.
-"""
+"""Pricing attempts by the providers' fee schedule."""
 
 from collections.abc import Sequence
 
@@ -14,6 +11,7 @@ from tenderflow.functions.clock import month_start
 from tenderflow.functions.costs import attempt_fee, fail_fees, success_fees, total_fees
 from tenderflow.functions.outcomes import count_outcomes, success_rate
 from tenderflow.operators.shaping import where_filled
+from tenderflow.session import broadcast_if_small
 
 FeeRow = tuple[str, float, float]
 
@@ -34,13 +32,13 @@ def fee_schedule(spark: SparkSession, fees: Sequence[FeeRow] = DEFAULT_FEES) ->
 
 def with_transaction_fee(attempts: DataFrame, fees: DataFrame) -> DataFrame:
     """Add ``transaction_fee``; it is null, never a guess, if the provider is not listed."""
-    priced = attempts.join(fees, "psp", "left")
+    priced = attempts.join(broadcast_if_small(fees), "psp", "left")
     return priced.select(*attempts.columns, attempt_fee().alias("transaction_fee"))
 
 
 def unpriced_attempts(attempts: DataFrame, fees: DataFrame) -> DataFrame:
     """The attempts whose provider is missing or not in the schedule."""
-    return attempts.join(fees, "psp", "anti").select(*attempts.columns)
+    return attempts.join(broadcast_if_small(fees), "psp", "anti").select(*attempts.columns)
 
 
 def headline_figures(attempts: DataFrame, fees: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from tenderflow.operators.retries import (
 )
 from tenderflow.operators.updates import PRECEDENCE, apply_updates, winning_updates, with_precedence
 from tenderflow.schemas import PRICE, TIME_ORDER
-from tenderflow.session import materialize
+from tenderflow.session import broadcast_if_small, materialize
 
 RETRY_FEATURES = ("is_retry", "retry_count", "time_since_first_attempt")
 
@@ -56,7 +56,7 @@ def _with_is_settled(stored: DataFrame, winners: DataFrame) -> DataFrame:
     starts = stored.groupBy("country").agg(F.min("tmsp")).toDF("start_country", "start")
     is_start = F.expr("country <=> start_country AND tmsp = start")
     is_settled = F.col("start").isNull() & (F.col("tmsp") < F.lit(earliest).cast("timestamp_ntz"))
-    placed = stored.join(materialize(starts, "country-starts"), is_start, "left")
+    placed = stored.join(broadcast_if_small(materialize(starts, "starts")), is_start, "left")
     return placed.withColumn("is_settled", F.col("tmsp").isNotNull() & is_settled)
 
 

@@ -9,6 +9,7 @@ from tenderflow.functions.clock import month_start
 from tenderflow.functions.costs import FEE_WEIGHT, fee_adjusted, total_fees
 from tenderflow.functions.outcomes import add_up, count_outcomes, success_rate
 from tenderflow.operators.shaping import where_filled
+from tenderflow.session import broadcast_if_small
 
 SEGMENT = ("country", "card", "secured_3d")
 
@@ -50,7 +51,7 @@ def route_by_segment(requests: DataFrame, table: DataFrame, overall: DataFrame)
     choice = F.coalesce("choice", best(overall).scalar())
     basis = F.when(F.col("choice").isNotNull(), "segment").otherwise("overall")
     return (
-        requests.join(best(table, *SEGMENT), list(SEGMENT), "left")
+        requests.join(broadcast_if_small(best(table, *SEGMENT)), list(SEGMENT), "left")
         .select("request_id", choice.alias("choice"), basis.alias("basis"))
         .select("request_id", F.col("choice.psp").alias("recommended_psp"), "choice.score", "basis")
     )

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 200 * 2**20
 
+_BYTES_PER_HASH_ENTRY = 64
 _scope_folders = contextvars.ContextVar[list[str] | None]("scope_folders", default=None)
 
 
@@ -97,9 +98,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Broadcast a join side of short rows if there are few enough; else leave it to a shuffle."""
-    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Measure a lookup table, and have it broadcast if it is small; otherwise the join shuffles.
+
+    Lookup keys such as the provider are few and hot, so this is not left to the session's settings.
+    """
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_HASH_ENTRY
+    size = lookup.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(lookup) if size <= MAX_BROADCAST_BYTES else lookup
 
 
 def run_concurrently(spark: SparkSession, *actions: Callable[[], object], limit: int = 8) -> list:

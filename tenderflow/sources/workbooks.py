@@ -47,7 +47,7 @@ def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
 
     listing = materialize(contents.select("modificationTime", "file_name"), "workbook-listing")
     numbered = with_position(listing, listing.columns, "file_id").select("file_id", "file_name")
-    joined = contents.join(broadcast_if_small(numbered, len(listed)), "file_name")
+    joined = contents.join(broadcast_if_small(numbered), "file_name")
     return joined.select("file_id", "file_name", "file_bytes")
 
 

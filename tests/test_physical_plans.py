@@ -4,11 +4,13 @@ import re
 
 import pytest
 
+from tenderflow.operators.fees import with_transaction_fee
 from tenderflow.operators.updates import apply_updates, winning_updates
 from tenderflow.plans import evaluation, features, profiles, purchases, reports, routing
 from tenderflow.sources.csv_exports import check_lines, loaded_attempts
 from tenderflow.sources.requests import answerable_requests
 from tenderflow.sources.tables import ATTEMPTS, EXPORT_LINES, REQUESTS, UPDATES
+from tests.support import assert_same_rows, session_settings
 
 
 @pytest.fixture
@@ -69,3 +71,16 @@ def test_text_is_parsed_once_however_it_is_filtered(spark, small_dir, explain):
 def test_few_updates_are_merged_without_shuffling_the_table(spark, small_dir, explain):
     winners = winning_updates(UPDATES.read(spark, small_dir))
     assert "SortMergeJoin" not in explain(apply_updates(ATTEMPTS.read(spark, small_dir), winners))
+
+
+def test_the_fee_schedule_is_broadcast_only_if_it_measures_small(
+    spark, small_dir, fees, explain, monkeypatch
+):
+    attempts = ATTEMPTS.read(spark, small_dir)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        broadcast = with_transaction_fee(attempts, fees)
+        monkeypatch.setattr("tenderflow.session.MAX_BROADCAST_BYTES", 100)
+        shuffled = with_transaction_fee(attempts, fees)
+        assert "BroadcastHashJoin" in explain(broadcast)
+        assert "Broadcast" not in explain(shuffled)
+        assert_same_rows(shuffled, broadcast)

@@ -67,6 +67,17 @@ def apply_preprocessor(attempts, models, output):
     return publish(output, prepared=preparation.apply_preprocessor(attempts, models))
 
 
+def encode_categories(attempts, models, output):
+    """Save the vocabularies of country, card and provider, and write the encoded attempts."""
+    preparation.fit_vocabularies(attempts, models)
+    return publish(output, encoded=preparation.encode_attempts(attempts, models))
+
+
+def scale_features(attempts, fees, models, output):
+    """Save a scaler fitted on the training split, and write the standardised model features."""
+    return publish(output, scaled=preparation.scale_features(attempts, fees, models))
+
+
 def train(attempts, fees, features, forest, output):
     """Train, evaluate and save the logistic baseline and the served forest."""
     return training.train_provider_models(attempts, fees, output, features, forest)
@@ -77,6 +88,16 @@ def train_forest(attempts, fees, features, forest, output):
     return training.train_forest(attempts, fees, output, features, forest, predict_held_out=True)
 
 
+def train_baseline(attempts, fees, output):
+    """Train and save only the logistic baseline, on the whole history."""
+    return training.train_baseline(attempts, fees, output)
+
+
+def cross_validate(attempts, fees, features, forest, output):
+    """Score forest settings in five stratified folds, without keeping a model."""
+    return training.cross_validate_forest(attempts, fees, output, features, forest)
+
+
 def tune_forest(attempts, fees, features, forest, depths, output):
     """Save the forest whose depth limit does best on the validation rows."""
     return training.tune_forest(attempts, fees, output, features, forest, depths)

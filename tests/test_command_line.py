@@ -154,6 +154,61 @@ def test_a_snapshot_of_streamed_updates_equals_the_merge(small_dir, expect, tmp_
     expect(tmp_path, "attempts", updates.MERGED_ATTEMPTS_SQL)
 
 
+@pytest.mark.parametrize(
+    ("command", "inputs", "table"),
+    [
+        ("load-requests", "requests", "requests"),
+        ("sort-history", "attempts", "attempts"),
+        ("split-attempts", "attempts", "attempts"),
+        ("refresh-retry-features", "attempts updates", "retry_features"),
+        ("encode-categories", "attempts models", "encoded"),
+        ("scale-features", "attempts models", "scaled"),
+        ("train-forest", "attempts trees max_depth", "feature_importance"),
+        ("cross-validate", "attempts trees max_depth", "cross_validation"),
+        ("tune-forest", "attempts trees depths", "depth_trials"),
+        ("stream-hourly-stats", "attempts_inbox", "hourly_stats"),
+        ("stream-retry-state", "attempts_inbox", "retry_state"),
+        ("stream-failed-purchases", "attempts_inbox", "failed_purchases"),
+        ("stream-request-quality", "requests_inbox", "request_quality"),
+        ("stream-model-accuracy", "suggestions_inbox attempts_inbox", "model_accuracy"),
+    ],
+)
+def test_a_command_leaves_a_table(spark, small_dir, tmp_path, capsys, command, inputs, table):
+    values = {
+        "attempts": tables.ATTEMPTS.path(small_dir),
+        "updates": tables.UPDATES.path(small_dir),
+        "requests": tables.REQUESTS.path(small_dir),
+        "suggestions": tables.SUGGESTIONS.path(small_dir),
+        "models": tmp_path / "models",
+        **dict.fromkeys(["trees", "max_depth", "depths"], 2),
+    }
+    options = {name: values[name.removesuffix("_inbox")] for name in inputs.split()}
+    run(command, output=tmp_path / "out", **options)
+    run("table", name=table, source=tmp_path / "out")
+    assert capsys.readouterr().out.count("\n|") > 1
+
+
+@pytest.mark.parametrize(
+    ("trainer", "command", "inputs", "table"),
+    [
+        ("train-baseline", "score-attempts", {"attempts": tables.ATTEMPTS}, "scores"),
+        ("train-success-model", "route-by-model", {"requests": tables.REQUESTS}, "recommendations"),
+        (None, "recommend", {"requests": tables.REQUESTS}, "recommendations"),
+        (None, "stream-recommend-with-latest", {"requests_inbox": tables.REQUESTS}, "live_answers"),
+    ],
+)
+def test_a_command_applies_a_saved_model(
+    small_dir, model_dir, tmp_path, capsys, trainer, command, inputs, table
+):
+    if trainer:
+        model_dir = tmp_path / "models"
+        run(trainer, attempts=tables.ATTEMPTS.path(small_dir), output=model_dir)
+    options = {name: source.path(small_dir) for name, source in inputs.items()}
+    run(command, models=model_dir, output=tmp_path / "out", **options)
+    run("table", name=table, source=tmp_path / "out")
+    assert "Simplecard" in capsys.readouterr().out
+
+
 def test_one_request_is_answered_or_refused(model_dir, capsys):
     run("recommend-one", body=json.dumps(REQUEST), models=model_dir)
     answer = json.loads(capsys.readouterr().out)

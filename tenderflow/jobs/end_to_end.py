@@ -12,7 +12,7 @@ from tenderflow.jobs.scoring import recommend
 from tenderflow.jobs.training import train_provider_models
 from tenderflow.models.provider import ForestSettings
 from tenderflow.sources.csv_exports import read_attempts_csv
-from tenderflow.sources.versions import Version, current_version, find_current_version, new_version
+from tenderflow.sources.versions import Version, current_version, find_current_version, publish
 
 
 def run_all(
@@ -36,14 +36,13 @@ def run_all(
         return current_version(spark, folder)
 
     def load_csv(folder: str) -> None:
-        with new_version(spark, folder) as version:
-            version.write("attempts", read_attempts_csv(spark, converted.location("csv")))
+        publish(folder, attempts=read_attempts_csv(spark, converted.location("csv")))
 
-    converted = stage("converted", lambda to: convert_workbooks(workbooks, to, latest_only=True))
+    converted = stage("converted", partial(convert_workbooks, workbooks, latest_only=True))
     attempts = stage("loaded", load_csv).read("attempts")
-    stage("preprocessor", lambda to: fit_preprocessor(attempts, fees, to))
+    stage("preprocessor", partial(fit_preprocessor, attempts, fees))
     models = stage("models", partial(train_provider_models, attempts, fees, settings=settings))
-    answers = stage("answers", lambda to: recommend(requests, f"{run_dir}/models", to))
+    answers = stage("answers", partial(recommend, requests, f"{run_dir}/models"))
 
     answered = answers.read("recommendations").withColumn("status", F.lit("accepted"))
     rejected = answers.read("rejected_requests").withColumnRenamed("reason", "status")

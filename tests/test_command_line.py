@@ -209,6 +209,27 @@ def test_a_command_applies_a_saved_model(
     assert "Simplecard" in capsys.readouterr().out
 
 
+def test_a_streamed_retraining_serves_the_history_scorer(spark, small_dir, tmp_path, capsys):
+    attempts, models = tables.ATTEMPTS.path(small_dir), tmp_path / "models"
+    run(
+        "stream-retrain",
+        attempts=attempts,
+        updates_inbox=tables.UPDATES.path(small_dir),
+        trees=2,
+        models=models,
+        output=tmp_path / "corrected",
+    )
+    run(
+        "stream-recommend-with-history",
+        requests_inbox=tables.REQUESTS.path(small_dir),
+        attempts_inbox=attempts,
+        models=models,
+        output=tmp_path / "out",
+    )
+    run("table", name="live_answers", source=tmp_path / "out")
+    assert capsys.readouterr().out.count("\n|") > 1
+
+
 def test_one_request_is_answered_or_refused(model_dir, capsys):
     run("recommend-one", body=json.dumps(REQUEST), models=model_dir)
     answer = json.loads(capsys.readouterr().out)

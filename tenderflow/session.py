@@ -98,14 +98,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+def broadcast_if_small(lookup: DataFrame, max_bytes: int | None = None) -> DataFrame:
     """Measure a lookup table, and have it broadcast if it is small; otherwise the join shuffles.
 
     Lookup keys such as the provider are few and hot, so this is not left to the session's settings.
     """
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_HASH_ENTRY
     size = lookup.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(lookup) if size <= MAX_BROADCAST_BYTES else lookup
+    limit = MAX_BROADCAST_BYTES if max_bytes is None else max_bytes
+    return F.broadcast(lookup) if size <= limit else lookup
 
 
 def run_concurrently(spark: SparkSession, *actions: Callable[[], object], limit: int = 8) -> list:

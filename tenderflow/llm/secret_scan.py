@@ -6,6 +6,8 @@ hashes of the candidates are shuffled or stored.
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,16 +17,20 @@ from tenderflow.session import materialize
 
 EXAMPLE, PLACEHOLDER, SHARED, LIVE = "example", "placeholder", "shared", "live"
 
-_PLACEHOLDER_WORDS = r"(?i)example|sample|dummy|placeholder|change_?me|your[_-]|redacted|x{6}"
+_PLACEHOLDER_WORDS = r"(?i)example|sample|dummy|placeholder|change_?me|your[_-]|x{6}|^[\[<$]"
 _MIN_DISTINCT_CHARACTERS = 5
 _CHUNK = 1024
 
 
 @dataclass(frozen=True)
 class Detector:
-    """A pattern whose group ``value_group``, which ends the match, is the secret itself."""
+    """A pattern whose group ``value_group``, which ends the match, is the secret itself.
+
+    Every match holds one of the ``markers``, so texts without any are spared the pattern.
+    """
 
     kind: str
+    markers: tuple[str, ...]
     pattern: str
     value_group: int = 0
     min_length: int = 1
@@ -34,24 +40,30 @@ class Detector:
 BASE_DETECTORS = (
     Detector(
         "assign",
+        (":", "="),
         r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
         r"([A-Za-z0-9+/_.=-]+)",
         value_group=2,
         min_length=8,
     ),
-    Detector("access", r"AKIA[A-Z0-9]{12,}"),
-    Detector("hex", r"[0-9a-f]{32,}"),
+    Detector("access", ("AKIA",), r"AKIA[A-Z0-9]{12,}"),
+    Detector("hex", tuple("abcdef0123456789"), r"[0-9a-f]{32,}"),
 )
+
 # Published token formats, which are reported only where the corpus suggests that they are in use.
+_VENDOR_PREFIXES = "gh[opsu]_|github_pat_|glpat-|xox[abp]-|sk_live_|AIza"
 MORE_DETECTORS = (
     Detector(
-        "vendor",
-        r"(?=[gxsA])(?<![A-Za-z0-9_-])(?:gh[opsu]_|github_pat_|glpat-|xox[abp]-|sk_live_|AIza)"
-        r"[A-Za-z0-9_-]{20,}",
+        "vendor", ("_", "glpat-", "xox", "AIza"), rf"(?<![\w-])(?:{_VENDOR_PREFIXES})[\w-]{{20,}}"
+    ),
+    Detector("jwt", (".eyJ",), r"(?<![\w-])eyJ[\w-]+\.eyJ[\w-]+\.[\w-]+"),
+    Detector("url_password", ("@",), r"://[^\s/:@]+:([^\s/@]{6,})(?=@)", value_group=1),
+    Detector(
+        "private_key",
+        ("PRIVATE KEY",),
+        r"PRIVATE KEY-----\s*+([A-Za-z0-9+/=\s]{40,}+)(?=-----END)",
+        value_group=1,
     ),
-    Detector("jwt", r"eyJ(?<![A-Za-z0-9_-]eyJ)[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
-    Detector("url_password", r"://[^\s/:@]+:([^\s/@]+)(?=@)", value_group=1, min_length=6),
-    Detector("private_key", r"PRIVATE KEY-----\s*+([A-Za-z0-9+/=\s]{40,}+)(?=-----END)", 1),
 )
 
 
@@ -187,7 +199,8 @@ def _matches(text: Column, kind_no: int, detector: Detector) -> Column:
         F.regexp_extract_all(text, F.lit(detector.pattern), detector.value_group).alias("value"),
     )
     described = F.transform(F.filter(parts, lambda match: match["whole"].isNotNull()), describe)
-    return F.when(text.rlike(detector.pattern), described).otherwise(F.array())
+    is_marked = reduce(or_, map(text.contains, detector.markers))
+    return F.when(is_marked & text.rlike(detector.pattern), described).otherwise(F.array())
 
 
 def _cut(text: Column, stretches: Column) -> Column:

@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -57,6 +57,17 @@ _SETTINGS = {
         "--trees": {"type": int, "default": ForestSettings.trees, "help": "trees in the forest"},
         "--max-depth": {"type": int, "default": ForestSettings.max_depth, "help": "at most 30"},
         "--seed": {"type": int, "default": ForestSettings.seed, "help": "seed of the forest"},
+        "--max-training-rows": {
+            "type": int,
+            "default": ForestSettings.max_training_rows,
+            "help": "size of the sample that a forest learns from",
+        },
+        "--tasks": {"type": int, "default": ForestSettings.tasks, "help": "tasks per forest"},
+        "--parallelism": {
+            "type": int,
+            "default": ForestSettings.parallelism,
+            "help": "models that are fitted at a time",
+        },
     },
     "depths": {
         "--depths": {"type": int, "nargs": "+", "default": CANDIDATE_DEPTHS, "help": "those to try"}
@@ -159,7 +170,7 @@ class Inputs:
         return FEATURES_WITHOUT_FEE if self.given.without_fee else MODEL_FEATURES
 
     def forest(self) -> ForestSettings:
-        return ForestSettings(self.given.trees, self.given.max_depth, self.given.seed)
+        return ForestSettings(*(getattr(self.given, each.name) for each in fields(ForestSettings)))
 
     def rules(self) -> RequestRules:
         return RequestRules(self.given.fee_key, category_flags=not self.given.ignore_categories)

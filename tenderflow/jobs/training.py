@@ -31,12 +31,15 @@ def train_provider_models(
     """
     with new_version(attempts.sparkSession, model_dir) as version:
         examples = prepare_examples(attempts, fees, version)
-        with training_set(training_rows(examples), features) as training:
-            logistic, forest, folds = training.side_by_side(
-                training.fit_logistic,
-                partial(training.fit_forest, settings),
-                partial(selection.cross_validate_forest, training, examples, settings),
-            )
+        training = training_set(training_rows(examples), features)
+        logistic, forest, *tallies = run_concurrently(
+            version.spark,
+            training.fit_logistic,
+            partial(training.fit_forest, settings),
+            *selection.fold_trials(training, settings),
+            limit=settings.parallelism,
+        )
+        folds = selection.score_folds(tallies, examples)
         models = {"logistic": logistic, "forest": forest}
         predictions = selection.predict_held_out(examples, models)
         stored = _publish(version, models, predictions=predictions, cross_validation=folds)
@@ -62,8 +65,7 @@ def train_forest(
     """Publish the served ``forest``, its ``feature_importance`` and, if wanted, ``predictions``."""
     with new_version(attempts.sparkSession, model_dir) as version:
         examples = prepare_examples(attempts, fees, version)
-        with training_set(training_rows(examples), features) as training:
-            forest = training.fit_forest(settings)
+        forest = training_set(training_rows(examples), features).fit_forest(settings)
         models = {"forest": forest}
         tables = {"feature_importance": forest.importances(attempts.sparkSession)}
         if predict_held_out:
@@ -82,9 +84,9 @@ def cross_validate_forest(
     """Publish the ``cross_validation`` of forest settings, without keeping a model."""
     with new_version(attempts.sparkSession, output_dir) as version:
         examples = prepare_examples(attempts, fees, version)
-        with training_set(training_rows(examples), features) as training:
-            folds = selection.cross_validate_forest(training, examples, settings)
-        version.write("cross_validation", folds)
+        trials = selection.fold_trials(training_set(training_rows(examples), features), settings)
+        tallies = run_concurrently(version.spark, *trials, limit=settings.parallelism)
+        version.write("cross_validation", selection.score_folds(tallies, examples))
     return version
 
 
@@ -99,8 +101,8 @@ def tune_forest(
     """Publish the ``forest`` whose depth does best on validation rows, and all ``depth_trials``."""
     with new_version(attempts.sparkSession, model_dir) as version:
         examples = prepare_examples(attempts, fees, version)
-        with training_set(training_rows(examples), features) as training:
-            forest, trials = selection.choose_forest_depth(training, examples, settings, depths)
+        training = training_set(training_rows(examples), features)
+        forest, trials = selection.choose_forest_depth(training, examples, settings, depths)
         _publish(version, {"forest": forest}, depth_trials=trials)
     return version
 
@@ -109,8 +111,7 @@ def train_baseline(attempts: DataFrame, fees: DataFrame, model_dir: str) -> Vers
     """Publish a ``logistic`` model of the whole history, and its ``coefficients`` as a table."""
     spark = attempts.sparkSession
     with new_version(spark, model_dir) as version:
-        with training_set(prepare_examples(attempts, fees, version)) as training:
-            logistic = training.fit_logistic()
+        logistic = training_set(prepare_examples(attempts, fees, version)).fit_logistic()
         _publish(version, {"logistic": logistic}, coefficients=logistic.coefficients(spark))
     return version
 

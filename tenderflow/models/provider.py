@@ -6,8 +6,7 @@ train on ``FEATURES_WITHOUT_FEE`` or see ``tenderflow.models.success``.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -26,30 +25,29 @@ from pyspark.sql import functions as F
 
 from tenderflow.models.scaling import SCALED_PREFIX, fit_scaler
 from tenderflow.operators.features import MODEL_FEATURES
-from tenderflow.operators.splits import SEED, dealt_out
-from tenderflow.session import cached, run_concurrently
+from tenderflow.operators.splits import SEED, training_sample
+from tenderflow.session import run_concurrently
 
 LOGISTIC_MAX_ITERATIONS = 1000
 
-# Provider names become literals of the model, so there is a limit to their number.
-MAX_PROVIDERS = 100
-
-# A growing forest keeps about 2 kB per row, which limits the rows of a task and of parallel fits.
-_MIN_TASKS = 8
-_MIN_ROWS_PER_TASK = 5_000
-_MAX_ROWS_PER_TASK = 250_000
-_MAX_ROWS_SIDE_BY_SIDE = 2_500_000
-
 _MANY_VALUED = ("amount", "hour_of_day", "day_of_week", "retry_count", "time_since_first_attempt")
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """A random forest of Gini trees on bootstrap samples. MLlib allows a depth of up to 30."""
+    """A random forest of Gini trees on bootstrap samples. MLlib allows a depth of up to 30.
+
+    A growing forest keeps about 2 kB per row, so it learns from a sample of at most
+    ``max_training_rows``, spread over ``tasks``. Scaling, labels, predictions and fold counts still
+    cover all rows. A job with several models fits ``parallelism`` of them at a time.
+    """
 
     trees: int = 100
     max_depth: int = 10
     seed: int = SEED
+    max_training_rows: int = 200_000
+    tasks: int = 8
+    parallelism: int = 4
 
 
 @dataclass(frozen=True)
@@ -123,7 +121,7 @@ class ProviderModel:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Scaled, labelled and cached training rows, from which any number of models can learn."""
+    """Scaled and labelled training rows, from which any number of models can learn."""
 
     rows: DataFrame
     row_count: int
@@ -131,11 +129,6 @@ class TrainingSet:
     providers: list[str]
     preparation: Sequence[Transformer]
 
-    def side_by_side(self, *fits: Callable[[], object]) -> list:
-        """Run fits at once on a small set. On a large one, a single fit fills the cluster."""
-        limit = max(_MAX_ROWS_SIDE_BY_SIDE // self.row_count, 1)
-        return run_concurrently(self.rows.sparkSession, *fits, limit=limit)
-
     def fit_logistic(self) -> ProviderModel:
         """The baseline: multinomial log loss summed over rows, plus half the squared weights."""
         if len(self.providers) < 2:
@@ -147,9 +140,7 @@ class TrainingSet:
             standardization=False,
             maxIter=LOGISTIC_MAX_ITERATIONS,
         )
-        # An iteration costs little per row, so it runs best in as few tasks as will hold the rows.
-        tasks = math.ceil(self.row_count / _MAX_ROWS_PER_TASK)
-        return self._fit(logistic, self.rows.coalesce(tasks))
+        return self._fit(logistic, self.rows)
 
     def fit_forest(
         self, settings: ForestSettings = ForestSettings(), only: Column | None = None
@@ -166,7 +157,9 @@ class TrainingSet:
             cacheNodeIds=True,
             checkpointInterval=20,
         )
-        return self._fit(forest, self.rows if only is None else self.rows.where(only))
+        rows = self.rows if only is None else self.rows.where(only)
+        bounds = (settings.max_training_rows, settings.tasks, settings.seed)
+        return self._fit(forest, training_sample(rows, self.row_count, *bounds))
 
     def _fit(self, classifier: Classifier, rows: DataFrame) -> ProviderModel:
         names = IndexToString(
@@ -175,20 +168,18 @@ class TrainingSet:
         return ProviderModel(PipelineModel([*self.preparation, classifier.fit(rows), names]))
 
 
-@contextmanager
-def training_set(
-    rows: DataFrame, features: Sequence[str] = MODEL_FEATURES
-) -> Iterator[TrainingSet]:
-    """Learn scaling and labels from stored ``rows`` and keep them ready for the block's fits."""
+def training_set(rows: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> TrainingSet:
+    """Learn scaling and labels from stored ``rows``.
+
+    The labels are collected. Only attempts with a fee are examples, so the schedule bounds them.
+    """
     per_provider, scaler = run_concurrently(
         rows.sparkSession,
-        lambda: rows.groupBy("psp").count().orderBy("psp").take(MAX_PROVIDERS + 1),
+        lambda: sorted(rows.groupBy("psp").count().collect()),
         lambda: fit_scaler(rows, features),
     )
     if not per_provider:
         raise ValueError("There are no attempts with all features to train on")
-    if len(per_provider) > MAX_PROVIDERS:
-        raise ValueError(f"A classifier tells at most {MAX_PROVIDERS} providers apart")
     providers = [psp for psp, _ in per_provider]
     row_count = sum(count for _, count in per_provider)
 
@@ -196,14 +187,6 @@ def training_set(
     preparation = [scaler, VectorAssembler(inputCols=scaled, outputCol="features")]
     label = (F.array_position(F.lit(providers), F.col("psp")) - 1).cast("double")
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(providers), 2)}}
-
-    # Bootstrap samples follow partition and row order. Deriving both from the data alone gives the
-    # same forest on any cluster, and rebuilds a lost partition with the samples that it had.
-    tasks = max(
-        min(math.ceil(row_count / _MIN_ROWS_PER_TASK), _MIN_TASKS),
-        math.ceil(row_count / _MAX_ROWS_PER_TASK),
-    )
-    prepared = PipelineModel(preparation).transform(dealt_out(rows, tasks))
-    labelled = prepared.select("features", "deal_no", label.alias("label", metadata=classes))
-    with cached(labelled):
-        yield TrainingSet(labelled, row_count, features, providers, preparation)
+    prepared = PipelineModel(preparation).transform(rows)
+    labelled = prepared.select("row_id", "features", label.alias("label", metadata=classes))
+    return TrainingSet(labelled, row_count, features, providers, preparation)

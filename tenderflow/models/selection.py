@@ -1,6 +1,6 @@
 """Judging provider models on rows that they did not learn from."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tenderflow.functions.costs import FEE_WEIGHT, fee_adjusted
 from tenderflow.models.provider import ForestSettings, ProviderModel, TrainingSet
 from tenderflow.operators.splits import fold_number, held_out_rows, training_rows
+from tenderflow.session import run_concurrently
 
 FOLDS = 5
 CANDIDATE_DEPTHS = (5, 10, 15)
@@ -40,17 +41,10 @@ def judge_held_out(predictions: DataFrame, model_names: Sequence[str]) -> DataFr
     )
 
 
-def cross_validate_forest(
-    training: TrainingSet,
-    examples: DataFrame,
-    settings: ForestSettings = ForestSettings(),
-    folds: int = FOLDS,
-    fee_weight: float = FEE_WEIGHT,
-) -> DataFrame:
-    """One row per stratified fold of the ``training`` set of ``examples``, with its score.
-
-    The score charges for the mean fee of all training rows, so that lowers every fold alike.
-    """
+def fold_trials(
+    training: TrainingSet, settings: ForestSettings = ForestSettings(), folds: int = FOLDS
+) -> list[Callable[[], dict]]:
+    """One action per fold, which fits a forest on the others and counts its right predictions."""
 
     def try_fold(fold_no: int) -> dict:
         in_fold = fold_number(folds) == fold_no
@@ -61,7 +55,16 @@ def cross_validate_forest(
         )
         return {"fold_no": fold_no, **tally.first().asDict()}
 
-    tallies = training.side_by_side(*(partial(try_fold, no) for no in range(1, folds + 1)))
+    return [partial(try_fold, fold_no) for fold_no in range(1, folds + 1)]
+
+
+def score_folds(
+    tallies: Sequence[dict], examples: DataFrame, fee_weight: float = FEE_WEIGHT
+) -> DataFrame:
+    """One row per result of ``fold_trials``, with its score.
+
+    The score charges for the mean fee of all training rows, so that lowers every fold alike.
+    """
     mean_fee = training_rows(examples).agg(F.avg("transaction_fee")).scalar()
     return (
         examples.sparkSession.createDataFrame(pa.Table.from_pylist(tallies))
@@ -93,7 +96,8 @@ def choose_forest_depth(
         forest = training.fit_forest(replace(settings, max_depth=depth))
         return forest, accuracy(forest, "validation")
 
-    trials = training.side_by_side(*(partial(try_depth, depth) for depth in depths))
+    fits = (partial(try_depth, depth) for depth in depths)
+    trials = run_concurrently(examples.sparkSession, *fits, limit=settings.parallelism)
     forests, accuracies = zip(*trials)
     best = min(range(len(depths)), key=lambda trial: (-(accuracies[trial] or 0), depths[trial]))
     tried = {

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tenderflow.functions.clock import clock_features
 from tenderflow.functions.costs import FEE_WEIGHT, expected_fee, fee_adjusted
-from tenderflow.models.provider import MAX_PROVIDERS
 from tenderflow.operators.shaping import where_filled
 from tenderflow.operators.splits import with_split
 from tenderflow.session import broadcast_if_small, materialize
@@ -111,17 +110,13 @@ def score_providers(
 ) -> DataFrame:
     """Score every listed provider for each request by chance of success less expected fee.
 
-    ``chosen`` marks each request's best provider; ties go to the smaller name.
+    ``chosen`` marks each request's best provider; ties go to the smaller name. Requests that are
+    partitioned by id, as deduplication leaves them, are not shuffled again.
     """
-    schedule = fees.take(MAX_PROVIDERS + 1)
-    if not 0 < len(schedule) <= MAX_PROVIDERS:
-        raise ValueError(f"Routing needs a fee schedule of 1 to {MAX_PROVIDERS} providers")
-    offers = [
-        F.struct(*(F.lit(row[name]).alias(name) for name in fees.columns)) for row in schedule
-    ]
-    options = requests.withColumns(clock_features(F.col("received_at"))).select(
-        "*", F.inline(F.array(*offers))
-    )
+    if fees.isEmpty():
+        raise ValueError("Routing needs a fee schedule with at least one provider")
+    timed = requests.withColumns(clock_features(F.col("received_at")))
+    options = timed.crossJoin(broadcast_if_small(fees))
 
     chance = F.col("success_probability")
     best_first = Window.partitionBy("request_id").orderBy(F.desc("score"), "psp")

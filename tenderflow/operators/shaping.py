@@ -52,10 +52,12 @@ def where_filled(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 
-def evaluated_once(rows: DataFrame) -> DataFrame:
+def evaluated_once(rows: DataFrame, *keys: str) -> DataFrame:
     """Keep later filters above the costly projections of ``rows``.
 
     A filter that is pushed below a parser repeats the parse for each column that it mentions.
     Filters are never pushed through a generator, and a one-row generator changes nothing else.
+    The ``keys`` bypass it, so that Spark remembers a partitioning by them.
     """
-    return rows.selectExpr("inline(array(struct(*)))")
+    others = [name for name in rows.columns if name not in keys]
+    return rows.select(*keys, F.inline(F.array(F.struct(*others))))

@@ -27,21 +27,24 @@ def held_out_rows(examples: DataFrame) -> DataFrame:
     return examples.where(F.col("split_name") != "train")
 
 
-def dealt_out(examples: DataFrame, partitions: int, seed: int = SEED) -> DataFrame:
-    """Spread ``examples`` evenly, to a partition and a place in it that only ``row_id`` decides.
+def training_sample(
+    examples: DataFrame, row_count: int, max_rows: int, partitions: int, seed: int = SEED
+) -> DataFrame:
+    """At most ``max_rows`` of about ``row_count`` examples, drawn by a hash of ``row_id``.
 
-    Each partition numbers every provider's rows in a seeded random order, for ``fold_number``.
+    The hash also decides each row's partition and its place there. Bootstrap samples follow both,
+    so a forest is the same on any cluster, and a lost partition is rebuilt as it was.
     """
-    draw = F.xxhash64(F.lit(seed), F.lit("deal"), "row_id")
-    drawn = examples.withColumns({"draw": draw, "hand": F.pmod(draw, partitions).cast("int")})
-    shuffled = Window.partitionBy("hand", "psp").orderBy("draw", "row_id")
-    return (
-        drawn.repartitionById(partitions, "hand")
-        .withColumn("deal_no", F.row_number().over(shuffled) + F.col("hand"))
-        .drop("draw", "hand")
-    )
-
-
-def fold_number(folds: int) -> Column:
-    """The stratified fold, from 1, of a row that was ``dealt_out``."""
-    return F.col("deal_no") % folds + 1
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit("deal"), "row_id"), 1)
+    drawn = examples.withColumns({"draw": draw, "hand": (draw % partitions).cast("int")})
+    # Little more than the sample is shuffled; the exact cut is made afterwards.
+    thinned = drawn.where(F.col("draw") / float(2**63) < (1.3 * max_rows + 100) / row_count)
+    place = F.row_number().over(Window.partitionBy("hand").orderBy("draw", "row_id")) - 1
+    dealt = thinned.repartitionById(partitions, "hand").withColumn("place", place.cast("long"))
+    is_kept = F.col("place") * partitions + F.col("hand") < max_rows
+    return dealt.where(is_kept).select(*examples.columns)
+
+
+def fold_number(folds: int, seed: int = SEED) -> Column:
+    """A row's fold, from 1. It follows from ``row_id`` alone, so every provider spreads evenly."""
+    return F.pmod(F.xxhash64(F.lit(seed), F.lit("fold"), "row_id"), folds) + 1

@@ -97,7 +97,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
             *(f"if(status = 'accepted', {name}, NULL) AS {name}" for name in values),
             "if(status = 'accepted', NULL, request_body) AS request_body",
         )
-        .transform(evaluated_once)
+        .transform(evaluated_once, "request_id")
     )
 
 
@@ -117,7 +117,7 @@ def _with_members(requests: DataFrame) -> DataFrame:
     members = ", ".join(f"parts[0].`{_STRING_MARK}{known[name]}` AS {name}" for name in known)
     is_one_object = "broken IS NULL AND get(parts, 0) IS NOT NULL AND get(parts, 1).is_end"
     return (
-        evaluated_once(parsed)
+        evaluated_once(parsed, "request_id")
         .select(*requests.columns, "parsed.*")
         .withColumn("members", F.expr(f"if({is_one_object}, struct({members}), NULL)"))
     )

@@ -219,13 +219,12 @@ def test_the_feature_stage_is_saved_with_its_fees(attempts, tmp_path):
 
 
 def test_the_evaluator_serves_mllib_cross_validation(spark, usable):
-    with training_set(spark.createDataFrame(usable)) as examples:
-        validator = CrossValidator(
-            estimator=DecisionTreeClassifier(maxDepth=0),
-            estimatorParamMaps=[{}],
-            evaluator=FeeAdjustedEvaluator(mean_fee=2.75),
-            numFolds=2,
-        )
-        (score,) = validator.fit(examples.rows).avgMetrics
+    validator = CrossValidator(
+        estimator=DecisionTreeClassifier(maxDepth=0),
+        estimatorParamMaps=[{}],
+        evaluator=FeeAdjustedEvaluator(mean_fee=2.75),
+        numFolds=2,
+    )
+    (score,) = validator.fit(training_set(spark.createDataFrame(usable)).rows).avgMetrics
     majority_share = usable.to_pandas().psp.value_counts(normalize=True).max()
     assert score == pytest.approx(majority_share - 0.275, abs=0.005)

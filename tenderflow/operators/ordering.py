@@ -22,7 +22,8 @@ from tenderflow.session import shuffle_width
 
 SLICE = "slice_no"
 
-# There is one slice per shuffle partition, as far as these limits allow.
+# There is one slice per shuffle partition, as far as these limits allow. A session overrides them
+# with spark.tenderflow.slices.minRows, .maxRows and .maxCount. The count of slices prevails.
 MIN_ROWS_PER_SLICE = 5_000
 MAX_ROWS_PER_SLICE = 10_000_000
 MAX_SLICES = 50_000
@@ -33,7 +34,6 @@ Running = Mapping[str, Callable[[str], Column]]
 _KEY = "slice_key"
 _IS_OPENING = "is_opening"
 _SAMPLE_PER_SLICE = 200
-_MAX_SAMPLE = 20 * MAX_SLICES
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -57,10 +57,13 @@ class Slices:
         self._key = F.struct(*fields, *(name for name in carried if name not in order))
         self._reverse = reverse
 
-        count = rows.count()
-        width = max(shuffle_width(rows.sparkSession), count // MAX_ROWS_PER_SLICE)
-        width = min(width, count // MIN_ROWS_PER_SLICE + 1, MAX_SLICES)
-        sample_size = min(width * _SAMPLE_PER_SLICE, _MAX_SAMPLE)
+        def limit(name: str, default: int) -> int:
+            return int(rows.sparkSession.conf.get(f"spark.tenderflow.slices.{name}", str(default)))
+
+        count, max_slices = rows.count(), limit("maxCount", MAX_SLICES)
+        width = max(shuffle_width(rows.sparkSession), count // limit("maxRows", MAX_ROWS_PER_SLICE))
+        width = min(width, count // limit("minRows", MIN_ROWS_PER_SLICE) + 1, max_slices)
+        sample_size = min(width, max_slices // 10 + 1) * _SAMPLE_PER_SLICE
         sample = rows.sample(fraction=sample_size / max(count, sample_size), seed=0)
         keys = sample.agg(F.sort_array(F.collect_list(self._key), asc=not reverse).alias("keys"))
 

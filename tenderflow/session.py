@@ -34,12 +34,6 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def on_all_cores(scan: DataFrame, id_column: str) -> DataFrame:
-    """Before costly work per row, spread a scan so small that it would leave cores idle."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, id_column) if scan.rdd.getNumPartitions() < cores else scan
-
-
 def resolve(spark: SparkSession, location: str):
     """The Hadoop file system and path of a location, so that any store Spark can write works."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))

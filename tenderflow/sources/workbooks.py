@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from tenderflow.functions.clock import parse_time
 from tenderflow.operators.ordering import with_position
 from tenderflow.schemas import ATTEMPT_COLUMNS
-from tenderflow.session import broadcast_if_small, materialize, on_all_cores
+from tenderflow.session import broadcast_if_small, materialize, shuffle_width
 from tenderflow.sources import xlsx
 
 # The unpacking code travels with the tasks, so executors need not have this package installed.
@@ -77,7 +77,9 @@ def decode_workbooks(workbooks: DataFrame) -> DataFrame:
             for index in range(batch.num_rows):
                 yield from unpack_file(batch.slice(index, 1).to_pylist()[0])
 
-    files = on_all_cores(workbooks.select("file_id", "file_name", "file_bytes"), "file_id")
+    # Unpacking costs far more than moving the packed bytes, so the files are always spread first.
+    files = workbooks.select("file_id", "file_name", "file_bytes")
+    files = files.repartition(shuffle_width(files.sparkSession), "file_id")
     cell = {name: F.get("cells", index) for index, name in enumerate(ATTEMPT_COLUMNS)}
     return files.mapInArrow(unpack, schema).select(
         "file_id",

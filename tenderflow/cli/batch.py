@@ -17,9 +17,9 @@ def convert_workbooks(workbooks, output):
     return ingest.convert_workbooks(workbooks, output)
 
 
-def load_exports(exports, output):
+def load_exports(spark, exports, time_formats, output):
     """Load overlapping CSV exports into one validated table, and quarantine bad lines."""
-    return ingest.load_exports(exports, output)
+    return ingest.load_export_files(spark, exports, output, time_formats)
 
 
 def load_requests(requests, output):

@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tenderflow import schemas
+from tenderflow.functions.clock import TIME_FORMAT
 from tenderflow.functions.costs import FEE_WEIGHT
-from tenderflow.jobs.ingest import load_for_job
+from tenderflow.jobs.ingest import load_export_files
 from tenderflow.models.provider import ForestSettings
 from tenderflow.models.selection import CANDIDATE_DEPTHS
 from tenderflow.models.serving import RequestRules
 from tenderflow.operators.features import FEATURES_WITHOUT_FEE, MODEL_FEATURES
 from tenderflow.operators.fees import fee_schedule
 from tenderflow.operators.updates import with_precedence
-from tenderflow.sources.csv_exports import read_export_lines, watch_export_files
+from tenderflow.sources.csv_exports import watch_export_files
 from tenderflow.sources.requests import read_request_lines, watch_request_lines
 from tenderflow.sources.tables import watch_parquet
 from tenderflow.sources.versions import find_current_version
@@ -47,6 +48,13 @@ _TEXTS = {
 _SETTINGS = {
     "spark": {},
     "fees": {"--fees": {"help": "Parquet fee schedule to use instead of the built-in one"}},
+    "time_formats": {
+        "--time-formats": {
+            "nargs": "+",
+            "default": [TIME_FORMAT],
+            "help": "accepted layouts of times, made of yyyy, MM, dd, HH, mm and ss",
+        }
+    },
     "fee_weight": {
         "--fee-weight": {"type": float, "default": FEE_WEIGHT, "help": "charge per unit of fee"}
     },
@@ -119,12 +127,11 @@ class Inputs:
     def workbooks(self) -> DataFrame:
         return read_workbooks(self.session, self.given.workbooks)
 
-    def exports(self) -> DataFrame:
-        return read_export_lines(self.session, self._locate(self.given.exports, "csv"))
-
     def attempts(self) -> DataFrame:
         if self.given.exports:
-            return load_for_job(self.exports(), self.given.output)
+            folder = f"{self.given.output}/loaded"
+            loaded = load_export_files(self.session, self.given.exports, folder)
+            return loaded.read("attempts").select(*schemas.ATTEMPT_COLUMNS)
         return self.stored().select(*schemas.ATTEMPT_COLUMNS)
 
     def stored(self) -> DataFrame:

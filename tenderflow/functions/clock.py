@@ -4,15 +4,31 @@ Payment times have no zone. ``date_trunc`` and ``timestamp_diff`` pass such valu
 session's zone and shift them at daylight-saving changes, so the expressions here avoid both.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 _TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
-
-
-def parse_time(text: Column) -> Column:
-    """A real calendar time written exactly as ``TIME_FORMAT``; null for any other text."""
+_TIME_FIELD = re.compile("(yyyy|MM|dd|HH|mm|ss)")
+
+
+def parse_time(text: Column, layout: str = TIME_FORMAT) -> Column:
+    """A real calendar time written exactly in ``layout``; null for any other text.
+
+    A layout holds ``yyyy``, ``MM`` and ``dd``, and any of ``HH``, ``mm`` and ``ss``. All else in it
+    stands for itself, with or without single quotes around it.
+    """
+    if layout != TIME_FORMAT:
+        parts = _TIME_FIELD.split(layout.replace("'", ""))
+        fields = parts[1::2]
+        if not {"yyyy", "MM", "dd"} <= set(fields) or len(set(fields)) < len(fields):
+            raise ValueError(f"The time layout {layout} needs yyyy, MM and dd, and no field twice")
+        pattern = "".join(rf"(\d{{{len(p)}}})" if p in fields else re.escape(p) for p in parts)
+        groups = {name: f"${no}" for no, name in enumerate(fields, start=1)}
+        standard = _TIME_FIELD.sub(lambda field: groups.get(field[0], "00"), TIME_FORMAT)
+        text = F.when(text.rlike(rf"\A{pattern}\z"), F.regexp_replace(text, pattern, standard))
     return F.when(text.rlike(_TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 

@@ -15,12 +15,14 @@ def convert_workbooks_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.read("sheet_rows")
 
 
-SPLIT_LINES_SQL = r"""
-SELECT *, CASE WHEN is_data AND regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^,"]*),){8}')
+_FIELD = """("([^"]|"")*"|[^,"]+("[^,"]*"[^,"]*)*|),"""
+
+SPLIT_LINES_SQL = f"""
+SELECT *, CASE WHEN is_data AND regexp_full_match(line_text || ',', '({_FIELD}){{8}}')
           THEN [CASE WHEN text NOT IN ('', 'NA', 'NaN', 'NULL') THEN text END
                 FOR text IN [
                     CASE WHEN raw[1] = '"' THEN replace(raw[2:-2], '""', '"') ELSE raw END
-                    FOR raw IN regexp_extract_all(line_text || ',', '("([^"]|"")*"|[^,"]*),', 1)]]
+                    FOR raw IN regexp_extract_all(line_text || ',', '{_FIELD}', 1)]]
           END AS f
 FROM (SELECT *, line_no <> 1 AND coalesce(line_text, '') <> '' AS is_data FROM export_lines)
 """

@@ -34,7 +34,7 @@ class ExportLoader:
 
     def _load(self, lines: DataFrame, batch_id: int) -> None:
         if "line_id" not in lines.columns:
-            lines = csv_exports.number_lines(lines, batch_id * _LINE_IDS_PER_BATCH)
+            lines = csv_exports.as_export_lines(lines, batch_id * _LINE_IDS_PER_BATCH)
         with cached(csv_exports.check_lines(lines)) as checked:
             self.rejected_lines.commit(batch_id, csv_exports.rejected_lines(checked))
             self.attempts.commit(batch_id, csv_exports.loaded_attempts(checked))

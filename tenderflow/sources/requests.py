@@ -3,8 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenderflow.functions.json_limits import within_parser_limits
 from tenderflow.operators.shaping import evaluated_once
+from tenderflow.schemas import REQUESTS
 from tenderflow.sources.tables import MAX_BYTES_PER_BATCH
+from tenderflow.sources.text_lines import number_lines, with_file_split
 
 # The members that a request must have, by the column that each fills.
 REQUIRED_MEMBERS = {
@@ -28,31 +31,35 @@ _STRING_MARK = "s"
 
 def read_request_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read files with one JSON request per line; see ``_as_requests``."""
-    return _as_requests(spark.read.text(path))
+    return _as_requests(number_lines(with_file_split(spark.read.text(path))))
 
 
 def watch_request_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream files with one JSON request per line as they arrive."""
+    """Stream files with one JSON request per line as they arrive.
+
+    A stream can count lines only within a row, so each file is read whole, by one task.
+    """
     reader = spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
-    return _as_requests(reader.text(folder))
+    files = with_file_split(reader.text(folder, wholetext=True))
+    texts = F.split(F.ltrim("line_text", F.lit("\ufeff")), r"\r\n|\r|\n")
+    lines = files.select("delivered_at", "file_name", F.posexplode(texts).alias("at", "line_text"))
+    return _as_requests(lines.withColumn("line_no", F.col("at").cast("long") + 1))
 
 
-def _as_requests(text: DataFrame) -> DataFrame:
+def _as_requests(lines: DataFrame) -> DataFrame:
     """Take each line as a body whose members ``request_id`` and ``received_at`` identify it.
 
-    A line without a readable id gets a negative one made from its file and text, so that it is
-    still answered or quarantined. A line without a time counts as received when its file was.
+    A line without a readable id gets a negative one made from its file and line number, so equal
+    lines are each answered. A line without a time counts as received when its file was.
     """
-    line = F.col("value")
-    envelope = F.from_json(line, "request_id string, received_at string")
-    stand_in_id = F.xxhash64("_metadata.file_path", line).bitwiseOR(-(2**63))
-    file_time = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    received_at = F.coalesce(envelope["received_at"].try_cast("timestamp_ntz"), file_time)
-    return text.where(F.trim(line) != "").select(
-        F.coalesce(envelope["request_id"].try_cast("long"), stand_in_id).alias("request_id"),
-        received_at.alias("received_at"),
-        line.alias("request_body"),
-    )
+    line = F.col("line_text")
+    envelope = F.from_json(within_parser_limits(line), "request_id string, received_at string")
+    stand_in_id = F.xxhash64("file_name", "line_no").bitwiseOR(-(2**63))
+    file_time = F.col("delivered_at").cast("timestamp_ntz")
+    request_id = F.coalesce(F.col("envelope.request_id").try_cast("long"), stand_in_id)
+    received_at = F.coalesce(F.col("envelope.received_at").try_cast("timestamp_ntz"), file_time)
+    requests = lines.where(F.trim(line) != "").withColumn("envelope", envelope)
+    return requests.select(request_id, received_at, line).toDF(*REQUESTS.names)
 
 
 def distinct_requests(deliveries: DataFrame) -> DataFrame:
@@ -110,10 +117,13 @@ def _with_members(requests: DataFrame) -> DataFrame:
     """
     known = REQUIRED_MEMBERS | {"named_psp": PROVIDER_MEMBER}
     marked = F.regexp_replace("request_body", _JSON_STRING, f'"{_STRING_MARK}$1')
-    wrapped = F.concat(F.lit('{"parts":['), marked, F.lit(',{"is_end":true}]}'))
+    readable = within_parser_limits(F.col("marked"))
+    wrapped = F.concat(F.lit('{"parts":['), readable, F.lit(',{"is_end":true}]}'))
     fields = ", ".join(f"`{_STRING_MARK}{member}`: string" for member in known.values())
     schema = f"parts array<struct<{fields}, is_end: boolean>>, broken string"
-    parsed = requests.withColumn("parsed", F.from_json(wrapped, schema, _STANDARD_JSON))
+    parsed = requests.withColumn("marked", marked).select(
+        *requests.columns, F.from_json(wrapped, schema, _STANDARD_JSON).alias("parsed")
+    )
     members = ", ".join(f"parts[0].`{_STRING_MARK}{known[name]}` AS {name}" for name in known)
     is_one_object = "broken IS NULL AND get(parts, 0) IS NOT NULL AND get(parts, 1).is_end"
     return (

@@ -153,5 +153,5 @@ def evaluate_suggestions(suggestions, attempts, fees, output):
 
 
 def run_all(workbooks, fees, requests, forest, output):
-    """Convert, preprocess, train and answer in turn. Run it again to resume after a stop."""
+    """Convert, preprocess, train and answer in turn. A rerun does only what is missing or stale."""
     end_to_end.run_all(workbooks, fees, requests, output, forest).groupBy("status").count().show()

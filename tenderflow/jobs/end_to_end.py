@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from functools import partial
+from posixpath import basename
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tenderflow.jobs.scoring import recommend
 from tenderflow.jobs.training import train_provider_models
 from tenderflow.models.provider import ForestSettings
 from tenderflow.sources.csv_exports import read_attempts_csv
-from tenderflow.sources.versions import Version, current_version, find_current_version, publish
+from tenderflow.sources.versions import Version, find_current_version, origin_mark, publish
 
 
 def run_all(
@@ -24,25 +25,32 @@ def run_all(
 ) -> DataFrame:
     """Convert, preprocess, train and answer; return each request's ``status`` and answer.
 
-    Every stage publishes into its own folder below ``run_dir``. A second call with the same
-    ``run_dir`` skips the published stages, so it resumes a run that was stopped.
+    Every stage publishes into its own folder below ``run_dir``, marked with its inputs and
+    settings. A second call skips the stages whose mark still fits, so it resumes a stopped run.
+    Where something differs, that stage is done again, and so are all that read its output.
     """
     spark = workbooks.sparkSession
 
-    def stage(name: str, job: Callable[[str], object]) -> Version:
-        folder = f"{run_dir}/{name}"
-        if find_current_version(spark, folder) is None:
-            job(folder)
-        return current_version(spark, folder)
+    def stage(name: str, job: Callable[[str], Version], *inputs: object) -> Version:
+        folder, origin = f"{run_dir}/{name}", origin_mark(*inputs)
+        version = find_current_version(spark, folder)
+        if version is None or not version.has(origin):
+            version = job(folder)
+            version.mark(origin)
+        return version
 
-    def load_csv(folder: str) -> None:
-        publish(folder, attempts=read_attempts_csv(spark, converted.location("csv")))
+    def load_csv(folder: str) -> Version:
+        return publish(folder, attempts=read_attempts_csv(spark, converted.location("csv")))
 
-    converted = stage("converted", partial(convert_workbooks, workbooks, latest_only=True))
-    attempts = stage("loaded", load_csv).read("attempts")
-    stage("preprocessor", partial(fit_preprocessor, attempts, fees))
-    models = stage("models", partial(train_provider_models, attempts, fees, settings=settings))
-    answers = stage("answers", partial(recommend, requests, f"{run_dir}/models"))
+    convert = partial(convert_workbooks, workbooks, latest_only=True)
+    converted = stage("converted", convert, _checksum(workbooks))
+    loaded = stage("loaded", load_csv, basename(converted.path))
+    attempts, priced = loaded.read("attempts"), (basename(loaded.path), _checksum(fees))
+    stage("preprocessor", partial(fit_preprocessor, attempts, fees), priced)
+    train = partial(train_provider_models, attempts, fees, settings=settings)
+    models = stage("models", train, priced, settings)
+    answer = partial(recommend, requests, f"{run_dir}/models")
+    answers = stage("answers", answer, basename(models.path), _checksum(requests))
 
     answered = answers.read("recommendations").withColumn("status", F.lit("accepted"))
     rejected = answers.read("rejected_requests").withColumnRenamed("reason", "status")
@@ -50,3 +58,8 @@ def run_all(
     return answered.unionByName(rejected, allowMissingColumns=True).select(
         "request_id", "status", usable_attempts.alias("usable_attempts"), "recommended_psp"
     )
+
+
+def _checksum(rows: DataFrame) -> tuple:
+    """Tells tables apart by their content, whatever its order. It costs one scan."""
+    return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first())

@@ -6,6 +6,7 @@ one step, a stopped run leaves the previous output in force, and a job may read
 is replacing. Nothing is renamed or deleted, which makes this safe on object stores too.
 """
 
+import hashlib
 import re
 import uuid
 from collections.abc import Iterator, Sequence
@@ -52,9 +53,23 @@ class Version:
         writes = (partial(self.write, name, rows) for name, rows in tables.items())
         return dict(zip(tables, run_concurrently(self.spark, *writes)))
 
+    def has(self, name: str) -> bool:
+        """Whether this version holds a table, model or mark of that name."""
+        file_system, path = resolve(self.spark, self.location(name))
+        return file_system.exists(path)
+
+    def mark(self, name: str) -> None:
+        """Leave an empty file, which ``has`` then finds."""
+        file_system, path = resolve(self.spark, self.location(name))
+        file_system.create(path, False).close()
+
     def is_published(self) -> bool:
-        file_system, marker = resolve(self.spark, self.location(_MARKER))
-        return file_system.exists(marker)
+        return self.has(_MARKER)
+
+
+def origin_mark(*inputs: object) -> str:
+    """The mark for a version that was made from ``inputs``, as their text shows them."""
+    return f"_FROM-{hashlib.sha256(repr(inputs).encode()).hexdigest()[:32]}"
 
 
 @contextmanager
@@ -64,8 +79,7 @@ def new_version(spark: SparkSession, folder: str, number: int | None = None) ->
         number = max((version.number for version in list_versions(spark, folder)), default=0) + 1
     version = Version(spark, f"{folder}/v{number:08d}-{uuid.uuid4().hex[:8]}", number)
     yield version
-    file_system, marker = resolve(spark, version.location(_MARKER))
-    file_system.create(marker, False).close()
+    version.mark(_MARKER)
 
 
 def publish(folder: str, **tables: DataFrame) -> Version:

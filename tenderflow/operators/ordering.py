@@ -92,9 +92,9 @@ class Slices:
         """Shuffle slice *n* to partition *n*. Windows and groups keyed by ``SLICE`` stay there."""
         return labelled.repartitionById(len(self._cuts) + 1, SLICE)
 
-    def cut_before(self, columns: Sequence[str]) -> Column:
-        """A struct of ``columns`` from the last row of the slice before the row's own."""
-        cut = F.get(self._literal(self._cuts), F.col(SLICE) - 1)
+    def last_row(self, columns: Sequence[str], slices_back: int) -> Column:
+        """A struct of ``columns`` from the cut that ends the row's slice, or an earlier one."""
+        cut = F.get(self._literal(self._cuts), F.col(SLICE) - slices_back)
         return F.struct(*(cut[name].alias(name) for name in columns))
 
     def _literal(self, cuts: Sequence[str]) -> Column:
@@ -126,8 +126,8 @@ def scan_in_order(
     # This window goes first: logged rows are nearly in time order, which makes its sort cheap.
     if previous:
         in_slice = Window.partitionBy(SLICE, _IS_OPENING).orderBy(*map(direction, order))
-        before = F.coalesce(F.lag(F.struct(*previous)).over(in_slice), slices.cut_before(previous))
-        rows = rows.withColumn("previous", before)
+        before = F.lag(F.struct(*previous)).over(in_slice)
+        rows = rows.withColumn("previous", F.coalesce(before, slices.last_row(previous, 1)))
     if running:
         so_far = (
             Window.partitionBy(*group, SLICE)

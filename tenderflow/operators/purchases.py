@@ -6,7 +6,7 @@ Unlike ``is_retry``, a purchase is not broken by other customers' payments in be
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderflow.functions.clock import seconds_between
@@ -16,6 +16,7 @@ from tenderflow.operators.ordering import SLICE, Slices, scan_in_order
 from tenderflow.operators.retries import RETRY_CAP, RETRY_GAP
 from tenderflow.operators.shaping import where_filled
 from tenderflow.schemas import PRICE, TIME_ORDER
+from tenderflow.session import materialize
 
 
 def chain_purchases(
@@ -23,10 +24,9 @@ def chain_purchases(
 ) -> DataFrame:
     """One row per purchase; ``paid_on_attempt`` counts from 1 and is null if none succeeded.
 
-    ``total_fee`` sums what the attempts cost by ``fees``. Attempts are first chained within even
-    slices of the table, and the pieces are then joined across slices. Pieces in a slice lie more
-    than ``gap`` apart, so the calendar rather than the traffic bounds the number of pieces of even
-    the busiest price.
+    ``total_fee`` sums what the attempts cost by ``fees``. Attempts are chained within even slices
+    of the table. Only the first and the last piece of a slice can go on in a neighbour, so only
+    those are shuffled again, however busy a price is.
     """
     slices = Slices(attempts, [*PRICE, *TIME_ORDER])
     timed, fee = slices.label(where_filled(attempts, "tmsp", *PRICE)), F.lit(0.0)
@@ -44,7 +44,17 @@ def chain_purchases(
         F.col("psp").alias("last_psp"),
         fee.alias("total_fee"),
     )
-    return _join_pieces(_join_pieces(singles, [*PRICE, SLICE], gap), PRICE, gap)
+
+    def touches_cut(slices_back: int) -> Column:
+        cut = slices.last_row([*PRICE, "tmsp"], slices_back)
+        is_near = (F.col("started_at") - cut["tmsp"] <= gap) & (cut["tmsp"] <= F.col("ended_at"))
+        return is_near & (cut.dropFields("tmsp") == F.struct(*PRICE))
+
+    at_edge = (touches_cut(1) | touches_cut(0)).eqNullSafe(True)
+    pieces = _join_pieces(singles, [*PRICE, SLICE], gap).withColumn("at_edge", at_edge)
+    pieces = materialize(pieces.drop(SLICE), "purchase-pieces")
+    stitched = _join_pieces(pieces.where("at_edge"), PRICE, gap)
+    return pieces.where("NOT at_edge").drop("at_edge").unionByName(stitched)
 
 
 def with_purchase_no(

@@ -83,9 +83,22 @@ def train(attempts, fees, features, forest, output):
     return training.train_provider_models(attempts, fees, output, features, forest)
 
 
-def train_forest(attempts, fees, features, forest, output):
+def train_forest(attempts, fees, features, forest, learn_categories, output):
     """Train and save only the served forest."""
-    return training.train_forest(attempts, fees, output, features, forest, predict_held_out=True)
+    return training.train_forest(
+        attempts,
+        fees,
+        output,
+        features,
+        forest,
+        predict_held_out=True,
+        learn_categories=learn_categories,
+    )
+
+
+def evaluate_models(attempts, fees, features, forest, output):
+    """Judge the baseline and the forest on held-out attempts, without keeping them."""
+    return training.evaluate_provider_models(attempts, fees, output, features, forest)
 
 
 def train_baseline(attempts, fees, output):

@@ -22,6 +22,7 @@ from tenderflow.sources.requests import read_request_lines, watch_request_lines
 from tenderflow.sources.tables import watch_parquet
 from tenderflow.sources.versions import find_current_version
 from tenderflow.sources.workbooks import read_workbooks
+from tenderflow.streaming.scoring import CORRECTIONS_PER_MODEL
 
 # Parameters that are one piece of text, mostly a location, with their help.
 _TEXTS = {
@@ -41,6 +42,7 @@ _TEXTS = {
     "output": "folder to publish into; a stream also keeps its progress there",
     "data": "folder that holds the input tables as <name>.parquet",
     "source": "output folder of a job or stream",
+    "as_of": "a time such as '2024-03-05 17:04:09'",
     "name": "name of the query or table",
 }
 
@@ -77,6 +79,16 @@ _SETTINGS = {
             "help": "models that are fitted at a time",
         },
     },
+    "learn_categories": {
+        "--learn-categories": {"action": "store_true", "help": "flag every country and card found"}
+    },
+    "retrain_every": {
+        "--retrain-every": {
+            "type": int,
+            "default": CORRECTIONS_PER_MODEL,
+            "help": "corrections between two trainings",
+        }
+    },
     "depths": {
         "--depths": {"type": int, "nargs": "+", "default": CANDIDATE_DEPTHS, "help": "those to try"}
     },

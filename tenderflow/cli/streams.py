@@ -57,7 +57,9 @@ def stream_recommend_with_latest(spark, requests_inbox, models, rules, interval,
     return scoring.LatestModelScorer(spark, output).start(requests_inbox, models, interval, rules)
 
 
-def stream_retrain(stored, updates_inbox, fees, forest, models, interval, output):
-    """Publish a new forest whenever corrections have arrived."""
+def stream_retrain(stored, updates_inbox, fees, forest, retrain_every, models, interval, output):
+    """Upsert corrections as they arrive, and publish a new forest when enough have come."""
     live = LiveAttempts(stored, output)
-    return scoring.retrain_on_corrections(updates_inbox, live, fees, models, interval, forest)
+    return scoring.retrain_on_corrections(
+        updates_inbox, live, fees, models, interval, forest, retrain_every
+    )

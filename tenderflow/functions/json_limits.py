@@ -30,7 +30,9 @@ def within_parser_limits(json: Column) -> Column:
         text, containers = state["text"], f"{_FLAT_ARRAY}|{_FLAT_OBJECT}"
         is_shrinking = (_brackets(text) > _MAX_BRACKETS) & (_brackets(text) < state["before"])
         flatter = _replace_outside_strings(text, containers, " true ")
-        return F.when(is_shrinking, _state(flatter, _brackets(text))).otherwise(_state(text, F.lit(0)))
+        return F.when(
+            is_shrinking, _state(flatter, _brackets(text))
+        ).otherwise(_state(text, F.lit(0)))
 
     def unless_done(state: Column, step: Column) -> Column:
         return F.when(state["before"] > 0, flatten_once(state, step)).otherwise(state)

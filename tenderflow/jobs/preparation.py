@@ -1,5 +1,7 @@
 """Jobs that ready attempts for modelling: ordering, encoding, splitting, imputing and scaling."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -82,13 +84,15 @@ def apply_preprocessor(attempts: DataFrame, model_dir: str) -> DataFrame:
     return Preprocessor.load(spark, path).transform(attempts)
 
 
-def prepare_examples(attempts: DataFrame, fees: DataFrame, version: Version) -> DataFrame:
-    """The attempts that have all model features, each with its split.
+def prepare_examples(
+    attempts: DataFrame, fees: DataFrame, version: Version, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The attempts that have all model features, each with its split and the columns to ``keep``.
 
     The others are listed in the ``version`` as ``set_aside``, beside the ``fees`` that applied.
     """
     derived = with_attempt_features(attempts, fees)
-    features = materialize(derived.select("row_id", "psp", *MODEL_FEATURES), "features")
+    features = materialize(derived.select("row_id", "psp", *keep, *MODEL_FEATURES), "features")
     set_aside = unusable_for_training(features).select("row_id", "psp", "missing_features")
     version.write_all(set_aside=set_aside, fees=fees)
     return with_split(usable_for_training(features))

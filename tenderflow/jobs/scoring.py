@@ -16,6 +16,7 @@ from tenderflow.models.provider import ProviderModel
 from tenderflow.models.serving import Recommender, RequestRules
 from tenderflow.models.success import score_providers
 from tenderflow.operators import routing
+from tenderflow.operators.encoding import with_learned_flags
 from tenderflow.operators.features import with_attempt_features
 from tenderflow.session import cached
 from tenderflow.sources.requests import (
@@ -31,12 +32,20 @@ from tenderflow.sources.versions import Version, current_version, new_version, p
 def recommend(
     requests: DataFrame, model_dir: str, output_dir: str, rules: RequestRules = RequestRules()
 ) -> Version:
-    """Answer requests with the provider that the published forest finds most probable."""
+    """Answer requests with the provider that the published forest finds most probable.
+
+    For a forest with learned categories, ``recommendations`` also show how requests were encoded.
+    """
     recommender = Recommender.load(current_version(requests.sparkSession, model_dir), rules)
 
     def choose(accepted: DataFrame) -> DataFrame:
         answered = recommender.recommend(accepted)
-        return answered.select("request_id", "transaction_fee", "recommended_psp")
+        answer = ["transaction_fee", "recommended_psp"]
+        if recommender.vocabularies is None:
+            return answered.select("request_id", *answer)
+        feature_count = F.lit(len(recommender.forest.features)).alias("feature_count")
+        encoding = [feature_count, "country_flags", "card_flags"]
+        return answered.select("request_id", *encoding, *answer, "recommended_probability")
 
     return _answer(requests, choose, output_dir)
 
@@ -91,6 +100,8 @@ def score_attempts(attempts: DataFrame, model_dir: str, model_name: str = "logis
 
     # Incomplete rows go through the model as zeros and are masked, so features are derived once.
     derived = with_attempt_features(attempts, published.read("fees"))
+    if published.has("vocabularies"):
+        derived, _ = with_learned_flags(derived, published.read("vocabularies"))
     features = derived.withColumn("scored", complete)
     filled = features.withColumns({name: F.zeroifnull(value) for name, value in values.items()})
     answers = {

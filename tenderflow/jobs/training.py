@@ -11,7 +11,8 @@ from tenderflow.models import selection
 from tenderflow.models.provider import ForestSettings, ProviderModel, training_set
 from tenderflow.models.success import fit_success_model, success_examples
 from tenderflow.operators import evaluation
-from tenderflow.operators.features import MODEL_FEATURES
+from tenderflow.operators.encoding import CATEGORIES, learn_vocabularies, with_learned_flags
+from tenderflow.operators.features import CATEGORY_FLAGS, MODEL_FEATURES
 from tenderflow.operators.splits import training_rows
 from tenderflow.session import cached, run_concurrently
 from tenderflow.sources.versions import Version, new_version
@@ -61,10 +62,22 @@ def train_forest(
     features: Sequence[str] = MODEL_FEATURES,
     settings: ForestSettings = ForestSettings(),
     predict_held_out: bool = False,
+    learn_categories: bool = False,
+    origin: str | None = None,
 ) -> Version:
-    """Publish the served ``forest``, its ``feature_importance`` and, if wanted, ``predictions``."""
+    """Publish the served ``forest``, its ``feature_importance`` and, if wanted, ``predictions``.
+
+    With ``learn_categories``, flags for all countries and cards of ``attempts`` replace the fixed
+    ones, and their ``vocabularies`` are published too. ``origin`` is a mark to publish it with.
+    """
     with new_version(attempts.sparkSession, model_dir) as version:
-        examples = prepare_examples(attempts, fees, version)
+        if origin:
+            version.mark(origin)
+        examples = prepare_examples(attempts, fees, version, CATEGORIES if learn_categories else ())
+        if learn_categories:
+            vocabularies = version.write("vocabularies", learn_vocabularies(attempts, CATEGORIES))
+            examples, flags = with_learned_flags(examples, vocabularies)
+            features = [*(name for name in features if name not in CATEGORY_FLAGS), *flags]
         forest = training_set(training_rows(examples), features).fit_forest(settings)
         models = {"forest": forest}
         tables = {"feature_importance": forest.importances(attempts.sparkSession)}
@@ -74,6 +87,25 @@ def train_forest(
     return version
 
 
+def evaluate_provider_models(
+    attempts: DataFrame,
+    fees: DataFrame,
+    output_dir: str,
+    features: Sequence[str] = MODEL_FEATURES,
+    settings: ForestSettings = ForestSettings(),
+) -> Version:
+    """Publish the ``evaluation`` of both classifiers on each held-out split, and keep no model."""
+    with new_version(attempts.sparkSession, output_dir) as version:
+        examples = prepare_examples(attempts, fees, version)
+        training = training_set(training_rows(examples), features)
+        fits = {"logistic": training.fit_logistic, "forest": partial(training.fit_forest, settings)}
+        models = run_concurrently(version.spark, *fits.values(), limit=settings.parallelism)
+        predictions = selection.predict_held_out(examples, dict(zip(fits, models)))
+        judged = version.write("judged", selection.judge_held_out(predictions, list(fits)))
+        version.write("evaluation", selection.held_out_report(judged))
+    return version
+
+
 def cross_validate_forest(
     attempts: DataFrame,
     fees: DataFrame,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tenderflow.functions.costs import FEE_WEIGHT, fee_adjusted
 from tenderflow.models.provider import ForestSettings, ProviderModel, TrainingSet
+from tenderflow.operators import evaluation
 from tenderflow.operators.splits import fold_number, held_out_rows, training_rows
 from tenderflow.session import run_concurrently
 
@@ -41,6 +42,21 @@ def judge_held_out(predictions: DataFrame, model_names: Sequence[str]) -> DataFr
     )
 
 
+def held_out_report(judged: DataFrame) -> DataFrame:
+    """Per model and split of ``judge_held_out``: the confusion cells and the report from them."""
+    both = judged.withColumn("model_name", F.struct("model_name", "split_name"))
+    cells = evaluation.confusion_matrix(both).selectExpr(
+        "model_name",
+        "'cell' AS row_kind",
+        "true_psp AS psp",
+        "suggested_psp AS predicted_psp",
+        "suggestions AS attempts",
+    )
+    report = evaluation.classification_report(both).withColumnRenamed("support", "attempts")
+    rows = cells.unionByName(report, allowMissingColumns=True)
+    return rows.select("model_name.*", *rows.columns[1:])
+
+
 def fold_trials(
     training: TrainingSet, settings: ForestSettings = ForestSettings(), folds: int = FOLDS
 ) -> list[Callable[[], dict]]:

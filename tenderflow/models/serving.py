@@ -3,8 +3,10 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tenderflow.models.provider import ProviderModel
+from tenderflow.operators.encoding import with_learned_flags
 from tenderflow.operators.features import request_features
 from tenderflow.sources.versions import Version
 
@@ -19,20 +21,33 @@ class RequestRules:
 
 @dataclass(frozen=True)
 class Recommender:
-    """A forest with the fee schedule that it was trained on."""
+    """A forest with the fee schedule, and any vocabularies, that it was trained on."""
 
     forest: ProviderModel
     fees: DataFrame
     rules: RequestRules
+    vocabularies: DataFrame | None = None
 
     @classmethod
     def load(cls, version: Version, rules: RequestRules = RequestRules()) -> "Recommender":
-        return cls(ProviderModel.load(version.location("forest")), version.read("fees"), rules)
+        forest = ProviderModel.load(version.location("forest"))
+        vocabularies = version.read("vocabularies") if version.has("vocabularies") else None
+        return cls(forest, version.read("fees"), rules, vocabularies)
 
     def recommend(self, requests: DataFrame) -> DataFrame:
-        """Add the features and ``recommended_psp`` to a batch or stream of accepted requests."""
+        """Add the features, ``recommended_psp`` and ``recommended_probability``.
+
+        ``requests`` is a batch or a stream of accepted requests.
+        """
         features = request_features(
             requests, self.fees, self.rules.fee_key, self.rules.category_flags
         )
-        predicted = self.forest.predict(features).select(*features.columns, "predicted_psp")
-        return predicted.withColumnRenamed("predicted_psp", "recommended_psp")
+        if self.vocabularies is not None:
+            features, flags = with_learned_flags(features, self.vocabularies)
+            if not self.rules.category_flags:
+                features = features.withColumns(dict.fromkeys(flags, F.lit(0)))
+        return self.forest.predict(features).select(
+            *features.columns,
+            F.col("predicted_psp").alias("recommended_psp"),
+            F.col("predicted_probability").alias("recommended_probability"),
+        )

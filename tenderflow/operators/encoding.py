@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from tenderflow.operators.shaping import by_dimension
 from tenderflow.session import broadcast_if_small
 
+# The columns that models see as flags.
+CATEGORIES = ("country", "card")
+
 
 def learn_vocabularies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(column_name, level, level_no)`` for the non-null values of ``columns``, counted from 0."""
@@ -45,5 +48,15 @@ def with_one_hot(rows: DataFrame, vocabularies: DataFrame, column: str, flags: s
     )
 
 
+def with_learned_flags(rows: DataFrame, vocabularies: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Add ``country_flags`` and ``card_flags``, and each flag as a column; also name those."""
+    flags = {}
+    for column in CATEGORIES:
+        rows = with_one_hot(rows, vocabularies, column, f"{column}_flags")
+        for level_no in range(1, _levels(vocabularies, column).count()):
+            flags[f"{column}_{level_no}"] = F.element_at(f"{column}_flags", level_no)
+    return rows.withColumns(flags), list(flags)
+
+
 def _levels(vocabularies: DataFrame, column: str) -> DataFrame:
     return vocabularies.where(F.col("column_name") == column).select("level", "level_no")

@@ -81,6 +81,22 @@ def recommend_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return answered.read("recommendations")
 
 
+def recommend_with_learned_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same with a forest that has a flag for every country and card of the history."""
+    attempts, fees = ATTEMPTS.read(spark, data_dir), FEES.read(spark, data_dir)
+    model_dir, output_dir = scratch_folder(spark, "models"), scratch_folder(spark, "answers")
+    training.train_forest(attempts, fees, model_dir, learn_categories=True)
+    answered = scoring.recommend(REQUESTS.read(spark, data_dir), model_dir, output_dir)
+    return answered.read("recommendations")
+
+
+def evaluate_provider_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion matrix and report of our baseline and forest, on validation and on test rows."""
+    attempts, fees = ATTEMPTS.read(spark, data_dir), FEES.read(spark, data_dir)
+    output_dir = scratch_folder(spark, "evaluation")
+    return training.evaluate_provider_models(attempts, fees, output_dir).read("evaluation")
+
+
 def workbooks_to_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything from the workbook exports on, and return the outcome of every request."""
     workbooks, requests = WORKBOOKS.read(spark, data_dir), REQUESTS.read(spark, data_dir)

@@ -1,7 +1,7 @@
 """Parquet tables that streams keep current by appending changes instead of rewriting them."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,28 +20,37 @@ class IncrementalTable:
     ``merge`` must be associative and keep the columns, such as "latest row per key" or "sum per
     key". The default appends. Every 16th commit is stored merged with the 15 before it, every
     256th with the 255 before it, and so on. A reader thus opens few folders, and a row is rewritten
-    only a logarithmic number of times. A table has one writer at a time.
+    only a logarithmic number of times. Such folds are sorted by ``cluster_by``, so that filters on
+    that column skip most of them. A table has one writer at a time, which lists the folder when it
+    starts and afterwards remembers what it needs.
     """
 
     spark: SparkSession
     folder: str
     merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
     fold_every: int = FOLD_EVERY
+    cluster_by: str | None = None
+    _known: dict[int, Version] = field(default_factory=dict, compare=False, repr=False)
+    _last_written: list[int] = field(default_factory=list, compare=False, repr=False)
 
     def commit(self, number: int, changes: DataFrame) -> None:
         """Store ``changes``, already merged among themselves. A repeated number changes nothing."""
-        if number < self._commit_count():
+        if number - 1 not in self._last_written and number < self.commit_count():
             # A replayed micro-batch saves its streaming state only if its rows are consumed.
             changes.write.format("noop").mode("append").save()
             return
         if folded := self._holders(self._first_commit_in(number), number):
             changes = self.merge(changes.unionByName(self._union(folded)))
+            changes = changes.orderBy(self.cluster_by) if self.cluster_by else changes
         with new_version(self.spark, self.folder, number) as version:
             changes.write.parquet(version.location(_ROWS))
+        self._known[number], self._last_written[:] = version, [number]
+        for stale in self._known.keys() - {number, *self._holder_numbers(0, number)}:
+            self._known.pop(stale)
 
     def read(self) -> DataFrame:
         """The table as of its last commit."""
-        holders = self._holders(0, self._commit_count())
+        holders = self._holders(0, self.commit_count())
         return self.merge(self._union(holders)) if len(holders) > 1 else self._union(holders)
 
     def unmerged(self, before: int) -> DataFrame:
@@ -55,12 +64,12 @@ class IncrementalTable:
 
     def superseded(self) -> list[str]:
         """The folders that neither a new reader nor a replay of the last commit would open."""
-        count = self._commit_count()
+        count = self.commit_count()
         needed = {*self._holders(0, count), *self._holders(0, count - 1)}
         versions = list_versions(self.spark, self.folder)
         return [each.path for each in versions if each.number < count and each not in needed]
 
-    def _commit_count(self) -> int:
+    def commit_count(self) -> int:
         newest = find_current_version(self.spark, self.folder)
         return newest.number + 1 if newest else 0
 
@@ -71,17 +80,23 @@ class IncrementalTable:
             span *= self.fold_every
         return number + 1 - span
 
-    def _holders(self, start: int, stop: int) -> list[Version]:
-        """The fewest versions that hold the commits ``start`` to ``stop - 1`` once each."""
+    def _holder_numbers(self, start: int, stop: int) -> set[int]:
+        """The fewest stored commits that hold the commits ``start`` to ``stop - 1`` once each."""
         numbers = set()
         while stop > start:
             numbers.add(stop - 1)
             stop = self._first_commit_in(stop - 1)
-        versions = list_versions(self.spark, self.folder) if numbers else []
-        stored = {v.number: v for v in versions if v.number in numbers and v.is_published()}
+        return numbers
+
+    def _holders(self, start: int, stop: int) -> list[Version]:
+        numbers, stored = self._holder_numbers(start, stop), dict(self._known)
+        if numbers - stored.keys():
+            versions = list_versions(self.spark, self.folder)
+            stored |= {v.number: v for v in versions if v.number in numbers and v.is_published()}
+            self._known.update(stored)
         if missing := numbers - stored.keys():
             raise FileNotFoundError(f"Commits {sorted(missing)} are missing from {self.folder}")
-        return list(stored.values())
+        return [stored[number] for number in sorted(numbers, reverse=True)]
 
     def _union(self, versions: list[Version]) -> DataFrame:
         if not versions:

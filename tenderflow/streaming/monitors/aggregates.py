@@ -14,7 +14,6 @@ from tenderflow.operators.shaping import latest_per_key, where_filled
 from tenderflow.schemas import PRICE
 from tenderflow.sources.incremental import IncrementalTable
 from tenderflow.sources.requests import check_requests
-from tenderflow.streaming.copies import first_deliveries
 from tenderflow.streaming.runner import start_per_batch
 
 
@@ -85,7 +84,7 @@ class RequestQuality(_RunningAggregate):
     def start(self, requests: DataFrame, interval: str | None = None) -> StreamingQuery:
         request_date = F.col("received_at").cast("date").alias("request_date")
         deliveries = check_requests(requests).select("request_id", request_date, "status")
-        firsts = first_deliveries(deliveries, "request_id").withColumn("is_first", F.lit(True))
+        firsts = deliveries.dropDuplicates(["request_id"]).withColumn("is_first", F.lit(True))
         counts = (
             deliveries.withColumn("is_first", F.lit(False))
             .unionByName(firsts)

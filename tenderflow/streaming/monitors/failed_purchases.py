@@ -30,7 +30,9 @@ class FailedPurchases:
     def __init__(self, spark: SparkSession, output_dir: str, gap: timedelta = RETRY_GAP):
         self._output_dir = output_dir
         self._gap = gap
-        self._table = IncrementalTable(spark, f"{output_dir}/table", self._net)
+        self._table = IncrementalTable(
+            spark, f"{output_dir}/table", self._net, cluster_by="ended_at"
+        )
 
     def start(self, attempts: DataFrame, interval: str | None = None) -> StreamingQuery:
         needed = attempts.select(*TIME_ORDER, *PRICE, "success", "psp")

@@ -1,5 +1,6 @@
 """Answering requests as they arrive, once each and across restarts."""
 
+import math
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -25,16 +26,21 @@ from tenderflow.sources.requests import (
     check_requests,
     rejected_requests,
 )
-from tenderflow.sources.versions import current_version
-from tenderflow.streaming.copies import first_deliveries
+from tenderflow.sources.versions import current_version, find_current_version, origin_mark
 from tenderflow.streaming.ingest import LiveAttempts
 from tenderflow.streaming.runner import start, start_per_batch
 
+CORRECTIONS_PER_MODEL = 100_000
+
 _ANSWER = ("request_id", "received_at", "transaction_fee", "recommended_psp")
 
 
 def _new_requests(requests: DataFrame) -> DataFrame:
-    return check_requests(first_deliveries(requests, "request_id"))
+    return check_requests(requests.dropDuplicates(["request_id"]))
+
+
+def _merge_days(pieces: DataFrame) -> DataFrame:
+    return merge_price_history(pieces, "day")
 
 
 @dataclass(frozen=True)
@@ -95,17 +101,17 @@ class HistoryScorer:
 
     A request sees each earlier attempt at its price that has arrived by the request's micro-batch.
     It does not wait for stragglers, and its answer is never revised. Only the attempts of a
-    request's own price and day are read one by one; its other days are read as one row each.
+    request's own price and day are read one by one. The days around it are read as one row each,
+    and all earlier history as one total per price.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self._spark, self._output_dir = spark, output_dir
         self.answers = IncrementalTable(spark, f"{output_dir}/answers")
         self.rejected = IncrementalTable(spark, f"{output_dir}/rejected_requests")
-        self._attempts = IncrementalTable(spark, f"{output_dir}/attempts")
-        self._days = IncrementalTable(
-            spark, f"{output_dir}/days", lambda pieces: merge_price_history(pieces, "day")
-        )
+        self._attempts = IncrementalTable(spark, f"{output_dir}/attempts", cluster_by="day")
+        self._days = IncrementalTable(spark, f"{output_dir}/days", _merge_days, cluster_by="day")
+        self._totals = IncrementalTable(spark, f"{output_dir}/totals", merge_price_history)
 
     def start(
         self,
@@ -125,6 +131,7 @@ class HistoryScorer:
                 arrived = where_filled(batch, "day").select(*pieces.columns)
                 self._attempts.commit(batch_id, arrived)
                 self._days.commit(batch_id, self._days.merge(arrived))
+                self._totals.commit(batch_id, self._totals.merge(arrived))
 
                 asked = where_filled(batch, "request_id").select(*checked.columns)
                 self.rejected.commit(batch_id, rejected_requests(asked))
@@ -145,9 +152,19 @@ class HistoryScorer:
     def _history_for(self, requests: DataFrame, batch_id: int) -> DataFrame:
         asked = requests.select(*PRICE, F.col("received_at").cast("date").alias("day")).distinct()
         attempts = self._attempts.unmerged_near(asked, "day", before=batch_id + 1)
-        days = self._days.unmerged(before=batch_id + 1).join(asked, list(PRICE), "semi")
         own_days = attempts.join(asked, asked.columns, "semi")
-        return own_days.unionByName(days.join(asked, asked.columns, "anti")).drop("day")
+
+        eve = F.lit(asked.agg(F.min("day") - 1).first()[0])
+        days = self._days.unmerged(before=batch_id + 1).where(F.col("day") >= eve)
+        days = days.join(asked, list(PRICE), "semi")
+        other_days = days.join(asked, asked.columns, "anti")
+
+        # What came before those days is too old to make a retry: only its count and start matter.
+        totals = self._totals.unmerged(before=batch_id + 1).join(asked, list(PRICE), "semi")
+        deducted = days.drop("day").withColumn("attempts", -F.col("attempts"))
+        settled = merge_price_history(totals.unionByName(deducted)).where("attempts > 0")
+        settled = settled.withColumn("last", F.col("last").withField("tmsp", F.col("first_tmsp")))
+        return own_days.unionByName(other_days).drop("day").unionByName(settled)
 
 
 class LatestModelScorer:
@@ -189,15 +206,31 @@ def retrain_on_corrections(
     model_dir: str,
     interval: str | None = None,
     settings: ForestSettings = ForestSettings(),
+    corrections_per_model: int = CORRECTIONS_PER_MODEL,
 ) -> StreamingQuery:
-    """Upsert each micro-batch of corrections and publish a forest trained on the corrected table.
+    """Upsert corrections at each ``interval``, and now and then retrain on the corrected table.
 
-    ``interval`` sets how often a model is trained, provided that corrections have arrived.
+    Training reads the whole table, so it has its own schedule: at the first correction, and then
+    once in every ``corrections_per_model``. A replayed micro-batch publishes no second model.
     """
+    spark = updates.sparkSession
+    received = IncrementalTable(
+        spark, f"{attempts.output_dir}/received", lambda rows: rows.selectExpr("sum(n) AS n")
+    )
 
     def retrain(corrections: DataFrame, batch_id: int) -> None:
         attempts.upsert(corrections, batch_id)
-        corrected = materialize(attempts.read().select(*ATTEMPT_COLUMNS), "corrected-attempts")
-        train_forest(corrected, fees, model_dir, settings=settings)
+        received.commit(batch_id, corrections.selectExpr("count(*) AS n"))
+        total = received.merge(received.unmerged(before=batch_id + 1)).first()[0]
+        due, done = (
+            math.ceil(n / corrections_per_model) for n in (total, total - corrections.count())
+        )
+        if due == done:
+            return
+        origin = origin_mark(attempts.output_dir, batch_id, total)
+        published = find_current_version(spark, model_dir)
+        if published is None or not published.has(origin):
+            corrected = materialize(attempts.read().select(*ATTEMPT_COLUMNS), "corrected-attempts")
+            train_forest(corrected, fees, model_dir, settings=settings, origin=origin)
 
     return start_per_batch(updates, retrain, attempts.output_dir, interval)

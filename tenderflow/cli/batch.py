@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tenderflow.jobs import end_to_end, ingest, maintenance, preparation, scoring, training
 from tenderflow.jobs.report import write_model_report, write_report
 from tenderflow.models.serving import Recommender
+from tenderflow.operators import history
 from tenderflow.sources.requests import ANSWER_MEMBER, check_requests
 from tenderflow.sources.versions import current_version, publish
 from tenderflow.streaming.ingest import LiveAttempts
@@ -37,9 +38,21 @@ def snapshot_attempts(stored, source, output):
     return publish(output, attempts=LiveAttempts(stored, source).read())
 
 
-def refresh_retry_features(stored, updates, output):
-    """Bring the stored retry features up to date, and mark the attempts affected."""
-    return maintenance.refresh_retry_features(stored, updates, output)
+def refresh_retry_features(spark, stored, updates, output):
+    """Bring the stored retry features up to date, and count the attempts affected."""
+    changes = maintenance.RetryFeatureTable(spark, output).refresh(stored, updates)
+    changes.groupBy("change_kind").count().show()
+
+
+def keep_versions(attempts, updates, output):
+    """Write every state that each attempt has had, with its period of validity."""
+    return maintenance.keep_versions(attempts, updates, output)
+
+
+def attempts_as_of(spark, source, as_of, output):
+    """Write the attempts as they stood at a given time, from the output of keep-versions."""
+    versions = current_version(spark, source).read("attempt_versions")
+    return publish(output, attempts=history.attempts_as_of(versions, as_of))
 
 
 def sort_history(attempts, output):

@@ -5,6 +5,7 @@ import inspect
 from pyspark.sql import DataFrame
 
 from tenderflow.cli.catalog import named_queries
+from tenderflow.jobs.maintenance import RetryFeatureTable
 from tenderflow.session import resolve
 from tenderflow.sources.incremental import IncrementalTable
 from tenderflow.sources.versions import Version, current_version, publish
@@ -21,6 +22,7 @@ _LIVE_TABLES = {
     "live_answers": lambda *where: scoring.LatestModelScorer(*where).answers.read(),
     "load_record": lambda *where: ExportLoader(*where).load_record.read(),
     "hourly_stats": lambda *where: monitors.HourlyProviderStats(*where).read(),
+    "retry_features": lambda *where: RetryFeatureTable(*where).read(),
     "retry_state": lambda *where: monitors.RetryState(*where).read(),
     "failed_purchases": lambda *where: monitors.FailedPurchases(*where).read(),
     "request_quality": lambda *where: monitors.RequestQuality(*where).read(),

@@ -7,7 +7,7 @@ rewrites keep valid text valid and invalid text invalid. Short text is left alon
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MAX_BRACKETS = _MAX_DIGITS = 900
+_MAX_CONTAINERS = _MAX_DIGITS = 900
 _MAX_NAME = 10_000
 
 # The grammar of JSON, as far as containers that hold no others.
@@ -27,29 +27,24 @@ def within_parser_limits(json: Column) -> Column:
     """Quote very long numbers, blank very long names, and put ``true`` for deeply nested values."""
 
     def flatten_once(state: Column, _: Column) -> Column:
-        text, containers = state["text"], f"{_FLAT_ARRAY}|{_FLAT_OBJECT}"
-        is_shrinking = (_brackets(text) > _MAX_BRACKETS) & (_brackets(text) < state["before"])
-        flatter = _replace_outside_strings(text, containers, " true ")
-        return F.when(
-            is_shrinking, _state(flatter, _brackets(text))
-        ).otherwise(_state(text, F.lit(0)))
-
-    def unless_done(state: Column, step: Column) -> Column:
-        return F.when(state["before"] > 0, flatten_once(state, step)).otherwise(state)
+        text, is_done = state["text"], state["is_done"]
+        flatter = _replace_outside_strings(text, f"{_FLAT_ARRAY}|{_FLAT_OBJECT}", " true ")
+        stops = is_done | (_containers(text) <= _MAX_CONTAINERS) | (flatter == text)
+        return F.when(stops, _state(text, is_done=True)).otherwise(_state(flatter, is_done=False))
 
     text = _replace_outside_strings(json, _LONG_NUMBER, '"$2"')
     text = _replace_outside_strings(text, _LONG_NAME, '""')
-    steps = F.array_repeat(F.lit(0), _brackets(json) - _MAX_BRACKETS)
-    flat = F.aggregate(steps, _state(text, _brackets(json) + 1), unless_done)["text"]
+    steps = F.array_repeat(F.lit(0), _containers(json) - _MAX_CONTAINERS)
+    flat = F.aggregate(steps, _state(text, is_done=False), flatten_once)["text"]
     return F.when(F.octet_length(json) > _MAX_DIGITS, flat).otherwise(json)
 
 
-def _state(text: Column, brackets_before: Column) -> Column:
-    return F.struct(text.alias("text"), brackets_before.alias("before"))
+def _state(text: Column, is_done: bool) -> Column:
+    return F.struct(text.alias("text"), F.lit(is_done).alias("is_done"))
 
 
-def _brackets(text: Column) -> Column:
-    return F.regexp_count(text, F.lit(r"[\[{]"))
+def _containers(text: Column) -> Column:
+    return F.regexp_count(F.regexp_replace(text, _STRING, ""), F.lit(r"[\[{]"))
 
 
 def _replace_outside_strings(text: Column, target: str, replacement: str) -> Column:

@@ -1,10 +1,14 @@
 """Jobs that bring stored tables up to date with late and corrected attempts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tenderflow.operators.refresh import refreshed, retry_feature_table
+from tenderflow.operators.history import attempt_versions
+from tenderflow.operators.refresh import retry_feature_table, rows_to_upsert
+from tenderflow.operators.shaping import latest_per_key
 from tenderflow.operators.updates import apply_updates, winning_updates
-from tenderflow.sources.versions import Version, find_current_version, publish
+from tenderflow.sources.incremental import IncrementalTable
+from tenderflow.sources.versions import Version, current_version, find_current_version, publish
 
 
 def merge_updates(stored: DataFrame, updates: DataFrame, output_dir: str) -> Version:
@@ -12,13 +16,40 @@ def merge_updates(stored: DataFrame, updates: DataFrame, output_dir: str) -> Ver
     return publish(output_dir, attempts=apply_updates(stored, winning_updates(updates)))
 
 
-def refresh_retry_features(attempts: DataFrame, updates: DataFrame, table_dir: str) -> Version:
-    """Upsert what ``updates`` change into the ``retry_features`` published in ``table_dir``.
+def keep_versions(attempts: DataFrame, updates: DataFrame, output_dir: str) -> Version:
+    """Publish ``attempt_versions``, from which the table can be rebuilt as of any time."""
+    return publish(output_dir, attempt_versions=attempt_versions(attempts, updates))
 
-    ``attempts`` is read only to build the table on first use. Afterwards the rows that this
-    refresh added or altered are those with a ``change_kind``.
-    """
-    current = find_current_version(attempts.sparkSession, table_dir)
-    if current is None:
-        current = publish(table_dir, retry_features=retry_feature_table(attempts))
-    return publish(table_dir, retry_features=refreshed(current.read("retry_features"), updates))
+
+class RetryFeatureTable:
+    """Stored retry features: a base that is never rewritten, and the rows upserted since."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._base_dir = spark, f"{folder}/base"
+        self._upserts = IncrementalTable(
+            spark, f"{folder}/upserts", lambda rows: latest_per_key(rows, ["row_id"], ["refresh"])
+        )
+
+    def refresh(self, attempts: DataFrame, updates: DataFrame) -> DataFrame:
+        """Upsert what ``updates`` change, and return the rows whose features are new or differ.
+
+        ``attempts`` is read only to build the base on first use.
+        """
+        if find_current_version(self._spark, self._base_dir) is None:
+            publish(self._base_dir, retry_features=retry_feature_table(attempts))
+        number = self._upserts.commit_count()
+        rows = rows_to_upsert(self.read(), updates).withColumn("refresh", F.lit(number))
+        self._upserts.commit(number, rows)
+        stored = self._upserts.unmerged(before=number + 1).where(F.col("refresh") == number)
+        return stored.where("change_kind IS NOT NULL").drop("refresh")
+
+    def read(self) -> DataFrame:
+        """All attempts' features. ``change_kind`` marks what the last refresh added or altered."""
+        base = current_version(self._spark, self._base_dir).read("retry_features")
+        base = base.withColumn("change_kind", F.lit(None).cast("string"))
+        refreshes = self._upserts.commit_count()
+        if not refreshes:
+            return base
+        change_kind = F.when(F.col("refresh") == refreshes - 1, F.col("change_kind"))
+        upserted = self._upserts.read().withColumn("change_kind", change_kind).drop("refresh")
+        return base.join(upserted, "row_id", "anti").unionByName(upserted)

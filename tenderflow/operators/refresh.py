@@ -1,63 +1,82 @@
-"""Keeping a stored table of retry features equal to a full recomputation.
+"""Finding what updates change in a stored table of retry features.
 
-One late attempt renumbers every later attempt at its price, but none before it. So only the
-attempts from the earliest time that an update touches are shuffled and sorted again, together with
-each country's very first ones, whose predecessor is the last attempt of another country. The
-settled attempts in between take part as one stand-in row per price.
+An update that moves an attempt, in time or to another price, leaves one place and enters another.
+That renumbers the later attempts at those two prices, and gives a new predecessor to the attempts
+next to those two places. Only these are shuffled and sorted again; the rest is just scanned.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenderflow.functions.clock import hour_number
+from tenderflow.operators.ordering import scan_in_order
 from tenderflow.operators.retries import (
     as_single_attempts,
     with_retry_features,
+    with_retry_flags,
     with_weighted_retry_features,
 )
 from tenderflow.operators.updates import PRECEDENCE, apply_updates, winning_updates, with_precedence
 from tenderflow.schemas import PRICE, TIME_ORDER
-from tenderflow.session import broadcast_if_small, materialize
+from tenderflow.session import broadcast_if_small, materialize, run_concurrently
 
 RETRY_FEATURES = ("is_retry", "retry_count", "time_since_first_attempt")
 
-_INPUTS = ("row_id", "tmsp", "country", "amount", *PRECEDENCE)
+_COUNTS = RETRY_FEATURES[1:]
+_PLACE = ("tmsp", "country", "amount")
+_INPUTS = ("row_id", *_PLACE, *PRECEDENCE)
+_COLUMNS = (*_INPUTS, *RETRY_FEATURES)
 
 
 def retry_feature_table(attempts: DataFrame) -> DataFrame:
     """The retry features of all attempts, with the columns that a refresh needs."""
-    return with_precedence(with_retry_features(attempts)).select(*_INPUTS, *RETRY_FEATURES)
+    return with_precedence(with_retry_features(attempts)).select(*_COLUMNS)
 
 
-def refreshed(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """A retry feature table after ``updates``; ``change_kind`` is ``new``, ``changed`` or null."""
-    winners = materialize(winning_updates(updates.select(*_INPUTS)), "winning-updates")
-    marked = _with_is_settled(stored, winners)
-    settled = marked.where("is_settled").select(*_INPUTS, *RETRY_FEATURES)
+def rows_to_upsert(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """The rows with which a retry feature table equals a full recomputation after ``updates``.
 
-    # Each open row carries its stored features along, which spares a join to find the changes.
-    features = F.struct(*RETRY_FEATURES)
-    reopened = marked.where("NOT is_settled").select(*_INPUTS, features.alias("stored"))
-    rows = as_single_attempts(apply_updates(reopened, winners))
-    rows = rows.unionByName(_stand_ins(settled), allowMissingColumns=True)
+    ``change_kind`` is ``new`` or ``changed``, or null for an updated row whose features stay.
+    """
+    winners = materialize(winning_updates(updates.select(*_INPUTS)), "winning-updates")
+    stored, updated_ids = stored.select(*_COLUMNS), broadcast_if_small(winners.select("row_id"))
+    targets = stored.join(updated_ids, "row_id", "semi").withColumn("left", F.struct(*_PLACE))
+    updated = materialize(apply_updates(targets, winners), "updated-attempts")
+    current = stored.join(updated_ids, "row_id", "anti").union(updated.select(*_COLUMNS))
 
-    is_new, differs = F.col("merge_action") == "inserted", features != F.col("stored")
-    change_kind = F.when(is_new, "new").when(differs, "changed")
-    return (
-        with_weighted_retry_features(materialize(rows, "open-attempts"))
-        .where(F.col("merge_action").isNotNull())
-        .select(*_INPUTS, *RETRY_FEATURES, change_kind.alias("change_kind"))
-        .unionByName(settled, allowMissingColumns=True)
+    entered = updated.where("merge_action != 'unchanged'").select(*_PLACE)
+    places = entered.union(updated.where("merge_action = 'updated'").select("left.*"))
+    counted, flagged = run_concurrently(
+        stored.sparkSession, lambda: _recount(current, places), lambda: _reflag(current, places)
+    )
+    findings = counted.unionByName(flagged, allowMissingColumns=True)
+    findings = findings.unionByName(
+        updated.withColumn("is_updated", F.lit(True)), allowMissingColumns=True
     )
+    rows = findings.groupBy(*_COLUMNS).agg(
+        *(F.max(name).alias(name) for name in ("counts", "flag", "is_updated"))
+    )
+
+    has_price = F.isnotnull("amount") & F.isnotnull("country")
+    counts = F.when(has_price, F.coalesce("counts", F.struct(*_COUNTS)))
+    fresh = [
+        F.coalesce("flag", "is_retry").alias("is_retry"), *(counts[n].alias(n) for n in _COUNTS)
+    ]
+    differs = F.struct(*fresh) != F.struct(*RETRY_FEATURES)
+    change_kind = F.when(F.isnull("is_retry"), "new").when(differs, "changed").alias("change_kind")
+    return rows.where(differs | F.col("is_updated")).select(*_INPUTS, *fresh, change_kind)
 
 
-def _with_is_settled(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    touched = stored.join(winners, "row_id", "semi").select("tmsp").union(winners.select("tmsp"))
-    earliest = touched.agg(F.min("tmsp").cast("string")).first()[0] or "9999-12-31"
-    starts = stored.groupBy("country").agg(F.min("tmsp")).toDF("start_country", "start")
-    is_start = F.expr("country <=> start_country AND tmsp = start")
-    is_settled = F.col("start").isNull() & (F.col("tmsp") < F.lit(earliest).cast("timestamp_ntz"))
-    placed = stored.join(broadcast_if_small(materialize(starts, "starts")), is_start, "left")
-    return placed.withColumn("is_settled", F.col("tmsp").isNotNull() & is_settled)
+def _recount(current: DataFrame, places: DataFrame) -> DataFrame:
+    """New ``counts`` for each touched price, from its own earliest touched time on."""
+    since = materialize(places.groupBy(*PRICE).agg(F.min("tmsp").alias("since")), "touched-prices")
+    at_price = current.join(broadcast_if_small(since), list(PRICE))
+    is_settled = F.expr("tmsp IS NOT NULL AND (since IS NULL OR tmsp < since)")
+    reopened = as_single_attempts(at_price.where(~is_settled)).withColumn("is_open", F.lit(True))
+    rows = reopened.unionByName(_stand_ins(at_price.where(is_settled)), allowMissingColumns=True)
+    rows = materialize(rows.withColumn("stored", F.struct(*_COLUMNS)), "open-attempts")
+    recounted = with_weighted_retry_features(rows).where("is_open")
+    return recounted.select("stored.*", F.struct(*_COUNTS).alias("counts"))
 
 
 def _stand_ins(settled: DataFrame) -> DataFrame:
@@ -71,3 +90,34 @@ def _stand_ins(settled: DataFrame) -> DataFrame:
         )
         .select(*PRICE, "attempts", "first_tmsp", "last.*")
     )
+
+
+def _reflag(current: DataFrame, places: DataFrame) -> DataFrame:
+    """A new ``flag`` for the attempts in each touched hour of a country, and for the next one.
+
+    The last attempt before such an hour, which may be far earlier or in another country, is
+    sorted with them as their predecessor.
+    """
+    rows = current.withColumn("hour", _hour())
+    touched = materialize(places.select(_hour().alias("hour")).distinct(), "touched-hours")
+    in_order = F.struct(F.isnull("tmsp"), *TIME_ORDER, F.struct(*_COLUMNS).alias("row"))
+    ends = rows.groupBy("hour").agg(
+        F.min(in_order)["row"].alias("first"), F.max(in_order)["row"].alias("last")
+    )
+    hours = ends.join(touched.withColumn("is_touched", F.lit(True)), "hour", "full").fillna(False)
+    hours = materialize(hours.select("hour.*", "is_touched", "first", "last"), "hours")
+    hours = scan_in_order(hours, ["country", "hour_no"], previous=["is_touched", "last"])
+
+    borders = hours.where("is_touched != previous.is_touched").selectExpr(
+        "if(is_touched, previous.last, first) AS stored", "NOT is_touched AS is_open"
+    )
+    borders = borders.groupBy("stored").agg(F.max("is_open").alias("is_open"))
+    inside = rows.join(broadcast_if_small(touched), "hour", "semi")
+    near = borders.union(inside.select(F.struct(*_COLUMNS), F.lit(True)))
+    near = near.select("*", *(f"stored.{name}" for name in ("row_id", *_PLACE)))
+    reflagged = with_retry_flags(materialize(near, "neighbours")).where("is_open")
+    return reflagged.select("stored.*", F.col("is_retry").alias("flag"))
+
+
+def _hour() -> Column:
+    return F.struct("country", hour_number("tmsp").alias("hour_no"))

@@ -37,10 +37,8 @@ SELECT *, NULL, 'unchanged' FROM payment_attempts ANTI JOIN attempt_updates USIN
 def refresh_retry_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the stored retry features, and list the attempts whose features are new or differ."""
     attempts, updates = ATTEMPTS.read(spark, data_dir), UPDATES.read(spark, data_dir)
-    table_dir = scratch_folder(spark, "retry-features")
-    published = maintenance.refresh_retry_features(attempts, updates, table_dir)
-    changes = published.read("retry_features").where("change_kind IS NOT NULL")
-    return changes.select("row_id", "change_kind", *RETRY_FEATURES)
+    table = maintenance.RetryFeatureTable(spark, scratch_folder(spark, "retry-features"))
+    return table.refresh(attempts, updates).select("row_id", "change_kind", *RETRY_FEATURES)
 
 
 RETRY_FEATURES_SQL = f"""
@@ -56,3 +54,31 @@ SELECT row_id,
        is_retry, retry_count, time_since_first_attempt
 FROM (FROM refreshed EXCEPT ({RETRY_FEATURES_SQL}))
 """
+
+
+def attempt_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state of every attempt with its period of validity, to rebuild earlier reports."""
+    attempts, updates = ATTEMPTS.read(spark, data_dir), UPDATES.read(spark, data_dir)
+    published = maintenance.keep_versions(attempts, updates, scratch_folder(spark, "versions"))
+    return published.read("attempt_versions")
+
+
+ATTEMPT_VERSIONS_SQL = """
+WITH states AS (
+    FROM payment_attempts
+    UNION ALL BY NAME
+    (FROM attempt_updates
+     QUALIFY row_number() OVER (PARTITION BY row_id, received_at ORDER BY update_id DESC) = 1)
+), changes AS (
+    SELECT * FROM (
+        SELECT *, (row_id, tmsp, country, amount, success, psp, secured_3d, card) AS state
+        FROM states)
+    QUALIFY state IS DISTINCT FROM
+            lag(state) OVER (PARTITION BY row_id ORDER BY received_at NULLS FIRST)
+)
+SELECT row_id, (row_number() OVER in_time)::INT AS version_no,
+       tmsp, country, amount, success, psp, secured_3d, card,
+       update_id, received_at AS valid_from, lead(received_at) OVER in_time AS valid_to
+FROM changes
+WINDOW in_time AS (PARTITION BY row_id ORDER BY received_at NULLS FIRST)
+"""

@@ -1,6 +1,8 @@
 """The commands, run on real files."""
 
 import json
+import os
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -11,11 +13,13 @@ from tenderflow.jobs import end_to_end
 from tenderflow.jobs.ingest import convert_workbooks
 from tenderflow.operators.fees import DEFAULT_FEES
 from tenderflow.plans import evaluation, ingest, preparation, reports, routing, streams, updates
+from tenderflow.schemas import ATTEMPT_COLUMNS
 from tenderflow.sources import tables
 from tenderflow.sources.incremental import FOLD_EVERY, IncrementalTable
 from tenderflow.sources.versions import current_version, list_versions
 from tenderflow.streaming.scoring import RequestScorer
-from tests.support import assert_same_rows, json_lines, read_table, run_sql
+from tests.spreadsheets import workbook
+from tests.support import assert_same_rows, json_lines, read_table, run_sql, tuples
 
 # This request is made up for the tests.
 REQUEST = {"country": "Austria", "amount": 5, "3D_secured": 0, "card": "Visa"}
@@ -126,6 +130,68 @@ def test_run_all_resumes_after_a_stop(spark, files, tmp_path, monkeypatch):
     assert sorted(line["request_id"] for line in answers) == [1, 2, 3]
 
 
+def test_equal_requests_without_ids_are_each_answered(spark, model_dir, tmp_path):
+    inbox, live = tmp_path / "inbox", tmp_path / "live"
+    inbox.mkdir()
+    for name, count in (("first", 5), ("second", 2)):
+        (inbox / name).write_text("\ufeff" + "\r\n\n".join([json.dumps(REQUEST)] * count))
+        run("stream-recommend", requests_inbox=inbox, models=model_dir, output=live)
+    run("recommend", requests=inbox, models=model_dir, output=tmp_path / "batch")
+
+    batch = current_version(spark, str(tmp_path / "batch")).read("recommendations")
+    assert batch.count() == 7
+    assert_same_rows(RequestScorer(spark, str(live)).answers().drop("received_at"), batch)
+
+
+def test_both_routes_keep_the_last_delivery_and_run_all_notices_new_input(spark, tmp_path):
+    books, requests, run_dir = tmp_path / "books", tmp_path / "requests.jsonl", tmp_path / "run"
+    books.mkdir()
+
+    def deliver(no: int) -> None:
+        """A made-up workbook that corrects the last attempt of the one before, and adds one."""
+        rows = [
+            (row_id, datetime(2024, 1, 1), "two\nlines", no, 1, DEFAULT_FEES[no % 2][0], 0, "Visa")
+            for row_id in (no, no + 1)
+        ]
+        (books / f"{99 - no}.xlsx").write_bytes(workbook(rows))
+        os.utime(books / f"{99 - no}.xlsx", (no + 1, no + 1))
+
+    def runs_per_stage(request_count: int) -> list[int]:
+        if request_count:
+            requests.write_text("\n".join([json.dumps(REQUEST)] * request_count))
+        run("run-all", workbooks=books, requests=requests, trees=1, max_depth=1, output=run_dir)
+        stages = ("converted", "models", "answers")
+        return [len(list_versions(spark, str(run_dir / stage))) for stage in stages]
+
+    for no in range(20):
+        deliver(no)
+    assert runs_per_stage(request_count=2) == [1, 1, 1]
+    assert runs_per_stage(request_count=4) == [1, 1, 2]
+    assert current_version(spark, str(run_dir / "answers")).read("recommendations").count() == 4
+    deliver(20)
+    assert runs_per_stage(request_count=0) == [2, 2, 3]
+
+    run("convert-workbooks", workbooks=books, output=tmp_path / "csv")
+    run("load-exports", exports=tmp_path / "csv", output=tmp_path / "loaded")
+    in_steps, at_once = (
+        current_version(spark, str(folder / "loaded")).read("attempts").select(*ATTEMPT_COLUMNS)
+        for folder in (tmp_path, run_dir)
+    )
+    assert_same_rows(in_steps, at_once)
+    expected = [(no, "two\nlines", min(no, 20)) for no in range(22)]
+    assert tuples(in_steps.select("row_id", "country", "amount")) == expected
+
+
+def test_versions_rebuild_the_attempts_of_any_time(small_dir, expect, tmp_path):
+    attempts, late = tables.ATTEMPTS.path(small_dir), tables.UPDATES.path(small_dir)
+    run("keep-versions", attempts=attempts, updates=late, output=tmp_path / "versions")
+    moment = sorted(read_table(tables.UPDATES, small_dir)["received_at"].to_pylist())[200]
+    run("attempts-as-of", source=tmp_path / "versions", as_of=moment, output=tmp_path)
+    so_far = f"(FROM attempt_updates WHERE received_at <= '{moment}')"
+    merged_then = updates.MERGED_ATTEMPTS_SQL.replace("attempt_updates", so_far)
+    expect(tmp_path, "attempts", merged_then, ignoring=("update_id", "merge_action"))
+
+
 def test_routing_by_segment(small_dir, expect, tmp_path):
     attempts, fees = tables.ATTEMPTS.path(small_dir), tables.FEES.path(small_dir)
     run("build-routing-table", attempts=attempts, fees=fees, output=tmp_path / "table")

@@ -52,6 +52,12 @@ def test_all_retry_features_share_one_shuffle_of_four_columns(spark, small_dir,
     assert read_columns(plan) == {"row_id", "tmsp", "country", "amount"}
 
 
+def test_only_pieces_at_a_slice_boundary_are_shuffled_again(spark, small_dir, explain):
+    plan = explain(purchases.purchase_chains(spark, small_dir))
+    inner, boundary = plan.split(", EqualTo(at_edge,true)")
+    assert (inner.count("hashpartitioning"), boundary.count("hashpartitioning")) == (0, 1)
+
+
 def test_retry_rates_drop_late_attempts_before_the_shuffle(spark, small_dir, explain):
     assert "row_number(), 10, Partial" in explain(reports.retry_success_rates(spark, small_dir))
 

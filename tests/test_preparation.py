@@ -13,7 +13,7 @@ from tenderflow import schemas
 from tenderflow.jobs import preparation
 from tenderflow.operators.features import MODEL_FEATURES
 from tenderflow.operators.fees import DEFAULT_FEES
-from tenderflow.operators.splits import dealt_out, fold_number, with_split
+from tenderflow.operators.splits import fold_number, training_sample, with_split
 from tenderflow.plans.features import ATTEMPT_FEATURES_SQL
 from tenderflow.plans.preparation import split_attempts
 from tenderflow.sources.tables import ATTEMPTS
@@ -64,10 +64,22 @@ def test_a_split_can_be_read_alone_and_ignores_the_layout(spark, attempts, tmp_p
     assert_same_rows(alone, reshuffled.drop("split_name"))
 
 
-def test_folds_get_equal_parts_of_every_provider(attempts):
-    sizes = dealt_out(attempts, 3).groupBy("psp", fold_number(5)).count()
-    spread = sizes.groupBy("psp").agg(F.count("*"), F.max("count") - F.min("count"))
-    assert all(folds == 5 and difference <= 3 for _, folds, difference in spread.collect())
+def test_folds_follow_from_the_id_and_share_every_provider_evenly(attempts):
+    folded = attempts.select("row_id", "psp", fold_number(5).alias("fold_no"))
+    for _, rows in folded.toArrow().to_pandas().groupby("psp"):
+        sizes = rows.fold_no.value_counts().reindex(range(1, 6), fill_value=0)
+        assert (abs(sizes - len(rows) / 5) <= 1.5 * math.sqrt(len(rows)) + 1).all()
+    fewer = attempts.where("row_id % 3 = 0").repartition(3).withColumn("fold_no", fold_number(5))
+    assert_same_rows(fewer.select(*folded.columns), folded.where("row_id % 3 = 0"))
+
+
+def test_a_training_sample_has_its_size_and_ignores_the_layout(attempts):
+    first, second = (
+        training_sample(rows, attempts.count(), max_rows=500, partitions=3)
+        for rows in (attempts, attempts.repartition(7))
+    )
+    assert first.count() == 500
+    assert first.collect() == second.collect()
 
 
 def test_saved_vocabularies_encode_a_single_row_and_unseen_levels(spark, tmp_path):

@@ -1,15 +1,20 @@
 """The provider classifiers: against an exact solver, on held-out rows, and after reloading."""
 
+from dataclasses import replace
+from datetime import datetime
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.tuning import CrossValidator
+from pyspark.sql import functions as F
 
 from tenderflow import schemas
 from tenderflow.jobs import scoring, training
 from tenderflow.models.provider import ForestSettings, ProviderModel, training_set
 from tenderflow.models.stages import AttemptFeatures, FeeAdjustedEvaluator
 from tenderflow.operators.features import FEATURES_WITHOUT_FEE, MODEL_FEATURES
+from tenderflow.operators.fees import fee_schedule
 from tenderflow.plans.features import ATTEMPT_FEATURES_SQL
 from tenderflow.plans.ingest import PARSED_REQUESTS_SQL
 from tenderflow.sources.tables import ATTEMPTS, REQUESTS
@@ -205,6 +210,52 @@ def test_tuning_saves_the_depth_that_validates_best(attempts, fees, tmp_path):
     assert ProviderModel.load(published.location("forest")).classifier.getMaxDepth() == 8
 
 
+def test_a_forest_from_a_small_sample_predicts_every_held_out_row(attempts, usable, fees, tmp_path):
+    settings = replace(SMALL_FOREST, max_training_rows=60, max_depth=20)
+    published = training.train_forest(
+        attempts, fees, str(tmp_path), settings=settings, predict_held_out=True
+    )
+    predictions = to_pandas(published.read("predictions"))
+    assert sorted(predictions.row_id) == usable["row_id"].to_pylist()
+    assert predictions.forest_psp.isna().equals(predictions.split_name == "train")
+    trees = ProviderModel.load(published.location("forest")).classifier.trees
+    assert all(tree.numNodes < 2 * 60 for tree in trees)
+
+
+def test_over_a_hundred_providers_are_trained_and_routed(spark, attempts, small_dir, tmp_path):
+    fees = fee_schedule(spark, [(f"p{no}", no + 1.0, 0.5) for no in range(101)])
+    attempts = attempts.withColumn("psp", F.expr("'p' || pmod(row_id, 101)"))
+    published = training.train_forest(attempts, fees, str(tmp_path), settings=SMALL_FOREST)
+    assert len(ProviderModel.load(published.location("forest")).providers) == 101
+
+    training.train_success_model(attempts, fees, str(tmp_path))
+    requests = REQUESTS.read(spark, small_dir)
+    routed = scoring.route_by_model(requests, fees, str(tmp_path), str(tmp_path / "answers"))
+    per_request = to_pandas(routed.read("recommendations")).groupby("request_id").chosen
+    assert (set(per_request.size()), set(per_request.sum())) == ({101}, {1})
+
+
+def test_a_fourth_country_is_learned_and_served(spark, fees, tmp_path):
+    # These attempts and requests are made up: only the country tells the providers apart.
+    noon, countries = datetime(2024, 1, 1, 12), ["Austria", "Germany", "Switzerland", "Tuvalu"]
+    history = [
+        (no, noon, country, float(no), 1, "Goldcard" if country == "Tuvalu" else "UK_Card", 0, "V")
+        for no, country in enumerate(countries * 100)
+    ]
+    attempts, forest = frame(spark, history, schemas.ATTEMPTS), ForestSettings(trees=40)
+    training.train_forest(
+        attempts, fees, str(tmp_path), FEATURES_WITHOUT_FEE, forest, learn_categories=True
+    )
+    body = '{"country": "%s", "amount": 200, "3D_secured": 0, "card": "V"}'
+    asked = [(no, noon, body % name) for no, name in enumerate(["Austria", "Tuvalu", "Atlantis"])]
+    requests = frame(spark, asked, schemas.REQUESTS)
+    answered = scoring.recommend(requests, str(tmp_path), str(tmp_path / "answers"))
+    first, fourth, unseen = answered.read("recommendations").orderBy("request_id").collect()
+    assert (fourth.feature_count, fourth.country_flags, fourth.card_flags) == (11, [0, 0, 1], [])
+    assert (first.recommended_psp, fourth.recommended_psp) == ("UK_Card", "Goldcard")
+    assert unseen[1:] == first[1:]
+
+
 def test_training_without_usable_attempts_says_so(spark, fees, tmp_path):
     attempts = frame(spark, [(1, *[None] * 7)], schemas.ATTEMPTS)
     with pytest.raises(ValueError, match="no attempts"):

@@ -73,6 +73,22 @@ def test_tricky_bodies(spark):
     assert_decoded_like_python(spark, bodies)
 
 
+def test_oversized_members_do_not_matter(spark):
+    members = [
+        f'"deep": {"[" * 1100}{inside}{"]" * 1100}' for inside in (
+            "", '{"a": "]"}', "1,", "[", "1[]"
+        )
+    ]
+    members += ['"deep": ' + '{"a": ' * 1100 + "1" + "}" * 1100, f'"wide": [{"{}, " * 3000}[]]']
+    members += [
+        f'"big": {start}{"7" * 1200}{end}' for start in ("", "0", "-0.") for end in ("", "e")
+    ]
+    members += [f'"amount": 1.{"0" * 1200}', f'"amount": {"9" * 1200}', f'{"7" * 1200}: 1']
+    members += [f'"{"n" * 60_000}": 1', f'"card": "{"[" * 1100}{"7" * 60_000}"']
+    members += [f'"card": {"[" * 1100}{"]" * 1100}']
+    assert_decoded_like_python(spark, [f"{{{MEMBERS}, {member}}}" for member in members])
+
+
 def test_randomly_damaged_bodies(spark):
     rng = random.Random(5)
     bodies = []

@@ -51,6 +51,17 @@ def test_commits_are_folded_and_a_repeated_one_is_ignored(spark, tmp_path):
     assert tuples(table.read()) == [("k", 1111111), ("other", 5)]
 
 
+def test_a_running_writer_does_not_list_its_commits(spark, tmp_path, monkeypatch):
+    table = IncrementalTable(spark, str(tmp_path), fold_every=2, cluster_by="id")
+    table.commit(0, spark.range(1))
+    monkeypatch.setattr("tenderflow.sources.versions.list_versions", None)
+    monkeypatch.setattr("tenderflow.sources.incremental.list_versions", None)
+    for number in range(1, 9):
+        table.commit(number, spark.range(1))
+        assert table.unmerged(before=number).count() == number
+        assert table.unmerged(before=number + 1).count() == number + 1
+
+
 def test_a_scope_removes_only_the_scratch_that_was_made_in_it(spark):
     root = Path(spark.conf.get(CHECKPOINT_DIR))
     outside = materialize(spark.range(3), "outside")

@@ -53,7 +53,8 @@ def chain_purchases(
     at_edge = (touches_cut(1) | touches_cut(0)).eqNullSafe(True)
     pieces = _join_pieces(singles, [*PRICE, SLICE], gap).withColumn("at_edge", at_edge)
     pieces = materialize(pieces.drop(SLICE), "purchase-pieces")
-    stitched = _join_pieces(pieces.where("at_edge"), PRICE, gap)
+    # Unlike a partitioning by the floating-point amount, this one serves window and aggregate.
+    stitched = _join_pieces(pieces.where("at_edge").repartition("country"), PRICE, gap)
     return pieces.where("NOT at_edge").drop("at_edge").unionByName(stitched)
 
 

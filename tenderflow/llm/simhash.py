@@ -59,7 +59,7 @@ def drop_near_duplicates(
     members = _with_first_of_group(docs, shingle_words, max_distance)
     keys = members.groupBy("key", F.expr("key = first").alias("stays")).count()
     surplus = lookup_table(keys.where("NOT stays OR count > 1"), "surplus-documents")
-    repeated = surplus.where("stays")
+    repeated = lookup_table(surplus.where("stays"), "repeated-rows")
 
     single_rows = docs.join(surplus, document_key(docs) == surplus["key"], "anti")
     repeats = docs.join(repeated, document_key(docs) == repeated["key"], "semi")

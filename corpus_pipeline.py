@@ -5,6 +5,8 @@ documents and ignores any others. Nulls, empty and very long texts, repeated row
 are allowed everywhere; each stage says what becomes of them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from tenderflow.llm.queries import READABLE, rated_quality_model, rotating_weigh
 from tenderflow.llm.secret_scan import redact_secrets
 from tenderflow.llm.simhash import drop_near_duplicates
 from tenderflow.llm.tables import BENCHMARK, DOCUMENTS
-from tenderflow.session import materialize
+from tenderflow.session import materialize, scratch_scope, session_builder
 
 COLUMNS = DOCUMENTS.schema.names
 
@@ -67,3 +69,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the mix, as Parquet")
+    given = parser.parse_args()
+    spark = session_builder("corpus pipeline").getOrCreate()
+    with scratch_scope(spark):
+        run(spark, given.data).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()

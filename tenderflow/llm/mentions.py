@@ -58,7 +58,8 @@ class Mentions:
         self._previous = words.shifted(words.hashes, -1)[at]
         glued, spaced = self._chains(is_glued[at[:-1]])
         self.is_chained = glued | spaced
-        self._compounds = np.cumsum(np.append(0, ~glued))[: len(at)]
+        goes_on = glued | (spaced & self._is_number[1:])
+        self._compounds = np.cumsum(np.append(0, ~goes_on))[: len(at)]
         self._label_introduced_names()
         self.skips = self._skip_edges()
 
@@ -91,7 +92,8 @@ class Mentions:
         both_numbers = self._is_number[:-1] & self._is_number[1:]
         both_capitals = self._is_capital[:-1] & self._is_capital[1:]
         glued = is_glued | (both_numbers & self._leads_on(left, ")", 2))
-        spaced = (both_numbers | both_capitals) & self._leads_on(left, " ", 1)
+        spaced = both_numbers & self._leads_on(left, " ", 2)
+        spaced |= both_capitals & self._leads_on(left, " ", 1)
         return is_next & glued, is_next & spaced
 
     def _label_introduced_names(self) -> None:

@@ -32,17 +32,18 @@ def fit_tagger(
 ) -> SkipChainCrf:
     """Train on the corpus's own certain mentions, which are hidden from the field as it learns.
 
-    Of ``max_training_rows`` documents drawn by id, those are collected that have a certain mention
-    and at most ``max_training_length`` characters. Without any, the field keeps its priors.
+    Of ``max_training_rows`` documents drawn by id, those are collected that have a number or a
+    certain mention, and at most ``max_training_length`` characters. Without any, the field keeps
+    its priors.
     """
 
     def has_mentions(texts: list[str]) -> np.ndarray:
         tokens = Mentions(texts)
         return np.bincount(tokens.words.rows[tokens.at], tokens.labels, len(texts)) > 0
 
+    is_instructive = F.col("text").rlike("[0-9]") | text_function(has_mentions, "boolean")("text")
     sample = bounded_sample(docs.select("doc_id", "text"), max_training_rows)
-    sample = sample.where(F.length("text") <= max_training_length)
-    sample = sample.where(text_function(has_mentions, "boolean")("text"))
+    sample = sample.where(F.length("text") <= max_training_length).where(is_instructive)
     tokens = Mentions(sorted(sample.select("text").toArrow()["text"].to_pylist()))
 
     # Within a text, the other mentions of a name mean the same person.

@@ -121,6 +121,7 @@ def test_a_distant_mention_takes_the_label_of_a_certain_one(tagger, evidence, me
 def test_ordinary_numbers_and_capitals_are_left_alone(tagger):
     text = "In Paris on 2024-03-05 version 1.2.3 cost 12.50; order 4111111111111112 at 999.1.1.1. "
     assert added(text * 5, tagger) == []
+    assert added("Use 3 or 555 of them, under version 1. Use 1984 or 12 13 14.", tagger) == []
 
 
 def test_odd_rows_give_one_row_each(spark, tagger):

@@ -36,17 +36,18 @@ def edge_batch(edges: np.ndarray) -> pa.RecordBatch:
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each node of ``EDGES`` but the least of its component, that least node as ``root``.
 
-    Each pass moves every edge on to its root's parent, contracts the edges that share a task, and
-    hooks all roots of a node under the least of them. Paths halve in each pass. Nothing is grouped
+    Each pass hooks all roots of a node under the least of them, moves every edge on to its root's
+    parent, and contracts the edges that share a task. Paths halve in each pass. Nothing is grouped
     by root, so a component of any size stays spread over tasks, and each pass is stored.
     """
     while True:
-        forest = materialize(_hook(edges.mapInArrow(_contract_partition, EDGES)), "components")
+        forest = materialize(_hook(edges), "components")
         parents = forest.where("is_parent").selectExpr("node AS root", "root AS parent")
         if forest.where("NOT is_parent").isEmpty() and forest.join(parents, "root").isEmpty():
             return forest.select("node", "root")
         jumped = forest.join(parents, "root", "left")
         edges = jumped.select("node", F.coalesce("parent", "root").alias("root"))
+        edges = edges.mapInArrow(_contract_partition, EDGES)
 
 
 def _contract_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -14,8 +14,11 @@ from tenderflow.session import broadcast_if_small, materialize
 
 # Python sees this much text at a time, plus at most one longer text, however large a batch is.
 CHUNK_BYTES = 2**19
+BATCH_BYTES = 2**21
 MAX_LOOKUP_BYTES = 32 * 2**20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def document_key(docs: DataFrame) -> Column:
     """Tells rows apart even where ids are null or repeated. It orders by id, with nulls last."""
@@ -71,7 +74,14 @@ def text_chunks(texts: pa.Array) -> Iterator[list[str]]:
 def text_function(
     compute: Callable[[list[str]], Sequence], result_type: str
 ) -> Callable[[Column | str], Column]:
-    """A column function from ``compute``, which gives one value for each text of a chunk."""
+    """A column function from ``compute``, which gives one value for each text of a chunk.
+
+    Spark's Arrow batches of 10,000 texts are held several times over, outside the heap. So this
+    limits them to ``BATCH_BYTES`` for the session, unless it has chosen a limit itself.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, BATCH_BYTES)
     data_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(data_type)
 

@@ -9,7 +9,7 @@ surprises is mapped to a probability.
 from dataclasses import astuple, dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderflow.llm.documents import labelled_sample, text_function
@@ -177,11 +177,11 @@ def _independent(sample: DataFrame) -> DataFrame:
 
     sketched = sample.withColumn("sketch", text_function(sketches, "array<long>")("text"))
     sketched = materialize(sketched, "training-texts")
-    marks = sketched.select("doc_id", "toxic", F.explode("sketch").alias("mark"))
-    first = F.min("doc_id").over(Window.partitionBy("toxic", "mark"))
-    echoes = marks.withColumn("first", first).where("doc_id > first").select("doc_id")
-    # There are at most ``_SKETCH_SIZE`` ids per text of the bounded sample.
-    return sketched.join(F.broadcast(materialize(echoes, "echoes")), "doc_id", "anti")
+    marks = sketched.select("doc_id", "toxic", F.posexplode("sketch").alias("mark_no", "mark"))
+    firsts = marks.groupBy("toxic", "mark_no", "mark").agg(F.min("doc_id").alias("doc_id"))
+    kept = firsts.groupBy("doc_id").count().where(F.col("count") == _SKETCH_SIZE)
+    # These ids are a part of the bounded sample.
+    return sketched.join(F.broadcast(materialize(kept, "independent-texts")), "doc_id", "semi")
 
 
 def _lexicons(sample: DataFrame, settings: ToxicitySettings) -> list[Lexicon]:

@@ -59,7 +59,7 @@ def propagate(
 def fit_crf(start: SkipChainCrf, graph: TokenGraph, labels: np.ndarray, l2: float) -> SkipChainCrf:
     """Maximise the Bethe likelihood of ``labels``, under a Gaussian prior around ``start``.
 
-    Label 0 and agreement along an edge are the reference points, and stay as they are. So does all
+    Label 0 and agreement along an edge are the baselines, and stay as they are. So does all
     that concerns a label without examples, of which the sample could only teach that it is absent.
     """
     is_seen = np.bincount(labels, minlength=len(start.weights)) > 0

@@ -2,7 +2,8 @@
 
 A message has ``conv_id``, ``turn``, ``role`` and ``text``. It may have ``tool_calls``, of type
 ``TOOL_CALLS``; a message of role ``tool`` is instead the result of the call ``tool_call_id``.
-Everything here is a DataFrame operation.
+Everything here is a DataFrame operation. Calls are validated where they are read, so only their
+places and their problems are shuffled beside the messages.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -49,27 +50,25 @@ def format_conversations(
     spoken = placed.where("NOT is_result").withColumn("waves", _waves(F.col("calls")))
     results = placed.where("is_result").withColumn("place", _place(F.lit(0), F.lit(0)))
     results = results.withColumn("link", _link(F.col("call_id")))
-    calls = materialize(_calls(spoken), "tool-calls")
-    links = materialize(_links(calls, results), "tool-links").hint("shuffle_hash")
+    calls = _calls(spoken)
+    links = materialize(_links(calls, results), "tool-links")
 
     entries = (
         _spoken_entries(spoken)
-        .unionByName(_result_entries(results, links), allowMissingColumns=True)
-        .unionByName(_call_entries(calls, links, tools), allowMissingColumns=True)
-        .unionByName(_dependency_entries(calls, links), allowMissingColumns=True)
+        .unionByName(_linked_entries(results, calls, links), allowMissingColumns=True)
+        .unionByName(_call_problems(calls, links, tools), allowMissingColumns=True)
     )
-    entry = F.struct("place", "json")
+    entry = F.struct("place", "json", F.coalesce("n_calls", F.lit(0)).alias("n_calls"))
     records = _in_records(entries, messages, turns_per_record, messages_per_record).agg(
-        F.sort_array(F.collect_set(F.when(F.isnotnull("json"), entry)))["json"].alias("messages"),
-        F.size(F.collect_set(F.when(F.col("is_call"), F.col("place")))).alias("n_calls"),
+        F.sort_array(F.collect_set(F.when(F.isnotnull("json"), entry))).alias("messages"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("problems")))).alias("problems"),
     )
-    record = F.concat(F.lit('{"messages":['), F.array_join("messages", ","), F.lit("]}"))
+    record = F.concat(F.lit('{"messages":['), F.array_join("messages.json", ","), F.lit("]}"))
     return records.select(
         "stretch.*",
         "piece",
         F.size("messages").alias("n_messages"),
-        "n_calls",
+        F.aggregate("messages.n_calls", F.lit(0), lambda total, own: total + own).alias("n_calls"),
         (F.size("problems") == 0).alias("valid"),
         "problems",
         record.alias("record"),
@@ -123,34 +122,39 @@ def _waves(calls: Column) -> Column:
 
 
 def _calls(spoken: DataFrame) -> DataFrame:
-    each = spoken.select("conv_id", "moment", "waves", F.posexplode("calls").alias("index", "call"))
+    """One row per call. Its ``needs`` are the dependencies that its own message does not meet."""
+    each = spoken.withColumn("ids", F.col("calls.id")).select(
+        "conv_id", "moment", "waves", "ids", F.posexplode("calls").alias("index", "call")
+    )
     return each.select(
         "conv_id",
+        F.col("call.id").alias("call_id"),
         _link(F.col("call.id")).alias("link"),
         _place(F.get("waves", "index"), F.col("index") + 1).alias("place"),
         "call.name",
         "call.arguments",
-        "call.depends_on",
+        F.array_except("call.depends_on", F.array_compact("ids")).alias("needs"),
     )
 
 
 def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
-    """Where each identifier was first called and first answered. Both sides have unique keys."""
-
-    def first(rows: DataFrame, name: str) -> DataFrame:
-        named = rows.where("link.call_id IS NOT NULL")
-        return named.groupBy("link").agg(F.min("place").alias(name))
-
-    called, answered = first(calls, "called"), first(results, "answered")
-    return called.join(answered.hint("shuffle_hash"), "link", "full")
+    """Where each identifier was first called and first answered, and whether it was reused."""
+    uses = calls.selectExpr("link", "place AS called").unionByName(
+        results.selectExpr("link", "moment AS answered"), allowMissingColumns=True
+    )
+    named = uses.where("link.call_id IS NOT NULL")
+    return named.groupBy("link").agg(
+        F.min("called").alias("called"),
+        F.min("answered").alias("answered"),
+        (F.max("called") != F.min("called")).alias("is_reused"),
+    )
 
 
 def _problems(tests: dict[str, Column], more: Column | None = None) -> Column:
     """The names of the ``tests`` that hold, and ``more``, each after the id of the row's call."""
     names = F.array_compact(F.array(*(F.when(test, name) for name, test in tests.items())))
     names = names if more is None else F.concat(names, more)
-    notes = F.transform(names, lambda name: F.concat_ws(": ", "link.call_id", name))
-    return notes.alias("problems")
+    return F.transform(names, lambda name: F.concat_ws(": ", "call_id", name))
 
 
 def _spoken_entries(spoken: DataFrame) -> DataFrame:
@@ -169,51 +173,60 @@ def _spoken_entries(spoken: DataFrame) -> DataFrame:
         "role",
         F.when(wave.isNotNull(), F.transform(made, canonical)).alias("tool_calls"),
     )
-    place = _place(F.coalesce(wave, F.lit(0)), F.lit(0))
-    return each.select("conv_id", place.alias("place"), F.to_json(message).alias("json"))
+    return each.select(
+        "conv_id",
+        _place(F.coalesce(wave, F.lit(0)), F.lit(0)).alias("place"),
+        F.to_json(message).alias("json"),
+        F.size(made).alias("n_calls"),
+    )
 
 
-def _result_entries(results: DataFrame, links: DataFrame) -> DataFrame:
-    is_orphan, is_repeat = F.isnull("called"), F.col("place") != F.col("answered")
+def _linked_entries(results: DataFrame, calls: DataFrame, links: DataFrame) -> DataFrame:
+    """Results and dependencies both name a call, so one hash join serves the two."""
     message = F.struct(
         F.col("text").alias("content"), "role", F.col("call_id").alias("tool_call_id")
     )
-    return results.join(links, "link", "left").select(
-        "conv_id",
-        F.when(is_orphan | is_repeat, F.col("place")).otherwise(F.col("called")).alias("place"),
-        F.to_json(message).alias("json"),
-        _problems({"orphan_result": is_orphan, "duplicate_result": is_repeat}),
+    needs = calls.withColumn("needed", F.explode("needs"))
+    needs = needs.select(_link(F.col("needed")).alias("link"), "call_id", "place")
+    naming = results.select("link", "call_id", "place", "role", "text")
+    naming = naming.unionByName(needs, allowMissingColumns=True)
+
+    is_result, is_uncalled, moment = F.isnotnull("role"), F.isnull("called"), F.col("place.moment")
+    tests = {
+        "orphan_result": is_result & is_uncalled,
+        "duplicate_result": is_result & (moment != F.col("answered")),
+        "unmet_dependency": ~is_result & (is_uncalled | (F.col("called.moment") > moment)),
+    }
+    is_answer = is_result & ~is_uncalled & (moment == F.col("answered"))
+    return naming.join(links.hint("shuffle_hash"), "link", "left").select(
+        "link.conv_id",
+        F.when(is_answer, F.col("called")).otherwise(F.col("place")).alias("place"),
+        F.when(is_result, F.to_json(message)).alias("json"),
+        _problems(tests).alias("problems"),
     )
 
 
-def _call_entries(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataFrame:
-    schemas = tools.groupBy("name").agg(F.max("parameters").alias("parameters"))
-    linked = calls.join(links, "link", "left").join(lookup_table(schemas, "tools"), "name", "left")
-    parsed = linked.withColumns(
-        {name: F.try_parse_json(name) for name in ("arguments", "parameters")}
+def _call_problems(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataFrame:
+    """One row per problem of a call. Sound links need no lookup, and sound calls give no row."""
+    schemas = lookup_table(tools.groupBy("name").agg(F.max("parameters").alias("schema")), "tools")
+    faulty = links.where("called IS NOT NULL AND (is_reused OR answered IS NULL)")
+    linked = calls.join(lookup_table(faulty, "faulty-links"), "link", "left")
+    parsed = linked.join(schemas, "name", "left").withColumns(
+        {name: F.try_parse_json(name) for name in ("arguments", "schema")}
     )
     tests = {
         "duplicate_call_id": F.col("place") != F.col("called"),
-        "missing_result": F.isnull("answered"),
-        "unknown_tool": F.isnull("parameters"),
+        "missing_result": F.isnull("call_id") | (F.isnotnull("called") & F.isnull("answered")),
+        "unknown_tool": F.isnull("schema"),
         "malformed_arguments": F.isnull("arguments"),
         "dependency_cycle": F.col("place.wave") == _NEVER,
     }
     violations = F.transform(
-        schema_violations(F.col("arguments"), F.col("parameters")),
+        schema_violations(F.col("arguments"), F.col("schema")),
         lambda violation: F.concat(F.lit("invalid_arguments "), violation),
     )
-    return parsed.select(
-        "conv_id", "place", F.lit(True).alias("is_call"), _problems(tests, violations)
-    )
-
-
-def _dependency_entries(calls: DataFrame, links: DataFrame) -> DataFrame:
-    needs = calls.select("conv_id", "place", "link", F.explode("depends_on").alias("needed"))
-    needs = needs.withColumn("needed", _link(F.col("needed")))
-    found = needs.join(links.withColumnRenamed("link", "needed"), "needed", "left")
-    unmet = found.where("called IS NULL OR called.moment > place.moment")
-    return unmet.select("conv_id", "place", _problems({"unmet_dependency": F.lit(True)}))
+    each = parsed.select("conv_id", "place", F.explode(_problems(tests, violations)).alias("note"))
+    return each.select("conv_id", "place", F.array("note").alias("problems"))
 
 
 def _in_records(entries: DataFrame, messages: DataFrame, turns: int, most_messages: int):

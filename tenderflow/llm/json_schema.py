@@ -1,8 +1,17 @@
 """Checking JSON values against JSON schemas, with column expressions over variants.
 
-The keywords are those that tool definitions use: ``type``, ``enum``, ``required``, ``properties``,
-``additionalProperties: false``, ``items``, and the bounds on numbers, strings and arrays. They are
-applied at any depth. Other keywords are ignored.
+The keywords are those of tool definitions, whether written by hand or generated from classes:
+
+* any value: ``type``, ``enum``, ``const``, and the schemas ``true`` and ``false``;
+* numbers: ``minimum``, ``maximum``, their exclusive forms, and ``multipleOf``;
+* strings: ``minLength`` and ``maxLength``;
+* arrays: ``items``, ``prefixItems``, ``minItems``, ``maxItems`` and ``uniqueItems``;
+* objects: ``properties``, ``required`` and ``additionalProperties``;
+* composition: ``allOf``, ``anyOf``, ``oneOf``, ``not``, and ``$ref`` within the same schema.
+
+They apply at any depth, and other keywords are ignored. Value and schema are walked together,
+level by level. A fault inside an alternative is held against that alternative alone, and when the
+walk has ended the choices are settled, innermost first.
 """
 
 from pyspark.sql import Column
@@ -10,98 +19,239 @@ from pyspark.sql import functions as F
 
 _MEMBERS = "map<string, variant>"
 _ELEMENTS = "array<variant>"
+_EXACT = "decimal(38, 18)"
+
+# A scope is one alternative of one choice. Outside all choices, ``choice`` is empty.
+_FAULT = "struct<scope: struct<choice: string, alternative: int>, note: string>"
+_CHOICE = f"struct<id: string, alternatives: int, fewest: int, most: int, fault: {_FAULT}>"
+# How many alternatives of each kind of choice have to fit: the fewest and the most.
+_FITTING = {"anyOf": (1, 2**31 - 1), "oneOf": (1, 1), "not": (0, 0)}
 
 
 def schema_violations(value: Column, schema: Column) -> Column:
-    """One text per broken rule, such as ``$.limit: type``. A null value or schema breaks none."""
+    """One text per broken rule, such as ``$.limit: type``. A null value or schema breaks none.
+
+    A reference that leads nowhere, or back to itself on the same value, breaks the rule ``$ref``.
+    """
 
-    def descend(state: Column, _: Column) -> Column:
-        found = F.concat(state["found"], F.flatten(F.transform(state["open"], _broken_rules)))
-        below = F.flatten(F.transform(state["open"], _children))
-        return F.struct(_checkable(below).alias("open"), found.alias("found"))
+    def descend(state: Column, level: Column) -> Column:
+        def of_open(found_at) -> Column:
+            def at(node: Column, index: Column) -> Column:
+                return found_at(node, F.concat_ws(".", level, index))
 
+            return F.flatten(F.transform(state["open"], at))
+
+        below = of_open(lambda node, name: F.concat(_parts(node), _composed(node, name, schema)))
+        faults = of_open(lambda node, _: _faults(node, schema))
+        advanced = F.struct(
+            _checkable(below).alias("open"),
+            F.concat(state["faults"], faults).alias("faults"),
+            F.concat(of_open(_choices), state["choices"]).alias("choices"),
+        )
+        return F.when(F.size(state["open"]) > 0, advanced).otherwise(state)
+
+    root = _node(F.lit("$"), value, schema, _scope(F.lit(""), F.lit(0)))
     start = F.struct(
-        _checkable(F.array(_node(F.lit("$"), value, schema))).alias("open"),
-        F.array().cast("array<string>").alias("found"),
-    )
-    # A schema cannot nest deeper than it has objects.
-    depth = F.coalesce(F.regexp_count(F.to_json(schema), F.lit(r"\{")), F.lit(0))
-    return F.aggregate(F.array_repeat(F.lit(0), depth), start, descend, lambda end: end["found"])
-
-
-def _node(path: Column, value: Column, schema: Column) -> Column:
-    opening = F.left(F.to_json(value), F.lit(1))
-    kind = (
-        F.when(opening == "{", "object")
-        .when(opening == "[", "array")
-        .when(opening == '"', "string")
-        .when(opening.isin("t", "f"), "boolean")
-        .when(opening == "n", "null")
-        .otherwise("number")
+        _checkable(F.array(root)).alias("open"),
+        F.array().cast(f"array<{_FAULT}>").alias("faults"),
+        F.array().cast(f"array<{_CHOICE}>").alias("choices"),
     )
-    fields = {"path": path, "value": value, "schema": schema, "kind": kind}
+    return F.aggregate(F.sequence(F.lit(0), _most_levels(value, schema)), start, descend, _settle)
+
+
+def _most_levels(value: Column, schema: Column) -> Column:
+    """A walk passes each object of the schema once, and anew per reference and nested value."""
+
+    def count(json: Column, pattern: str) -> Column:
+        return F.coalesce(F.regexp_count(F.to_json(json), F.lit(pattern)), F.lit(0))
+
+    objects = count(schema, r"\{")
+    # Spark parses no JSON that is nested deeper than this.
+    nesting = F.least(count(value, r"[\[{]"), F.lit(1_000))
+    return F.when(count(schema, r'"\$ref"') > 0, 2 * objects * (nesting + 1)).otherwise(objects)
+
+
+def _settle(walked: Column) -> Column:
+    def judge(faults: Column, choice: Column) -> Column:
+        failed = F.filter(faults["scope"], lambda scope: scope["choice"] == choice["id"])
+        fitting = choice["alternatives"] - F.size(F.array_distinct(failed))
+        is_met = fitting.between(choice["fewest"], choice["most"])
+        return F.when(is_met, faults).otherwise(F.concat(faults, F.array(choice["fault"])))
+
+    faults = F.aggregate(walked["choices"], walked["faults"], judge)
+    return F.array_distinct(F.filter(faults, lambda fault: fault["scope"]["choice"] == "")["note"])
+
+
+def _scope(choice: Column, alternative: Column) -> Column:
+    return F.struct(choice.alias("choice"), alternative.alias("alternative"))
+
+
+def _node(path: Column, value: Column, schema: Column, scope: Column, refs=None) -> Column:
+    """A value with a schema for it. ``refs`` are the references followed on this same value."""
+    refs = F.array().cast("array<string>") if refs is None else refs
+    fields = {"path": path, "value": value, "schema": schema, "scope": scope, "refs": refs}
     return F.struct(*(column.alias(name) for name, column in fields.items()))
 
 
 def _checkable(nodes: Column) -> Column:
-    return F.filter(nodes, lambda node: node["value"].isNotNull() & node["schema"].isNotNull())
+    """The nodes that have both value and schema, each with the ``kind`` of its value."""
+
+    def with_kind(node: Column) -> Column:
+        kinds = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean"}
+        by_opening = F.map_from_arrays(F.lit([*kinds, "n"]), F.lit([*kinds.values(), "null"]))
+        kind = F.try_element_at(by_opening, F.substring(F.to_json(node["value"]), 1, 1))
+        return node.withField("kind", F.coalesce(kind, F.lit("number")))
+
+    whole = F.filter(nodes, lambda node: node["value"].isNotNull() & node["schema"].isNotNull())
+    return F.transform(whole, with_kind)
 
 
 def _keyword(node: Column, name: str, data_type: str) -> Column:
-    return F.try_variant_get(node["schema"], f"$.{name}", data_type)
+    return F.try_variant_get(node["schema"], f"$['{name}']", data_type)
 
 
 def _value_if(node: Column, kind: str, data_type: str) -> Column:
     return F.when(node["kind"] == kind, F.try_variant_get(node["value"], "$", data_type))
 
 
-def _children(node: Column) -> Column:
+def _is_false(schema: Column) -> Column:
+    return F.try_variant_get(schema, "$", "boolean").eqNullSafe(False)
+
+
+def _joined(*lists: Column) -> Column:
+    return F.concat(*(F.coalesce(each, F.array()) for each in lists))
+
+
+def _parts(node: Column) -> Column:
+    """The members of an object or the elements of an array, each with its own schema."""
+
     def member(entry: Column) -> Column:
-        schema = F.try_element_at(_keyword(node, "properties", _MEMBERS), entry["key"])
-        return _node(F.concat(node["path"], F.lit("."), entry["key"]), entry["value"], schema)
+        declared = F.try_element_at(_keyword(node, "properties", _MEMBERS), entry["key"])
+        other = _keyword(node, "additionalProperties", "variant")
+        schema = F.coalesce(declared, F.when(~_is_false(other), other))
+        path = F.concat(node["path"], F.lit("."), entry["key"])
+        return _node(path, entry["value"], schema, node["scope"])
 
     def element(value: Column, index: Column) -> Column:
-        path = F.format_string("%s[%d]", node["path"], index)
-        return _node(path, value, _keyword(node, "items", "variant"))
+        leading = F.get(_keyword(node, "prefixItems", _ELEMENTS), index)
+        schema = F.coalesce(leading, _keyword(node, "items", "variant"))
+        path = F.concat(node["path"], F.lit("["), index, F.lit("]"))
+        return _node(path, value, schema, node["scope"])
 
-    return F.coalesce(
+    return _joined(
         F.transform(F.map_entries(_value_if(node, "object", _MEMBERS)), member),
         F.transform(_value_if(node, "array", _ELEMENTS), element),
-        F.array(),
     )
 
 
-def _broken_rules(node: Column) -> Column:
-    number = _value_if(node, "number", "double")
-    length = F.length(_value_if(node, "string", "string"))
-    count = F.array_size(_value_if(node, "array", _ELEMENTS))
-    types = F.regexp_extract_all(_keyword(node, "type", "string"), F.lit("[a-z]+"), 0)
-    own_types = F.array(node["kind"], F.when(number % 1 == 0, "integer").otherwise(node["kind"]))
-    options = F.transform(_keyword(node, "enum", _ELEMENTS), lambda option: F.to_json(option))
-    # A test is null, and so passes, where its keyword is absent or is for another kind of value.
-    is_broken = {
-        "type": ~F.arrays_overlap(types, own_types),
-        "enum": ~F.array_contains(options, F.to_json(node["value"])),
-        "minimum": number < _keyword(node, "minimum", "double"),
-        "maximum": number > _keyword(node, "maximum", "double"),
-        "minLength": length < _keyword(node, "minLength", "long"),
-        "maxLength": length > _keyword(node, "maxLength", "long"),
-        "minItems": count < _keyword(node, "minItems", "long"),
-        "maxItems": count > _keyword(node, "maxItems", "long"),
-    }
-    of_value = F.array(*(F.when(test, f": {rule}") for rule, test in is_broken.items()))
+def _composed(node: Column, name: Column, root: Column) -> Column:
+    """The same value under each further schema that the node's own refers to or is made of."""
+
+    def under(schema: Column, scope: Column = node["scope"], refs: Column = node["refs"]) -> Column:
+        return _node(node["path"], node["value"], schema, scope, refs)
+
+    def tried(rule: str) -> Column:
+        choice, alternatives = F.concat(name, F.lit(rule)), _alternatives(node, rule)
+        return F.transform(alternatives, lambda schema, no: under(schema, _scope(choice, no)))
+
+    ref = _keyword(node, "$ref", "string")
+    referred = under(_referred(node, root), refs=F.concat(node["refs"], F.array(ref)))
+    return _joined(
+        F.when(ref.isNotNull(), F.array(referred)),
+        F.transform(_keyword(node, "allOf", _ELEMENTS), lambda schema: under(schema)),
+        *map(tried, _FITTING),
+    )
+
+
+def _referred(node: Column, root: Column) -> Column:
+    """The schema that the node's ``$ref`` points to, unless the walk is going round in a circle."""
+
+    def step(schema: Column, token: Column) -> Column:
+        key = F.replace(F.replace(token, F.lit("~1"), F.lit("/")), F.lit("~0"), F.lit("~"))
+        return F.coalesce(
+            F.try_element_at(F.try_variant_get(schema, "$", _MEMBERS), key),
+            F.get(F.try_variant_get(schema, "$", _ELEMENTS), token.try_cast("int")),
+        )
+
+    ref = _keyword(node, "$ref", "string")
+    tokens = F.regexp_extract_all(ref, F.lit("/([^/]*)"), 1)
+    is_new = ref.rlike("^#(/|$)") & ~F.array_contains(node["refs"], ref)
+    return F.when(is_new, F.aggregate(tokens, root, step))
+
+
+def _alternatives(node: Column, rule: str) -> Column:
+    if rule != "not":
+        return _keyword(node, rule, _ELEMENTS)
+    excluded = _keyword(node, rule, "variant")
+    return F.when(excluded.isNotNull(), F.array(excluded))
+
+
+def _choices(node: Column, name: Column) -> Column:
+    choices = (
+        F.struct(
+            F.concat(name, F.lit(rule)).alias("id"),
+            F.array_size(_alternatives(node, rule)).alias("alternatives"),
+            F.lit(fewest).alias("fewest"),
+            F.lit(most).alias("most"),
+            _fault(node, F.lit(f": {rule}")).alias("fault"),
+        )
+        for rule, (fewest, most) in _FITTING.items()
+    )
+    return F.filter(F.array(*choices), lambda choice: choice["alternatives"].isNotNull())
+
+
+def _fault(node: Column, note: Column) -> Column:
+    return F.struct(node["scope"].alias("scope"), F.concat(node["path"], note).alias("note"))
+
 
+def _faults(node: Column, root: Column) -> Column:
     def of_members(names: Column, rule: str) -> Column:
-        notes = F.transform(names, lambda name: F.concat(F.lit("."), name, F.lit(f": {rule}")))
-        return F.coalesce(notes, F.array())
+        return F.transform(names, lambda name: F.concat(F.lit("."), name, F.lit(f": {rule}")))
 
     given = F.map_keys(_value_if(node, "object", _MEMBERS))
     declared = F.coalesce(F.map_keys(_keyword(node, "properties", _MEMBERS)), F.array())
-    is_closed = ~_keyword(node, "additionalProperties", "boolean")
-    notes = F.concat(
-        of_value,
+    is_closed = _is_false(_keyword(node, "additionalProperties", "variant"))
+    notes = _joined(
+        F.array(*(F.when(test, f": {rule}") for rule, test in _is_broken(node, root).items())),
         of_members(F.array_except(_keyword(node, "required", "array<string>"), given), "required"),
         of_members(F.when(is_closed, F.array_except(given, declared)), "additionalProperties"),
     )
     broken = F.filter(notes, lambda note: note.isNotNull())
-    return F.transform(broken, lambda note: F.concat(node["path"], note))
+    return F.transform(broken, lambda note: _fault(node, note))
+
+
+def _is_broken(node: Column, root: Column) -> dict[str, Column]:
+    """A test is null, and so passes, where its keyword is absent or for another kind of value."""
+
+    def as_texts(values: Column) -> Column:
+        return F.transform(values, lambda value: F.to_json(value))
+
+    def bound(name: str, data_type: str = "double") -> Column:
+        # Going through text keeps ``true`` from counting as 1.
+        return _keyword(node, name, "string").try_cast(data_type)
+
+    number, json = _value_if(node, "number", "double"), F.to_json(node["value"])
+    exact, step = _value_if(node, "number", _EXACT), bound("multipleOf", _EXACT)
+    length = F.length(_value_if(node, "string", "string"))
+    elements = _value_if(node, "array", _ELEMENTS)
+    count = F.array_size(elements)
+    has_repeats = F.array_size(F.array_distinct(as_texts(elements))) < count
+    types = F.regexp_extract_all(_keyword(node, "type", "string"), F.lit("[a-z]+"), 0)
+    own_types = F.array(node["kind"], F.when(number % 1 == 0, "integer").otherwise(node["kind"]))
+    return {
+        "false": _is_false(node["schema"]),
+        "$ref": _keyword(node, "$ref", "string").isNotNull() & _referred(node, root).isNull(),
+        "type": ~F.arrays_overlap(types, own_types),
+        "enum": ~F.array_contains(as_texts(_keyword(node, "enum", _ELEMENTS)), json),
+        "const": F.to_json(_keyword(node, "const", "variant")) != json,
+        "minimum": number < bound("minimum"),
+        "maximum": number > bound("maximum"),
+        "exclusiveMinimum": number <= bound("exclusiveMinimum"),
+        "exclusiveMaximum": number >= bound("exclusiveMaximum"),
+        "multipleOf": F.when(step > 0, exact % step != 0),
+        "minLength": length < bound("minLength"),
+        "maxLength": length > bound("maxLength"),
+        "minItems": count < bound("minItems"),
+        "maxItems": count > bound("maxItems"),
+        "uniqueItems": F.when(_keyword(node, "uniqueItems", "boolean"), has_repeats),
+    }

@@ -162,3 +162,50 @@ def test_schema_rules_apply_at_any_depth(spark):
     violations = schema_violations(F.parse_json("json"), F.parse_json(F.lit(json.dumps(FORECAST))))
     found = frame(spark, zip(expected), "json string").select("json", violations).collect()
     assert dict(found) == expected
+
+
+def test_references_choices_and_further_keywords(spark):
+    tree = {
+        "$ref": "#/$defs/a~1node",
+        "$defs": {
+            "a/node": {
+                "properties": {
+                    "size": {"type": "integer"},
+                    "below": {"items": {"$ref": "#/$defs/a~1node"}},
+                }
+            }
+        },
+    }
+    optional = {"anyOf": [{"type": "null"}, {"type": "string", "minLength": 2}]}
+    either = {"oneOf": [{"multipleOf": 2}, {"multipleOf": 3}]}
+    nested = {"items": {"anyOf": [{"type": "boolean"}, {"required": ["n"], "not": optional}]}}
+    endless = {"anyOf": [{"$ref": "#"}, {"$ref": "#"}]}
+    pair = {"prefixItems": [{"const": "x"}, {"$ref": "#/prefixItems/0"}], "items": False}
+    cases = [
+        (tree, {"below": [{"below": [{"size": 1}]}]}, []),
+        (tree, {"below": [{}, {"below": [{"size": "1"}]}]}, ["$.below[1].below[0].size: type"]),
+        (optional, None, []),
+        (optional, "ab", []),
+        (optional, "a", ["$: anyOf"]),
+        *((either, n, [] if n in (4, 9) else ["$: oneOf"]) for n in (4, 5, 6, 9)),
+        (nested, [True, {"n": 1}, {}, "ab", "a"], ["$[2]: anyOf", "$[3]: anyOf"]),
+        ({"allOf": [{"minimum": 3}, {"not": {"const": 2}}]}, 2, ["$: minimum", "$: not"]),
+        ({"$ref": "#/absent"}, 1, ["$: $ref"]),
+        ({"$ref": "other.json"}, 1, ["$: $ref"]),
+        ({"$ref": "#"}, 1, ["$: $ref"]),
+        (endless, 1, ["$: anyOf"]),
+        (pair, ["x", "x"], []),
+        (pair, ["x", "y", "z"], ["$[1]: const", "$[2]: false"]),
+        ({"additionalProperties": {"type": "number"}}, {"a": 1, "b": "2"}, ["$.b: type"]),
+        ({"uniqueItems": True}, [{"a": 1, "b": 2}, {"b": 2, "a": 1}], ["$: uniqueItems"]),
+        ({"uniqueItems": True}, [1, "1"], []),
+        ({"exclusiveMinimum": 0, "exclusiveMaximum": 1}, 1, ["$: exclusiveMaximum"]),
+        ({"exclusiveMinimum": True, "multipleOf": 0}, 1, []),
+        ({"multipleOf": 0.1}, 0.3, []),
+        (True, 1, []),
+    ]
+    rows = [(no, *map(json.dumps, case[:2])) for no, case in enumerate(cases)]
+    given = frame(spark, rows, "no int, schema string, json string")
+    violations = schema_violations(F.parse_json("json"), F.parse_json("schema"))
+    found = dict(given.select("no", F.sort_array(violations)).collect())
+    assert found == {no: expected for no, (_, _, expected) in enumerate(cases)}

@@ -76,27 +76,50 @@ class RetryState(_RunningAggregate):
         )
 
 
-class RequestQuality(_RunningAggregate):
-    """Per day and status, the distinct requests and their deliveries, repeats included."""
+class RequestQuality:
+    """Per day and status, the distinct requests and their deliveries, repeats included.
+
+    One aggregation keeps a row per request and a row per day and status. Each delivery is thus
+    parsed once, and a flood of one id is summed up in the tasks that read it.
+    """
 
     KEY = ("request_date", "status")
 
+    def __init__(self, spark: SparkSession, output_dir: str):
+        self._output_dir = output_dir
+        self._table = IncrementalTable(spark, f"{output_dir}/table", self._merge)
+
     def start(self, requests: DataFrame, interval: str | None = None) -> StreamingQuery:
-        request_date = F.col("received_at").cast("date").alias("request_date")
-        deliveries = check_requests(requests).select("request_id", request_date, "status")
-        firsts = deliveries.dropDuplicates(["request_id"]).withColumn("is_first", F.lit(True))
-        counts = (
-            deliveries.withColumn("is_first", F.lit(False))
-            .unionByName(firsts)
-            .groupBy(*self.KEY)
-            .agg(
-                F.count_if("is_first").alias("requests"),
-                F.count_if(~F.col("is_first")).alias("deliveries"),
-            )
+        deliveries = check_requests(requests).select(
+            "request_id",
+            F.col("received_at").cast("date").alias("request_date"),
+            "status",
+            # In a stream this is the time of the micro-batch, which a replay keeps.
+            F.current_timestamp().alias("batch_time"),
+        )
+        of_request = [*self.KEY, "request_id"]
+        seen = deliveries.groupingSets([of_request, self.KEY], *of_request).agg(
+            (F.grouping("request_id") == 1).alias("is_total"),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+            F.count("*").alias("deliveries"),
         )
-        return self._follow(counts, interval)
+        changes = seen.select(
+            *self.KEY,
+            (F.col("is_new") & ~F.col("is_total")).cast("long").alias("requests"),
+            F.when(F.col("is_total"), F.col("deliveries")).alias("deliveries"),
+        )
+
+        def add(changed: DataFrame, batch_id: int) -> None:
+            self._table.commit(batch_id, self._merge(changed))
+
+        return start_per_batch(changes, add, self._output_dir, interval, "update")
 
     def read(self) -> DataFrame:
         day_total = F.sum("requests").over(Window.partitionBy("request_date"))
-        counts = self._table.read().drop("batch_id")
-        return counts.withColumn("day_share", F.col("requests") / day_total)
+        return self._table.read().withColumn("day_share", F.col("requests") / day_total)
+
+    def _merge(self, changes: DataFrame) -> DataFrame:
+        """A commit holds the new requests of its micro-batch, and all deliveries so far."""
+        return changes.groupBy(*self.KEY).agg(
+            F.sum("requests").alias("requests"), F.max("deliveries").alias("deliveries")
+        )

@@ -1,5 +1,6 @@
 """Chaining a stream of attempts into purchases that late attempts can still change."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from tenderflow.functions.outcomes import add_up
 from tenderflow.operators.purchases import chain_purchases, with_purchase_no
 from tenderflow.operators.retries import RETRY_GAP
 from tenderflow.schemas import PRICE, TIME_ORDER
-from tenderflow.session import cached
+from tenderflow.session import cached, materialize
 from tenderflow.sources.incremental import IncrementalTable
 from tenderflow.streaming.runner import start_per_batch
 
@@ -79,16 +80,34 @@ class FailedPurchases:
         return self._net(near, "hour_no").drop("hour_no").distinct()
 
     def _joined(self, spans: DataFrame) -> DataFrame:
+        """Spans are joined day by day, which divides a busy price, and then across midnight."""
+        started, ended = F.col("started_at"), F.col("ended_at")
+        days = F.explode(F.sequence(started.cast("date"), ended.cast("date")))
+        day_start, day_end = (F.date_add("day", later).cast("timestamp_ntz") for later in (0, 1))
+        daily = spans.withColumn("day", days).withColumns(
+            {
+                "started_at": F.greatest(started, day_start),
+                "ended_at": F.least(ended, day_end),
+                "attempts": F.when(started >= day_start, F.col("attempts")).otherwise(0),
+            }
+        )
+        pieces = materialize(self._joined_within(daily, [*PRICE, "day"]), "daily-purchases")
+        at_midnight = (started - self._gap <= day_start) | (ended + self._gap >= day_end)
+        stitched = self._joined_within(pieces.where(at_midnight), PRICE)
+        purchases = pieces.where(~at_midnight).drop("day").unionByName(stitched)
+        return purchases.select(*self._COLUMNS, F.lit(1).cast("long").alias("weight"))
+
+    def _joined_within(self, spans: DataFrame, within: Sequence[str]) -> DataFrame:
         return (
-            with_purchase_no(spans, PRICE, ["started_at", "ended_at"], self._gap)
-            .groupBy(*PRICE, "purchase_no")
+            with_purchase_no(spans, within, ["started_at", "ended_at"], self._gap)
+            .groupBy(*within, "purchase_no")
             .agg(
                 F.min("started_at").alias("started_at"),
                 F.max("ended_at").alias("ended_at"),
                 *add_up("attempts"),
                 F.bool_or("succeeded").alias("succeeded"),
             )
-            .select(*self._COLUMNS, F.lit(1).cast("long").alias("weight"))
+            .drop("purchase_no")
         )
 
     def _net(self, changes: DataFrame, *also_by: str) -> DataFrame:

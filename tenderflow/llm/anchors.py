@@ -8,21 +8,25 @@ A code over all 64 bits would need thousands of visits, or have so few anchors t
 meet. So the perfect Hamming code of length 31 and covering radius 1 covers each half by itself:
 neighbours differ by at most half of the distance in one half, which is the threshold there. That
 gives 2**27 anchors. Of two neighbours only the one with the lower home needs to travel, which at
-distance 4 leaves 157 visits of one long each on average, at any size of the corpus.
+distance 4 leaves 157 visits of one long each on average, at any size of the corpus. At an
+anchor, residents are indexed by parts of their bits, so a visitor is compared with few of them.
 """
 
 import json
+from collections.abc import Iterator
 from functools import reduce
 from itertools import combinations
 from operator import add, xor
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderflow.llm.components import EDGES, MAX_EDGES_IN_MEMORY, contract, edge_batch
 from tenderflow.llm.documents import lookup_table, uniform
+from tenderflow.llm.words import combine
 from tenderflow.session import shuffle_width
 
 PARITY_BITS = 5
@@ -122,19 +126,38 @@ def _visits(homes: DataFrame, flips: list[list[int]]) -> DataFrame:
 
 
 def _link(residents: pa.Table, visitors: pa.Table, max_distance: int) -> np.ndarray:
-    """Compare all visitors at once with the first resident of their cell, then the second, ..."""
-    residents = residents.sort_by("cell")
-    cells, hosts = residents["cell"].to_numpy(), residents["fingerprint"].to_numpy()
-    wanted, guests = visitors["cell"].to_numpy(), visitors["fingerprint"].to_numpy()
-    at, stop = np.searchsorted(cells, wanted, "left"), np.searchsorted(cells, wanted, "right")
-
+    """A spanning forest of the near pairs of a visitor and a resident of the same cell."""
+    visitors = visitors.filter(pc.is_in(visitors["cell"], residents["cell"]))
     held, count = [np.empty((2, 0), np.int64)], 0
-    while (waiting := at < stop).any():
-        guests, at, stop = guests[waiting], at[waiting], stop[waiting]
-        near = np.bitwise_count((guests ^ hosts[at]).view(np.uint64)) <= max_distance
-        held.append(np.stack([guests[near], hosts[at[near]]]))
+    for guests, hosts in _meetings(residents, visitors, parts=max_distance + 1):
+        near = np.bitwise_count((guests ^ hosts).view(np.uint64)) <= max_distance
+        held.append(np.stack([guests[near], hosts[near]]))
         count += held[-1].shape[1]
         if count >= MAX_EDGES_IN_MEMORY:
             held, count = [contract(np.hstack(held))], 0
-        at = at + 1
     return contract(np.hstack(held))
+
+
+def _meetings(
+    residents: pa.Table, visitors: pa.Table, parts: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of one cell that agree in a whole part of their bits, as all near pairs must.
+
+    All visitors at once meet their first such resident, then their second, and so on.
+    """
+
+    def sorted_by_part(rows: pa.Table, part: int) -> tuple[np.ndarray, np.ndarray]:
+        mask = np.uint64(sum(1 << bit for bit in range(part, 64, parts)))
+        fingerprints = rows["fingerprint"].to_numpy()
+        keys = combine(rows["cell"].to_numpy(), fingerprints.view(np.uint64) & mask)
+        order = np.argsort(keys)
+        return keys[order], fingerprints[order]
+
+    for part in range(parts):
+        keys, hosts = sorted_by_part(residents, part)
+        wanted, guests = sorted_by_part(visitors, part)
+        at, stop = np.searchsorted(keys, wanted, "left"), np.searchsorted(keys, wanted, "right")
+        while (waiting := at < stop).any():
+            guests, at, stop = guests[waiting], at[waiting], stop[waiting]
+            yield guests, hosts[at]
+            at = at + 1

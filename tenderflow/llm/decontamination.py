@@ -83,7 +83,7 @@ def find_leaks(
     length, equal_words = F.size("words"), F.col("best.score") / MATCH
     fewest = F.least(length, F.lit(settings.min_words))
     needed = F.greatest(length * settings.min_similarity, fewest)
-    return aligned.where(equal_words >= F.least(needed, F.lit(settings.sure_words))).select(
+    copies = aligned.where(equal_words >= F.least(needed, F.lit(settings.sure_words))).select(
         "key",
         "key.doc_id",
         "item_id",
@@ -91,6 +91,8 @@ def find_leaks(
         (F.col("origin") + F.col("best.start")).alias("start"),
         (F.col("origin") + F.col("best.end")).alias("end"),
     )
+    # Passages overlap, and so may find the same copy.
+    return copies.distinct()
 
 
 def contamination_report(
@@ -198,10 +200,10 @@ def _passages(docs: DataFrame, seeds: DataFrame) -> DataFrame:
         hits = possible_members(bits.value, grams)
         hits = hits[np.argsort(hits % len(words), kind="stable")]
         places = hits % len(words)
-        apart = np.flatnonzero((np.diff(places) > 2 * margin) | (np.diff(words.rows[places]) > 0))
 
         passages = [[] for _ in texts]
-        for run, found in zip(np.split(places, apart + 1), np.split(grams[hits], apart + 1)):
+        for together in _seed_runs(places, words.rows[places], margin):
+            run, found = places[together], grams[hits[together]]
             if len(run) >= fewest:
                 row = words.rows[run[0]]
                 first = max(run[0] - margin, words.bounds[row])
@@ -216,6 +218,21 @@ def _passages(docs: DataFrame, seeds: DataFrame) -> DataFrame:
     return materialize(passages.dropDuplicates(["passage"]), "passages")
 
 
+def _seed_runs(places: np.ndarray, rows: np.ndarray, margin: int) -> Iterator[slice]:
+    """Overlapping runs of seeds of one text. Seeds less than ``margin`` apart share some run.
+
+    A passage travels once per item that it may hold, so a text that quotes a whole benchmark must
+    not become a single passage.
+    """
+    text_ends = np.searchsorted(rows, rows, "right")
+    first = 0
+    while first < len(places):
+        reach = np.searchsorted(places, places[first] + margin * np.array([2, 3]), "right")
+        following, end = np.minimum(reach, text_ends[first])
+        yield slice(first, end)
+        first = following
+
+
 def _align_pairs(texts: pa.Array, items: pa.Array, lows: pa.Array, highs: pa.Array) -> pa.Array:
     """Align each item with the part of its passage that lies around the item's own seeds."""
     results = []

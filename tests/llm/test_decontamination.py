@@ -92,6 +92,14 @@ def test_a_benchmark_too_large_to_broadcast(spark, leaking, clean, benchmark, mo
     assert sorted((tuple(row[:5]) for row in kept.collect()), key=str) == sorted(clean, key=str)
 
 
+def test_a_text_that_quotes_a_whole_benchmark_lists_each_item_once(spark):
+    items = [(no, prose(800 + no, 30 + no % 7)) for no in range(150)]
+    text = "\n".join(item for _, item in items)
+    docs = documents(spark, [row(1, text)])
+    (report,) = contamination_report(docs, frame(spark, items, BENCHMARK.schema)).collect()
+    assert [(leak.item_id, f"{text[leak.start : leak.end]}.") for leak in report.leaks] == items
+
+
 def test_empty_tables(spark, leaking, benchmark):
     assert contamination_report(documents(spark, []), benchmark).collect() == []
     report = contamination_report(documents(spark, leaking[:1]), benchmark.limit(0))

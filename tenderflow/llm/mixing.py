@@ -47,7 +47,7 @@ class MixSettings:
 
 @dataclass(frozen=True)
 class Mix:
-    """A solved mix: each row's size, and for each source its target, rates and last winning lot."""
+    """A solved mix: each row's size, and for each source its target, rates and winning lots."""
 
     sizes: DataFrame
     sources: DataFrame
@@ -58,7 +58,7 @@ class Mix:
         """For each row: its ``size``, its source's size and ``target``, and the words ``taken``."""
         rows = self.sizes.join(self.sources, "source")
         rate = F.get("rates", _stratum_no(F.col("stratum"), self.strata))
-        copies = self._copies(rate, F.col("doc_id"), F.col("size") > 0)
+        copies = self._copies(rate, F.col("draw"), F.col("size") > 0)
         return rows.select(
             "doc_id",
             "size",
@@ -75,14 +75,15 @@ class Mix:
         rows = docs.join(self.sources, _source(docs) == self.sources["source"])
         stratum_no = _stratum_no(_stratum(docs, self.settings), self.strata)
         rate = F.get(self.sources["rates"], stratum_no)
-        copies = self._copies(rate, docs["doc_id"], docs["text"].rlike(WORD))
+        copies = self._copies(rate, _draw(docs, self.settings), docs["text"].rlike(WORD))
         numbers = F.explode(F.when(copies > 0, F.sequence(F.lit(1), copies)))
         repeated = rows.select(F.struct(docs["*"]).alias("row"), numbers.alias("copy_no"))
         numbered = F.col("row").withField("copy_no", F.col("copy_no"))
         return repeated.select(numbered.alias("row")).select("row.*")
 
-    def _copies(self, rate: Column, doc_id: Column, has_words: Column) -> Column:
-        wins = _lot(rate, doc_id, self.settings.seed) <= self.sources["last_lot"]
+    def _copies(self, rate: Column, draw: Column, has_words: Column) -> Column:
+        lot, sources = _lot(rate, draw), self.sources
+        wins = (lot <= sources["last_lot"]) != F.array_contains(sources["overruled"], lot)
         return F.when(has_words, F.floor(rate) + F.when(wins, 1).otherwise(0)).otherwise(0)
 
 
@@ -91,18 +92,20 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSet
 
     A target stops at ``max_copies`` times its source's size, and the excess goes to the others by
     weight. Rates are rounded up or down to whole copies so that each source misses its target by
-    at most half of one lot: one document, or about a 4,096th of a large source.
+    at most half of one lot, which is one document or about a 4,096th of a large source. Usually it
+    is one of the smallest lots.
 
     Null is a source and a stratum like any other. A source without a weight gets nothing, and
     several weights for one add up. Null and empty texts have size 0 and no copies; long ones count
-    whole. Repeated rows each count, rows with equal ids draw the same lot, and no rows give an
-    empty mix. The result follows from the ids and the seed, so reruns agree.
+    whole. Repeated rows each count and draw the same lot, and no rows give an empty mix. The lots
+    follow from id, text and seed, so reruns agree, and ids may be null or shared.
     """
     sizes = docs.select(
         "doc_id",
         _source(docs).alias("source"),
         _stratum(docs, settings).alias("stratum"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        _draw(docs, settings).alias("draw"),
     )
     sizes = materialize(sizes, "document-sizes")
     cells = sizes.groupBy("source", "stratum").agg(F.sum("size").alias("size"))
@@ -127,8 +130,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSet
     sources, words = _with_targets(sources, settings.budget * total, settings.max_copies)
     tilts = _balance_strata(sources, shares * words, settings)
     rated = lookup_table(_with_rates(sources, tilts, settings.max_copies), "source-rates")
-    last_lots = _last_lots(sizes.join(rated, "source"), strata, settings.seed)
-    return Mix(sizes, lookup_table(last_lots.join(rated, "source"), "mix"), strata, settings)
+    winners = _winning_lots(sizes.join(rated, "source"), strata)
+    return Mix(sizes, lookup_table(winners.join(rated, "source"), "mix"), strata, settings)
 
 
 def tilted_rates(
@@ -227,22 +230,52 @@ def _with_rates(sources: DataFrame, tilts: np.ndarray, max_copies: int) -> DataF
     return rated.select("source", "source_size", "target", "rates")
 
 
-def _last_lots(rows: DataFrame, strata: tuple, seed: int) -> DataFrame:
-    """For each source, the lot up to which one more copy brings it nearest to its target."""
+def _winning_lots(rows: DataFrame, strata: tuple) -> DataFrame:
+    """Per source, the lots up to ``last_lot`` win one more copy, but for the ``overruled`` ones."""
     rate = F.get("rates", _stratum_no(F.col("stratum"), strata))
-    lots = rows.groupBy("source", "target", _lot(rate, F.col("doc_id"), seed).alias("lot")).agg(
+    lots = rows.groupBy("source", "target", _lot(rate, F.col("draw")).alias("lot")).agg(
         F.sum("size").alias("size"), F.sum(F.floor(rate) * F.col("size")).alias("certain")
     )
+    # From here on a source has at most one row per lot, however many documents it has.
     of_source = Window.partitionBy("source")
-    so_far = F.sum("size").over(of_source.orderBy(F.asc_nulls_last("lot")))
-    halfway = F.sum("certain").over(of_source) + so_far - F.col("size") / 2
-    winners = lots.select("source", F.when(halfway <= F.col("target"), F.col("lot")).alias("lot"))
-    return winners.groupBy("source").agg(F.max("lot").alias("last_lot"))
+    missing = F.col("target") - F.sum("certain").over(of_source)
+    halfway = F.sum("size").over(of_source.orderBy(F.asc_nulls_last("lot"))) - F.col("size") / 2
+    drawn = lots.withColumns({"missing": missing, "wins": halfway <= missing})
+    lot = F.when(F.isnotnull("lot"), F.struct("size", "lot", "wins"))
+    largest_first = F.sort_array(F.collect_list(lot), asc=False)
+    return drawn.groupBy("source").agg(
+        F.max(F.when(lot["wins"], lot["lot"]).otherwise(-1)).alias("last_lot"),
+        _overruled(largest_first, F.max("missing"), F.sum(lot["size"])).alias("overruled"),
+    )
+
+
+def _overruled(largest_first: Column, missing: Column, at_stake: Column) -> Column:
+    """The lots whose outcome is reversed, because the smaller ones could not make up for it."""
+
+    def settle(state: Column, lot: Column) -> Column:
+        rest = state["rest"] - lot["size"]
+        won, lost = state["missing"] - lot["size"], state["missing"]
+        off_if_won, off_if_lost = (F.greatest(-gap, gap - rest, F.lit(0)) for gap in (won, lost))
+        wins = F.when(off_if_won == off_if_lost, lot["wins"]).otherwise(off_if_won < off_if_lost)
+        with_this = F.concat(state["lots"], F.array(lot["lot"]))
+        return F.struct(
+            F.when(wins, won).otherwise(lost).alias("missing"),
+            rest.alias("rest"),
+            F.when(wins == lot["wins"], state["lots"]).otherwise(with_this).alias("lots"),
+        )
+
+    no_lots = F.array().cast("array<long>").alias("lots")
+    start = F.struct(missing.alias("missing"), at_stake.alias("rest"), no_lots)
+    return F.aggregate(largest_first, start, settle)["lots"]
+
+
+def _draw(docs: DataFrame, settings: MixSettings) -> Column:
+    return uniform(docs["doc_id"], docs["text"], F.lit(settings.seed))
 
 
-def _lot(rate: Column, doc_id: Column, seed: int) -> Column:
+def _lot(rate: Column, draw: Column) -> Column:
     """Pareto sampling: a lot falls in the lower half with the chance of the rate's fraction."""
-    fraction, draw = rate - F.floor(rate), uniform(doc_id, F.lit(seed))
+    fraction = rate - F.floor(rate)
     against, in_favour = draw * (1 - fraction), fraction * (1 - draw)
     return F.when(fraction > 0, F.floor(_LOTS * against / (against + in_favour)))
 

@@ -78,6 +78,18 @@ def test_tilting_keeps_the_languages_in_balance_on_every_run(spark, rows):
     assert allocate(docs.repartition(3), "lang").equals(tilted)
 
 
+def test_small_documents_make_up_for_large_ones_even_without_ids(spark):
+    lengths = [5000, 3000, 900, *range(1, 120)]
+    sources = "abcdefgh"
+    rows = [row(None, f"{source} " * length, source) for source in sources for length in lengths]
+    docs = documents(spark, rows)
+    mix = plan_mix(docs, frame(spark, [(source, 1.0) for source in sources], WEIGHTS))
+    words = Counter()
+    for copy in mix.apply(docs).select("source", "n_chars").collect():
+        words[copy.source] += copy.n_chars // 2
+    assert words == pytest.approx(dict.fromkeys(sources, 1.5 * sum(lengths)), abs=3)
+
+
 def test_rates_meet_their_targets_under_the_cap():
     rng = np.random.default_rng(0)
     sizes = rng.integers(0, 50, (200, 5)).astype(float)

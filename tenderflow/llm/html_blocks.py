@@ -27,12 +27,15 @@ _FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
 )
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs
-    byline comment commentlist comments consent cookie cookies copyright disclaimer discussion
-    disqus foot footer gdpr header login masthead menu modal nav navbar navigation newsletter notice
-    pager pagination popup promo recommended related replies reply respond share sharing side
-    sidebar signup social sponsor sponsored subscribe tags toolbar topbar widget""".split()
+_ADVERT_WORDS = frozenset(
+    "ad ads adsbygoogle advert adverts advertisement advertising sponsored".split()
+)
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    """alert aside banner breadcrumb breadcrumbs byline comment commentlist comments consent cookie
+    cookies copyright disclaimer discussion disqus foot footer gdpr header login masthead menu modal
+    nav navbar navigation newsletter notice pager pagination popup promo recommended related replies
+    reply respond share sharing side sidebar signup social sponsor subscribe tags toolbar topbar
+    widget""".split()
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 # A class such as "has-sidebar" or "tag-social" describes an element without saying what it is.
@@ -50,9 +53,12 @@ class Element:
     first: int = 0
     end: int = 0
     block: "Element | None" = None
+    article: "Element | None" = None
     is_unseen: bool = False
     is_link: bool = False
     is_furniture: bool = False
+    is_header: bool = False
+    is_closed: bool = False
     may_wrap_article: bool = False
     declared: int = UNDECLARED
     length: int = 0
@@ -104,6 +110,7 @@ class _BlockParser(HTMLParser):
         parent = self._top
         element = self._top = Element(tag, parent, len(self.blocks))
         element.block = element if tag in _BLOCK_TAGS else parent.block
+        element.article = element if tag == "article" else parent.article
         element.is_unseen = parent.is_unseen or tag in _UNSEEN_TAGS
         element.is_link = parent.is_link
         _read_markup(element, {name: value or "" for name, value in attrs})
@@ -112,8 +119,10 @@ class _BlockParser(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if self._open_tags[tag]:
-            while self._close_top() != tag:
-                pass
+            while self._top.tag != tag:
+                self._close_top()
+            self._top.is_closed = True
+            self._close_top()
         elif tag == "p":
             self._end_block()
 
@@ -142,7 +151,7 @@ class _BlockParser(HTMLParser):
         self._pieces.append(" ")
         self._after_break = True
 
-    def _close_top(self) -> str:
+    def _close_top(self) -> None:
         element, parent = self._top, self._top.parent
         if element.block is element and not parent.is_unseen:
             self._end_block()
@@ -153,7 +162,6 @@ class _BlockParser(HTMLParser):
         parent.holds_title |= element.holds_title or element.tag == "h1"
         self._open_tags[element.tag] -= 1
         self._top = parent
-        return element.tag
 
     def _end_block(self) -> None:
         if self._pieces:
@@ -178,7 +186,8 @@ def _read_markup(element: Element, attributes: dict[str, str]) -> None:
 
     is_named = not words.isdisjoint(_FURNITURE_WORDS)
     if tag not in _BLOCK_TAGS:
-        # Inline furniture weighs against its block as a link does.
+        element.is_unseen |= not words.isdisjoint(_ADVERT_WORDS)
+        # Other inline furniture weighs against its block as a link does.
         element.is_link |= is_named or "href" in attributes
         return
     is_landmark = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES
@@ -189,10 +198,12 @@ def _read_markup(element: Element, attributes: dict[str, str]) -> None:
     elif not words.isdisjoint(_CONTENT_WORDS):
         element.declared = NAMED_CONTENT
     element.is_furniture = is_landmark or is_named or tag == "form"
+    element.is_header = tag == "header" or "header" in words
     element.may_wrap_article = not is_landmark
 
 
 def _wraps_article(element: Element, page: Element) -> bool:
     """Whether what looked like furniture is a frame around the content, or was left unclosed."""
     holds_most = element.holds_article or 2 * element.length > page.length
-    return element.holds_main or (element.may_wrap_article and element.holds_title and holds_most)
+    may_wrap = element.may_wrap_article or not element.is_closed
+    return element.holds_main or (may_wrap and element.holds_title and holds_most)

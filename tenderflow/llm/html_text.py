@@ -6,6 +6,7 @@ helps where there is any: furniture such as menus and comments is set aside befo
 all that lies outside a declared article.
 """
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,13 @@ from tenderflow.llm.words import STOP_WORDS
 
 GOOD, BAD, LIKELY, SHORT = "good", "bad", "likely", "short"
 
+# Whole headings that open reader comments or teasers, in English, German, French and Spanish.
+_APPENDIX_HEADING = re.compile(
+    r"(\d+ )?((reader )?comments?|replies|(leser)?kommentare?|commentaires?|comentarios?"
+    r"|leave a (comment|reply)|related (articles|posts|stories))( \(\d+\))?:?",
+    re.IGNORECASE,
+)
+
 
 @dataclass(frozen=True)
 class BlockRules:
@@ -49,6 +57,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The blocks of one page that both passes keep."""
     blocks = {no: block for no, block in enumerate(page_blocks(html)) if not _is_furniture(block)}
+    blocks = _without_other_articles(_without_appendices(blocks), rules)
     labels = {no: classify(block, rules) for no, block in blocks.items()}
     article = _declared_article(blocks, labels)
     if article:
@@ -94,10 +103,37 @@ def classify(block: Block, rules: BlockRules = BlockRules()) -> str:
 def _is_furniture(block: Block) -> bool:
     """The title of an article counts as content even in the article's own header."""
     element, header = block.element, block.element.parent
-    is_title = element.tag == "h1" and element.declared == ARTICLE and header.tag == "header"
+    is_title = element.tag == "h1" and element.declared == ARTICLE and header.is_header
     return header.parent.is_furniture if is_title else element.is_furniture
 
 
+def _without_appendices(blocks: dict[int, Block]) -> dict[int, Block]:
+    """A heading such as "3 comments" goes, with all up to its parent's end or a heading as high."""
+    kept, opening = {}, None
+    for no, block in blocks.items():
+        element = block.element
+        is_heading = element.tag in HEADINGS
+        if opening and (no >= opening.parent.end or (is_heading and element.tag <= opening.tag)):
+            opening = None
+        if is_heading and element.tag != "h1" and kept and _APPENDIX_HEADING.fullmatch(block.text):
+            opening = opening or element
+        if not opening:
+            kept[no] = block
+    return kept
+
+
+def _without_other_articles(blocks: dict[int, Block], rules: BlockRules) -> dict[int, Block]:
+    """Beside or within an article with a title and prose, untitled ones are teasers or comments."""
+    others, has_principal = set(), False
+    for no, block in blocks.items():
+        article = block.element.article
+        if article and not article.holds_title:
+            others.add(no)
+        elif article and block.element.tag not in HEADINGS:
+            has_principal = has_principal or classify(block, rules) == GOOD
+    return {no: block for no, block in blocks.items() if not (has_principal and no in others)}
+
+
 def _declared_article(blocks: dict[int, Block], labels: dict[int, str]) -> list[int]:
     """The blocks in <article>, or else in <main>, unless only the rest of the page has prose."""
     for firmness in (ARTICLE, MAIN):

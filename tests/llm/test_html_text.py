@@ -55,6 +55,25 @@ PAGES_AND_BLOCKS = {
         "<p> a&amp;b &lt;i&gt;\n\t&#x1F600;&eacute; un<i>broken</i><br>line <![odd]>",
         ["a&b <i> 😀é unbroken line"],
     ),
+    "comments known only by their heading": (
+        f"""<div><h1>Title</h1><p>{ONE}<h2>Comments on the plan</h2><p>{TWO}</div>
+        <section><h2>2 Comments</h2><h3>Reader</h3><p>{OTHER}<p>{OTHER}</section>""",
+        ["Title", ONE, "Comments on the plan", TWO],
+    ),
+    "articles within and beside the article": (
+        f"""<article><div class="entry-header"><h1>Title</h1><p>Today</div><p>{ONE}
+        <article><p>{OTHER}</article></article><article><h3>Next</h3><p>{OTHER}</article>""",
+        ["Title", ONE],
+    ),
+    "an inner article as the body": (
+        f"<article><h1>Title</h1><article><p>{ONE}</article></article>",
+        ["Title", ONE],
+    ),
+    "a menu left open": (f"<nav>{LINKS}<div><h1>Title</h1><p>{ONE}</div>", ["Title", ONE]),
+    "adverts within a line": (
+        f'<article><p>{ONE}<span class="ad">Buy</span></p><ins class="ads">Buy</ins></article>',
+        [ONE],
+    ),
     "only furniture": (f"<nav>{LINKS}</nav><footer>{OTHER}</footer>", []),
 }
 

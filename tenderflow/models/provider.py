@@ -29,8 +29,6 @@ from tenderflow.operators.splits import SEED, training_sample
 from tenderflow.session import run_concurrently
 
 LOGISTIC_MAX_ITERATIONS = 1000
-# Each iteration is a pass over all rows, and those past this tolerance barely move a probability.
-LOGISTIC_TOLERANCE = 1e-4
 
 _MANY_VALUED = ("amount", "hour_of_day", "day_of_week", "retry_count", "time_since_first_attempt")
 
@@ -141,7 +139,6 @@ class TrainingSet:
             regParam=1 / self.row_count,
             standardization=False,
             maxIter=LOGISTIC_MAX_ITERATIONS,
-            tol=LOGISTIC_TOLERANCE,
         )
         return self._fit(logistic, self.rows)
 

@@ -4,10 +4,13 @@ The keywords are those of tool definitions, whether written by hand or generated
 
 * any value: ``type``, ``enum``, ``const``, and the schemas ``true`` and ``false``;
 * numbers: ``minimum``, ``maximum``, their exclusive forms, and ``multipleOf``;
-* strings: ``minLength`` and ``maxLength``;
-* arrays: ``items``, ``prefixItems``, ``minItems``, ``maxItems`` and ``uniqueItems``;
-* objects: ``properties``, ``required`` and ``additionalProperties``;
-* composition: ``allOf``, ``anyOf``, ``oneOf``, ``not``, and ``$ref`` within the same schema.
+* strings: ``minLength``, ``maxLength``, ``pattern``, and each ``format`` of ``json_strings``;
+* arrays: ``items``, ``prefixItems``, ``minItems``, ``maxItems``, ``uniqueItems``, and
+  ``contains`` with ``minContains`` and ``maxContains``;
+* objects: ``properties``, ``patternProperties``, ``additionalProperties``, ``propertyNames``,
+  ``required``, ``dependentRequired``, ``minProperties`` and ``maxProperties``;
+* composition: ``allOf``, ``anyOf``, ``oneOf``, ``not``, ``if`` with ``then`` and ``else``, and
+  ``$ref`` within the same schema.
 
 They apply at any depth, and other keywords are ignored. Value and schema are walked together,
 level by level. A fault inside an alternative is held against that alternative alone, and when the
@@ -17,6 +20,8 @@ walk has ended the choices are settled, innermost first.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tenderflow.llm.json_strings import has_format, holds_match
+
 _MEMBERS = "map<string, variant>"
 _ELEMENTS = "array<variant>"
 _EXACT = "decimal(38, 18)"
@@ -24,14 +29,16 @@ _EXACT = "decimal(38, 18)"
 # A scope is one alternative of one choice. Outside all choices, ``choice`` is empty.
 _FAULT = "struct<scope: struct<choice: string, alternative: int>, note: string>"
 _CHOICE = f"struct<id: string, alternatives: int, fewest: int, most: int, fault: {_FAULT}>"
+_ANY_NUMBER = 2**31 - 1
 # How many alternatives of each kind of choice have to fit: the fewest and the most.
-_FITTING = {"anyOf": (1, 2**31 - 1), "oneOf": (1, 1), "not": (0, 0)}
+_FITTING = {"anyOf": (1, _ANY_NUMBER), "oneOf": (1, 1), "not": (0, 0), "if": (1, 1)}
 
 
 def schema_violations(value: Column, schema: Column) -> Column:
     """One text per broken rule, such as ``$.limit: type``. A null value or schema breaks none.
 
     A reference that leads nowhere, or back to itself on the same value, breaks the rule ``$ref``.
+    A pattern that cannot be applied matches nothing, so a value never passes unchecked.
     """
 
     def descend(state: Column, level: Column) -> Column:
@@ -41,10 +48,12 @@ def schema_violations(value: Column, schema: Column) -> Column:
 
             return F.flatten(F.transform(state["open"], at))
 
-        below = of_open(lambda node, name: F.concat(_parts(node), _composed(node, name, schema)))
+        def below(node: Column, name: Column) -> Column:
+            return F.concat(_parts(node, name), _composed(node, name, schema))
+
         faults = of_open(lambda node, _: _faults(node, schema))
         advanced = F.struct(
-            _checkable(below).alias("open"),
+            _checkable(of_open(below)).alias("open"),
             F.concat(state["faults"], faults).alias("faults"),
             F.concat(of_open(_choices), state["choices"]).alias("choices"),
         )
@@ -60,12 +69,12 @@ def schema_violations(value: Column, schema: Column) -> Column:
 
 
 def _most_levels(value: Column, schema: Column) -> Column:
-    """A walk passes each object of the schema once, and anew per reference and nested value."""
+    """A walk passes each object and condition once, and anew per reference and nested value."""
 
     def count(json: Column, pattern: str) -> Column:
         return F.coalesce(F.regexp_count(F.to_json(json), F.lit(pattern)), F.lit(0))
 
-    objects = count(schema, r"\{")
+    objects = count(schema, r'\{|"if"')
     # Spark parses no JSON that is nested deeper than this.
     nesting = F.least(count(value, r"[\[{]"), F.lit(1_000))
     return F.when(count(schema, r'"\$ref"') > 0, 2 * objects * (nesting + 1)).otherwise(objects)
@@ -122,15 +131,31 @@ def _joined(*lists: Column) -> Column:
     return F.concat(*(F.coalesce(each, F.array()) for each in lists))
 
 
-def _parts(node: Column) -> Column:
-    """The members of an object or the elements of an array, each with its own schema."""
+def _declared(node: Column, key: Column) -> Column:
+    """The schemas that an object's own schema gives its member ``key``, by name or by pattern."""
+    named = F.try_element_at(_keyword(node, "properties", _MEMBERS), key)
+    patterns = _keyword(node, "patternProperties", _MEMBERS)
+    matching = F.map_filter(patterns, lambda pattern, _: holds_match(key, pattern))
+    schemas = _joined(F.array(named), F.map_values(matching))
+    return F.filter(schemas, lambda schema: schema.isNotNull())
+
+
+def _parts(node: Column, name: Column) -> Column:
+    """The members of an object or the elements of an array, once for each schema that they have."""
 
     def member(entry: Column) -> Column:
-        declared = F.try_element_at(_keyword(node, "properties", _MEMBERS), entry["key"])
-        other = _keyword(node, "additionalProperties", "variant")
-        schema = F.coalesce(declared, F.when(~_is_false(other), other))
-        path = F.concat(node["path"], F.lit("."), entry["key"])
-        return _node(path, entry["value"], schema, node["scope"])
+        key, other = entry["key"], _keyword(node, "additionalProperties", "variant")
+        path = F.concat(node["path"], F.lit("."), key)
+        # The schema for other members stands first, and so counts, only where none is declared.
+        schemas = F.transform(
+            F.concat(_declared(node, key), F.array(F.lit(None))),
+            lambda own, no: F.coalesce(own, F.when((no == 0) & ~_is_false(other), other)),
+        )
+        return F.transform(schemas, lambda own: _node(path, entry["value"], own, node["scope"]))
+
+    def member_name(key: Column) -> Column:
+        path = F.concat(node["path"], F.lit("."), key, F.lit(" (name)"))
+        return _node(path, key.cast("variant"), for_names, node["scope"])
 
     def element(value: Column, index: Column) -> Column:
         leading = F.get(_keyword(node, "prefixItems", _ELEMENTS), index)
@@ -138,9 +163,16 @@ def _parts(node: Column) -> Column:
         path = F.concat(node["path"], F.lit("["), index, F.lit("]"))
         return _node(path, value, schema, node["scope"])
 
+    def candidate(value: Column, index: Column) -> Column:
+        return _node(node["path"], value, sought, _scope(F.concat(name, F.lit("contains")), index))
+
+    members, elements = _value_if(node, "object", _MEMBERS), _value_if(node, "array", _ELEMENTS)
+    for_names, sought = (_keyword(node, rule, "variant") for rule in ("propertyNames", "contains"))
     return _joined(
-        F.transform(F.map_entries(_value_if(node, "object", _MEMBERS)), member),
-        F.transform(_value_if(node, "array", _ELEMENTS), element),
+        F.flatten(F.transform(F.map_entries(members), member)),
+        F.when(for_names.isNotNull(), F.transform(F.map_keys(members), member_name)),
+        F.transform(elements, element),
+        F.when(sought.isNotNull(), F.transform(elements, candidate)),
     )
 
 
@@ -180,24 +212,46 @@ def _referred(node: Column, root: Column) -> Column:
 
 
 def _alternatives(node: Column, rule: str) -> Column:
-    if rule != "not":
+    if rule in ("anyOf", "oneOf"):
         return _keyword(node, rule, _ELEMENTS)
-    excluded = _keyword(node, rule, "variant")
-    return F.when(excluded.isNotNull(), F.array(excluded))
+    schema = _keyword(node, rule, "variant")
+    return F.when(schema.isNotNull(), F.array(schema) if rule == "not" else _branches(node))
+
+
+def _branches(node: Column) -> Column:
+    """A condition as a choice: it holds and so does ``then``, or it fails and ``else`` holds."""
+    parts = [
+        F.coalesce(F.to_json(_keyword(node, part, "variant")), F.lit("true"))
+        for part in ("if", "then", "else")
+    ]
+    layouts = ('{"allOf": [%1$s, %2$s]}', '{"not": %1$s, "allOf": [%3$s]}')
+    return F.array(*(F.try_parse_json(F.format_string(layout, *parts)) for layout in layouts))
 
 
 def _choices(node: Column, name: Column) -> Column:
-    choices = (
-        F.struct(
+    """Choices among schemas for the node's value, and among its elements for ``contains``."""
+
+    def choice(rule: str, alternatives: Column, fewest: Column, most: Column) -> Column:
+        described = F.struct(
             F.concat(name, F.lit(rule)).alias("id"),
-            F.array_size(_alternatives(node, rule)).alias("alternatives"),
-            F.lit(fewest).alias("fewest"),
-            F.lit(most).alias("most"),
+            F.array_size(alternatives).alias("alternatives"),
+            fewest.alias("fewest"),
+            most.alias("most"),
             _fault(node, F.lit(f": {rule}")).alias("fault"),
         )
+        return F.when(_keyword(node, rule, "variant").isNotNull(), described)
+
+    of_schemas = (
+        choice(rule, _alternatives(node, rule), F.lit(fewest), F.lit(most))
         for rule, (fewest, most) in _FITTING.items()
     )
-    return F.filter(F.array(*choices), lambda choice: choice["alternatives"].isNotNull())
+    of_elements = choice(
+        "contains",
+        _value_if(node, "array", _ELEMENTS),
+        F.coalesce(_keyword(node, "minContains", "int"), F.lit(1)),
+        F.coalesce(_keyword(node, "maxContains", "int"), F.lit(_ANY_NUMBER)),
+    )
+    return F.filter(F.array(*of_schemas, of_elements), lambda one: one["alternatives"].isNotNull())
 
 
 def _fault(node: Column, note: Column) -> Column:
@@ -209,12 +263,15 @@ def _faults(node: Column, root: Column) -> Column:
         return F.transform(names, lambda name: F.concat(F.lit("."), name, F.lit(f": {rule}")))
 
     given = F.map_keys(_value_if(node, "object", _MEMBERS))
-    declared = F.coalesce(F.map_keys(_keyword(node, "properties", _MEMBERS)), F.array())
+    undeclared = F.filter(given, lambda key: F.size(_declared(node, key)) == 0)
+    companions = _keyword(node, "dependentRequired", "map<string, array<string>>")
+    entailed = F.map_values(F.map_filter(companions, lambda key, _: F.array_contains(given, key)))
     is_closed = _is_false(_keyword(node, "additionalProperties", "variant"))
     notes = _joined(
         F.array(*(F.when(test, f": {rule}") for rule, test in _is_broken(node, root).items())),
         of_members(F.array_except(_keyword(node, "required", "array<string>"), given), "required"),
-        of_members(F.when(is_closed, F.array_except(given, declared)), "additionalProperties"),
+        of_members(F.array_except(F.flatten(entailed), given), "dependentRequired"),
+        of_members(F.when(is_closed, undeclared), "additionalProperties"),
     )
     broken = F.filter(notes, lambda note: note.isNotNull())
     return F.transform(broken, lambda note: _fault(node, note))
@@ -232,7 +289,9 @@ def _is_broken(node: Column, root: Column) -> dict[str, Column]:
 
     number, json = _value_if(node, "number", "double"), F.to_json(node["value"])
     exact, step = _value_if(node, "number", _EXACT), bound("multipleOf", _EXACT)
-    length = F.length(_value_if(node, "string", "string"))
+    text, pattern = _value_if(node, "string", "string"), _keyword(node, "pattern", "string")
+    length, has_pattern = F.length(text), pattern.isNotNull() & text.isNotNull()
+    n_members = F.array_size(F.map_keys(_value_if(node, "object", _MEMBERS)))
     elements = _value_if(node, "array", _ELEMENTS)
     count = F.array_size(elements)
     has_repeats = F.array_size(F.array_distinct(as_texts(elements))) < count
@@ -251,6 +310,10 @@ def _is_broken(node: Column, root: Column) -> dict[str, Column]:
         "multipleOf": F.when(step > 0, exact % step != 0),
         "minLength": length < bound("minLength"),
         "maxLength": length > bound("maxLength"),
+        "pattern": has_pattern & ~holds_match(text, pattern).eqNullSafe(True),
+        "format": ~has_format(text, _keyword(node, "format", "string")),
+        "minProperties": bound("minProperties") > n_members,
+        "maxProperties": bound("maxProperties") < n_members,
         "minItems": count < bound("minItems"),
         "maxItems": count > bound("maxItems"),
         "uniqueItems": F.when(_keyword(node, "uniqueItems", "boolean"), has_repeats),

@@ -54,6 +54,15 @@ def outline(record: str) -> list:
     ]
 
 
+def assert_violations(spark, cases: list[tuple]) -> None:
+    """Each case is a schema, a value, and the rules that the value breaks, in sorted order."""
+    rows = [(no, *map(json.dumps, case[:2])) for no, case in enumerate(cases)]
+    given = frame(spark, rows, "no int, schema string, json string")
+    violations = schema_violations(F.parse_json("json"), F.parse_json("schema"))
+    found = dict(given.select("no", F.sort_array(violations)).collect())
+    assert found == {no: expected for no, (_, _, expected) in enumerate(cases)}
+
+
 @pytest.fixture(scope="module")
 def tools(spark):
     rows = [("forecast", json.dumps(FORECAST))] * 2 + [("broken", "{"), (None, None)]
@@ -204,8 +213,67 @@ def test_references_choices_and_further_keywords(spark):
         ({"multipleOf": 0.1}, 0.3, []),
         (True, 1, []),
     ]
-    rows = [(no, *map(json.dumps, case[:2])) for no, case in enumerate(cases)]
-    given = frame(spark, rows, "no int, schema string, json string")
-    violations = schema_violations(F.parse_json("json"), F.parse_json("schema"))
-    found = dict(given.select("no", F.sort_array(violations)).collect())
-    assert found == {no: expected for no, (_, _, expected) in enumerate(cases)}
+    assert_violations(spark, cases)
+
+
+def test_patterns_and_formats(spark):
+    right_and_wrong = {
+        "date": ("2024-02-29", "2023-02-29"),
+        "time": ("23:59:60.5+01:00", "24:00:00Z"),
+        "date-time": ("2024-03-05T17:04:09Z", "2024-03-05 17:04:09"),
+        "email": ("kim@example.org", "kim at example.org"),
+        "ipv4": ("192.0.2.255", "192.0.2.256"),
+        "uri": ("https://example.org/a?b", "example.org/a"),
+        "uuid": ("00000000-0000-4000-A000-00000000000f", "00000000-0000-4000-a000-00000000000f\n"),
+    }
+    cases = [
+        ({"pattern": "b+"}, "abbc", []),
+        ({"pattern": "^$"}, "", []),
+        ({"pattern": "^b"}, "abbc", ["$: pattern"]),
+        ({"pattern": "^b", "format": "date"}, 12, []),
+        ({"pattern": "("}, "(", ["$: pattern"]),
+        ({"pattern": "^[ab]+$"}, "ab" * 500_000, []),
+        ({"pattern": "^(a|bc?)+$"}, "ab" * 500_000, ["$: pattern"]),
+        ({"format": "colour"}, "anything", []),
+    ]
+    for name, (right, wrong) in right_and_wrong.items():
+        cases += [({"format": name}, right, []), ({"format": name}, wrong, ["$: format"])]
+    assert_violations(spark, cases)
+
+
+def test_conditions_and_rules_on_members_and_elements(spark):
+    headers = {
+        "properties": {"x-id": {"minimum": 1}},
+        "patternProperties": {"^x-": {"type": "integer"}, "(": True},
+        "additionalProperties": False,
+    }
+    mixed = {"patternProperties": {"^n": {"type": "number"}}, "additionalProperties": {"const": ""}}
+    payment = {
+        "if": {"properties": {"by": {"const": "card"}}},
+        "then": {"required": ["number"]},
+        "else": {"required": ["account"]},
+    }
+    few_large = {"contains": {"minimum": 5}, "maxContains": 2}
+    cases = [
+        (headers, {"x-id": 1, "x-retries": 2}, []),
+        (headers, {"x-id": 0.5}, ["$.x-id: minimum", "$.x-id: type"]),
+        (headers, {"y": 1}, ["$.y: additionalProperties"]),
+        (mixed, {"n": 1, "a": "", "b": 1}, ["$.b: const"]),
+        ({"propertyNames": {"maxLength": 2}}, {"a": "long", "abc": 1}, ["$.abc (name): maxLength"]),
+        ({"minProperties": 1}, {}, ["$: minProperties"]),
+        ({"minProperties": 1}, [], []),
+        ({"maxProperties": 1}, {"a": 1, "b": 2}, ["$: maxProperties"]),
+        ({"dependentRequired": {"a": ["b"], "c": ["d"]}}, {"a": 1}, ["$.b: dependentRequired"]),
+        (payment, {"by": "card", "number": 1}, []),
+        (payment, {"by": "card", "account": 1}, ["$: if"]),
+        (payment, {"by": "bank", "account": 1}, []),
+        (payment, {"by": "bank", "number": 1}, ["$: if"]),
+        ({"if": True, "then": {"if": False, "else": False}}, 1, ["$: if"]),
+        ({"if": False, "then": False}, 1, []),
+        (few_large, [1, 5], []),
+        (few_large, [], ["$: contains"]),
+        (few_large, [5, 6, 7], ["$: contains"]),
+        (few_large, "no array", []),
+        ({"contains": False, "minContains": 0}, [1], []),
+    ]
+    assert_violations(spark, cases)

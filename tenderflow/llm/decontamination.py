@@ -8,6 +8,7 @@ and only passages that may hold seeds leave the scan. The benchmark may have any
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ LONGEST_SEED = 5
 
 # An alignment with a positive score spans less than this many times the words of its item.
 _STRETCH = 3
+_CACHE_SIZE = 256
 _PASSAGES = "array<struct<origin: long, text: string, seeds: array<long>, places: array<long>>>"
 
 
@@ -33,11 +35,16 @@ class LeakSettings:
     """What counts as a seed, and what as a copy.
 
     An n-gram is rare if its words would meet by chance less than ``max_seed_rate`` times per word
-    of the corpus. One in more than ``max_items_per_seed`` items is a template, and seeds only those
-    items that have nothing less shared. A passage with ``min_seeds`` seeds of an item is aligned.
+    of the corpus. A passage with ``min_seeds`` seeds of an item is aligned with it, however many
+    other items have these seeds too.
 
     Alignment scores are counted in equal words. A copy reaches ``min_similarity`` of the item's
     length and ``min_words``, or the whole of a shorter item; ``sure_words`` suffice for any item.
+
+    The words of seeds that more than ``max_items_per_seed`` items share are an item's template,
+    such as an instruction, if they are fewer than ``sure_words`` and at most half of the item.
+    Below ``sure_words``, a template alone is no copy: it takes ``min_seeds`` other seeds of the
+    item, or a score five words above the template's length. Other shared text counts in full.
     """
 
     max_seed_rate: float = 1e-7
@@ -67,8 +74,13 @@ def find_leaks(
     pairs = (
         hits.toDF("passage", "seed", "place")
         .join(seeds, "seed")
-        .groupBy("passage", "item", "seeds_needed")
-        .agg(F.count("*").alias("hits"), F.min("place").alias("low"), F.max("place").alias("high"))
+        .groupBy("passage", "item", "seeds_needed", "shared_words")
+        .agg(
+            F.count("*").alias("hits"),
+            F.count_if(~F.col("is_shared")).alias("own_hits"),
+            F.min("place").alias("low"),
+            F.max("place").alias("high"),
+        )
         .where("hits >= seeds_needed")
     )
     item_words = items.selectExpr("item", "item_id", "transform(grams, g -> g[0]) AS words")
@@ -83,7 +95,14 @@ def find_leaks(
     length, equal_words = F.size("words"), F.col("best.score") / MATCH
     fewest = F.least(length, F.lit(settings.min_words))
     needed = F.greatest(length * settings.min_similarity, fewest)
-    copies = aligned.where(equal_words >= F.least(needed, F.lit(settings.sure_words))).select(
+    shared = F.col("shared_words")
+    is_template_alone = (
+        shared.between(1, F.least(length / 2, F.lit(settings.sure_words - 1)))
+        & (F.col("own_hits") < F.col("seeds_needed"))
+        & (equal_words < shared + LONGEST_SEED)
+    )
+    is_copy = (equal_words >= settings.sure_words) | ((equal_words >= needed) & ~is_template_alone)
+    copies = aligned.where(is_copy).select(
         "key",
         "key.doc_id",
         "item_id",
@@ -165,7 +184,8 @@ def _seeds(items: DataFrame, rates: DataFrame, settings: LeakSettings) -> DataFr
     """From each word of an item, the shortest n-gram that is rare. Five words always are.
 
     Rarity is judged by the counts of the words, since an item that has leaked a million times
-    would make its own n-grams look common.
+    would make its own n-grams look common. ``shared_words`` counts the words of the item that lie
+    in widely shared seeds.
     """
     places = items.select(
         "item", F.size("grams").alias("length"), F.posexplode("grams").alias("place", "grams")
@@ -177,15 +197,21 @@ def _seeds(items: DataFrame, rates: DataFrame, settings: LeakSettings) -> DataFr
         ahead = Window.partitionBy("item").orderBy("place").rowsBetween(0, n - 1)
         is_rare = F.sum("log_rate").over(ahead) <= math.log(settings.max_seed_rate)
         fits = F.col("place") + n <= F.col("length")
-        choices.append(F.when(fits & (is_rare | (n == LONGEST_SEED)), F.col("grams")[n - 1]))
-    seeds = places.select("item", "length", F.coalesce(*choices).alias("seed")).dropna().distinct()
+        choices.append(F.when(fits & (is_rare | (n == LONGEST_SEED)), n))
+    places = places.withColumn("n", F.coalesce(*choices)).where("n IS NOT NULL")
+    seeds = places.groupBy("item", "length", F.expr("grams[n - 1]").alias("seed")).agg(
+        F.expr("flatten(collect_list(sequence(place, place + n - 1)))").alias("covered")
+    )
 
-    sharing = seeds.groupBy("seed").agg(F.count("*").alias("sharing"))
-    of_item = Window.partitionBy("item")
-    allowed = F.greatest(F.min("sharing").over(of_item), F.lit(settings.max_items_per_seed))
-    own = seeds.join(sharing, "seed").withColumn("allowed", allowed).where("sharing <= allowed")
-    needed = F.least(F.count("*").over(of_item), F.lit(settings.min_seeds))
-    return lookup_table(own.select("seed", "item", "length", needed.alias("seeds_needed")), "seeds")
+    is_shared = F.count("*") > settings.max_items_per_seed
+    sharing = seeds.groupBy("seed").agg(is_shared.alias("is_shared"))
+    seeds = materialize(seeds.join(sharing, "seed"), "item-seeds")
+    shared_places = F.flatten(F.collect_list(F.when(F.col("is_shared"), F.col("covered"))))
+    of_items = seeds.groupBy("item").agg(
+        F.least(F.count("*"), F.lit(settings.min_seeds)).alias("seeds_needed"),
+        F.size(F.array_distinct(shared_places)).alias("shared_words"),
+    )
+    return lookup_table(seeds.drop("covered").join(of_items, "item"), "seeds")
 
 
 def _passages(docs: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -234,12 +260,24 @@ def _seed_runs(places: np.ndarray, rows: np.ndarray, margin: int) -> Iterator[sl
 
 
 def _align_pairs(texts: pa.Array, items: pa.Array, lows: pa.Array, highs: pa.Array) -> pa.Array:
-    """Align each item with the part of its passage that lies around the item's own seeds."""
+    """Align each item with the part of its passage that lies around the item's own seeds.
+
+    Words that this part lacks match nothing, whichever they are. So items that differ only in such
+    words have the same alignment, and one stands for them all.
+    """
+
+    @lru_cache(_CACHE_SIZE)
+    def aligned(item: bytes, window: bytes) -> tuple[int, int, int]:
+        return align(np.frombuffer(item, np.int64), np.frombuffer(window, np.int64))
+
+    words_of = lru_cache(1)(lambda text: Words([text]))
     results = []
     for text, item, low, high in zip(texts, items, lows.to_pylist(), highs.to_pylist()):
-        words, margin = Words([text.as_py()]), _STRETCH * len(item)
+        words, margin = words_of(text.as_py()), _STRETCH * len(item)
         skipped = max(low - margin, 0)
         window = words.hashes[skipped : high + margin].view(np.int64)
-        score, first, last = align(item.values.to_numpy(), window)
+        hashes = item.values.to_numpy()
+        present = np.trim_zeros(hashes * np.isin(hashes, window))
+        score, first, last = aligned(present.tobytes(), window.tobytes())
         results.append((score, *words.span(skipped + first, skipped + last)))
     return pa.array(results, pa.struct(dict.fromkeys(("score", "start", "end"), pa.int64())))

@@ -100,6 +100,37 @@ def test_a_text_that_quotes_a_whole_benchmark_lists_each_item_once(spark):
     assert [(leak.item_id, f"{text[leak.start : leak.end]}.") for leak in report.leaks] == items
 
 
+def similarities(spark, rows: list[tuple], items: list[str]) -> dict[int, dict[int, float]]:
+    benchmark = frame(spark, list(enumerate(items)), BENCHMARK.schema)
+    report = contamination_report(documents(spark, rows), benchmark).collect()
+    return {doc.doc_id: {leak.item_id: leak.similarity for leak in doc.leaks} for doc in report}
+
+
+@pytest.mark.parametrize("sharing", [50, 51, 200])
+def test_copies_are_found_however_many_items_share_them(spark, sharing):
+    context, before, after = prose(900, 40), prose(901, 9), prose(902, 9)
+    items = [f"{context} {prose(1000 + no, 10 + no % 3 * 30)}" for no in range(sharing)]
+    items += [f"{before} name{no} {after}" for no in range(sharing)]
+    rows = [planted(1, context, 20), planted(2, f"{before} changed {after}", 20)]
+    found = similarities(spark, rows, items)
+
+    def plain_similarity(*texts: str) -> float:
+        item, passage = (text.lower().replace(".", "").split() for text in texts)
+        return plain_score(item, passage) / MATCH / len(item)
+
+    for (doc_id, text, *_), first in zip(rows, (0, sharing)):
+        copied = range(first, first + sharing)
+        assert found[doc_id] == {no: plain_similarity(items[no], text) for no in copied}
+
+
+def test_a_template_leads_to_an_edited_copy_but_is_none_itself(spark):
+    questions = [[f"word{no}x{place}" for place in range(21)] for no in range(60)]
+    items = [" ".join([TEMPLATE, *question]) for question in questions]
+    without_seeds = " added ".join([TEMPLATE, *questions[3]])
+    found = similarities(spark, [planted(1, TEMPLATE), planted(2, without_seeds)], items)
+    assert found == {1: {}, 2: {3: (20 + 21 / 2) / 41}}
+
+
 def test_empty_tables(spark, leaking, benchmark):
     assert contamination_report(documents(spark, []), benchmark).collect() == []
     report = contamination_report(documents(spark, leaking[:1]), benchmark.limit(0))

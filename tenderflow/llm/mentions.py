@@ -6,7 +6,7 @@ lower-case words are never personal, and leaving them out makes the graph ten ti
 
 import numpy as np
 
-from tenderflow.llm.personal_patterns import BASE_KINDS, LOOKALIKE, NAME, pattern_spans
+from tenderflow.llm.personal_patterns import BASE_KINDS, EMAIL, LOOKALIKE, NAME, pattern_spans
 from tenderflow.llm.skip_chain import TokenGraph
 from tenderflow.llm.words import DIGIT, STOP_WORDS, UPPER, Words, combine
 
@@ -19,9 +19,13 @@ _INTRODUCTIONS = ["name is", "name ist", "ich heiße", "m'appelle", "me llamo"]
 _TITLE_HASHES = Words(_TITLES).hashes
 _INTRODUCTION_HASHES = combine(*Words(_INTRODUCTIONS).hashes.reshape(-1, 2).T)
 _NEVER_NAMES = Words([*STOP_WORDS, *_TITLES]).hashes
+# Mailboxes that stand for a role, and so do not make a name of the same word elsewhere.
+_ROLES = """abuse admin billing contact hello help info mail marketing news office reply sales
+    security service support team user"""
+_ROLE_HASHES = Words([_ROLES]).hashes
 
 _WORDS_PER_NAME = 3
-_SKIPS_PER_TOKEN = 3
+_SHORTEST_NAME = 3
 
 # Log potentials against "other" before any training, for: email, ip, card, phone, name.
 _FORM_PRIORS = {
@@ -50,17 +54,19 @@ class Mentions:
         is_glued = (self._gaps == 1) & _is_any(self._marks, "._%+-@")
         is_number, is_capital = (words.kinds[words.starts] == kind for kind in (DIGIT, UPPER))
         is_capital[is_capital] = ~np.isin(words.hashes[is_capital], _NEVER_NAMES)
+        matched[self._introduced_names(is_capital & (matched == 0), is_glued)] = LABELS.index(NAME)
+        is_repeat = self._repeated_names(matched, is_glued) & ~is_number
         in_compound = is_glued | np.roll(is_glued, 1)
         self.at = at = np.flatnonzero(is_number | is_capital | in_compound | (matched > 0))
 
         self.labels = matched[at]
         self._is_number, self._is_capital = is_number[at], is_capital[at]
+        self._is_repeat = is_repeat[at]
         self._previous = words.shifted(words.hashes, -1)[at]
         glued, spaced = self._chains(is_glued[at[:-1]])
         self.is_chained = glued | spaced
         goes_on = glued | (spaced & self._is_number[1:])
         self._compounds = np.cumsum(np.append(0, ~goes_on))[: len(at)]
-        self._label_introduced_names()
         self.skips = self._skip_edges()
 
         forms = self._forms(is_lookalike[at] & (self.labels == 0))
@@ -96,21 +102,43 @@ class Mentions:
         spaced |= both_capitals & self._leads_on(left, " ", 1)
         return is_next & glued, is_next & spaced
 
-    def _label_introduced_names(self) -> None:
-        phrases = combine(self.words.hashes.take(self.at - 2, mode="wrap"), self._previous)
-        is_cued = np.isin(self._previous, _TITLE_HASHES) | np.isin(phrases, _INTRODUCTION_HASHES)
-        is_close = self._leads_on(self.at - 1, " ", 1) | self._leads_on(self.at - 1, ".", 2)
-        is_free = self._is_capital & (self.labels == 0)
-        is_name = is_cued & is_close & is_free
+    def _introduced_names(self, is_free: np.ndarray, is_glued: np.ndarray) -> np.ndarray:
+        """Those of the free words that follow a title or an introduction, or continue one such."""
+        words, at = self.words, np.flatnonzero(is_free)
+        previous = words.shifted(words.hashes, -1)[at]
+        phrases = combine(words.hashes.take(at - 2, mode="wrap"), previous)
+        is_cued = np.isin(previous, _TITLE_HASHES) | np.isin(phrases, _INTRODUCTION_HASHES)
+        is_name = is_cued & (self._leads_on(at - 1, " ", 1) | self._leads_on(at - 1, ".", 2))
+        goes_on = (np.diff(at) == 1) & (is_glued[at[:-1]] | self._leads_on(at[:-1], " ", 1))
         for _ in range(_WORDS_PER_NAME - 1):
-            is_name[1:] |= is_name[:-1] & self.is_chained & is_free[1:]
-        self.labels[is_name] = LABELS.index(NAME)
+            is_name[1:] |= is_name[:-1] & goes_on
+        return at[is_name]
+
+    def _repeated_names(self, labels: np.ndarray, is_glued: np.ndarray) -> np.ndarray:
+        """For each uncertain word, whether its text has it as a certain name or mailbox part."""
+        words = self.words
+        compounds = np.cumsum(~np.roll(is_glued, 1))
+        mailbox_ends = np.full(len(words) + 1, -1)
+        before_sign = np.flatnonzero(self._marks == ord("@"))
+        mailbox_ends[compounds[before_sign]] = before_sign
+        parts = np.flatnonzero(labels == LABELS.index(EMAIL))
+        parts = parts[parts <= mailbox_ends[compounds[parts]]]
+        parts = parts[~np.isin(words.hashes[parts], np.append(_NEVER_NAMES, _ROLE_HASHES))]
+
+        names = np.append(parts, np.flatnonzero(labels == LABELS.index(NAME)))
+        names = names[words.ends[names] - words.starts[names] >= _SHORTEST_NAME]
+        keys = combine(words.hashes, words.rows)
+        known = np.sort(keys[names])
+        is_known = np.searchsorted(known, keys) < np.searchsorted(known, keys, "right")
+        return is_known & (labels == 0)
 
     def _skip_edges(self) -> np.ndarray:
-        """Join each distinctive token to its last few mentions in the text, however far back.
+        """Join each distinctive token to a certain mention of it in the text, however far away.
 
         Names and parts of a mailbox are alike regardless of case, and numbers if they end in the
-        same four digits. Agreement passes along the mentions, so no token needs all pairs.
+        same four digits. The first certain mention of each label is a hub for all the others, which
+        are not joined to each other, so their number carries no weight against it. Where none is
+        certain, agreement passes along a chain of all the mentions.
         """
         words, is_number = self.words, self._is_number
         ends = words.ends[self.at]
@@ -119,22 +147,28 @@ class Mentions:
         before_sign = np.flatnonzero(self._marks[self.at] == ord("@"))
         mailbox_ends[self._compounds[before_sign]] = before_sign
         is_name = self._is_capital | (np.arange(len(ends)) <= mailbox_ends[self._compounds])
-        tokens = np.flatnonzero(np.where(is_number, lengths >= 4, is_name & (lengths >= 3)))
+        is_name &= lengths >= _SHORTEST_NAME
+        tokens = np.flatnonzero(np.where(is_number, lengths >= 4, is_name))
 
         stems = words.hash_between((ends - np.where(is_number, 4, lengths))[tokens], ends[tokens])
         keys = combine(stems, words.rows[self.at[tokens]])
         order = np.argsort(keys, kind="stable")
-        tokens, keys = tokens[order], keys[order]
-        return np.hstack(
-            [
-                np.stack([tokens[:-back], tokens[back:]])[:, keys[:-back] == keys[back:]]
-                for back in range(1, _SKIPS_PER_TOKEN + 1)
-            ]
-        )
+        tokens, things = tokens[order], np.unique(keys[order], return_inverse=True)[1]
+        absent = len(self.at)
+        firsts = np.full((len(LABELS), len(tokens)), absent)
+        np.minimum.at(firsts, (self.labels[tokens], things), tokens)
+        hubs = firsts[1:, things]
+
+        # Two hubs are joined once, from the later one.
+        label, place = np.nonzero(hubs < np.where((hubs == tokens).any(axis=0), tokens, absent))
+        to_hubs = np.stack([hubs[label, place], tokens[place]])
+        in_chain = (np.diff(things) == 0) & (hubs[:, 1:] == absent).all(axis=0)
+        return np.hstack([to_hubs, np.stack([tokens[:-1], tokens[1:]])[:, in_chain]])
 
     def _forms(self, is_lookalike: np.ndarray) -> np.ndarray:
-        """Each token's row in ``_FORM_PRIORS``."""
+        """Each token's row in ``_FORM_PRIORS``. A known name has one form wherever it stands."""
         opens = (self._previous == 0) | _is_any(self._marks[self.at - 1], ".!?\n")
+        opens &= ~self._is_repeat
         tests = [is_lookalike, self._is_number, self._is_capital & opens, self._is_capital]
         return np.select(tests, range(len(tests)), len(tests))
 

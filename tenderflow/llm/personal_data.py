@@ -21,7 +21,6 @@ MAX_TRAINING_LENGTH = 10_000
 _SPANS = "array<struct<start: long, kind_no: int, end: long, kind: string, is_base: boolean>>"
 # What it costs before any training if the ends of an edge differ: glued, spaced and skip edges.
 _DISAGREEMENT = (3.0, 2.0, 5.0)
-_CERTAINTY = 50.0
 
 
 def fit_tagger(
@@ -79,8 +78,9 @@ def tag_texts(texts: list[str], tagger: SkipChainCrf, min_chance: float = 0.5) -
     """The spans of each text, as ``personal_data_spans`` describes them."""
     tokens = Mentions(texts)
     spans = [_base_spans(matches) for matches in tokens.matches]
-    is_certain = (np.arange(len(LABELS))[:, None] == tokens.labels) & (tokens.labels > 0)
-    chances = tagger.marginals(tokens.graph, _CERTAINTY * is_certain)
+    # Any finite certainty could be outvoted by enough uncertain repeats.
+    is_ruled_out = (np.arange(len(LABELS))[:, None] != tokens.labels) & (tokens.labels > 0)
+    chances = tagger.marginals(tokens.graph, np.where(is_ruled_out, -np.inf, 0.0))
     is_matched = (tokens.labels > 0) & (tokens.labels <= len(BASE_KINDS))
     added = np.flatnonzero((1 - chances[0] >= min_chance) & ~is_matched)
     labels = chances[1:, added].argmax(axis=0) + 1

@@ -2,16 +2,23 @@
 
 Edges between distant repeats close loops, so marginals come from loopy belief propagation
 (Sutton and McCallum, 2004). One graph holds all documents of a chunk, with no edge between two of
-them, and all its messages are updated at once. Arrays have the labels as their first axis.
+them, and its messages are updated together until they settle. Arrays have the labels as their first
+axis.
 """
 
+import warnings
 from dataclasses import dataclass
 
 import numpy as np
 
 from tenderflow.llm.fitting import minimize
 
-SWEEPS = 8
+TOLERANCE = 1e-7
+
+# Messages around a loop can swing to and fro. Those that still move by then take half steps.
+_UNDAMPED_SWEEPS = 12
+# Evidence crosses any graph in as many sweeps as it has edges. These are granted on top of that.
+_SPARE_SWEEPS = 10_000
 
 
 @dataclass(frozen=True)
@@ -42,17 +49,31 @@ class SkipChainCrf:
 def propagate(
     unary: np.ndarray, edges: tuple[np.ndarray, ...], pairs: np.ndarray
 ) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Sum-product. Gives the log beliefs, and those at both ends of each edge without that edge."""
-    beliefs = unary
+    """Sum-product. Gives the log beliefs, and those at both ends of each edge without that edge.
+
+    An edge rests while no message to its ends moves by more than ``TOLERANCE``, so a text that
+    settles slowly has no effect on the others. Loops carry no promise of settling: messages that
+    never do are reported with a warning.
+    """
+    beliefs, is_moving = unary.copy(), np.ones(unary.shape[1], bool)
     received = [np.zeros((len(unary), *ends.shape)) for ends in edges]
-    for _ in range(SWEEPS):
-        updated = unary.copy()
-        for kind, ends in enumerate(edges):
-            cavity, _ = _normalize(beliefs.take(ends, axis=1) - received[kind])
-            received[kind] = np.log(np.tensordot(np.exp(pairs[kind]), cavity, axes=1))[:, ::-1]
-            for totals, messages in zip(updated, received[kind]):
-                totals += np.bincount(ends.ravel(), messages.ravel(), len(totals))
-        beliefs = updated
+    for sweep in range(sum(ends.shape[1] for ends in edges) + _SPARE_SWEEPS):
+        awake = [np.flatnonzero(is_moving[left] | is_moving[right]) for left, right in edges]
+        is_moving[:] = False
+        for all_ends, chosen, pair, messages in zip(edges, awake, np.exp(pairs), received):
+            ends, before = all_ends.take(chosen, axis=1), messages.take(chosen, axis=2)
+            cavity, _ = _normalize(beliefs.take(ends, axis=1) - before)
+            changes = np.log(np.tensordot(pair, cavity, axes=1))[:, ::-1] - before
+            is_moving[ends[np.abs(changes).max(axis=0) > TOLERANCE]] = True
+            if sweep >= _UNDAMPED_SWEEPS:
+                changes /= 2
+            messages[:, :, chosen] = before + changes
+            for totals, change in zip(beliefs, changes):
+                np.add.at(totals, ends.ravel(), change.ravel())
+        if not is_moving.any():
+            break
+    else:
+        warnings.warn(f"The beliefs of {is_moving.sum()} tokens did not settle", RuntimeWarning)
     return beliefs, [beliefs.take(ends, axis=1) - own for ends, own in zip(edges, received)]
 
 
@@ -61,6 +82,7 @@ def fit_crf(start: SkipChainCrf, graph: TokenGraph, labels: np.ndarray, l2: floa
 
     Label 0 and agreement along an edge are the baselines, and stay as they are. So does all
     that concerns a label without examples, of which the sample could only teach that it is absent.
+    No edge may come to prefer disagreement, as messages around a loop of such edges do not settle.
     """
     is_seen = np.bincount(labels, minlength=len(start.weights)) > 0
     free_pairs = np.outer(is_seen, is_seen) & ~np.eye(len(is_seen), dtype=bool)
@@ -72,7 +94,7 @@ def fit_crf(start: SkipChainCrf, graph: TokenGraph, labels: np.ndarray, l2: floa
         pairs, learned = np.split(point, [start.pairs.size])
         weights = start.weights.take(used, axis=1)
         weights[free_labels] += learned.reshape(len(free_labels), len(used))
-        return SkipChainCrf(weights, start.pairs + pairs.reshape(start.pairs.shape))
+        return SkipChainCrf(weights, np.minimum(start.pairs + pairs.reshape(start.pairs.shape), 0))
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         loss, by_unary, by_pair = bethe_loss(moved_by(point), graph, labels)
@@ -80,7 +102,8 @@ def fit_crf(start: SkipChainCrf, graph: TokenGraph, labels: np.ndarray, l2: floa
             np.bincount(features, np.tile(by_unary[label], len(graph.features)), len(used))
             for label in free_labels
         ]
-        gradient = np.concatenate([(by_pair * free_pairs).ravel(), *by_weight])
+        in_bounds = start.pairs.ravel() + point[: start.pairs.size] <= 0
+        gradient = np.concatenate([(by_pair * free_pairs).ravel() * in_bounds, *by_weight])
         return loss + l2 / 2 * (point @ point), gradient + l2 * point
 
     origin = np.zeros(start.pairs.size + len(free_labels) * len(used))

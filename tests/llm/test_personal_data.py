@@ -118,6 +118,34 @@ def test_a_distant_mention_takes_the_label_of_a_certain_one(tagger, evidence, me
     assert tag_texts([evidence, mention], tagger)[1] == []
 
 
+@pytest.mark.parametrize("repeats", [6, 30, 1000])
+@pytest.mark.parametrize(
+    "evidence, mention, span",
+    [
+        ("Ask Dr. Okafor about it.", "We thank Okafor too.", ("name", "Okafor")),
+        ("Ask Dr. Okafor about it.", "Okafor agreed.", ("name", "Okafor")),
+        ("Ask Dr. Ada Okafor about it.", "Ada Okafor agreed.", ("name", "Ada Okafor")),
+        ("Write to ada.okafor@example.org now.", "Okafor agreed.", ("name", "Okafor")),
+        (f"Pay with {CARD} today.", "It ends in 1111.", ("card", "1111")),
+    ],
+)
+def test_any_number_of_repeats_follow_one_certain_mention(tagger, evidence, mention, span, repeats):
+    alone, mentions = added(evidence, tagger), " ".join([mention] * repeats)
+    assert added(mentions, tagger) == []
+    assert added(f"{evidence} {mentions}", tagger) == alone + [span] * repeats
+    assert added(f"{mentions} {evidence}", tagger) == [span] * repeats + alone
+
+
+def test_evidence_reaches_the_end_of_a_long_chain():
+    chain = np.arange(99) + np.array([[0], [1]])
+    graph = TokenGraph(np.zeros((1, 100), int), np.zeros((2, 100)), (chain,))
+    crf = SkipChainCrf(np.zeros((2, 1)), 6 * np.eye(2)[None])
+    evidence = np.zeros((2, 100))
+    evidence[0, 0] = -np.inf
+    exact = (1 + np.tanh(3) ** np.arange(100)) / 2
+    assert crf.marginals(graph, evidence)[1] == pytest.approx(exact)
+
+
 def test_ordinary_numbers_and_capitals_are_left_alone(tagger):
     text = "In Paris on 2024-03-05 version 1.2.3 cost 12.50; order 4111111111111112 at 999.1.1.1. "
     assert added(text * 5, tagger) == []

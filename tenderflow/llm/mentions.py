@@ -1,7 +1,7 @@
 """The graph of the words that might be personal data, for a chunk of texts.
 
-Numbers, capitalised words and the parts of compounds such as addresses are its tokens. Plain
-lower-case words are never personal, and leaving them out makes the graph ten times smaller.
+Numbers, capitalised words and the parts of compounds such as addresses are its tokens. So are
+lower-case words that repeat a certain name or a part of a personal mailbox in the same text.
 """
 
 import numpy as np
@@ -57,7 +57,8 @@ class Mentions:
         matched[self._introduced_names(is_capital & (matched == 0), is_glued)] = LABELS.index(NAME)
         is_repeat = self._repeated_names(matched, is_glued) & ~is_number
         in_compound = is_glued | np.roll(is_glued, 1)
-        self.at = at = np.flatnonzero(is_number | is_capital | in_compound | (matched > 0))
+        is_token = is_number | is_capital | in_compound | is_repeat | (matched > 0)
+        self.at = at = np.flatnonzero(is_token)
 
         self.labels = matched[at]
         self._is_number, self._is_capital = is_number[at], is_capital[at]
@@ -97,9 +98,10 @@ class Mentions:
         is_next, left = np.diff(self.at) == 1, self.at[:-1]
         both_numbers = self._is_number[:-1] & self._is_number[1:]
         both_capitals = self._is_capital[:-1] & self._is_capital[1:]
+        both_repeats = self._is_repeat[:-1] & self._is_repeat[1:]
         glued = is_glued | (both_numbers & self._leads_on(left, ")", 2))
         spaced = both_numbers & self._leads_on(left, " ", 2)
-        spaced |= both_capitals & self._leads_on(left, " ", 1)
+        spaced |= (both_capitals | both_repeats) & self._leads_on(left, " ", 1)
         return is_next & glued, is_next & spaced
 
     def _introduced_names(self, is_free: np.ndarray, is_glued: np.ndarray) -> np.ndarray:
@@ -147,7 +149,7 @@ class Mentions:
         before_sign = np.flatnonzero(self._marks[self.at] == ord("@"))
         mailbox_ends[self._compounds[before_sign]] = before_sign
         is_name = self._is_capital | (np.arange(len(ends)) <= mailbox_ends[self._compounds])
-        is_name &= lengths >= _SHORTEST_NAME
+        is_name = (is_name | self._is_repeat) & (lengths >= _SHORTEST_NAME)
         tokens = np.flatnonzero(np.where(is_number, lengths >= 4, is_name))
 
         stems = words.hash_between((ends - np.where(is_number, 4, lengths))[tokens], ends[tokens])
@@ -166,10 +168,11 @@ class Mentions:
         return np.hstack([to_hubs, np.stack([tokens[:-1], tokens[1:]])[:, in_chain]])
 
     def _forms(self, is_lookalike: np.ndarray) -> np.ndarray:
-        """Each token's row in ``_FORM_PRIORS``. A known name has one form wherever it stands."""
+        """Each token's row in ``_FORM_PRIORS``. A known name has one form, in any case or place."""
         opens = (self._previous == 0) | _is_any(self._marks[self.at - 1], ".!?\n")
         opens &= ~self._is_repeat
-        tests = [is_lookalike, self._is_number, self._is_capital & opens, self._is_capital]
+        like_name = self._is_capital | self._is_repeat
+        tests = [is_lookalike, self._is_number, like_name & opens, like_name]
         return np.select(tests, range(len(tests)), len(tests))
 
     def _features(self, forms: np.ndarray, is_glued: np.ndarray) -> np.ndarray:

@@ -136,6 +136,19 @@ def test_any_number_of_repeats_follow_one_certain_mention(tagger, evidence, ment
     assert added(f"{mentions} {evidence}", tagger) == [span] * repeats + alone
 
 
+@pytest.mark.parametrize("evidence", ["Ask Dr. Ada Okafor.", "Write to ada.okafor@example.org"])
+@pytest.mark.parametrize("name", ["okafor", "ada okafor"])
+def test_a_lower_case_repeat_of_a_certain_name_is_found(tagger, evidence, name):
+    mention = f"The user {name} logged in."
+    before = added(f"{evidence} \n{FILLER}", tagger)
+    assert added(f"{evidence} \n{FILLER} {mention}", tagger) == [*before, ("name", name)]
+    assert tag_texts([evidence, mention], tagger)[1] == []
+
+
+def test_roles_domains_and_stop_words_of_an_address_make_no_names(tagger):
+    assert added("Ask the.info@example.org for the info, for example. Info is free.", tagger) == []
+
+
 def test_evidence_reaches_the_end_of_a_long_chain():
     chain = np.arange(99) + np.array([[0], [1]])
     graph = TokenGraph(np.zeros((1, 100), int), np.zeros((2, 100)), (chain,))

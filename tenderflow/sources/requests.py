@@ -7,7 +7,7 @@ from tenderflow.functions.json_limits import within_parser_limits
 from tenderflow.operators.shaping import evaluated_once
 from tenderflow.schemas import REQUESTS
 from tenderflow.sources.tables import MAX_BYTES_PER_BATCH
-from tenderflow.sources.text_lines import number_lines, with_file_split
+from tenderflow.sources.text_lines import number_lines, number_streamed_lines, with_file_split
 
 # The members that a request must have, by the column that each fills.
 REQUIRED_MEMBERS = {
@@ -35,15 +35,9 @@ def read_request_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def watch_request_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream files with one JSON request per line as they arrive.
-
-    A stream can count lines only within a row, so each file is read whole, by one task.
-    """
+    """Stream files with one JSON request per line as they arrive, large ones in parallel pieces."""
     reader = spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
-    files = with_file_split(reader.text(folder, wholetext=True))
-    texts = F.split(F.ltrim("line_text", F.lit("\ufeff")), r"\r\n|\r|\n")
-    lines = files.select("delivered_at", "file_name", F.posexplode(texts).alias("at", "line_text"))
-    return _as_requests(lines.withColumn("line_no", F.col("at").cast("long") + 1))
+    return _as_requests(number_streamed_lines(reader.text(folder)))
 
 
 def _as_requests(lines: DataFrame) -> DataFrame:

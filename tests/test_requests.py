@@ -1,13 +1,17 @@
 """Request parsing against Python's JSON decoder. All bodies are made up, many broken on purpose."""
 
+import gzip
 import json
 import math
 import random
 from datetime import datetime
 
+import pytest
+
 from tenderflow import schemas
 from tenderflow.jobs.ingest import load_requests
-from tenderflow.sources.requests import check_requests, read_request_lines
+from tenderflow.sources.requests import check_requests, read_request_lines, watch_request_lines
+from tenderflow.streaming.runner import start
 from tests.awkward import BAD_BODIES
 from tests.support import frame, tuples
 
@@ -115,3 +119,38 @@ def test_request_files_are_loaded_and_quarantined(spark, tmp_path):
         ("malformed", "cut off {"),
         ("missing_field", '{"request_id": 6}'),
     ]
+
+
+@pytest.fixture
+def small_pieces(spark):
+    settings = {
+        "spark.sql.files.maxPartitionBytes": "2000",
+        "spark.sql.files.openCostInBytes": "1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+def test_a_stream_reads_files_in_pieces_and_gives_the_ids_of_a_batch(spark, tmp_path, small_pieces):
+    # The requests, and the broken bytes among them, are made up for the test.
+    line, inbox = f"{{{MEMBERS}}}".encode(), tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "large.jsonl").write_bytes(b"\r\n".join([*[line, b""] * 60, b"x" * 5000, line, line]))
+    (inbox / "small.jsonl").write_bytes(b"\xef\xbb\xbf" + line + b"\r\xff\n" + line + b"\n")
+    (inbox / "packed.jsonl.gz").write_bytes(gzip.compress(b"\n".join([line] * 50)))
+    (inbox / "empty.jsonl").touch()
+
+    requests = watch_request_lines(spark, str(inbox)).dropDuplicates(["request_id"])
+    writer = requests.writeStream.format("parquet").option("path", str(tmp_path / "requests"))
+    query = start(spark, writer, str(tmp_path), None)
+    query.awaitTermination()
+
+    streamed = spark.read.parquet(str(tmp_path / "requests"))
+    assert streamed.count() == 63 + 3 + 50
+    assert streamed.exceptAll(read_request_lines(spark, str(inbox))).isEmpty()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 123 + 3 + 50

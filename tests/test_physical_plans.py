@@ -90,3 +90,14 @@ def test_the_fee_schedule_is_broadcast_only_if_it_measures_small(
         assert "BroadcastHashJoin" in explain(broadcast)
         assert "Broadcast" not in explain(shuffled)
         assert_same_rows(shuffled, broadcast)
+
+
+def test_lines_with_several_time_layouts_are_not_parsed_again(spark, small_dir, explain):
+    layouts = ["yyyy-MM-dd HH:mm:ss", "dd.MM.yyyy HH:mm"]
+    plan = explain(check_lines(EXPORT_LINES.read(spark, small_dir), layouts))
+    assert not re.search(r"split\(|RLIKE", plan)
+
+
+def test_the_line_parser_is_short_enough_for_the_jvm_to_compile(spark, small_dir, capsys):
+    check_lines(EXPORT_LINES.read(spark, small_dir)).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000

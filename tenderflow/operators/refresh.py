@@ -3,12 +3,14 @@
 An update that moves an attempt, in time or to another price, leaves one place and enters another.
 That renumbers the later attempts at those two prices, and gives a new predecessor to the attempts
 next to those two places. Only these are shuffled and sorted again; the rest is just scanned.
+Where that would be much of the table, one pass over all of it gives the same rows for less.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderflow.functions.clock import hour_number
+from tenderflow.operators.key_filter import split_by_keys
 from tenderflow.operators.ordering import scan_in_order
 from tenderflow.operators.retries import (
     as_single_attempts,
@@ -27,6 +29,10 @@ _PLACE = ("tmsp", "country", "amount")
 _INPUTS = ("row_id", *_PLACE, *PRECEDENCE)
 _COLUMNS = (*_INPUTS, *RETRY_FEATURES)
 
+# A reopened row is written or shuffled three to six times; one pass shuffles each row once.
+_WIDE_REACH = 1 / 3
+_REACH_SAMPLE = 100_000
+
 
 def retry_feature_table(attempts: DataFrame) -> DataFrame:
     """The retry features of all attempts, with the columns that a refresh needs."""
@@ -39,39 +45,67 @@ def rows_to_upsert(stored: DataFrame, updates: DataFrame) -> DataFrame:
     ``change_kind`` is ``new`` or ``changed``, or null for an updated row whose features stay.
     """
     winners = materialize(winning_updates(updates.select(*_INPUTS)), "winning-updates")
-    stored, updated_ids = stored.select(*_COLUMNS), broadcast_if_small(winners.select("row_id"))
-    targets = stored.join(updated_ids, "row_id", "semi").withColumn("left", F.struct(*_PLACE))
+    stored = stored.select(*_COLUMNS)
+    targets, others = split_by_keys(stored, winners, "row_id")
+    targets = materialize(targets.withColumn("left", F.struct(*_PLACE)), "update-targets")
     updated = materialize(apply_updates(targets, winners), "updated-attempts")
-    current = stored.join(updated_ids, "row_id", "anti").union(updated.select(*_COLUMNS))
+    marked = updated.select(*_COLUMNS, F.lit(True).alias("is_updated"))
+    current = others.unionByName(marked, allowMissingColumns=True)
 
     entered = updated.where("merge_action != 'unchanged'").select(*_PLACE)
     places = entered.union(updated.where("merge_action = 'updated'").select("left.*"))
+    since = materialize(places.groupBy(*PRICE).agg(F.min("tmsp").alias("since")), "touched-prices")
+    hours = materialize(places.select(_hour().alias("hour")).distinct(), "touched-hours")
+    if _reaches_widely(stored, since, hours):
+        return _changes(with_retry_features(_as_outdated(current)))
+
+    current = current.drop("is_updated")
     counted, flagged = run_concurrently(
-        stored.sparkSession, lambda: _recount(current, places), lambda: _reflag(current, places)
+        stored.sparkSession, lambda: _recount(current, since), lambda: _reflag(current, hours)
     )
     findings = counted.unionByName(flagged, allowMissingColumns=True)
-    findings = findings.unionByName(
-        updated.withColumn("is_updated", F.lit(True)), allowMissingColumns=True
-    )
+    findings = findings.unionByName(marked, allowMissingColumns=True)
     rows = findings.groupBy(*_COLUMNS).agg(
         *(F.max(name).alias(name) for name in ("counts", "flag", "is_updated"))
     )
 
     has_price = F.isnotnull("amount") & F.isnotnull("country")
     counts = F.when(has_price, F.coalesce("counts", F.struct(*_COUNTS)))
-    fresh = [
-        F.coalesce("flag", "is_retry").alias("is_retry"), *(counts[n].alias(n) for n in _COUNTS)
-    ]
-    differs = F.struct(*fresh) != F.struct(*RETRY_FEATURES)
-    change_kind = F.when(F.isnull("is_retry"), "new").when(differs, "changed").alias("change_kind")
-    return rows.where(differs | F.col("is_updated")).select(*_INPUTS, *fresh, change_kind)
+    rows = rows.withColumns({"flag": F.coalesce("flag", "is_retry"), "counts": counts})
+    return _changes(_as_outdated(rows).selectExpr("*", "flag AS is_retry", "counts.*"))
+
+
+def _as_outdated(rows: DataFrame) -> DataFrame:
+    return rows.withColumnsRenamed({name: f"old_{name}" for name in RETRY_FEATURES})
+
 
+def _changes(rows: DataFrame) -> DataFrame:
+    """Of rows with outdated and fresh features, those that were updated or in which they differ."""
+    differs = F.expr(" OR ".join(f"{name} IS DISTINCT FROM old_{name}" for name in RETRY_FEATURES))
+    kind = F.when(F.isnull("old_is_retry"), "new").when(differs, "changed").alias("change_kind")
+    return rows.where(differs | F.col("is_updated")).select(*_INPUTS, *RETRY_FEATURES, kind)
 
-def _recount(current: DataFrame, places: DataFrame) -> DataFrame:
+
+def _reaches_widely(stored: DataFrame, since: DataFrame, hours: DataFrame) -> bool:
+    """Whether the touched prices or hours reopen much of the table, judging by a sample."""
+    sample = stored.sample(fraction=_REACH_SAMPLE / max(stored.count(), _REACH_SAMPLE), seed=0)
+    rows, recounted, reflagged = (
+        sample.withColumn("hour", _hour())
+        .join(since.withColumn("at_price", F.lit(True)), list(PRICE), "left")
+        .join(hours.withColumn("in_hour", F.lit(True)), "hour", "left")
+        .agg(F.count("*"), F.count_if(F.col("at_price") & ~_is_settled()), F.count("in_hour"))
+        .first()
+    )
+    return max(recounted, reflagged) > _WIDE_REACH * rows
+
+
+def _is_settled() -> Column:
+    return F.expr("tmsp IS NOT NULL AND (since IS NULL OR tmsp < since)")
+
+
+def _recount(current: DataFrame, since: DataFrame) -> DataFrame:
     """New ``counts`` for each touched price, from its own earliest touched time on."""
-    since = materialize(places.groupBy(*PRICE).agg(F.min("tmsp").alias("since")), "touched-prices")
-    at_price = current.join(broadcast_if_small(since), list(PRICE))
-    is_settled = F.expr("tmsp IS NOT NULL AND (since IS NULL OR tmsp < since)")
+    at_price, is_settled = current.join(broadcast_if_small(since), list(PRICE)), _is_settled()
     reopened = as_single_attempts(at_price.where(~is_settled)).withColumn("is_open", F.lit(True))
     rows = reopened.unionByName(_stand_ins(at_price.where(is_settled)), allowMissingColumns=True)
     rows = materialize(rows.withColumn("stored", F.struct(*_COLUMNS)), "open-attempts")
@@ -92,14 +126,13 @@ def _stand_ins(settled: DataFrame) -> DataFrame:
     )
 
 
-def _reflag(current: DataFrame, places: DataFrame) -> DataFrame:
+def _reflag(current: DataFrame, touched: DataFrame) -> DataFrame:
     """A new ``flag`` for the attempts in each touched hour of a country, and for the next one.
 
     The last attempt before such an hour, which may be far earlier or in another country, is
     sorted with them as their predecessor.
     """
     rows = current.withColumn("hour", _hour())
-    touched = materialize(places.select(_hour().alias("hour")).distinct(), "touched-hours")
     in_order = F.struct(F.isnull("tmsp"), *TIME_ORDER, F.struct(*_COLUMNS).alias("row"))
     ends = rows.groupBy("hour").agg(
         F.min(in_order)["row"].alias("first"), F.max(in_order)["row"].alias("last")

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from tenderflow import schemas
 from tenderflow.jobs import scoring, training
+from tenderflow.models import logistic
 from tenderflow.models.provider import ForestSettings, ProviderModel, training_set
 from tenderflow.models.stages import AttemptFeatures, FeeAdjustedEvaluator
 from tenderflow.operators.features import FEATURES_WITHOUT_FEE, MODEL_FEATURES
 from tenderflow.operators.fees import fee_schedule
 from tenderflow.plans.features import ATTEMPT_FEATURES_SQL
 from tenderflow.plans.ingest import PARSED_REQUESTS_SQL
+from tenderflow.session import materialize
 from tenderflow.sources.tables import ATTEMPTS, REQUESTS
 from tests.support import SMALL_FOREST, assert_same_rows, frame, json_lines, run_sql, to_pandas
 
@@ -279,3 +281,22 @@ def test_the_evaluator_serves_mllib_cross_validation(spark, usable):
     (score,) = validator.fit(training_set(spark.createDataFrame(usable)).rows).avgMetrics
     majority_share = usable.to_pandas().psp.value_counts(normalize=True).max()
     assert score == pytest.approx(majority_share - 0.275, abs=0.005)
+
+
+@pytest.mark.parametrize("start_rows, most_passes", [(40, 40), (2000, 10)])
+def test_the_baseline_learns_from_all_rows_in_few_passes(
+    spark, usable, monkeypatch, start_rows, most_passes
+):
+    passes = []
+
+    def counting(rows, weights, add_up=logistic._sums_of_table):
+        passes.append(weights)
+        return add_up(rows, weights)
+
+    monkeypatch.setattr(logistic, "_sums_of_table", counting)
+    monkeypatch.setattr(logistic, "_START_ROWS", start_rows)
+    fitted = training_set(materialize(spark.createDataFrame(usable), "usable")).fit_logistic()
+    model, exact = fitted.classifier, ExactLogistic(usable.to_pandas())
+    ours = exact.objective(np.c_[model.coefficientMatrix.toArray(), model.interceptVector.values])
+    assert ours == pytest.approx(exact.objective(exact.minimiser()), rel=1e-6)
+    assert len(passes) <= most_passes

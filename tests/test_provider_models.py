@@ -300,3 +300,23 @@ def test_the_baseline_learns_from_all_rows_in_few_passes(
     ours = exact.objective(np.c_[model.coefficientMatrix.toArray(), model.interceptVector.values])
     assert ours == pytest.approx(exact.objective(exact.minimiser()), rel=1e-6)
     assert len(passes) <= most_passes
+
+
+def assert_answers_as_its_stages_do(model: ProviderModel, rows) -> None:
+    ours = model.predict(rows).selectExpr("row_id", "predicted_psp", "map_values(probabilities)")
+    theirs = model.fitted.transform(rows).select("row_id", "predicted_psp", "probability")
+    ours, theirs = sorted(ours.collect()), sorted(theirs.collect())
+    assert [row[:2] for row in ours] == [row[:2] for row in theirs]
+    np.testing.assert_allclose([row[2] for row in ours], [row[2].values for row in theirs])
+
+
+@pytest.fixture(scope="module")
+def examples(spark, usable):
+    return materialize(spark.createDataFrame(usable), "usable")
+
+
+def test_the_baseline_scores_with_plain_columns(examples, capsys):
+    model = training_set(examples).fit_logistic()
+    model.predict(examples).explain()
+    assert "UDF" not in capsys.readouterr().out
+    assert_answers_as_its_stages_do(model, examples)

@@ -320,3 +320,10 @@ def test_the_baseline_scores_with_plain_columns(examples, capsys):
     model.predict(examples).explain()
     assert "UDF" not in capsys.readouterr().out
     assert_answers_as_its_stages_do(model, examples)
+
+
+def test_the_forest_scores_with_one_vector_in_and_one_out(served, examples, capsys):
+    model = ProviderModel.load(served.location("forest"))
+    model.predict(examples).select("predicted_psp", "predicted_probability").explain()
+    assert capsys.readouterr().out.count("UDF(") == 3
+    assert_answers_as_its_stages_do(model, examples)

@@ -4,13 +4,14 @@ import re
 
 import pytest
 
+from tenderflow.operators.features import feature_moments
 from tenderflow.operators.fees import with_transaction_fee
 from tenderflow.operators.updates import apply_updates, winning_updates
 from tenderflow.plans import evaluation, features, profiles, purchases, reports, routing
 from tenderflow.sources.csv_exports import check_lines, loaded_attempts
 from tenderflow.sources.requests import answerable_requests
 from tenderflow.sources.tables import ATTEMPTS, EXPORT_LINES, REQUESTS, UPDATES
-from tests.support import assert_same_rows, session_settings
+from tests.support import assert_same_rows, session_settings, tuples
 
 
 @pytest.fixture
@@ -101,3 +102,12 @@ def test_lines_with_several_time_layouts_are_not_parsed_again(spark, small_dir,
 def test_the_line_parser_is_short_enough_for_the_jvm_to_compile(spark, small_dir, capsys):
     check_lines(EXPORT_LINES.read(spark, small_dir)).explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+def test_moments_are_taken_without_a_row_per_value(spark, explain):
+    names = [f"f{no:02d}" for no in range(20)]
+    rows = spark.range(2).selectExpr(*(f"id * {no} AS {name}" for no, name in enumerate(names)))
+    moments = feature_moments(rows, names)
+    assert "explode" not in explain(moments)
+    assert tuples(moments) == [(name, no / 2, no / 2, 0, no) for no, name in enumerate(names)]
+    assert tuples(feature_moments(rows.limit(0), names[:1])) == [("f00", None, None, None, None)]

@@ -6,6 +6,7 @@ from datetime import datetime
 import numpy as np
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import functions as F
 
@@ -327,3 +328,21 @@ def test_the_forest_scores_with_one_vector_in_and_one_out(served, examples, caps
     model.predict(examples).select("predicted_psp", "predicted_probability").explain()
     assert capsys.readouterr().out.count("UDF(") == 3
     assert_answers_as_its_stages_do(model, examples)
+
+
+@pytest.fixture
+def assembled_rows(monkeypatch) -> list[int]:
+    """The size of each table that is turned into vectors."""
+    sizes = []
+
+    def counting(assembler, rows, transform=VectorAssembler.transform):
+        sizes.append(rows.count())
+        return transform(assembler, rows)
+
+    monkeypatch.setattr(VectorAssembler, "transform", counting)
+    return sizes
+
+
+def test_a_forest_assembles_little_more_than_its_sample(examples, assembled_rows):
+    training_set(examples).fit_forest(replace(SMALL_FOREST, max_training_rows=200))
+    assert 200 <= sum(assembled_rows) < 500

@@ -4,10 +4,11 @@ import re
 
 import pytest
 
-from tenderflow.operators.features import feature_moments
+from tenderflow.operators.features import MODEL_FEATURES, feature_moments, unusable_for_training
 from tenderflow.operators.fees import with_transaction_fee
 from tenderflow.operators.updates import apply_updates, winning_updates
 from tenderflow.plans import evaluation, features, profiles, purchases, reports, routing
+from tenderflow.session import materialize
 from tenderflow.sources.csv_exports import check_lines, loaded_attempts
 from tenderflow.sources.requests import answerable_requests
 from tenderflow.sources.tables import ATTEMPTS, EXPORT_LINES, REQUESTS, UPDATES
@@ -111,3 +112,10 @@ def test_moments_are_taken_without_a_row_per_value(spark, explain):
     assert "explode" not in explain(moments)
     assert tuples(moments) == [(name, no / 2, no / 2, 0, no) for no, name in enumerate(names)]
     assert tuples(feature_moments(rows.limit(0), names[:1])) == [("f00", None, None, None, None)]
+
+
+def test_missing_features_are_listed_only_for_incomplete_rows(spark, explain):
+    values = (f"nullif(id, {no}) AS {name}" for no, name in enumerate(MODEL_FEATURES))
+    set_aside = unusable_for_training(materialize(spark.range(50).selectExpr(*values), "features"))
+    assert "PushedFilters: [Or(" in explain(set_aside)
+    assert tuples(set_aside.select("missing_features")) == [([n],) for n in sorted(MODEL_FEATURES)]

@@ -5,10 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenderflow.operators.key_filter import split_by_keys
 from tenderflow.operators.ordering import scan_in_order
 from tenderflow.operators.shaping import latest_per_key
 from tenderflow.schemas import ATTEMPT_COLUMNS
-from tenderflow.session import broadcast_if_small, materialize
+from tenderflow.session import materialize
 
 _ORDER = ("row_id", "is_update", "valid_from")
 
@@ -22,12 +23,9 @@ def attempt_versions(attempts: DataFrame, updates: DataFrame) -> DataFrame:
     """
     timed = latest_per_key(updates, ["row_id", "received_at"], ["update_id"])
     timed = materialize(timed.withColumnRenamed("received_at", "valid_from"), "timed-updates")
-    updated_ids = broadcast_if_small(timed.select("row_id").distinct())
-    attempts = attempts.select(*ATTEMPT_COLUMNS)
+    updated, untouched = split_by_keys(attempts.select(*ATTEMPT_COLUMNS), timed, "row_id")
 
-    states = timed.unionByName(
-        attempts.join(updated_ids, "row_id", "semi"), allowMissingColumns=True
-    )
+    states = timed.unionByName(updated, allowMissingColumns=True)
     states = materialize(states.withColumn("is_update", F.isnotnull("update_id")), "states")
     compared = scan_in_order(states, _ORDER, previous=ATTEMPT_COLUMNS)
     changes = compared.where(~F.struct(*ATTEMPT_COLUMNS).eqNullSafe(F.col("previous")))
@@ -38,7 +36,7 @@ def attempt_versions(attempts: DataFrame, updates: DataFrame) -> DataFrame:
         materialize(numbered, "versions"), _ORDER, previous=_ORDER, reverse=True
     )
     valid_to = F.when(F.col("previous.row_id") == F.col("row_id"), F.col("previous.valid_from"))
-    untouched = attempts.join(updated_ids, "row_id", "anti").withColumn("version_no", F.lit(1))
+    untouched = untouched.withColumn("version_no", F.lit(1))
     versions = backwards.withColumn("valid_to", valid_to)
     return versions.unionByName(untouched, allowMissingColumns=True).select(
         "row_id",

@@ -6,6 +6,7 @@ import pytest
 
 from tenderflow.operators.features import MODEL_FEATURES, feature_moments, unusable_for_training
 from tenderflow.operators.fees import with_transaction_fee
+from tenderflow.operators.history import attempt_versions
 from tenderflow.operators.updates import apply_updates, winning_updates
 from tenderflow.plans import evaluation, features, profiles, purchases, reports, routing
 from tenderflow.session import materialize
@@ -119,3 +120,28 @@ def test_missing_features_are_listed_only_for_incomplete_rows(spark, explain):
     set_aside = unusable_for_training(materialize(spark.range(50).selectExpr(*values), "features"))
     assert "PushedFilters: [Or(" in explain(set_aside)
     assert tuples(set_aside.select("missing_features")) == [([n],) for n in sorted(MODEL_FEATURES)]
+
+
+@pytest.fixture
+def too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("tenderflow.session.MAX_BROADCAST_BYTES", 0)
+    whole_paths = {"spark.sql.maxMetadataStringLength": "1000"}
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", **whole_paths}):
+        yield
+
+
+def assert_attempts_are_sifted_where_they_lie(rows, capsys) -> None:
+    """Above each scan of the attempts, a broadcast join comes before any shuffle."""
+    rows.explain()
+    steps = capsys.readouterr().out.splitlines()
+    scans = [no for no, step in enumerate(steps) if "payment_attempts" in step]
+    assert scans
+    for scan in scans:
+        assert re.findall(r"\w+Join|Exchange", " ".join(steps[:scan]))[-1] == "BroadcastHashJoin"
+
+
+def test_versions_leave_untouched_attempts_unshuffled(
+    spark, small_dir, too_many_to_broadcast, capsys
+):
+    versions = attempt_versions(ATTEMPTS.read(spark, small_dir), UPDATES.read(spark, small_dir))
+    assert_attempts_are_sifted_where_they_lie(versions, capsys)

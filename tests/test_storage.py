@@ -5,8 +5,11 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from tenderflow.jobs.preparation import split_attempts
+from tenderflow.operators.splits import with_split
 from tenderflow.session import (
     CHECKPOINT_DIR,
     materialize,
@@ -77,3 +80,13 @@ def test_a_cluster_must_name_its_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=CHECKPOINT_DIR):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "features")
+
+
+def test_splits_get_their_folders_without_a_sorting_writer(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", None)
+    attempts = spark.range(200).toDF("row_id")
+    split_attempts(attempts, str(tmp_path))
+    published, expected = current_version(spark, str(tmp_path)), tuples(with_split(attempts))
+    assert tuples(published.read("attempts")) == expected
+    alone = tuples(published.read("attempts/split_name=test"))
+    assert alone == [(row_id,) for row_id, name in expected if name == "test"]

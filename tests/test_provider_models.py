@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tenderflow import schemas
 from tenderflow.jobs import scoring, training
-from tenderflow.models import logistic
+from tenderflow.models import logistic, selection
 from tenderflow.models.provider import ForestSettings, ProviderModel, training_set
 from tenderflow.models.stages import AttemptFeatures, FeeAdjustedEvaluator
 from tenderflow.operators.features import FEATURES_WITHOUT_FEE, MODEL_FEATURES
@@ -346,3 +346,10 @@ def assembled_rows(monkeypatch) -> list[int]:
 def test_a_forest_assembles_little_more_than_its_sample(examples, assembled_rows):
     training_set(examples).fit_forest(replace(SMALL_FOREST, max_training_rows=200))
     assert 200 <= sum(assembled_rows) < 500
+
+
+def test_folds_judge_every_row_without_assembling_the_table(examples, usable, assembled_rows):
+    settings = replace(SMALL_FOREST, max_training_rows=200)
+    tallies = [trial() for trial in selection.fold_trials(training_set(examples), settings, 2)]
+    assert sum(tally["fold_rows"] for tally in tallies) == usable.num_rows
+    assert sum(assembled_rows) < 500

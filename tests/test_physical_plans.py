@@ -145,3 +145,11 @@ def test_versions_leave_untouched_attempts_unshuffled(
 ):
     versions = attempt_versions(ATTEMPTS.read(spark, small_dir), UPDATES.read(spark, small_dir))
     assert_attempts_are_sifted_where_they_lie(versions, capsys)
+
+
+def test_many_updates_leave_untouched_attempts_unshuffled(
+    spark, small_dir, too_many_to_broadcast, capsys
+):
+    winners = winning_updates(UPDATES.read(spark, small_dir))
+    merged = apply_updates(ATTEMPTS.read(spark, small_dir), winners)
+    assert_attempts_are_sifted_where_they_lie(merged, capsys)

@@ -13,6 +13,7 @@ from tenderflow.session import materialize
 from tenderflow.sources.csv_exports import check_lines, loaded_attempts
 from tenderflow.sources.requests import answerable_requests
 from tenderflow.sources.tables import ATTEMPTS, EXPORT_LINES, REQUESTS, UPDATES
+from tenderflow.streaming.ingest import LiveAttempts
 from tests.support import assert_same_rows, session_settings, tuples
 
 
@@ -153,3 +154,11 @@ def test_many_updates_leave_untouched_attempts_unshuffled(
     winners = winning_updates(UPDATES.read(spark, small_dir))
     merged = apply_updates(ATTEMPTS.read(spark, small_dir), winners)
     assert_attempts_are_sifted_where_they_lie(merged, capsys)
+
+
+def test_streamed_updates_leave_untouched_attempts_unshuffled(
+    spark, small_dir, too_many_to_broadcast, capsys, tmp_path
+):
+    table = LiveAttempts(ATTEMPTS.read(spark, small_dir), str(tmp_path))
+    table.start(UPDATES.watch(spark, small_dir)).awaitTermination()
+    assert_attempts_are_sifted_where_they_lie(table.read(), capsys)

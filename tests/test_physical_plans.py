@@ -4,7 +4,13 @@ import re
 
 import pytest
 
-from tenderflow.operators.features import MODEL_FEATURES, feature_moments, unusable_for_training
+from tenderflow.jobs.preparation import prepare_examples
+from tenderflow.operators.features import (
+    MODEL_FEATURES,
+    feature_moments,
+    unusable_for_training,
+    with_attempt_features,
+)
 from tenderflow.operators.fees import with_transaction_fee
 from tenderflow.operators.history import attempt_versions
 from tenderflow.operators.updates import apply_updates, winning_updates
@@ -13,6 +19,7 @@ from tenderflow.session import materialize
 from tenderflow.sources.csv_exports import check_lines, loaded_attempts
 from tenderflow.sources.requests import answerable_requests
 from tenderflow.sources.tables import ATTEMPTS, EXPORT_LINES, REQUESTS, UPDATES
+from tenderflow.sources.versions import new_version
 from tenderflow.streaming.ingest import LiveAttempts
 from tests.support import assert_same_rows, session_settings, tuples
 
@@ -123,6 +130,23 @@ def test_missing_features_are_listed_only_for_incomplete_rows(spark, explain):
     assert tuples(set_aside.select("missing_features")) == [([n],) for n in sorted(MODEL_FEATURES)]
 
 
+def test_examples_are_told_apart_without_reading_their_features(
+    spark, awkward_dir, fees, explain, tmp_path
+):
+    with new_version(spark, str(tmp_path)) as version:
+        examples = prepare_examples(ATTEMPTS.read(spark, awkward_dir), fees, version)
+    assert not read_columns(explain(examples.select("psp"))) & set(MODEL_FEATURES)
+
+    derived = materialize(with_attempt_features(ATTEMPTS.read(spark, awkward_dir), fees), "derived")
+    derived = derived.select("row_id", "psp", *MODEL_FEATURES)
+    assert_same_rows(examples.drop("split_name"), derived.dropna(subset=MODEL_FEATURES))
+    assert tuples(version.read("set_aside")) == [
+        (row_id, psp, [name for name, value in zip(MODEL_FEATURES, values) if value is None])
+        for row_id, psp, *values in tuples(derived)
+        if None in values
+    ]
+
+
 @pytest.fixture
 def too_many_to_broadcast(spark, monkeypatch):
     monkeypatch.setattr("tenderflow.session.MAX_BROADCAST_BYTES", 0)

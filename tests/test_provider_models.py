@@ -303,6 +303,19 @@ def test_the_baseline_learns_from_all_rows_in_few_passes(
     assert len(passes) <= most_passes
 
 
+def test_the_baseline_reads_its_rows_once_however_many_steps_it_takes(spark, examples):
+    read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = training_set(examples)
+    replace(rows, examples=examples.mapInArrow(counting, examples.schema)).fit_logistic()
+    assert read.value == rows.row_count
+
+
 def assert_answers_as_its_stages_do(model: ProviderModel, rows) -> None:
     ours = model.predict(rows).selectExpr("row_id", "predicted_psp", "map_values(probabilities)")
     theirs = model.fitted.transform(rows).select("row_id", "predicted_psp", "probability")
